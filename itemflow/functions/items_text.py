@@ -71,13 +71,17 @@ def follows_layout(text: Column) -> Column:
     return text.rlike(rf"\A(?:{_in_layout_order(ITEMS)})\z")
 
 
-def as_json(text: Column) -> Column:
-    """A regular text in ``JSON_DIALECT``. The result either means the same or is no JSON at all."""
+def as_json(text: Column, typed: bool = True) -> Column:
+    """A regular text as the ``items`` of an object in ``JSON_DIALECT``; it means the same or is no JSON at all.
+
+    Unless ``typed``, numbers and booleans become strings too, and so keep their spelling.
+    """
     escaped = F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
-    not_text = rf"(?:{_NULL}|true|false|{NUMBER})[,}}]|[\[{{]"
+    unquoted = "|".join([_NULL, *BOOLEAN_WORDS, NUMBER]) if typed else _NULL
+    not_text = rf"(?:{unquoted})[,}}]|[\[{{]"
     texts_quoted = F.regexp_replace(escaped, rf"=(?!{not_text})({_WORDS})(?:,{_STRAY}(?=[,}}]))*+", ':"$1"')
     nulls_spelled = F.regexp_replace(texts_quoted, rf"={_NULL}(?=[,}}])", ":null")
-    return F.regexp_replace(nulls_spelled, r"=(?=[\[{]|[\w.+-]++[,}])", ":")
+    return F.concat(F.lit("{items:"), F.regexp_replace(nulls_spelled, r"=(?=[\[{]|[\w.+-]++[,}])", ":"), F.lit("}"))
 
 
 def stray_piece_count(text: Column) -> Column:

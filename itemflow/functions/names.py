@@ -1,22 +1,20 @@
-"""Columns by name. Names come from data too, and may hold dots, spaces or backticks."""
+"""Columns by name. Parameter columns are named by senders, so their names never enter SQL text."""
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def quoted(name: str) -> str:
-    """The name as an SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
+def with_plain_names(rows: DataFrame, prefix: str = "c") -> tuple[DataFrame, dict[str, str]]:
+    """The rows with numbered column names that are safe in SQL text, and the plain name of each column."""
+    plain = {name: f"{prefix}{index}" for index, name in enumerate(rows.columns)}
+    return rows.toDF(*plain.values()), plain
 
 
-def column(name: str) -> Column:
-    """The top-level column with exactly this name."""
-    return F.col(quoted(name))
+def text_literal(text: str) -> str:
+    """Any text as an SQL constant. In hexadecimal it escapes quoting rules and variable substitution alike."""
+    return f"string(X'{text.encode().hex()}')"
 
 
 def all_known(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this test is pushed down to the scan."""
-    return reduce(and_, (column(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))

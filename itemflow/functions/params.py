@@ -14,9 +14,9 @@ _TAG_SEPARATOR = "__"
 _TAG_DIGITS = 12
 
 
-def param_text(value: Column) -> Column:
+def param_text_sql(value: str) -> str:
     """The first variant of a parameter value that is set, as text."""
-    return F.coalesce(*(value[variant].cast("string") for variant in VALUE_VARIANTS))
+    return f"coalesce({', '.join(f'string({value}.{variant})' for variant in VALUE_VARIANTS)})"
 
 
 def tagged_name(key: str) -> str:

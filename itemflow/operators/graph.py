@@ -63,16 +63,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, erro
 def _improved(state: DataFrame, links: DataFrame) -> tuple[DataFrame, float, float]:
     """One pass: the new ``value`` and residual ``r0`` per node, the largest residual and the sum of the values."""
     names = [f"r{step}" for step in range(_STEPS_PER_PASS + 1)]
-    for last, name in zip(names, names[1:]):
-        own = [F.expr(f"max(IF(share IS NULL, {kept}, NULL)) AS {kept}") for kept in state.columns[1:]]
-        passed = F.expr(f"coalesce(sum(share * {last}), 0D) AS {name}")
-        reached = links.join(state.withColumnRenamed("node", "source"), "source")
-        state = reached.groupBy(F.col("target").alias("node")).agg(*own, passed)
-
-    sums = [F.expr(f"sum({one} * {other}) AS {one}{other}") for one in names for other in names]
-    state = checkpoint(state)
-    products = state.agg(*sums).first()
-    gram = np.array([[products[one + other] or 0.0 for other in names] for one in names])
+    steps = "SELECT * FROM {state}"
+    for done, name in enumerate(names[1:], start=1):
+        own = ", ".join(f"max(IF(share IS NULL, {kept}, NULL)) AS {kept}" for kept in ("value", *names[:done]))
+        steps = f"""
+            SELECT target AS node, {own}, coalesce(sum(share * {names[done - 1]}), 0D) AS {name}
+            FROM {{links}} JOIN ({steps}) ON source = node GROUP BY target"""
+    state = checkpoint(links.sparkSession.sql(steps, state=state, links=links))
+    products = state.selectExpr(*(f"coalesce(sum({one} * {other}), 0D)" for one in names for other in names))
+    gram = np.reshape(products.first(), (len(names), len(names)))
 
     # The plain result stands by in case rounding spoils the mix, so every pass makes progress.
     mixes = [_least_residual_mix(gram), np.eye(len(names))[-1]]

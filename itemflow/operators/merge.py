@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from itemflow.functions.names import column, quoted
+from itemflow.functions.names import text_literal, with_plain_names
 from itemflow.operators.skew import join_null_safe, latest_per_key
 
 _IN_BATCH = "_itemflow_in_batch"
@@ -43,13 +43,11 @@ class MergeRule:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows with exactly the schema's columns and types, matched by name; missing ones are null."""
-    types = {field.name: field.dataType.simpleString() for field in rows.schema}
-
-    def cell(name: str, wanted: str) -> str:
-        source = quoted(name) if name in types else "NULL"
-        return source if types.get(name) == wanted else f"CAST({source} AS {wanted}) AS {quoted(name)}"
-
-    return rows.selectExpr(*(cell(field.name, field.dataType.simpleString()) for field in schema))
+    wanted = [(field.name, field.dataType.simpleString()) for field in schema]
+    if rows.dtypes == wanted:
+        return rows
+    rows, plain = with_plain_names(rows)
+    return rows.selectExpr(*(f"CAST({plain.get(name, 'NULL')} AS {kind})" for name, kind in wanted)).toDF(*schema.names)
 
 
 def upsert(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
@@ -63,15 +61,17 @@ def upsert(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
 def change_feed(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
     """Per key of the batch, whether the merge would ``insert``, ``update``, or find it ``late`` or ``unchanged``."""
     schema = rule.merged_schema(stored.schema, batch.schema)
-    compared = [field for field in schema if field.name not in (*rule.keys, rule.order)]
+    compared = [name for name in schema.names if name not in (*rule.keys, rule.order)]
 
-    def cells(rows: DataFrame) -> Column:
-        present = set(rows.columns)
-        return F.struct(*((column(f.name) if f.name in present else F.lit(None)).cast(f.dataType) for f in compared))
+    def packed(rows: DataFrame) -> DataFrame:
+        kept = (*rule.keys, *rule.ranking(rows))
+        rows, plain = with_plain_names(rows)
+        cells = (f"CAST({plain.get(name, 'NULL')} AS {schema[name].dataType.simpleString()})" for name in compared)
+        return rows.selectExpr(*map(plain.get, kept), f"struct({', '.join(cells)})").toDF(*kept, "cells")
 
-    candidate = F.max_by(F.struct(rule.order, cells(batch).alias("cells")), F.struct(*rule.ranking(batch)))
-    new = batch.groupBy(*rule.keys).agg(F.count("*").alias("batch_rows"), candidate.alias("new"))
-    old = stored.select(*rule.keys, F.struct(rule.order, cells(stored).alias("cells")).alias("old"))
+    candidate = F.max_by(F.struct(rule.order, "cells"), F.struct(*rule.ranking(batch)))
+    new = packed(batch).groupBy(*rule.keys).agg(F.count("*").alias("batch_rows"), candidate.alias("new"))
+    old = packed(stored).select(*rule.keys, F.struct(rule.order, "cells").alias("old"))
     old_order, new_order = F.col("old")[rule.order], F.col("new")[rule.order]
     action = (
         F.when(F.col("old").isNull(), "insert")
@@ -91,14 +91,20 @@ def change_feed(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFra
 def column_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Per column of ``new``, how many of the keys of ``old`` had their cell filled, cleared, changed or kept."""
     names = [name for name in new.columns if name != key]
-
-    def outcome(name: str) -> str:
-        before, after = f"old.{quoted(name)}", f"new.{quoted(name)}"
-        return f"CASE WHEN {before} <=> {after} THEN 3 WHEN {before} IS NULL THEN 0 WHEN {after} IS NULL THEN 1 ELSE 2 END"
-
-    both = conform(old, new.schema).alias("old").join(new.alias("new"), key, "left")
-    outcomes = both.selectExpr(f"posexplode(array({', '.join(map(outcome, names))})) AS (position, outcome)")
-    labels = ("filled", "cleared", "changed", "same")
-    counts = [F.count_if(F.col("outcome") == code).alias(label) for code, label in enumerate(labels)]
-    column_name = F.get(F.lit(names), F.col("position")).alias("column_name")
-    return outcomes.groupBy("position").agg(*counts).select(column_name, *labels)
+    (old, was), (new, now) = with_plain_names(conform(old, new.schema), "old"), with_plain_names(new, "new")
+    outcomes = (
+        f"CASE WHEN {was[name]} <=> {now[name]} THEN '3' WHEN {was[name]} IS NULL THEN '0'"
+        f" WHEN {now[name]} IS NULL THEN '1' ELSE '2' END"
+        for name in names
+    )
+    # Rows are counted by their pattern of outcomes first; the empty pattern lists the columns of an empty table.
+    both = old.join(new, F.col(was[key]) == F.col(now[key]), "left")
+    patterns = both.groupBy(F.expr(f"concat({', '.join(outcomes)})").alias("pattern")).count()
+    cells = patterns.union(new.sparkSession.sql("SELECT '', 0L")).select(
+        "*", F.posexplode(F.expr(f"array({', '.join(map(text_literal, names))})")).alias("position", "column_name")
+    )
+    counts = (
+        F.expr(f"sum(IF(substring(pattern, position + 1, 1) = '{code}', count, 0)) AS {label}")
+        for code, label in enumerate(("filled", "cleared", "changed", "same"))
+    )
+    return cells.groupBy("column_name").agg(*counts)

@@ -1,9 +1,9 @@
 """Lag, running sums, totals and as-of lookups over groups of any size.
 
-A window sorts each group in one task, which stalls on a shared account or a best seller. Here the
-whole sort order, group first, is cut into slices of about equal size at points taken from a sample.
-Windows run inside each slice, and one summary row per slice carries a group's state over each cut.
-The sample only decides the balance of the work, never the result.
+A window sorts each group in one task, which stalls on a shared account or a best seller. Here a sample
+finds the groups that are too large for that, and points at which to cut them into slices of about half
+a task's share of the rows. Windows run inside each slice, and one summary row per slice carries the
+group's state over the cuts. The sample only decides the balance of the work, never the result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,11 +13,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from itemflow.operators.skew import task_count
+from itemflow.functions.names import all_known
+from itemflow.operators.skew import join_null_safe, task_count
 
 SLICES_PER_TASK = 2
-# Bounds the cut points in the plan and the rows of the broadcast carry table.
-MAX_CUTS = 2**15 - 1
+SAMPLES_PER_SLICE = 16
+# Bounds the cut points in the plan, and so the rows of the broadcast summaries.
+MAX_CUTS = 2**14
+
+_UNCUT = -1
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -27,14 +32,19 @@ class OrderedGroups:
     _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _cuts: Column
+    _is_cut: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Choose the slices. No keys make one group. ``rows`` is read again later, so it should be cheap to read."""
-        position = F.struct(_group(keys).alias("group"), F.struct(*order).alias("order"))
-        cuts, cut_count = _sample_cuts(rows.select(position.alias("position")))
-        return cls(rows.withColumn("_slice", _count_below(cuts, cut_count, position)), keys, order, cuts)
+        group = f"xxhash64({', '.join(keys) or '0'})"
+        position = F.expr(f"struct({group} AS _group, {', '.join(order)})")
+        cut_groups, cuts, cut_count = _sample_cuts(rows.select(position.alias("position")))
+        if not cut_groups:
+            return cls(rows.withColumn("_slice", F.lit(_UNCUT)), keys, order, None)
+        is_cut = F.expr(f"{group} IN ({cut_groups})")
+        slice_no = F.when(is_cut, _count_below(cuts, cut_count, position)).otherwise(_UNCUT)
+        return cls(rows.withColumn("_slice", slice_no), keys, order, is_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -42,63 +52,61 @@ class OrderedGroups:
 
     def with_previous(self, **values: Column) -> "OrderedGroups":
         """Add, for each value, the last one that is not null among the earlier rows of the group."""
-        earlier = self._sorted_slice().rowsBetween(Window.unboundedPreceding, -1)
-        order = F.struct(*self._order)
-        summaries = {name: F.max_by(value, F.when(value.isNotNull(), order)) for name, value in values.items()}
-        return self._joined(
+        earlier, order = self._sorted_slice().rowsBetween(*_EARLIER), F.struct(*self._order)
+        return self._carried_forward(
             {name: F.last(value, ignorenulls=True).over(earlier) for name, value in values.items()},
-            self._carried_forward(summaries, lambda summary: F.last(summary, ignorenulls=True)),
+            {name: F.max_by(value, F.when(value.isNotNull(), order)) for name, value in values.items()},
+            lambda summary: F.last(summary, ignorenulls=True),
             F.coalesce,
         )
 
     def with_running_sum(self, **values: Column) -> "OrderedGroups":
         """Add the sums of values that are never null over the group's rows, up to and including each row."""
         so_far = self._sorted_slice().rowsBetween(Window.unboundedPreceding, 0)
-        return self._joined(
+        return self._carried_forward(
             {name: F.sum(value).over(so_far) for name, value in values.items()},
-            self._carried_forward({name: F.sum(value) for name, value in values.items()}, F.sum),
+            {name: F.sum(value) for name, value in values.items()},
+            F.sum,
             lambda own, carried: own + F.coalesce(carried, F.lit(0)),
         )
 
     def with_totals(self, **aggregates: Column) -> "OrderedGroups":
         """Add aggregates over the whole group."""
-        group = _group(self._keys)
-        is_cut = (group == self._cut_group(F.col("_slice"))) | (group == self._cut_group(F.col("_slice") - 1))
-        totals = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        return self._joined(
-            {name: aggregate.over(Window.partitionBy("_slice", *self._keys)) for name, aggregate in aggregates.items()},
-            self._rows.where(is_cut).groupBy(group.alias("_carry_group")).agg(totals.alias("_carry")),
-            lambda own, carried: F.coalesce(carried, own),
-        )
+        whole_slice = Window.partitionBy(*self._keys, "_slice")
+        rows = self._rows.withColumns({name: aggregate.over(whole_slice) for name, aggregate in aggregates.items()})
+        if self._is_cut is None:
+            return replace(self, _rows=rows)
+        totals = self._rows.where(self._is_cut).groupBy(*self._keys).agg(_packed(aggregates), F.collect_set("_slice"))
+        per_slice = totals.select(*self._keys, "_carry", F.explode(totals[-1]).alias("_slice"))
+        return self._combined(rows, per_slice, lambda own, carried: F.coalesce(carried, own))
 
     def _sorted_slice(self) -> WindowSpec:
-        return Window.partitionBy("_slice", *self._keys).orderBy(*self._order)
-
-    def _cut_group(self, slice_no: Column) -> Column:
-        """The group that is cut at the end of a slice."""
-        return F.get(self._cuts, slice_no)["group"]
-
-    def _carried_forward(self, summaries: Mapping[str, Column], fold: Callable[[Column], Column]) -> DataFrame:
-        """For each slice, what the rows of the group that enters it amount to in all earlier slices."""
-        cut_group = self._cut_group(F.col("_slice"))
-        tails = self._rows.where(_group(self._keys) == cut_group).groupBy("_slice")
-        so_far = Window.partitionBy(cut_group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)
-        return tails.agg(*(summary.alias(name) for name, summary in summaries.items())).select(
-            (F.col("_slice") + 1).alias("_carry_slice"),
-            cut_group.alias("_carry_group"),
-            F.struct(*(fold(F.col(name)).over(so_far).alias(name) for name in summaries)).alias("_carry"),
-        )
-
-    def _joined(
-        self, in_slice: Mapping[str, Column], carries: DataFrame, combine: Callable[[Column, Column], Column]
+        return Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
+
+    def _carried_forward(
+        self,
+        in_slice: Mapping[str, Column],
+        summaries: Mapping[str, Column],
+        fold: Callable[[Column], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> "OrderedGroups":
+        """Combine each value from inside the slice with the fold of the summaries of the group's earlier slices."""
+        rows = self._rows.withColumns(in_slice)
+        if self._is_cut is None:
+            return replace(self, _rows=rows)
+        slices = self._rows.where(self._is_cut).groupBy(*self._keys, "_slice").agg(_packed(summaries))
+        earlier = Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(*_EARLIER)
+        carries = _packed({name: fold(F.col("_carry")[name]).over(earlier) for name in summaries})
+        return self._combined(rows, slices.select(*self._keys, "_slice", carries), combine)
+
+    def _combined(
+        self, rows: DataFrame, carries: DataFrame, combine: Callable[[Column, Column], Column]
     ) -> "OrderedGroups":
-        """Combine window results with their carries, of which there is at most one row per cut."""
-        applies = [_group(self._keys) == F.col("_carry_group")]
-        if "_carry_slice" in carries.columns:
-            applies.append(F.col("_slice") == F.col("_carry_slice"))
-        joined = self._rows.withColumns(in_slice).join(F.broadcast(carries), applies, "left")
-        combined = joined.withColumns({name: combine(F.col(name), F.col("_carry")[name]) for name in in_slice})
-        return replace(self, _rows=combined.drop(*carries.columns))
+        """``carries`` has one row per slice of a cut group, so at most two per cut."""
+        joined = join_null_safe(rows, F.broadcast(carries), [*self._keys, "_slice"], "left")
+        names = carries.schema["_carry"].dataType.names
+        combined = joined.withColumns({name: combine(F.col(name), F.col("_carry")[name]) for name in names})
+        return replace(self, _rows=combined.drop("_carry"))
 
 
 def as_of(
@@ -111,7 +119,7 @@ def as_of(
     it is null. A null key or time matches nothing. Both sides are sorted together, so no pairs are formed.
     """
     values = [name for name in marks.columns if name not in (*keys, time, tie_break)]
-    usable_marks = marks.dropna(subset=[*keys, time]).withColumn("_is_probe", F.lit(False))
+    usable_marks = marks.where(all_known(*keys, time)).withColumn("_is_probe", F.lit(False))
     timeline = usable_marks.unionByName(probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True)
     timeline = timeline.withColumn("_time", F.bitwise_not(time) if forward else F.col(time))
     ordered = OrderedGroups.of(timeline, keys, ["_time", "_is_probe", tie_break])
@@ -119,22 +127,32 @@ def as_of(
     return matched.rows.where("_is_probe").select(*probes.columns, *values)
 
 
-def _group(keys: Sequence[str]) -> Column:
-    return F.struct(*keys) if keys else F.lit(0)
+def _packed(columns: Mapping[str, Column]) -> Column:
+    return F.struct(*(column.alias(name) for name, column in columns.items())).alias("_carry")
 
 
-def _sample_cuts(positions: DataFrame) -> tuple[Column, int]:
-    """A sorted constant array of at most ``MAX_CUTS`` positions that occur in the rows, and its length."""
-    wanted = min(SLICES_PER_TASK * task_count(positions), MAX_CUTS)
-    sample = positions.sample(min(1.0, wanted / max(positions.count(), 1)), seed=0)
-    cuts = F.sort_array(F.slice(F.collect_set("position"), 1, MAX_CUTS))
-    text, count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-    return F.from_json(F.lit(text), ArrayType(positions.schema["position"].dataType)), count
+def _sample_cuts(positions: DataFrame) -> tuple[str, Column, int]:
+    """The hashes of the groups to cut, as an SQL list; the cuts, as a sorted constant array; and their number."""
+    sample_size = SAMPLES_PER_SLICE * min(SLICES_PER_TASK * task_count(positions), MAX_CUTS)
+    sample = positions.sample(min(1.0, sample_size / max(positions.count(), 1)), seed=0)
+    nth = "row_number() OVER (PARTITION BY position._group ORDER BY position) AS nth"
+    cuts = sample.selectExpr("position", nth).selectExpr(
+        f"sort_array(slice(collect_set(IF(nth % {SAMPLES_PER_SLICE} = 0, position, NULL)), 1, {MAX_CUTS})) AS cuts"
+    )
+    groups = "array_join(CAST(array_distinct(cuts._group) AS ARRAY<STRING>), ', ')"
+    cut_groups, text, count = cuts.selectExpr(groups, "to_json(cuts)", "size(cuts)").first()
+    return cut_groups, F.from_json(F.lit(text), ArrayType(positions.schema["position"].dataType)), count
 
 
 def _count_below(cuts: Column, cut_count: int, position: Column) -> Column:
-    """Binary search. A row at a cut ends its slice, so every slice has a row of the group that is cut."""
-    steps = F.lit([2**power for power in reversed(range(max(cut_count, 1).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda below, step: below + F.when(F.get(cuts, below + step - 1) < position, step).otherwise(0)
-    )
+    """How many of the sorted cuts are less than the position, by binary search."""
+    steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
+
+    def search(sought: Column) -> Column:
+        def advance(below: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, below + step - 1) < sought, below + step).otherwise(below)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # The one-element array has the position computed once, not at every step.
+    return F.transform(F.array(position), search)[0]

@@ -5,10 +5,10 @@ Each function looks at every distinct delivery once, however often its row is re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import IntegerType
 
 from itemflow.functions import irregular, items_text
-from itemflow.operators.decode import inspect_bodies, with_items_text
+from itemflow.operators.decode import inspect_bodies, with_items_text, with_text_scalars
 from itemflow.schemas import EVENT_FIELDS, ITEM_FIELDS, STRING, layout
 from itemflow.sources.queue import distinct_deliveries
 
@@ -45,8 +45,7 @@ def items_from_text(deliveries: DataFrame) -> DataFrame:
 def text_scalars(deliveries: DataFrame) -> DataFrame:
     """Every non-null scalar of each items text, without any layout: its ``path``, ``kind`` and ``value``."""
     texts = with_items_text(distinct_deliveries(deliveries, "raw_body"))
-    scalars = ArrayType(layout(path=STRING, value=STRING))
-    rows = texts.select("receipt_handle", F.inline(irregular.in_python(irregular.read_scalars, F.col("items_text"), scalars)))
+    rows = with_text_scalars(texts).select("receipt_handle", F.inline_outer("scalars")).dropna(subset="path")
     return rows.select("receipt_handle", "path", items_text.scalar_kind(F.col("value")).alias("kind"), "value")
 
 

@@ -1,15 +1,19 @@
 """Joins and group totals that stay balanced when one key holds a large share of all rows."""
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from itemflow.sources.files import Location
 from itemflow.sources.scratch import checkpoint
 
 BROADCAST_LIMIT_BYTES = 128 << 20
 # What a row costs in a broadcast hash table besides its own values.
 _ROW_OVERHEAD_BYTES = 64
+_FEW_FILES = 16
+_SMALL_SPLIT_BYTES = 16 << 20
 _RANK = "_itemflow_rank"
 
 
@@ -19,16 +23,20 @@ def task_count(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than cores. Large inputs are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of rows from a few small files, which may not split. Others are left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files = rows.inputFiles()
+    if not 0 < len(files) < min(cores / 2, _FEW_FILES):
+        return rows
+    size = sum(Location(rows.sparkSession, unquote(uri)).size() for uri in files)
+    return rows.repartition(cores) if size < cores * _SMALL_SPLIT_BYTES else rows
 
 
-def row_bytes(*columns: str) -> Column:
-    """An upper estimate of the memory that a row with these columns takes when broadcast."""
-    sizes = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + 16 for name in columns]
-    return (2 * sum(sizes) + _ROW_OVERHEAD_BYTES).cast("bigint")
+def total_bytes(*columns: str) -> Column:
+    """An upper estimate of the memory that the rows take when these columns are broadcast."""
+    sizes = " + ".join(f"16L + coalesce(octet_length(string({name})), 0)" for name in columns)
+    return F.expr(f"coalesce(sum(2 * ({sizes}) + {_ROW_OVERHEAD_BYTES}), 0)")
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
@@ -43,13 +51,13 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     shuffle, which adaptive execution can split; straight after an aggregation it could not.
     """
     stored = checkpoint(rows)
-    return broadcast_if_small(stored, stored.agg(F.sum(row_bytes(*rows.columns))).first()[0] or 0)
+    return broadcast_if_small(stored, stored.agg(total_bytes(*rows.columns)).first()[0])
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal key columns, where null equals null. The keys appear once, as the left side has them."""
     aliases = {name: f"_itemflow_right_{name}" for name in keys}
-    condition = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    condition = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.operators.merge import MergeRule, conform
-from itemflow.operators.skew import broadcast_if_small, join_null_safe, row_bytes
+from itemflow.operators.skew import broadcast_if_small, join_null_safe, total_bytes
 from itemflow.sources.tables import Table, Version, file_name
 
 
@@ -87,7 +87,7 @@ def stage_upsert(
     offers = (batch if batch_keys is None else batch_keys).groupBy(*rule.keys)
     offers = offers.agg(F.max(F.struct(*ranking)).alias("best"), F.count("*").alias("copies"))
     with cached(offers.select(*rule.keys, "best.*", "copies")) as offers:
-        totals = offers.agg(F.count("*"), F.sum("copies"), F.sum(row_bytes(*offers.columns)))
+        totals = offers.agg(F.count("*"), F.sum("copies"), total_bytes(*offers.columns))
         key_count, row_count, size_bytes = totals.first()
         if key_count == 0:
             return StagedMerge(table, base, base)
@@ -125,7 +125,7 @@ def stage_regroup(
     if base is None:
         return table.stage(fold(batch), None)
     with cached(batch) as batch:
-        size_bytes = batch.agg(F.sum(row_bytes(*keys))).first()[0] or 0
+        size_bytes = batch.agg(total_bytes(*keys)).first()[0]
         touched = broadcast_if_small(batch.select(*keys).distinct(), size_bytes)
         matches = join_null_safe(with_file(table.scan(base), *keys), touched, keys, "left_semi").distinct()
         with key_sets(matches.withColumn("fate", F.lit("known")), keys, "known") as (known,):
@@ -143,6 +143,6 @@ def with_file(scan: DataFrame, *columns) -> DataFrame:
 def key_sets(matches: DataFrame, keys: Sequence[str], *fates: str) -> Iterator[list[KeySet]]:
     """Split stored keys with a ``file`` and a ``fate`` into one measured set per fate, in a single pass."""
     with cached(matches.select(*keys, "file", "fate")) as matches:
-        summary = matches.groupBy("fate").agg(F.count("*"), F.sum(row_bytes(*keys)), F.collect_set("file"))
+        summary = matches.groupBy("fate").agg(F.count("*"), total_bytes(*keys), F.collect_set("file"))
         found = {fate: (count, size, [*map(file_name, files)]) for fate, count, size, files in summary.collect()}
         yield [KeySet(matches.where(F.col("fate") == fate).select(*keys), *found.get(fate, ())) for fate in fates]

@@ -1,7 +1,6 @@
 """Flattening the raw table into the item table, in its four modes, and the run from queue to CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from itemflow.jobs.etl import EtlPaths, run_etl
 from itemflow.jobs.transform import ACTION, sync_messages, transform, transform_changed
@@ -56,7 +55,8 @@ FLATTEN_UPSERT_SQL = f"WITH {_BOTH_SIDES_SQL} SELECT * FROM merged"
 def flatten_changed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten only messages that are new or newer than the item table, and return the rows written."""
     flat = working_copy(spark, data_dir, ITEM_TABLE)
-    return fold_params(transform_changed(spark, path_of(data_dir, RAW), flat.path), [F.col(ACTION).alias("action")])
+    written = transform_changed(spark, path_of(data_dir, RAW), flat.path)
+    return fold_params(written, [ACTION]).withColumnRenamed(ACTION, "action")
 
 
 FLATTEN_CHANGED_MESSAGES_SQL = f"""

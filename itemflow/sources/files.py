@@ -93,8 +93,8 @@ class Location:
         finally:
             target.close()
 
-    def is_empty_file(self) -> bool:
-        return self._fs.getFileStatus(self._path).getLen() == 0
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
 
     def _hadoop(self, class_name: str):
         return getattr(self._spark._jvm, f"org.apache.hadoop.{class_name}")

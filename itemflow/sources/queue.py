@@ -4,10 +4,11 @@ Whatever talks to the queue service lands what it receives and deletes the recei
 appear in the log. A delivery that never reaches the log is simply loaded again.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.functions.times import utc_text
 from itemflow.schemas import DELIVERY
 from itemflow.sources.tables import Table
 
@@ -17,9 +18,9 @@ def read_deliveries(spark: SparkSession, path: str, file_format: str = "parquet"
     return spark.read.schema(DELIVERY).format(file_format).load(path)
 
 
-def stamp_receipt(deliveries: DataFrame, now_micros: int) -> DataFrame:
+def stamp_receipt(deliveries: DataFrame, now: datetime) -> DataFrame:
     """Give deliveries that were landed without ``received_at`` the time of this run."""
-    return deliveries.withColumn("received_at", F.coalesce("received_at", utc_text(F.lit(now_micros))))
+    return deliveries.fillna({"received_at": now.astimezone(UTC).isoformat(timespec="microseconds")})
 
 
 def distinct_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
