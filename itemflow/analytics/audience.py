@@ -9,8 +9,8 @@ from itemflow.analytics.events import PURCHASE, is_event, user_days
 from itemflow.functions.names import all_known
 from itemflow.functions.numbers import finite_sum, floor_divide, most_frequent
 from itemflow.functions.times import DAY, HOUR, MINUTE, iso_micros, week_start
+from itemflow.operators.joins import lookup_side
 from itemflow.operators.ordered import OrderedGroups
-from itemflow.operators.skew import lookup_side
 from itemflow.sources.scratch import checkpoint
 
 ACTIVITY_SPANS = (1, 7, 28)

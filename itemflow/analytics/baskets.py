@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from itemflow.analytics.events import PURCHASE, is_event
 from itemflow.functions.names import all_known
 from itemflow.operators.graph import component_roots
+from itemflow.operators.joins import lookup_side
 from itemflow.operators.pairs import pairs_within
-from itemflow.operators.skew import lookup_side
 from itemflow.sources.scratch import checkpoint
 
 MAX_SET_SIZE = 4

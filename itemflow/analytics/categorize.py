@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from itemflow.functions.keys import in_test_split
 from itemflow.functions.names import all_known
 from itemflow.functions.numbers import is_finite, most_frequent
-from itemflow.operators.skew import lookup_side
+from itemflow.operators.joins import lookup_side
 from itemflow.schemas import PLACEHOLDERS
 from itemflow.sources.scratch import checkpoint
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from itemflow.analytics.events import ADD_TO_CART, PURCHASE, USER_AND_ITEM, VIEW_ITEM, product_events
 from itemflow.functions.numbers import most_frequent
+from itemflow.operators.joins import lookup_side
 from itemflow.operators.ordered import OrderedGroups
-from itemflow.operators.skew import first_per_group, lookup_side
+from itemflow.operators.skew import first_per_group
 from itemflow.schemas import PLACEHOLDERS
 from itemflow.sources.scratch import checkpoint
 

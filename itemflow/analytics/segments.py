@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from itemflow.analytics.events import ADD_TO_CART, PURCHASE, VIEW_ITEM, VIEW_LIST, is_event
 from itemflow.functions.names import all_known
-from itemflow.operators.table_merge import cached
-from itemflow.sources.scratch import checkpoint
+from itemflow.sources.scratch import cached, checkpoint
 
 SEGMENTS = 5
 COUNTED_EVENTS = {"lists": VIEW_LIST, "views": VIEW_ITEM, "adds": ADD_TO_CART, "purchases": PURCHASE}

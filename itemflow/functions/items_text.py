@@ -4,90 +4,88 @@ The format has no quotes or escapes. Text in ``[]`` is a list and text in ``{}``
 insides split at the commas that have as many opening as closing brackets before them. An object's
 piece splits at its first ``=``, a piece without one is dropped, and the last of a repeated key counts.
 
-Nearly all texts are *regular*: a list of objects with word keys, whose values hold at most flat,
-closed brackets. The patterns here recognise those and turn them into JSON inside the JVM. Whatever
-they do not recognise goes to :mod:`itemflow.functions.irregular`. All repetition is possessive, so
-matching takes linear time and constant stack on texts of any length.
+Nearly all texts are *regular*: a list of objects whose values suit their fields and hold at most flat,
+closed brackets. Those are read here with built-in functions, in two steps:
+
+1. ``as_records`` matches each object with a pattern made from its layout, and rewrites it as a record of
+   its words in layout order. This one pass checks the text, drops unknown keys and settles repeated ones.
+2. ``typed_list`` splits the records and casts their words; ``scalars`` lists the words as they are.
+
+All other texts are left to :mod:`itemflow.functions.irregular`. The patterns never go back over a
+finished piece, so matching takes linear time and constant stack on texts of any length.
 """
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from itemflow.schemas import ITEMS, NOT_SET
+from itemflow.schemas import BIGINT, DOUBLE, ITEM, NOT_SET, STRING
 
 # The scalars of the format that are not text.
 NULL_WORDS = ("", "null", NOT_SET)
 BOOLEAN_WORDS = ("true", "false")
 WHOLE_NUMBER = r"[+-]?[0-9]++"
-NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-
-# Unicode white space, for use inside a character class.
-SPACES = r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-
-# Options with which Spark reads what ``as_json`` writes.
-JSON_DIALECT = {
-    "allowUnquotedFieldNames": "true",
-    "allowUnquotedControlChars": "true",
-    "allowNumericLeadingZeros": "true",
+NUMBER = r"(?:[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity)"
+
+# The ASCII separator characters, which no regular text holds, delimit records and their words.
+_RECORD_END, _WORD_END = "\x1e", "\x1f"
+_SPECIAL = r"()\[\]{}\x1c-\x1f"
+
+# In these patterns \s is ASCII white space. Other white space at the edge of a word makes a text irregular.
+_ANY_SPACE = r"\p{IsWhite_Space}"
+_BRACKETED = rf"[(\[{{][^{_SPECIAL}]*[)\]}}]"
+_WORDS = rf"(?:\s*+(?:[^\s,{_SPECIAL}]+|{_BRACKETED}))*+"
+_SCALAR_PATTERNS = {
+    STRING: rf"(?![\[{{{_ANY_SPACE}]){_WORDS}(?<!{_ANY_SPACE})",
+    DOUBLE: NUMBER,
+    BIGINT: r"[+-]?[0-9]{1,18}+",
 }
-
-_BRACKETS = r"()\[\]{}"
-_WORDS = rf"(?:[^,{_BRACKETS}]+|\([^={_BRACKETS}]*+\)|(?<!=)\[[^,={_BRACKETS}]*+\])*+"
-_SCALAR = rf"(?![{SPACES}]){_WORDS}(?<![{SPACES}])"
-# A piece without "=". It has no colon either, so the JSON reader refuses one that the rewrite leaves behind.
-_STRAY = rf"[^,=:{_BRACKETS}]*+"
-_NULL = r"(?:null|\(not set\))?"
+_NULL = r"(?:null|\(not set\))(?=,|\s*+[,}])"
+_PIECE_END = r"(?>\s*(?:,\s*|(?=\})))"
+# A piece without "=". It never starts with a quote, so no JSON array with a field in it is regular.
+_STRAY = rf'(?!")[^,={_SPECIAL}]*+'
+_STRAYS = rf"(?:\s*+,{_STRAY}(?=[,}}]))*+"
 
 
-def _list_of(element: str) -> str:
-    return rf"\[(?:(?:{element}|null)(?:, ?|(?=\])))*+\]"
+def as_records(text: str, element: StructType = ITEM) -> Column:
+    """Rewrite the column ``text``, a list of objects, as records. Only if ``is_regular`` is the result whole."""
+    return F.expr(_records_sql(text, element))
 
 
-def _any_object(depth: int) -> str:
-    value = _SCALAR
-    if depth > 1:
-        inner = _any_object(depth - 1)
-        value = f"{_list_of(inner)}|{inner}|{value}"
-    return rf"\{{(?:(?:\w+=(?:{value})|{_STRAY})(?:, ?|(?=\}})))*+\}}"
+def is_regular(text: Column, records: Column) -> Column:
+    """Whether ``as_records`` got through the text. If it did not, the unread rest follows its last record."""
+    return (text == "[]") | (records.endswith(_RECORD_END) & ~text.endswith(_RECORD_END))
 
 
-def _in_layout_order(data_type: DataType) -> str:
-    if isinstance(data_type, ArrayType):
-        return f"{_list_of(_in_layout_order(data_type.elementType))}|null"
-    if isinstance(data_type, StructType):
-        pairs = (rf"(?:{field.name}=(?:{_in_layout_order(field.dataType)})(?:, ?|(?=\}})))?+" for field in data_type)
-        return rf"\{{{''.join(pairs)}\}}|null"
-    return rf"{_SCALAR}(?:,{_STRAY}(?=[,}}]))*+"
+def record_count(records: str) -> Column:
+    """The length of the list that the column ``records`` stands for."""
+    return F.array_size(F.split(records, _RECORD_END)) - 1
 
 
-def is_regular(text: Column) -> Column:
-    """Whether ``as_json`` keeps the text's meaning: objects nest as deep as item, parameter and value."""
-    return text.rlike(rf"\A{_list_of(_any_object(3))}\z")
+def typed_list(records: str, element: StructType = ITEM) -> Column:
+    """The array of structs that the column ``records`` stands for."""
+    return F.expr(_typed_list_sql(records, element))
 
 
-def follows_layout(text: Column) -> Column:
-    """Whether the text is regular and names its fields in layout order, so none is unknown or repeated."""
-    return text.rlike(rf"\A(?:{_in_layout_order(ITEMS)})\z")
+def scalars(text: str, element: StructType = ITEM) -> Column:
+    """``path`` and spelling, as ``value``, of each non-null scalar in a text column that ``follows_layout``."""
+    return F.expr(_scalars_sql(text, element, "'$'"))
 
 
-def as_json(text: Column, typed: bool = True) -> Column:
-    """A regular text as the ``items`` of an object in ``JSON_DIALECT``; it means the same or is no JSON at all.
-
-    Unless ``typed``, numbers and booleans become strings too, and so keep their spelling.
-    """
-    escaped = F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
-    unquoted = "|".join([_NULL, *BOOLEAN_WORDS, NUMBER]) if typed else _NULL
-    not_text = rf"(?:{unquoted})[,}}]|[\[{{]"
-    texts_quoted = F.regexp_replace(escaped, rf"=(?!{not_text})({_WORDS})(?:,{_STRAY}(?=[,}}]))*+", ':"$1"')
-    nulls_spelled = F.regexp_replace(texts_quoted, rf"={_NULL}(?=[,}}])", ":null")
-    return F.concat(F.lit("{items:"), F.regexp_replace(nulls_spelled, r"=(?=[\[{]|[\w.+-]++[,}])", ":"), F.lit("}"))
+def follows_layout(text: Column, element: StructType = ITEM) -> Column:
+    """Whether the text is regular and names its fields in layout order, so that none is unknown or repeated."""
+    return text.rlike(rf"\A\s*+{_pattern(ArrayType(element), in_order=True)}\s*+\z")
 
 
 def stray_piece_count(text: Column) -> Column:
     """How many non-blank pieces of a text that follows the layout have no ``=``."""
-    outside_parentheses = F.regexp_replace(text, r"\([^(),]*+,[^()]*+\)", "()")
-    return F.regexp_count(outside_parentheses, F.lit(rf",[{SPACES}]*+[^,={_BRACKETS}]++(?=[,}}])"))
+    not_blank = F.lit(rf",{_ANY_SPACE}*+[^,={_SPECIAL}]++(?![^,}}])")
+    # Such pieces follow a value. Commas within a value's brackets or between the elements of a list start none.
+    strays = F.regexp_extract_all(text, F.lit(rf"=\s*+{_SCALAR_PATTERNS[STRING]}({_STRAYS})"))
+    return F.when(F.rlike(text, not_blank), F.regexp_count(F.array_join(strays, ""), not_blank)).otherwise(0)
 
 
 def bracket_balance(text: Column) -> Column:
@@ -99,12 +97,100 @@ def scalar_kind(scalar: Column) -> Column:
     """``boolean``, ``whole``, ``decimal`` or ``text`` for a trimmed scalar that is not null."""
     return (
         F.when(scalar.isin(*BOOLEAN_WORDS), "boolean")
+        .when(~scalar.rlike(rf"\A{NUMBER}\z"), "text")
         .when(scalar.rlike(rf"\A{WHOLE_NUMBER}\z"), "whole")
-        .when(scalar.rlike(rf"\A{NUMBER}\z"), "decimal")
-        .otherwise("text")
+        .otherwise("decimal")
     )
 
 
+def scalar_text_sql(word: str) -> str:
+    """SQL for a trimmed scalar as a text field takes it: ``007`` as ``7``, ``1.50`` as ``1.5``, nothing as null."""
+    return rf"""CASE
+        WHEN {word} = '' THEN NULL
+        WHEN {word} >= 'A' OR {word} NOT RLIKE r'\A{NUMBER}\z' THEN {word}
+        WHEN {word} RLIKE r'\A{WHOLE_NUMBER}\z' THEN regexp_replace({word}, r'\A(?:\+|-(?=0+\z)|(-))?0*(?=\d)', '$1')
+        ELSE string(double({word})) END"""
+
+
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only white space."""
-    return text.rlike(rf"\A[{SPACES}]*+\z")
+    return text.rlike(rf"\A[{_ANY_SPACE}\x1c-\x1f]*+\z")
+
+
+def _pattern(data_type: DataType, in_order: bool = False, capture: bool = False) -> str:
+    """The regular values of a type. With ``capture``, an object has one group for each of its ``_slots``."""
+    if isinstance(data_type, ArrayType):
+        return rf"\[\s*+(?:(?:{_pattern(data_type.elementType, in_order)}|null)\s*+(?:,\s*+|(?=\])))*+\]"
+    if not isinstance(data_type, StructType):
+        return _SCALAR_PATTERNS[data_type] + (_STRAYS if in_order else "")
+
+    pieces = "".join(_optional_pair(field, in_order, capture) for field in data_type)
+    if not in_order:
+        # Going through the layout again takes up the keys that are out of order or repeated.
+        unknown_pair = rf"(?!(?:{'|'.join(data_type.names)})\s*+=)\w++\s*+={_WORDS}"
+        pieces = rf"(?:(?!\}}){pieces}(?>(?:{unknown_pair}|{_STRAY}){_PIECE_END}|))*+"
+    opening = r"(\{)" if capture else r"\{"
+    return rf"{opening}\s*+{pieces}\}}"
+
+
+def _optional_pair(field: StructField, in_order: bool, capture: bool) -> str:
+    """``name=value`` with its comma, or nothing. A null word is skipped, which leaves an empty value."""
+    if isinstance(field.dataType, StructType):
+        # An object must end its parent: were it repeated, its groups would keep words of the overwritten one.
+        value = rf"(?:|{_pattern(field.dataType, in_order, capture)}(?=\s*+\}}))"
+    else:
+        value = f"({'' if capture else '?:'}|{_pattern(field.dataType, in_order)})"
+    return rf"(?>{field.name}\s*=(?>\s*(?:{_NULL}|)){value}{_PIECE_END}|)"
+
+
+def _slots(data_type: DataType, path: str = "") -> Iterator[tuple[str, DataType]]:
+    """Path and type of each word of a record. An object's own word is its brace, and a list's is its text."""
+    yield path, data_type
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _slots(field.dataType, f"{path}.{field.name}")
+
+
+def _records_sql(text: str, element: StructType) -> str:
+    # Each match starts where the last one ended, and only the one that closes the list may reach the end.
+    before, after = r"\G(?:\A\s*+\[|(?!\A))", r"(?:,?+\s*+\]\s*+\z|,(?!\z))"
+    pattern = rf"{before}\s*+(?:null|{_pattern(element, capture=True)})\s*+{after}"
+    record = "".join(f"${number}{_WORD_END}" for number, _ in enumerate(_slots(element), start=1))
+    return f"regexp_replace({text}, r'{pattern}', '{record}{_RECORD_END}')"
+
+
+def _words_sql(records: str, word_sql: str | None = None) -> str:
+    """SQL for the words of each record, each passed through an expression of ``word`` if one is given."""
+    words = f"split(record, '{_WORD_END}')"
+    words = f"transform({words}, word -> {word_sql})" if word_sql else words
+    whole_records = f"filter(split({records}, '{_RECORD_END}'), record -> endswith(record, '{_WORD_END}'))"
+    return f"transform({whole_records}, record -> {words})"
+
+
+def _typed_list_sql(records: str, element: StructType) -> str:
+    places = count()
+
+    def read(data_type: DataType) -> str:
+        word = f"words[{next(places)}]"
+        if isinstance(data_type, ArrayType):
+            return _typed_list_sql(_records_sql(word, data_type.elementType), data_type.elementType)
+        if isinstance(data_type, StructType):
+            fields = ", ".join(f"'{field.name}', {read(field.dataType)}" for field in data_type)
+            return f"IF({word} IS NULL, NULL, named_struct({fields}))"
+        return word if data_type == STRING else f"CAST({word} AS {data_type.simpleString()})"
+
+    return f"transform({_words_sql(records, scalar_text_sql('word'))}, words -> {read(element)})"
+
+
+def _scalars_sql(text: str, element: StructType, path: str, depth: int = 0) -> str:
+    index = f"index{depth}"
+    path, own, nested = f"{path} || '[' || {index} || ']'", [], []
+    for place, (name, data_type) in enumerate(_slots(element)):
+        if isinstance(data_type, ArrayType):
+            nested.append(_scalars_sql(f"words[{place}]", data_type.elementType, f"{path} || '{name}'", depth + 1))
+        elif not isinstance(data_type, StructType):
+            own.append(f"named_struct('place', {place}, 'name', '{name}')")
+    filled = f"filter(array({', '.join(own)}), slot -> words[slot.place] != '')"
+    found = f"transform({filled}, slot -> named_struct('path', {path} || slot.name, 'value', words[slot.place]))"
+    per_element = " || ".join([found, *nested])
+    return f"flatten(transform({_words_sql(_records_sql(text, element))}, (words, {index}) -> {per_element}))"

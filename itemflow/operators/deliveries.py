@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.functions.times import SECOND, iso_micros
+from itemflow.operators.joins import lookup_side
 from itemflow.operators.ordered import OrderedGroups
-from itemflow.operators.skew import lookup_side
-from itemflow.sources.queue import distinct_deliveries
+from itemflow.operators.skew import spread
+from itemflow.sources.queue import HIDING_SECONDS
 from itemflow.sources.scratch import checkpoint
 
-# How long the queue hides a delivered message before it offers it again.
-HIDING_TIME = 120 * SECOND
+
+def distinct_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
+    """One row per receipt handle, with the given columns. Rows that share a handle are copies."""
+    return deliveries.select("receipt_handle", *columns).distinct()
+
+
+def distinct_payloads(deliveries: DataFrame, *columns: str) -> DataFrame:
+    """One row per delivery with its ``raw_body`` and the given columns, spread over the cores for reading."""
+    return distinct_deliveries(spread(deliveries, "receipt_handle"), *columns, "raw_body")
 
 
 def load_preview(deliveries: DataFrame, raw: DataFrame) -> DataFrame:
@@ -64,7 +72,7 @@ def ack_status(deliveries: DataFrame, raw: DataFrame) -> DataFrame:
     return judged.select("receipt_handle", "message_id", "received_at", "stored_received_at", status.alias("status"))
 
 
-def redelivery_summary(deliveries: DataFrame, hiding_time: int = HIDING_TIME) -> DataFrame:
+def redelivery_summary(deliveries: DataFrame, hiding_time: int = HIDING_SECONDS * SECOND) -> DataFrame:
     """Per message: its last delivery, how often it came, in how many versions, and how often too early."""
     digests = deliveries.withColumn("digest", F.unhex(F.sha2("raw_body", 256)))
     distinct = checkpoint(distinct_deliveries(digests, "message_id", "received_at", "digest"))

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemflow.operators.joins import lookup_side
 from itemflow.operators.skew import with_group_totals
 from itemflow.sources.scratch import checkpoint
 
@@ -51,7 +52,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, erro
     outgoing = with_group_totals(edges, ["source"], "target", total=(F.sum, F.col("weight")))
     shares = outgoing.select("source", "target", (damping * F.col("weight") / F.col("total")).alias("share"))
     # A link without a share from each node to itself carries the node's own columns through a step.
-    links = checkpoint(shares.union(nodes.select("node", "node", F.lit(None))))
+    links = lookup_side(shares.union(nodes.select("node", "node", F.lit(None))))
     state = nodes.select("node", F.lit(0.0).alias("value"), F.lit(1.0).alias("r0"))
     for _ in range(_MAX_PASSES):
         state, largest, total = _improved(state, links)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from itemflow.functions.names import text_literal, with_plain_names
-from itemflow.operators.skew import join_null_safe, latest_per_key
+from itemflow.operators.joins import join_null_safe
+from itemflow.operators.skew import latest_per_key
 
 _IN_BATCH = "_itemflow_in_batch"
 

@@ -3,7 +3,8 @@
 A window sorts each group in one task, which stalls on a shared account or a best seller. Here a sample
 finds the groups that are too large for that, and points at which to cut them into slices of about half
 a task's share of the rows. Windows run inside each slice, and one summary row per slice carries the
-group's state over the cuts. The sample only decides the balance of the work, never the result.
+group's state over the cuts. The sample only decides the balance of the work, never the result, and
+where it finds no large group the plan is a plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,37 +15,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from itemflow.functions.names import all_known
-from itemflow.operators.skew import join_null_safe, task_count
+from itemflow.operators.joins import join_null_safe
+from itemflow.operators.skew import task_count
 
 SLICES_PER_TASK = 2
+# One task sorts this many rows sooner than they could be cut and put together again.
+MIN_SLICE_ROWS = 100_000
 SAMPLES_PER_SLICE = 16
 # Bounds the cut points in the plan, and so the rows of the broadcast summaries.
 MAX_CUTS = 2**14
 
-_UNCUT = -1
 _EARLIER = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups of equal ``keys``, each sorted by ``order`` ascending with nulls first."""
+    """Rows in groups of equal ``keys``, each sorted by ``order`` ascending with nulls first.
+
+    If any group is cut, the rows carry their slice's number in ``_slice``, and ``_is_cut`` selects those groups.
+    """
 
     _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _is_cut: Column | None
+    _is_cut: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Choose the slices. No keys make one group. ``rows`` is read again later, so it should be cheap to read."""
         group = f"xxhash64({', '.join(keys) or '0'})"
         position = F.expr(f"struct({group} AS _group, {', '.join(order)})")
-        cut_groups, cuts, cut_count = _sample_cuts(rows.select(position.alias("position")))
-        if not cut_groups:
-            return cls(rows.withColumn("_slice", F.lit(_UNCUT)), keys, order, None)
-        is_cut = F.expr(f"{group} IN ({cut_groups})")
-        slice_no = F.when(is_cut, _count_below(cuts, cut_count, position)).otherwise(_UNCUT)
-        return cls(rows.withColumn("_slice", slice_no), keys, order, is_cut)
+        cuts = _sample_cuts(rows.select(position.alias("position")))
+        if cuts is None:
+            return cls(rows, keys, order)
+        is_cut = F.expr(f"{group} IN ({', '.join(map(str, cuts.groups))})")
+        return cls(rows.withColumn("_slice", F.when(is_cut, cuts.count_below(position))), keys, order, is_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -52,7 +57,7 @@ class OrderedGroups:
 
     def with_previous(self, **values: Column) -> "OrderedGroups":
         """Add, for each value, the last one that is not null among the earlier rows of the group."""
-        earlier, order = self._sorted_slice().rowsBetween(*_EARLIER), F.struct(*self._order)
+        earlier, order = self._slice().orderBy(*self._order).rowsBetween(*_EARLIER), F.struct(*self._order)
         return self._carried_forward(
             {name: F.last(value, ignorenulls=True).over(earlier) for name, value in values.items()},
             {name: F.max_by(value, F.when(value.isNotNull(), order)) for name, value in values.items()},
@@ -62,7 +67,7 @@ class OrderedGroups:
 
     def with_running_sum(self, **values: Column) -> "OrderedGroups":
         """Add the sums of values that are never null over the group's rows, up to and including each row."""
-        so_far = self._sorted_slice().rowsBetween(Window.unboundedPreceding, 0)
+        so_far = self._slice().orderBy(*self._order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return self._carried_forward(
             {name: F.sum(value).over(so_far) for name, value in values.items()},
             {name: F.sum(value) for name, value in values.items()},
@@ -72,16 +77,16 @@ class OrderedGroups:
 
     def with_totals(self, **aggregates: Column) -> "OrderedGroups":
         """Add aggregates over the whole group."""
-        whole_slice = Window.partitionBy(*self._keys, "_slice")
-        rows = self._rows.withColumns({name: aggregate.over(whole_slice) for name, aggregate in aggregates.items()})
+        rows = self._rows.withColumns({name: total.over(self._slice()) for name, total in aggregates.items()})
         if self._is_cut is None:
             return replace(self, _rows=rows)
-        totals = self._rows.where(self._is_cut).groupBy(*self._keys).agg(_packed(aggregates), F.collect_set("_slice"))
-        per_slice = totals.select(*self._keys, "_carry", F.explode(totals[-1]).alias("_slice"))
+        slices = F.collect_set("_slice").alias("_slices")
+        totals = self._rows.where(self._is_cut).groupBy(*self._keys).agg(_packed(aggregates), slices)
+        per_slice = totals.select(*self._keys, "_carry", F.explode("_slices").alias("_slice"))
         return self._combined(rows, per_slice, lambda own, carried: F.coalesce(carried, own))
 
-    def _sorted_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
+    def _slice(self) -> WindowSpec:
+        return Window.partitionBy(*self._keys) if self._is_cut is None else Window.partitionBy(*self._keys, "_slice")
 
     def _carried_forward(
         self,
@@ -102,7 +107,7 @@ class OrderedGroups:
     def _combined(
         self, rows: DataFrame, carries: DataFrame, combine: Callable[[Column, Column], Column]
     ) -> "OrderedGroups":
-        """``carries`` has one row per slice of a cut group, so at most two per cut."""
+        """``carries`` has one row per slice of a cut group, so never more than twice ``MAX_CUTS``."""
         joined = join_null_safe(rows, F.broadcast(carries), [*self._keys, "_slice"], "left")
         names = carries.schema["_carry"].dataType.names
         combined = joined.withColumns({name: combine(F.col(name), F.col("_carry")[name]) for name in names})
@@ -121,38 +126,52 @@ def as_of(
     values = [name for name in marks.columns if name not in (*keys, time, tie_break)]
     usable_marks = marks.where(all_known(*keys, time)).withColumn("_is_probe", F.lit(False))
     timeline = usable_marks.unionByName(probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True)
+    # Flipping all bits reverses the order of whole numbers and, unlike a minus, cannot overflow.
     timeline = timeline.withColumn("_time", F.bitwise_not(time) if forward else F.col(time))
     ordered = OrderedGroups.of(timeline, keys, ["_time", "_is_probe", tie_break])
     matched = ordered.with_previous(**{name: F.col(name) for name in values})
     return matched.rows.where("_is_probe").select(*probes.columns, *values)
 
 
-def _packed(columns: Mapping[str, Column]) -> Column:
-    return F.struct(*(column.alias(name) for name, column in columns.items())).alias("_carry")
-
-
-def _sample_cuts(positions: DataFrame) -> tuple[str, Column, int]:
-    """The hashes of the groups to cut, as an SQL list; the cuts, as a sorted constant array; and their number."""
-    sample_size = SAMPLES_PER_SLICE * min(SLICES_PER_TASK * task_count(positions), MAX_CUTS)
-    sample = positions.sample(min(1.0, sample_size / max(positions.count(), 1)), seed=0)
-    nth = "row_number() OVER (PARTITION BY position._group ORDER BY position) AS nth"
-    cuts = sample.selectExpr("position", nth).selectExpr(
-        f"sort_array(slice(collect_set(IF(nth % {SAMPLES_PER_SLICE} = 0, position, NULL)), 1, {MAX_CUTS})) AS cuts"
+@dataclass(frozen=True)
+class _Cuts:
+    """The hashes of the groups to cut, and the ``count`` positions at which to cut, as a sorted constant array."""
+
+    groups: Sequence[int]
+    positions: Column
+    count: int
+
+    def count_below(self, position: Column) -> Column:
+        """How many cuts lie before the position, by binary search."""
+        steps = F.lit([2**power for power in reversed(range(self.count.bit_length()))])
+
+        def search(sought: Column) -> Column:
+            def advance(below: Column, step: Column) -> Column:
+                return F.when(F.get(self.positions, below + step - 1) < sought, below + step).otherwise(below)
+
+            return F.aggregate(steps, F.lit(0), advance)
+
+        # The one-element array has the position computed once, not at every step.
+        return F.transform(F.array(position), search)[0]
+
+
+def _sample_cuts(positions: DataFrame) -> _Cuts | None:
+    """Cut a group at every ``SAMPLES_PER_SLICE``-th of its sampled rows. None if no group has that many."""
+    row_count = positions.count()
+    slice_count = min(SLICES_PER_TASK * task_count(positions), MAX_CUTS, row_count // MIN_SLICE_ROWS)
+    if slice_count < 2:
+        return None
+    found = (
+        positions.sample(min(1.0, SAMPLES_PER_SLICE * slice_count / row_count), seed=0)
+        .selectExpr("position", "row_number() OVER (PARTITION BY position._group ORDER BY position) AS nth")
+        .where(f"nth % {SAMPLES_PER_SLICE} = 0")
+        .selectExpr(f"sort_array(slice(collect_set(position), 1, {MAX_CUTS})) AS cuts")
+        .selectExpr("array_distinct(cuts._group) AS groups", "to_json(cuts) AS text", "size(cuts) AS size")
+        .first()
     )
-    groups = "array_join(CAST(array_distinct(cuts._group) AS ARRAY<STRING>), ', ')"
-    cut_groups, text, count = cuts.selectExpr(groups, "to_json(cuts)", "size(cuts)").first()
-    return cut_groups, F.from_json(F.lit(text), ArrayType(positions.schema["position"].dataType)), count
-
-
-def _count_below(cuts: Column, cut_count: int, position: Column) -> Column:
-    """How many of the sorted cuts are less than the position, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
+    constant = F.from_json(F.lit(found.text), ArrayType(positions.schema["position"].dataType))
+    return _Cuts(found.groups, constant, found.size) if found.size else None
 
-    def search(sought: Column) -> Column:
-        def advance(below: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, below + step - 1) < sought, below + step).otherwise(below)
 
-        return F.aggregate(steps, F.lit(0), advance)
-
-    # The one-element array has the position computed once, not at every step.
-    return F.transform(F.array(position), search)[0]
+def _packed(columns: Mapping[str, Column]) -> Column:
+    return F.struct(*(column.alias(name) for name, column in columns.items())).alias("_carry")

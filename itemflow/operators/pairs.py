@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.operators.skew import lookup_side
+from itemflow.operators.joins import lookup_side
 
 BLOCK_SIZE = 512
 

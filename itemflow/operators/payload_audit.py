@@ -3,96 +3,100 @@
 Each function looks at every distinct delivery once, however often its row is repeated.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import ArrayType, DataType, IntegerType
 
-from itemflow.functions import irregular, items_text
-from itemflow.operators.decode import inspect_bodies, with_items_text, with_text_scalars
-from itemflow.schemas import EVENT_FIELDS, ITEM_FIELDS, STRING, layout
-from itemflow.sources.queue import distinct_deliveries
+from itemflow.functions import irregular, items_text, json_objects
+from itemflow.operators.decode import decode_text_items, inspect_bodies
+from itemflow.operators.deliveries import distinct_payloads
+from itemflow.schemas import BODY, EVENT_FIELDS, ITEM_FIELDS, STRING, layout
 
-# The levels of a body at which senders can add fields, by their dotted path.
-_LEVELS = {"": "body", "items": "item", "items.item_params": "param", "items.item_params.value": "value"}
+# The levels of a body at which senders can add fields, by the name of the field that holds them.
+_LEVELS = {"": "body", "items": "item", "item_params": "param", "value": "value"}
+_LOSSES = layout(**dict.fromkeys(("dropped_pieces", "overwritten_values", "bracket_balance"), IntegerType()))
+_SENT_ITEMS = "_object.items"
 
 
 def decoded_events(deliveries: DataFrame) -> DataFrame:
     """Per delivery: its event fields, the form in which its items came, and how many were readable."""
-    return _inspected(deliveries, "message_id").select(
-        "receipt_handle",
-        "message_id",
-        *(f"body.{name}" for name in EVENT_FIELDS),
-        "items_form",
-        F.array_size("body.items").alias("item_count"),
-    )
+    inspected = inspect_bodies(distinct_payloads(deliveries, "message_id"))
+    return inspected.select("receipt_handle", "message_id", *EVENT_FIELDS, "items_form", "item_count")
 
 
 def rejected_deliveries(deliveries: DataFrame) -> DataFrame:
     """The deliveries whose body or item list is unreadable, with the ``reason`` and their payload."""
-    reason = _unless_null(F.col("problem")).alias("reason")
-    inspected = _inspected(deliveries, "message_id", "received_at")
+    inspected = inspect_bodies(distinct_payloads(deliveries, "message_id", "received_at"))
+    # Exploding drops the rows without a problem. A filter would be pushed down and read each body twice.
+    reason = F.explode(F.array_compact(F.array("problem"))).alias("reason")
     return inspected.select("receipt_handle", "message_id", "received_at", reason, "raw_body")
 
 
 def items_from_text(deliveries: DataFrame) -> DataFrame:
     """One typed row per element of each item list that came as text."""
-    items = F.when(F.col("items_form") == "text", F.col("body.items"))
-    rows = _inspected(deliveries).select("receipt_handle", F.posexplode(items).alias("item_position", "item"))
-    param_count = F.array_size("item.item_params").alias("param_count")
-    return rows.select("receipt_handle", "item_position", *(f"item.{name}" for name in ITEM_FIELDS), param_count)
+    lists = decode_text_items(distinct_payloads(deliveries))
+    rows = lists.select("receipt_handle", F.posexplode_outer("items").alias("item_position", "item"))
+    return rows.where(F.isnotnull("item_position")).select(
+        "receipt_handle",
+        "item_position",
+        *(f"item.{name}" for name in ITEM_FIELDS),
+        F.array_size("item.item_params").alias("param_count"),
+    )
 
 
 def text_scalars(deliveries: DataFrame) -> DataFrame:
     """Every non-null scalar of each items text, without any layout: its ``path``, ``kind`` and ``value``."""
-    texts = with_items_text(distinct_deliveries(deliveries, "raw_body"))
-    rows = with_text_scalars(texts).select("receipt_handle", F.inline_outer("scalars")).dropna(subset="path")
+    scalars = ArrayType(layout(path=STRING, value=STRING))
+    found = _with_finding(distinct_payloads(deliveries), items_text.scalars(_SENT_ITEMS), irregular.read_scalars, scalars)
+    rows = found.select("receipt_handle", F.inline_outer("finding")).where(F.isnotnull("path"))
     return rows.select("receipt_handle", "path", items_text.scalar_kind(F.col("value")).alias("kind"), "value")
 
 
 def text_losses(deliveries: DataFrame) -> DataFrame:
     """The deliveries whose items text has pieces without ``=``, repeated keys or unbalanced brackets."""
-    text, count = F.col("items_text"), IntegerType()
-    exact = irregular.in_python(
-        irregular.read_losses,
-        F.when(~items_text.follows_layout(text), text),
-        layout(dropped_pieces=count, overwritten_values=count),
-    )
     # A text that follows the layout is balanced and repeats no key.
-    losses = F.when(F.col("exact").isNull(), _losses(items_text.stray_piece_count(text), F.lit(0), F.lit(0))).otherwise(
-        _losses(F.col("exact.dropped_pieces"), F.col("exact.overwritten_values"), items_text.bracket_balance(text))
-    )
-    lossy = F.filter(F.array(losses), lambda found: text.isNotNull() & (found != _losses(*[F.lit(0)] * 3)))
-    texts = with_items_text(distinct_deliveries(deliveries, "message_id", "raw_body"))
-    return texts.withColumn("exact", exact).select("receipt_handle", "message_id", F.inline(lossy))
+    plain = F.struct(items_text.stray_piece_count(F.col(_SENT_ITEMS)), F.lit(0), F.lit(0)).cast(_LOSSES)
+    found = _with_finding(distinct_payloads(deliveries, "message_id"), plain, irregular.read_losses, _LOSSES)
+    nothing_lost = F.expr("struct(0, 0, 0)").cast(_LOSSES)
+    return found.select("receipt_handle", "message_id", F.inline(F.array_remove(F.array("finding"), nothing_lost)))
 
 
 def schema_drift(deliveries: DataFrame) -> DataFrame:
     """The fields that the layout drops, by level, with how many deliveries had them and since when."""
-    found = _inspected(deliveries, "received_at").select("received_at", F.inline(F.array_distinct("unknown_fields")))
+    beside_items = F.array_except(F.json_object_keys("raw_body"), F.lit(BODY.names))
+    found = _with_finding(
+        distinct_payloads(deliveries, "received_at"),
+        F.transform(beside_items, lambda name: F.struct(F.lit("").alias("parent"), name.alias("field"))),
+        partial(irregular.read_unknown_fields, BODY),
+        ArrayType(layout(parent=STRING, field=STRING)),
+    )
     level = F.create_map(*(F.lit(text) for entry in _LEVELS.items() for text in entry))[F.col("parent")]
-    return found.groupBy(level.alias("level"), "field").agg(
-        F.count("*").alias("deliveries"), F.min("received_at").alias("first_received_at")
+    return (
+        found.select("received_at", F.inline_outer("finding"))
+        .where(F.isnotnull("field"))
+        .groupBy(level.alias("level"), "field")
+        .agg(F.count("*").alias("deliveries"), F.min("received_at").alias("first_received_at"))
     )
 
 
 def type_mismatches(deliveries: DataFrame) -> DataFrame:
     """Per field of the layout, the values that became null for their type, and the deliveries that had any."""
-    found = _inspected(deliveries).select("receipt_handle", F.explode_outer("mismatches").alias("field")).dropna()
-    return found.groupBy("field").agg(
-        F.count("*").alias("bad_values"), F.count_distinct("receipt_handle").alias("deliveries")
-    )
-
-
-def _inspected(deliveries: DataFrame, *columns: str) -> DataFrame:
-    return inspect_bodies(distinct_deliveries(deliveries, *columns, "raw_body"))
-
-
-def _losses(dropped: Column, overwritten: Column, balance: Column) -> Column:
-    return F.struct(
-        dropped.alias("dropped_pieces"), overwritten.alias("overwritten_values"), balance.alias("bracket_balance")
+    return (
+        inspect_bodies(distinct_payloads(deliveries))
+        .select("receipt_handle", F.explode_outer("mismatches").alias("field"))
+        .where(F.isnotnull("field"))
+        .groupBy("field")
+        .agg(F.count("*").alias("bad_values"), F.count_distinct("receipt_handle").alias("deliveries"))
     )
 
 
-def _unless_null(value: Column) -> Column:
-    """Select the value and drop the rows without one. A filter would be pushed down and decode them twice."""
-    return F.explode(F.array_compact(F.array(value)))
+def _with_finding(payloads: DataFrame, plain: Column, reader: Callable[[str], object], result: DataType) -> DataFrame:
+    """Add ``finding``: ``plain`` where a sound body has no items or text that follows the layout, else ``reader``'s."""
+    sent_items = F.col(_SENT_ITEMS)
+    is_plain = json_objects.is_sound("_object", "raw_body") & (sent_items.isNull() | items_text.follows_layout(sent_items))
+    exact = irregular.in_python(reader, F.when(~is_plain, F.col("raw_body")), result)
+    read = payloads.withColumn("_object", json_objects.read_whole("raw_body", layout(items=STRING)))
+    return read.withColumn("finding", F.coalesce(exact, plain))

@@ -8,18 +8,18 @@ field names instead: an item starts at a brace followed by an item field, and a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.functions.items_text import NULL_WORDS, NUMBER, WHOLE_NUMBER, bracket_balance, follows_layout
-from itemflow.functions.items_text import stray_piece_count
-from itemflow.operators.decode import decode_bodies, with_items_text
-from itemflow.schemas import BIGINT, DOUBLE, ITEM, ITEM_FIELDS, STRING, layout
-from itemflow.sources.queue import distinct_deliveries
-from itemflow.sources.scratch import checkpoint
+from itemflow.functions import items_text, json_objects
+from itemflow.operators.decode import decode_bodies
+from itemflow.operators.deliveries import distinct_payloads
+from itemflow.schemas import BIGINT, ITEM, ITEM_FIELDS, STRING, layout
 
 _FIELD_NAME = f"(?:{'|'.join(ITEM.names)})"
 _ITEM_START = rf'\{{\s*+(?={_FIELD_NAME}\s*+=|"{_FIELD_NAME}"\s*+:)'
+_PARAM_LIST = r"(?s)(?<=item_params)\s*+=\s*+\[(?:[^\]]*+\]|.*)"
+_PAIR_END = r",\s*+(?=\w++\s*+=)|\}(?:[\s,\]]|null)*+\z"
 _JSON_CHARACTERS = r'(?:[^"\\]++|\\[^u]|\\u\p{XDigit}{4})*+'
 _WHOLE_JSON_PAIRS = rf'\A(?:\s*+,?\s*+"\w++"\s*+:\s*+(?:"{_JSON_CHARACTERS}"|[\w.+-]++(?=\s*+[,}}])))*+'
-_GROUPED_DIGITS = r"\A[+-]?\d{1,3}(?:,\d{3})++(?:\.\d++)?\z"
+_GROUPED_DIGITS = r"[+-]?\d{1,3}(?:,\d{3})++(?:\.\d++)?"
 
 
 def repaired_items(deliveries: DataFrame) -> DataFrame:
@@ -29,87 +29,88 @@ def repaired_items(deliveries: DataFrame) -> DataFrame:
     ``item_recovered`` tells that the exact reading lost the item altogether, and ``restored_fields`` lists
     the fields that it lacks or has cut short. ``item_no`` counts the delivery's items with fields from 0.
     """
-    suspects = decode_bodies(checkpoint(_suspects(deliveries)))
-    pieces = F.filter(F.split("source", _ITEM_START), lambda _, index: index > 0)
-    decoded = F.coalesce(F.filter("body.items", lambda item: F.to_json(item) != "{}"), F.array())
-    items = suspects.select(
-        "receipt_handle", "message_id", _damage().alias("damage"), pieces.alias("piece"), decoded.alias("decoded")
-    ).select("*", F.posexplode_outer(F.arrays_zip("piece", "decoded")).alias("item_no", "pair"))
-    items = _with_fields(items, F.col("pair.piece"))
-
-    exact = F.col("pair.decoded")
-    restored = (F.when(~F.col(name).eqNullSafe(exact[name]) & F.col(name).isNotNull(), name) for name in ITEM_FIELDS)
-    rows = items.select(
+    lists = decode_bodies(_suspects(deliveries)).select(
+        "receipt_handle",
+        "message_id",
+        _damage().alias("damage"),
+        F.filter(F.split("source", _ITEM_START), lambda _, index: index > 0).alias("pieces"),
+        F.expr(f"filter(body.items, item -> item != from_json('{{}}', '{ITEM.simpleString()}')) AS exact_items"),
+    )
+    pieces = lists.selectExpr("*", "posexplode_outer(pieces) AS (item_no, piece)")
+    items = _with_fields(pieces.withColumn("exact", F.get("exact_items", "item_no")))
+
+    restored = ", ".join(f"IF({name} IS NULL OR {name} <=> exact.{name}, NULL, '{name}')" for name in ITEM_FIELDS)
+    return items.selectExpr(
         "receipt_handle",
         "message_id",
         "item_no",
         "damage",
-        exact.isNull().alias("item_recovered"),
-        F.explode(F.array(F.concat_ws(",", *restored))).alias("restored_fields"),
+        "exact IS NULL AS item_recovered",
+        f"explode(filter(array(concat_ws(',', {restored})), names -> names != '')) AS restored_fields",
         *ITEM_FIELDS,
     )
-    return rows.where(F.col("restored_fields") != "")
 
 
 def _suspects(deliveries: DataFrame) -> DataFrame:
     """The deliveries that may lose something, with their item list, or what is left of it, as ``source``."""
-    raw_body, text = F.col("raw_body"), F.col("items_text")
-    escaped = F.regexp_extract(raw_body, rf'"items"\s*+:\s*+"({_JSON_CHARACTERS})', 1)
-    cut_text = F.get_json_object(F.concat(F.lit('["'), escaped, F.lit('"]')), "$[0]")
-    cut_array = F.regexp_extract(raw_body, r'(?s)"items"\s*+:\s*+(\[.*)', 1)
-    body_is_cut = text.isNull() & raw_body.startswith("{") & F.json_object_keys(raw_body).isNull()
-    source = F.when(F.col("body_is_cut"), F.concat(cut_text, cut_array)).when(
-        ~follows_layout(text) | (stray_piece_count(text) > 0), text
+    sent_items = F.col("_object.items")
+    is_lossy = ~items_text.follows_layout(sent_items) | (items_text.stray_piece_count(sent_items) > 0)
+    lossy_text = F.when(is_lossy & ~json_objects.holds_array("raw_body", "items"), sent_items)
+
+    escaped = F.regexp_extract("raw_body", rf'"items"\s*+:\s*+"({_JSON_CHARACTERS})', 1)
+    rest_of_text = F.get_json_object(F.format_string('["%s"]', escaped), "$[0]")
+    rest_of_array = F.regexp_extract("raw_body", r'(?s)"items"\s*+:\s*+(\[.*)', 1)
+    source = F.when(F.col("body_is_cut"), F.concat(rest_of_text, rest_of_array)).otherwise(lossy_text)
+    return (
+        distinct_payloads(deliveries, "message_id")
+        .withColumn("_object", json_objects.read(F.col("raw_body"), layout(items=STRING)))
+        .withColumn("body_is_cut", ~json_objects.has_no_error("_object"))
+        .withColumn("source", F.explode(F.array_compact(F.array(source))))
+        .drop("_object")
     )
-    texts = with_items_text(distinct_deliveries(deliveries, "message_id", "raw_body"))
-    return texts.withColumn("body_is_cut", body_is_cut).select(
-        "receipt_handle", "message_id", "raw_body", "body_is_cut", F.explode(F.array(source)).alias("source")
-    ).dropna(subset="source")
 
 
 def _damage() -> Column:
     source = F.col("source")
-    balance = bracket_balance(source)
-    unclosed = F.regexp_count(source, F.lit(r"[\[{]")) > F.regexp_count(source, F.lit(r"[\]}]"))
+    ends_early = source.rlike(r"\A\s*+\[") & ~source.rlike(r"\]\s*+\z")
     return (
-        F.when(F.col("body_is_cut") | (unclosed & ~source.rlike(r"\}\s*+\]\s*+\z")), "cut_off")
+        F.when(F.col("body_is_cut") | ends_early, "cut_off")
         .when(source.rlike(r'\A[\s\[]*+\{\s*+"'), "json_in_text")
-        .when(balance != 0, "unbalanced_brackets")
-        .when(F.col("body.items").isNull(), "not_a_list")
+        .when(items_text.bracket_balance(source) != 0, "unbalanced_brackets")
+        .when(F.isnull("body.items"), "not_a_list")
         .otherwise("stray_comma")
     )
 
 
-def _with_fields(items: DataFrame, piece: Column) -> DataFrame:
-    """Add the item fields read from one item's text, which starts after its brace and may be JSON."""
-    without_params = F.regexp_replace(piece, r"(?s)item_params\s*+=\s*+\[(?:[^\]]*+\]|.*)", "item_params=")
-    next_pair_or_end = r"(?=,\s*+\w++\s*+=|\}(?:[\s,\]]|null)*+\z)"
-    pairs = F.regexp_extract_all(without_params, F.lit(rf"(?s)\w++\s*+=.*?{next_pair_or_end}"), 0)
-    json_pairs = F.regexp_extract(piece, _WHOLE_JSON_PAIRS, 0)
-    as_json = F.from_json(F.concat(F.lit("{"), json_pairs, F.lit("}")), layout(**ITEM_FIELDS))
-    items = items.withColumns({"_pairs": F.reverse(pairs), "_json": F.when(piece.startswith('"'), as_json)})
-    items = items.withColumn("_names", F.transform("_pairs", lambda pair: F.regexp_extract(pair, r"\w+", 0)))
-
-    def spelled(name: str) -> Column:
-        pair = F.get("_pairs", (F.array_position("_names", name) - 1).cast("int"))
-        return F.regexp_replace(pair, r"\A[^=]*+=\s*+|(?<!\s)\s++\z", "")
-
-    items = items.withColumns({name: spelled(name) for name in ITEM_FIELDS})
-    typed = {
-        name: F.when(F.col("_json").isNull(), _typed(F.col(name), name)).otherwise(F.col("_json")[name])
-        for name in ITEM_FIELDS
-    }
-    return items.withColumns(typed)
-
-
-def _typed(word: Column, field: str) -> Column:
-    """A scalar as the typed reading takes it, except that numbers may have commas between their thousands."""
-    if ITEM_FIELDS[field] == STRING:
-        return (
-            F.when(word.rlike(rf"\A{WHOLE_NUMBER}\z"), F.regexp_replace(word, r"\A(?:\+|-(?=0+\z)|(-))?0*(?=\d)", "$1"))
-            .when(word.rlike(rf"\A{NUMBER}\z"), word.try_cast(DOUBLE).cast(STRING))
-            .when(~word.isin(*NULL_WORDS), word)
-        )
-    number = F.when(word.rlike(_GROUPED_DIGITS), F.replace(word, F.lit(","))).otherwise(word)
-    shape = WHOLE_NUMBER if ITEM_FIELDS[field] == BIGINT else NUMBER
-    return F.when(number.rlike(rf"\A{shape}\z"), number.try_cast(ITEM_FIELDS[field]))
+def _with_fields(items: DataFrame) -> DataFrame:
+    """Add the item fields read from ``piece``: one item's text or JSON, from after its opening brace."""
+    whole_json = F.format_string("{%s}", F.regexp_extract("piece", _WHOLE_JSON_PAIRS, 0))
+    from_json = F.from_json(F.when(F.col("piece").startswith('"'), whole_json), layout(**ITEM_FIELDS))
+
+    # What follows the last pair's end is nothing, or a pair that is cut off. Reversed, the last of a key is found.
+    parts = f"split(regexp_replace(piece, r'{_PARAM_LIST}', '='), r'{_PAIR_END}')"
+    pairs = f"filter(reverse({parts}), (pair, n) -> n > 0)"
+    pair_of_name = "get(_pairs, int(array_position(_names, name)) - 1)"
+    spelling = rf"regexp_replace({pair_of_name}, r'\A[^=]*+=\s*+|(?<![\s,])[\s,]++\z', '')"
+    spellings = f"transform(IF(size(_names) > 0, array{tuple(ITEM_FIELDS)}, NULL), name -> {spelling})"
+    word = f"IF(word IN {items_text.NULL_WORDS}, NULL, {items_text.scalar_text_sql('word')})"
+    fields = (
+        f"IF(_json IS NULL, {_typed_sql(f'_words[{place}]', name)}, _json.{name}) AS {name}"
+        for place, name in enumerate(ITEM_FIELDS)
+    )
+    return (
+        items.withColumns({"_json": from_json, "_pairs": F.expr(pairs)})
+        .selectExpr("*", "transform(_pairs, pair -> rtrim(substring_index(pair, '=', 1))) AS _names")
+        .selectExpr("*", f"transform({spellings}, word -> {word}) AS _words")
+        .selectExpr("*", *fields)
+    )
+
+
+def _typed_sql(word: str, field: str) -> str:
+    """A word as the typed reading takes it, except that numbers may have commas between their thousands."""
+    data_type = ITEM_FIELDS[field]
+    if data_type == STRING:
+        return word
+    number = items_text.WHOLE_NUMBER if data_type == BIGINT else items_text.NUMBER
+    is_number = rf"{word} RLIKE r'\A(?:{number}|{_GROUPED_DIGITS})\z'"
+    return f"IF({is_number}, try_cast(replace({word}, ',') AS {data_type.simpleString()}), NULL)"

@@ -1,4 +1,4 @@
-"""Joins and group totals that stay balanced when one key holds a large share of all rows."""
+"""Keeping tasks evenly loaded, also when one key holds a large share of all rows."""
 
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
@@ -6,14 +6,14 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from itemflow.operators.joins import join_null_safe
 from itemflow.sources.files import Location
-from itemflow.sources.scratch import checkpoint
 
-BROADCAST_LIMIT_BYTES = 128 << 20
-# What a row costs in a broadcast hash table besides its own values.
-_ROW_OVERHEAD_BYTES = 64
-_FEW_FILES = 16
-_SMALL_SPLIT_BYTES = 16 << 20
+# Input within both limits is too little for Spark to split over several cores.
+_FEW_FILES = 3
+_FEW_BYTES = 32 << 20
+# Compressed payloads of this size keep a core busy for longer than it takes to shuffle them.
+_BYTES_PER_TASK = 512 << 10
 _RANK = "_itemflow_rank"
 
 
@@ -23,42 +23,14 @@ def task_count(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows from a few small files, which may not split. Others are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if not 0 < len(files) < min(cores / 2, _FEW_FILES):
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly work per row, share the rows of a few small files among the cores. Other input is left alone."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if len(files) > _FEW_FILES:
         return rows
-    size = sum(Location(rows.sparkSession, unquote(uri)).size() for uri in files)
-    return rows.repartition(cores) if size < cores * _SMALL_SPLIT_BYTES else rows
-
-
-def total_bytes(*columns: str) -> Column:
-    """An upper estimate of the memory that the rows take when these columns are broadcast."""
-    sizes = " + ".join(f"16L + coalesce(octet_length(string({name})), 0)" for name in columns)
-    return F.expr(f"coalesce(sum(2 * ({sizes}) + {_ROW_OVERHEAD_BYTES}), 0)")
-
-
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Broadcast a join side whose measured size allows it; a larger one is joined by a shuffle."""
-    return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows
-
-
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Prepare a per-key result for joining back to rows that have hot keys.
-
-    It is computed once and measured. If small it is broadcast. If not, it enters the join as a plain
-    shuffle, which adaptive execution can split; straight after an aggregation it could not.
-    """
-    stored = checkpoint(rows)
-    return broadcast_if_small(stored, stored.agg(total_bytes(*rows.columns)).first()[0])
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equal key columns, where null equals null. The keys appear once, as the left side has them."""
-    aliases = {name: f"_itemflow_right_{name}" for name in keys}
-    condition = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items()))
-    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    size = sum(Location(spark, unquote(uri)).size() for uri in files)
+    tasks = min(size // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, key) if len(files) < tasks and size <= _FEW_BYTES else rows
 
 
 def with_group_totals(

@@ -1,20 +1,20 @@
 """Merging a batch into a stored table without shuffling or rewriting the table.
 
-First only the key columns are compared, which tells what the merge adds, replaces and ignores and in
-which files. Then those files alone are written again, less their replaced rows, beside the batch's
-winners. Key sets are broadcast only if their measured size allows it.
+After the keys are compared, only the files that lose rows are written again, beside the batch's winners.
+Stored and new rows never share a shuffle, so old rows stay in old files, which later batches leave alone.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from itemflow.operators.key_comparison import LATE, NEW, NEWER, STORED, TIED, KeySet, compare_keys
 from itemflow.operators.merge import MergeRule, conform
-from itemflow.operators.skew import broadcast_if_small, join_null_safe, total_bytes
-from itemflow.sources.tables import Table, Version, file_name
+from itemflow.sources.scratch import cached
+from itemflow.sources.tables import Table, Version
+
+Transformation = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -29,120 +29,63 @@ class StagedMerge:
     replaced: int = 0
     late: int = 0
 
-    def commit(self) -> None:
+    def commit(self, **notes: object) -> None:
         """Show the result to readers. A merge that changes nothing leaves the table untouched."""
         if self.version is not self.base:
-            self.table.commit(self.version)
+            self.table.commit(self.version, notes)
 
     def total_rows(self) -> int:
         return self.table.scan(self.version).count() if self.version else 0
 
 
-@dataclass(frozen=True)
-class KeySet:
-    """Keys found in a table, with their measured size and the files that hold them."""
-
-    keys: DataFrame
-    count: int = 0
-    size_bytes: int = 0
-    files: Sequence[str] = ()
-
-    def __or__(self, other: "KeySet") -> "KeySet":
-        files = sorted({*self.files, *other.files})
-        return KeySet(self.keys.union(other.keys), self.count + other.count, self.size_bytes + other.size_bytes, files)
-
-    def removed_from(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_anti") if self.count else rows
-
-    def found_in(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_semi")
-
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return join_null_safe(rows, broadcast_if_small(self.keys, self.size_bytes), self.keys.columns, how)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the length of a block. Their lineage stays, so a lost executor only costs time."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def stage_upsert(
     table: Table,
     base: Version | None,
     batch: DataFrame,
     rule: MergeRule,
     batch_keys: DataFrame | None = None,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    finish: Transformation | None = None,
 ) -> StagedMerge:
     """Write the merge of ``batch`` into the version ``base``, which has one row per key or is None.
 
     ``batch_keys`` may offer the key and ranking columns of the batch's rows at a lower cost than the batch.
-    ``finish`` turns batch rows into table rows, and so spends its work only on those that win.
+    ``finish`` turns batch rows into table rows, and so spends its work only on those that win. Without it,
+    the batch's new columns join the table even if none of its rows does.
     """
-    ranking = rule.ranking(batch)
-    offers = (batch if batch_keys is None else batch_keys).groupBy(*rule.keys)
-    offers = offers.agg(F.max(F.struct(*ranking)).alias("best"), F.count("*").alias("copies"))
-    with cached(offers.select(*rule.keys, "best.*", "copies")) as offers:
-        totals = offers.agg(F.count("*"), F.sum("copies"), total_bytes(*offers.columns))
-        key_count, row_count, size_bytes = totals.first()
-        if key_count == 0:
-            return StagedMerge(table, base, base)
-        winners = batch if row_count == key_count else rule.winners(batch)
-        if base is None:
-            rows = finish(winners)
-            version = table.stage(conform(rows, rule.merged_schema(None, rows.schema)), None)
-            return StagedMerge(table, None, version, row_count, key_count)
-
-        stored = table.scan(base)
-        rank = F.struct(*(name for name in rule.ranking(stored) if name in ranking))
-        stored = with_file(stored, *rule.keys, rank.alias("stored_rank"))
-        matches = join_null_safe(stored, broadcast_if_small(offers, size_bytes), rule.keys)
-        fate = F.when(rank >= F.col("stored_rank"), "replaced").otherwise("late")
-        with key_sets(matches.withColumn("fate", fate), rule.keys, "replaced", "late") as (replaced, late):
-            added, version = key_count - replaced.count - late.count, base
-            if added or replaced.count:
-                version = stage_swap(table, base, replaced, finish(late.removed_from(winners)), rule)
-            return StagedMerge(table, base, version, row_count, added, replaced.count, late.count)
-
-
-def stage_swap(table: Table, base: Version, outgoing: KeySet, incoming: DataFrame, rule: MergeRule) -> Version:
+    with compare_keys(table, base, batch if batch_keys is None else batch_keys, rule) as comparison:
+        offered, replaced, late = comparison.keys(NEW, *STORED), comparison.keys(NEWER, TIED), comparison.keys(LATE)
+        adds_columns = base and not finish and rule.merged_schema(base.schema, batch.schema) != base.schema
+        version = base
+        if offered.count > late.count or adds_columns:
+            winners = late.removed_from(batch if offered.batch_rows == offered.count else rule.winners(batch))
+            version = stage_swap(table, base, [replaced], finish(winners) if finish else winners, rule)
+    added = offered.count - replaced.count - late.count
+    return StagedMerge(table, base, version, offered.batch_rows, added, replaced.count, late.count)
+
+
+def stage_swap(
+    table: Table, base: Version | None, outgoing: Sequence[KeySet], incoming: DataFrame, rule: MergeRule
+) -> Version:
     """Write a version without the rows of the ``outgoing`` keys and with the ``incoming`` rows."""
-    schema = rule.merged_schema(base.schema, incoming.schema)
+    schema = rule.merged_schema(base.schema if base else None, incoming.schema)
     rows = conform(incoming, schema)
-    if outgoing.files:
-        rows = conform(outgoing.removed_from(table.scan(base, outgoing.files)), schema).union(rows)
-    return table.stage(rows, base, outgoing.files)
+    files = {name for keys in outgoing for name in keys.files}
+    if files:
+        kept = table.scan(base, files)
+        for keys in outgoing:
+            kept = keys.removed_from(kept)
+        rows = conform(kept, schema).union(rows)
+    return table.stage(rows, base, files)
 
 
 def stage_regroup(
-    table: Table, base: Version | None, batch: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]
+    table: Table, base: Version | None, batch: DataFrame, keys: Sequence[str], fold: Transformation
 ) -> Version:
     """Write a version in which each group that the batch touches is ``fold`` of its stored and new rows."""
     if base is None:
         return table.stage(fold(batch), None)
-    with cached(batch) as batch:
-        size_bytes = batch.agg(total_bytes(*keys)).first()[0]
-        touched = broadcast_if_small(batch.select(*keys).distinct(), size_bytes)
-        matches = join_null_safe(with_file(table.scan(base), *keys), touched, keys, "left_semi").distinct()
-        with key_sets(matches.withColumn("fate", F.lit("known")), keys, "known") as (known,):
-            if known.files:
-                batch = batch.unionByName(known.found_in(table.scan(base, known.files)))
-            return stage_swap(table, base, known, fold(batch), MergeRule(tuple(keys)))
-
-
-def with_file(scan: DataFrame, *columns) -> DataFrame:
-    """Some columns of a table scan, and as ``file`` where each row lies."""
-    return scan.select(*columns, scan.metadataColumn("_metadata")["file_path"].alias("file"))
-
-
-@contextmanager
-def key_sets(matches: DataFrame, keys: Sequence[str], *fates: str) -> Iterator[list[KeySet]]:
-    """Split stored keys with a ``file`` and a ``fate`` into one measured set per fate, in a single pass."""
-    with cached(matches.select(*keys, "file", "fate")) as matches:
-        summary = matches.groupBy("fate").agg(F.count("*"), total_bytes(*keys), F.collect_set("file"))
-        found = {fate: (count, size, [*map(file_name, files)]) for fate, count, size, files in summary.collect()}
-        yield [KeySet(matches.where(F.col("fate") == fate).select(*keys), *found.get(fate, ())) for fate in fates]
+    rule = MergeRule(tuple(keys))
+    with cached(batch), compare_keys(table, base, batch, rule) as comparison:
+        known = comparison.keys(*STORED)
+        rows = batch.unionByName(known.found_in(table.scan(base, known.files))) if known.count else batch
+        return stage_swap(table, base, [known], fold(rows), rule)

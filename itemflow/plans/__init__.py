@@ -5,3 +5,24 @@ Queries that run a writing job do so on working copies in the shared checkpoint
 the job wrote, read back. Where SQL can state a query's result, it stands beside the query as
 ``<NAME>_SQL``, in DuckDB's dialect, as a second definition that the tests compare it with.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SUPPORT_MODULES = ("inputs", "sql_terms")
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries of this package by name: the public functions of its modules."""
+    names = (found.name for found in pkgutil.iter_modules(__path__) if found.name not in _SUPPORT_MODULES)
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in names)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itemflow.jobs.etl import EtlPaths, run_etl
+from itemflow.jobs.etl import run_etl
 from itemflow.jobs.transform import ACTION, sync_messages, transform, transform_changed
 from itemflow.operators.flatten import fold_params
 from itemflow.operators.profile import merge_preview
-from itemflow.plans.inputs import ITEM_TABLE, QUEUE, RAW, as_stored, messages, new_table, path_of, working_copy
+from itemflow.plans.inputs import ITEM_TABLE, RAW, as_stored, messages, new_table, path_of, working_copy, working_paths
 from itemflow.plans.items import ELEMENTS_SQL
 from itemflow.schemas import FIXED_COLUMNS, FLAT
 from itemflow.sources.csv_files import read_csv
@@ -109,12 +109,6 @@ UNION ALL SELECT 'table', 'columns', {len(FIXED_COLUMNS)} + count(*) FROM param_
 """
 
 
-def working_paths(spark: SparkSession, data_dir: str) -> EtlPaths:
-    """Paths for a run from the folder's queue, over working copies of its two tables."""
-    raw, flat = working_copy(spark, data_dir, RAW), working_copy(spark, data_dir, ITEM_TABLE)
-    return EtlPaths(path_of(data_dir, QUEUE), raw.path, flat.path, f"{flat.path}_export/items.csv", f"{raw.path}_acks")
-
-
 def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, transform and export in order; returns the CSV file, read back."""
     paths = working_paths(spark, data_dir)

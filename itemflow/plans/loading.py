@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itemflow.jobs.ingest import ingest, restore
 from itemflow.operators import deliveries as bookkeeping
-from itemflow.operators.decode import open_body
+from itemflow.operators.decode import decode_records, open_body
 from itemflow.operators.skew import spread
 from itemflow.plans.inputs import LINES, QUEUE, RAW, deliveries, messages, new_table, path_of, working_copy
 from itemflow.plans.sql_terms import iso_micros_sql
 from itemflow.schemas import RECORD, RECORD_LINE
-from itemflow.sources.json_lines import read_records, write_lines
+from itemflow.sources.json_lines import read_lines, write_lines
 from itemflow.sources.scratch import new_workspace
 
 
@@ -30,8 +30,8 @@ def ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the dump as JSON-lines files and read them against the record layout, broken lines and all."""
     folder = f"{new_workspace(spark)}/dump"
-    write_lines(spread(spark.read.schema(RECORD_LINE).parquet(path_of(data_dir, LINES))), folder)
-    return open_body(read_records(spark, folder))
+    write_lines(spread(spark.read.schema(RECORD_LINE).parquet(path_of(data_dir, LINES)), "line_id"), folder)
+    return open_body(decode_records(read_lines(spark, folder)))
 
 
 def upsert_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def stream_ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_flatten_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw messages into the stored item table, whose columns grow as new parameter keys appear."""
     flat = working_copy(spark, data_dir, ITEM_TABLE)
-    _feed(spread(messages(spark, data_dir)), "message_id", tables.raw_to_flat, flat.path)
+    _feed(spread(messages(spark, data_dir), "message_id"), "message_id", tables.raw_to_flat, flat.path)
     return fold_params(flat.read())
 
 
@@ -41,7 +41,7 @@ STREAM_FLATTEN_UPSERT_SQL = FLATTEN_UPSERT_SQL
 def stream_queue_to_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the queue straight into a new item table."""
     flat = new_table(spark, ITEM_TABLE)
-    _feed(spread(deliveries(spark, data_dir)), "receipt_handle", tables.queue_to_flat, flat.path)
+    _feed(spread(deliveries(spark, data_dir), "receipt_handle"), "receipt_handle", tables.queue_to_flat, flat.path)
     return fold_params(flat.read_or_empty(FLAT))
 
 

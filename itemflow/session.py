@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Payloads compress about tenfold and are costly to decode, so small partitions are worth a task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Wide item rows make generated methods that are too long for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

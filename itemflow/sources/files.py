@@ -1,11 +1,16 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
+import shutil
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
+from itertools import accumulate
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+# Up to this size, files are copied sooner than a job could be started for it.
+STREAMED_COPY_BYTES = 64 << 20
 _COPY_BUFFER_BYTES = 1 << 20
 
 
@@ -36,20 +41,14 @@ class Location:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return stream.readAllBytes().decode()
-        finally:
-            stream.close()
 
     def publish_text(self, text: str) -> None:
         """Create this file all at once. Raises ``FileExistsError`` if someone else did so first."""
         draft = self.draft()
-        stream = self._fs.create(draft._path, False)
-        try:
+        with closing(self._fs.create(draft._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         try:
             draft.move_to(self)
         except FileExistsError:
@@ -76,26 +75,44 @@ class Location:
             context.rename(self._path, target._path, self._java_array(rename, [rename.OVERWRITE]))
 
     def join_files(self, parts: Sequence["Location"]) -> None:
-        """Create this file from the bytes of ``parts``. HDFS relinks their blocks; elsewhere they are streamed."""
-        first, *others = parts
-        if others and self._fs.getUri().getScheme() == "hdfs":
+        """Create this file from the bytes of ``parts``, which may be used up.
+
+        HDFS relinks their blocks, and on a mounted file system tasks copy them into place side by side.
+        An object store offers neither, so there the bytes are streamed in order, as are a few bytes anywhere.
+        """
+        scheme, (first, *others) = self._fs.getUri().getScheme(), parts
+        offsets = list(accumulate((part.size() for part in parts), initial=0))
+        if scheme == "hdfs" and others:
             self._fs.concat(first._path, self._java_array(self._hadoop("fs.Path"), [part._path for part in others]))
             first.move_to(self)
-            return
-        target = self._fs.create(self._path, False)
-        try:
-            for part in parts:
-                source = self._fs.open(part._path)
-                try:
-                    self._hadoop("io.IOUtils").copyBytes(source, target, _COPY_BUFFER_BYTES)
-                finally:
-                    source.close()
-        finally:
-            target.close()
+        elif scheme == "file" and offsets[-1] > STREAMED_COPY_BYTES:
+            self._copy_in_tasks(parts, offsets)
+        else:
+            self._copy_in_order(parts)
 
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 
+    def _copy_in_order(self, parts: Sequence["Location"]) -> None:
+        with closing(self._fs.create(self._path, False)) as target:
+            for part in parts:
+                with closing(self._fs.open(part._path)) as source:
+                    self._hadoop("io.IOUtils").copyBytes(source, target, _COPY_BUFFER_BYTES)
+
+    def _copy_in_tasks(self, parts: Sequence["Location"], offsets: Sequence[int]) -> None:
+        """A task that is run twice writes the same bytes to the same place."""
+        target_path = self._path.toUri().getPath()
+        placements = [(part._path.toUri().getPath(), offset) for part, offset in zip(parts, offsets)]
+
+        def copy(placement: tuple[str, int]) -> None:
+            source_path, offset = placement
+            with open(source_path, "rb") as source, open(target_path, "r+b") as target:
+                target.seek(offset)
+                shutil.copyfileobj(source, target, _COPY_BUFFER_BYTES)
+
+        self._fs.create(self._path, False).close()
+        self._spark.sparkContext.parallelize(placements, len(placements)).foreach(copy)
+
     def _hadoop(self, class_name: str):
         return getattr(self._spark._jvm, f"org.apache.hadoop.{class_name}")
 

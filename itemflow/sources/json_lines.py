@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.functions.items_text import is_blank
-from itemflow.operators.decode import decode_records
-from itemflow.schemas import RECORD, STRING, layout
+from itemflow.schemas import STRING, layout
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -13,11 +12,11 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.select("line_text").write.text(path, lineSep="\n")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One record per line that is not blank; all null where the line is no complete JSON object.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_text`` for each line that is not blank, ready for ``decode_records``.
 
     The files are scanned as text because Spark's JSON source would make several rows of a line that
     holds an array, and would accept trailing junk.
     """
     lines = spark.read.schema(layout(line_text=STRING)).text(path, lineSep="\n")
-    return decode_records(lines.where(~is_blank(F.col("line_text")))).select(*RECORD.names)
+    return lines.where(~is_blank(F.col("line_text")))

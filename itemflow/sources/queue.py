@@ -1,16 +1,13 @@
-"""The queue as Spark sees it: deliveries landed as files, and a log of those acknowledged.
-
-Whatever talks to the queue service lands what it receives and deletes the receipt handles that
-appear in the log. A delivery that never reaches the log is simply loaded again.
-"""
+"""The queue as Spark sees it: deliveries that were landed as files."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from itemflow.schemas import DELIVERY
-from itemflow.sources.tables import Table
+
+# How long the queue hides a delivered message before it offers it again.
+HIDING_SECONDS = 120
 
 
 def read_deliveries(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -21,40 +18,3 @@ def read_deliveries(spark: SparkSession, path: str, file_format: str = "parquet"
 def stamp_receipt(deliveries: DataFrame, now: datetime) -> DataFrame:
     """Give deliveries that were landed without ``received_at`` the time of this run."""
     return deliveries.fillna({"received_at": now.astimezone(UTC).isoformat(timespec="microseconds")})
-
-
-def distinct_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
-    """One row per receipt handle, with the given columns. Rows that share a handle are copies."""
-    return deliveries.select("receipt_handle", *columns).distinct()
-
-
-class AckLog:
-    """The durable record of deliveries that need no further loading, as it stood when it was opened."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path)
-        version = self._table.version()
-        self._entries = self._table.scan(version) if version else None
-
-    def pending(self, deliveries: DataFrame) -> DataFrame:
-        """The deliveries that are not acknowledged."""
-        if self._entries is None:
-            return deliveries
-        return deliveries.join(self._entries, "receipt_handle", "left_anti")
-
-    def undecided(self, deliveries: DataFrame) -> DataFrame:
-        """The pending deliveries, less those that lose a tie on ``received_at`` to an acknowledged one.
-
-        This settles ties across runs although the raw table stores no receipt handles.
-        """
-        if self._entries is None:
-            return deliveries
-        copy = ["message_id", "received_at"]
-        best = self._entries.groupBy(*copy).agg(F.max("receipt_handle").alias("receipt_handle")).alias("best")
-        same_copy = [F.col(f"best.{name}") == F.col(f"delivery.{name}") for name in copy]
-        settled = F.col("best.receipt_handle") >= F.col("delivery.receipt_handle")
-        return deliveries.alias("delivery").join(best, [*same_copy, settled], "left_anti")
-
-    def record(self, deliveries: DataFrame) -> None:
-        """Acknowledge the deliveries, all or none. Call it only once their rows are committed."""
-        self._table.append(distinct_deliveries(self.pending(deliveries), "message_id", "received_at"))

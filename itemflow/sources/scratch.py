@@ -1,6 +1,8 @@
-"""Working space in the cluster's shared checkpoint folder, where it outlives any executor."""
+"""Intermediate results that survive the loss of any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +14,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="itemflow-")
     if context.getCheckpointDir() is None:
@@ -31,3 +33,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of a block. Their lineage stays, so a lost executor only costs time."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -3,9 +3,10 @@
 Data files are written once and never changed. ``_versions/<n>.json`` lists the columns and files of
 version n, and creating that small file is the commit. So a stop at any moment leaves the last version
 whole, unfinished output is never read, and a change rewrites only the files that it affects. A table
-has one writer at a time; a second one fails at its commit.
+has one writer at a time; one that finds its version number taken fails at its commit.
 """
 
+import hashlib
 import json
 import re
 import uuid
@@ -18,16 +19,28 @@ from pyspark.sql.types import StructType
 
 from itemflow.sources.files import Location
 
+# Beyond this many files, it pays to narrow a scan to the keys of a batch before shuffling it.
+LARGE_TABLE_FILES = 32
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``notes`` holds what a writer must remember together with the rows."""
+    """One state of a table. ``notes`` holds what writers must remember together with the rows."""
 
     number: int
     schema: StructType
-    files: tuple[str, ...]
+    files: frozenset[str]
     notes: Mapping[str, object] = field(default_factory=dict)
 
+    @property
+    def is_large(self) -> bool:
+        return len(self.files) > LARGE_TABLE_FILES
+
+    @property
+    def fingerprint(self) -> str:
+        """Tells this version from one with the same number in another table, or in one that was made anew."""
+        return hashlib.sha256("\n".join(sorted(self.files)).encode()).hexdigest()
+
 
 class Table:
     """A versioned table. Plain Parquet data found at the path counts as its version 0."""
@@ -36,52 +49,59 @@ class Table:
         self.spark = spark
         self._root = Location(spark, path)
         self._versions = self._root / "_versions"
+        self._data = self._root / "data"
         self.path = self._root.uri
 
     def version_numbers(self) -> list[int]:
+        """The committed versions, oldest first."""
         return [int(name.removesuffix(".json")) for name in self._versions.names()]
 
     def version(self, number: int | None = None) -> Version | None:
-        """The given version, or else the current one; None if the table does not exist yet."""
+        """The given version, or else the current one; None if there is no such version."""
         if number is None:
             number = max(self.version_numbers(), default=0)
         if number == 0:
             return self._plain_data()
-        stored = json.loads(self._version_file(number).read_text())
-        files = tuple(name if ":/" in name else f"{self.path}/{name}" for name in stored["files"])
+        version_file = self._version_file(number)
+        if not version_file.exists():
+            return None
+        stored = json.loads(version_file.read_text())
+        files = frozenset(name if ":/" in name else f"{self.path}/{name}" for name in stored["files"])
         return Version(number, StructType.fromJson(stored["schema"]), files, stored["notes"])
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of a version. The result stays valid however the table changes later."""
+    def existing_version(self, number: int | None = None) -> Version:
+        """Like ``version``, but raises ``FileNotFoundError`` if there is none."""
         version = self.version(number)
         if version is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return self.scan(version)
+            raise FileNotFoundError(f"no {'table' if number is None else f'version {number}'} at {self.path}")
+        return version
+
+    def read(self, number: int | None = None) -> DataFrame:
+        """The rows of a version. The result stays valid however the table changes later."""
+        return self.scan(self.existing_version(number))
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The current rows, or no rows of the given schema if the table does not exist yet."""
-        return self.scan(self.version() or Version(0, schema, ()))
+        return self.scan(self.version() or Version(0, schema, frozenset()))
 
     def scan(self, version: Version, files: Collection[str] | None = None) -> DataFrame:
         """The rows in some or all files of a version; columns that an older file lacks are null."""
-        paths = [_literal(name) for name in (version.files if files is None else files)]
+        paths = map(without_globbing, sorted(version.files if files is None else files))
         return self.spark.read.schema(version.schema).parquet(*paths)
 
     def stage(self, rows: DataFrame, base: Version | None, replaced: Collection[str] = ()) -> Version:
         """Write ``rows`` to stand in for the ``replaced`` files of ``base``. Readers see nothing yet."""
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-        written = self._describe(1, folder, rows.schema)
-        if base is None:
-            return written
-        kept = sorted(set(base.files).difference(replaced))
-        if len(kept) + len(replaced) != len(base.files):
+        base = base or Version(0, rows.schema, frozenset())
+        if not base.files.issuperset(replaced):
             raise ValueError(f"some replaced files are not in version {base.number} of {self.path}")
-        return Version(base.number + 1, written.schema, (*kept, *written.files), base.notes)
+        folder = f"{self._data.uri}/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        written = self.spark.read.schema(rows.schema).parquet(without_globbing(folder))
+        return Version(base.number + 1, written.schema, base.files.difference(replaced) | _files(written), base.notes)
 
     def commit(self, version: Version, notes: Mapping[str, object] | None = None) -> None:
         """Make a staged version current. Raises ``FileExistsError`` if the table changed since its base."""
-        files = [name.removeprefix(f"{self.path}/") for name in version.files]
+        files = sorted(name.removeprefix(f"{self.path}/") for name in version.files)
         stored = {"schema": version.schema.jsonValue(), "files": files, "notes": {**version.notes, **(notes or {})}}
         self._version_file(version.number).publish_text(json.dumps(stored))
 
@@ -94,22 +114,24 @@ class Table:
 
     def clone(self, path: str) -> "Table":
         """A new table that starts with this one's rows. It shares their files, so no data is copied."""
-        copy, version = Table(self.spark, path), self.version()
-        if version is None:
-            raise FileNotFoundError(f"no table at {self.path}")
+        copy, version = Table(self.spark, path), self.existing_version()
         copy.commit(Version(1, version.schema, version.files))
         return copy
 
+    def written_files(self) -> frozenset[str]:
+        """Every data file that was ever staged for this table, committed or not."""
+        if not self._data.exists():
+            return frozenset()
+        return _files(self.spark.read.load(without_globbing(self._data.uri), "binaryFile", recursiveFileLookup=True))
+
     def _plain_data(self) -> Version | None:
         names = set(self._root.names()) - {"data"}
         if any("=" in name for name in names):
             raise ValueError(f"{self.path} is partitioned; load it into a new table with Table.replace")
-        return self._describe(0, self.path) if names else None
-
-    def _describe(self, number: int, folder: str, schema: StructType | None = None) -> Version:
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        rows = reader.parquet(_literal(folder))
-        return Version(number, rows.schema, tuple(sorted(file_name(uri) for uri in rows.inputFiles())))
+        if not names:
+            return None
+        rows = self.spark.read.parquet(without_globbing(self.path))
+        return Version(0, rows.schema, _files(rows))
 
     def _version_file(self, number: int) -> Location:
         return self._versions / f"{number:010d}.json"
@@ -120,6 +142,10 @@ def file_name(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
-def _literal(path: str) -> str:
-    """Keep Spark from reading the path as a glob pattern."""
+def without_globbing(path: str) -> str:
+    """Keep Spark's readers from taking the path for a pattern."""
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
+def _files(scan: DataFrame) -> frozenset[str]:
+    return frozenset(map(file_name, scan.inputFiles()))

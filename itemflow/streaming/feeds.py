@@ -15,8 +15,9 @@ from itemflow.functions.numbers import floor_divide
 from itemflow.functions.times import HOUR, has_day, hour_start
 from itemflow.operators.decode import decode_events
 from itemflow.operators.merge import MergeRule
-from itemflow.operators.table_merge import cached, stage_upsert
+from itemflow.operators.table_merge import stage_upsert
 from itemflow.schemas import BIGINT, DELIVERY, PRODUCT_EVENT, STRING, layout
+from itemflow.sources.scratch import cached
 from itemflow.sources.tables import Table
 from itemflow.streaming.runner import Inbox
 

@@ -12,8 +12,9 @@ from itemflow.functions.params import RESERVED_PREFIX
 from itemflow.jobs.ingest import LATEST_DELIVERY, as_records
 from itemflow.jobs.transform import stage_messages
 from itemflow.operators.merge import MergeRule
-from itemflow.operators.table_merge import cached, stage_upsert
+from itemflow.operators.table_merge import stage_upsert
 from itemflow.schemas import DELIVERY, RECORD
+from itemflow.sources.scratch import cached
 from itemflow.sources.tables import Table
 from itemflow.streaming.runner import Inbox
 
@@ -35,7 +36,8 @@ def raw_to_flat(spark: SparkSession, inbox: Inbox, flat_path: str) -> None:
     """Flatten arriving raw messages into the item table, which grows a column for each new parameter key."""
 
     def merge(messages: DataFrame) -> None:
-        stage_messages(Table(messages.sparkSession, flat_path), messages).commit()
+        table = Table(messages.sparkSession, flat_path)
+        stage_messages(table, table.version(), messages).commit()
 
     inbox.drain_batches(inbox.read(spark, RECORD), merge)
 
@@ -45,7 +47,8 @@ def queue_to_flat(spark: SparkSession, inbox: Inbox, flat_path: str) -> None:
     rule = MergeRule(("id",), tie_break=HANDLE_COLUMN, store_tie_break=True)
 
     def merge(deliveries: DataFrame) -> None:
+        table = Table(deliveries.sparkSession, flat_path)
         with cached(as_records(deliveries).withColumnRenamed("receipt_handle", HANDLE_COLUMN)) as messages:
-            stage_messages(Table(messages.sparkSession, flat_path), messages, rule).commit()
+            stage_messages(table, table.version(), messages, rule).commit()
 
     inbox.drain_batches(inbox.read(spark, DELIVERY), merge)
