@@ -1,31 +1,18 @@
-"""Who the users are: how often they return, what they spend, and which of them are no ordinary shoppers."""
-
-import math
+"""Who the users are: how many are active, how often they return and what they spend."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemflow.analytics.events import PURCHASE, is_event, user_days
 from itemflow.functions.names import all_known
-from itemflow.functions.numbers import finite_sum, floor_divide, most_frequent
-from itemflow.functions.times import DAY, HOUR, MINUTE, iso_micros, week_start
+from itemflow.functions.numbers import finite_sum, most_frequent
+from itemflow.functions.times import week_start
 from itemflow.operators.joins import lookup_side
 from itemflow.operators.ordered import OrderedGroups
 from itemflow.sources.scratch import checkpoint
 
 ACTIVITY_SPANS = (1, 7, 28)
 
-PLATFORMS = ("ANDROID", "IOS", "WEB")
-# Limits of what one person with a working device does.
-MAX_MESSAGES_PER_MINUTE = 30
-MAX_HOURS_PER_DAY = 16
-MAX_SHARED_MINUTES = 2
-MAX_CLOCK_AHEAD = HOUR
-MAX_CLOCK_BEHIND = 365 * DAY
-# Volume is unusual beyond this many interquartile ranges above the upper quartile, on a log scale.
-VOLUME_FENCE = 2.5
-MIN_MESSAGES_TO_JUDGE = 5
-
 
 def retention_by_week(flat: DataFrame) -> DataFrame:
     """How many users of each weekly cohort are active in each later week."""
@@ -84,60 +71,3 @@ def buyer_summary(flat: DataFrame) -> DataFrame:
     running = OrderedGroups.of(instants, [], ["age"]).with_running_sum(so_far=F.col("count")).rows
     ranks = running.select("last_purchase", (F.col("so_far") - F.col("count") + 1).alias("recency_rank"))
     return buyers.join(lookup_side(ranks), "last_purchase").select(*totals.columns, "recency_rank", "top_category")
-
-
-def unusual_users(flat: DataFrame) -> DataFrame:
-    """Per user: traffic measures, ``is_unusual``, and the ``reasons`` for it, separated by commas.
-
-    ``volume``: far more messages than other users. ``bursts``: more messages in a minute than a person
-    sends. ``never_sleeps``: active for most hours of a day. ``shared_account``: repeatedly on different
-    platforms within one minute. ``wrong_clock``: most events carry an impossible time, as on test devices.
-    """
-    users = checkpoint(_traffic_measures(flat))
-    quartiles = users.approxQuantile("messages", [0.25, 0.75], 0.001) or [1, 1]
-    lower, upper = map(math.log, quartiles)
-    volume_limit = math.exp(upper + VOLUME_FENCE * max(upper - lower, 1.0))
-    messages = F.col("messages")
-    signs = {
-        "volume": messages > volume_limit,
-        "bursts": F.col("peak_minute_messages") > MAX_MESSAGES_PER_MINUTE,
-        "never_sleeps": F.col("peak_day_hours") > MAX_HOURS_PER_DAY,
-        "shared_account": F.col("shared_minutes") > MAX_SHARED_MINUTES,
-        "wrong_clock": (messages >= MIN_MESSAGES_TO_JUDGE) & (2 * F.col("wrong_clock_messages") > messages),
-    }
-    reasons = F.concat_ws(",", *(F.when(sign, name) for name, sign in signs.items()))
-    return users.withColumns({"is_unusual": reasons != "", "reasons": F.nullif(reasons, F.lit(""))})
-
-
-def _traffic_measures(flat: DataFrame) -> DataFrame:
-    """Roll messages up to minutes, days and users."""
-    time, minute = F.col("event_timestamp"), F.col("minute")
-    messages = (
-        flat.where(all_known("user_id"))
-        .groupBy("user_id", "message_id")
-        .agg(F.max(F.struct("received_at", time, "platform")).alias("latest"))
-        .select("user_id", "latest.*")
-    )
-    received = iso_micros(F.col("received_at"))
-    platform = F.when(F.col("platform").isin(*PLATFORMS), F.array_position(F.lit([*PLATFORMS]), F.col("platform")))
-    minutes = messages.groupBy("user_id", floor_divide(time, MINUTE).alias("minute")).agg(
-        F.count("*").alias("messages"),
-        F.count_if(~time.between(received - MAX_CLOCK_BEHIND, received + MAX_CLOCK_AHEAD)).alias("wrong_clock"),
-        (F.min(platform) < F.max(platform)).alias("shared"),
-    )
-    hour_bit = F.pow(2, F.pmod(floor_divide(minute, 60), F.lit(24))).cast("int")
-    days = minutes.groupBy("user_id", floor_divide(minute, DAY // MINUTE).alias("day")).agg(
-        F.sum("messages").alias("messages"),
-        F.max(F.when(minute.isNotNull(), F.col("messages")).otherwise(0)).alias("peak"),
-        F.coalesce(F.bit_count(F.bit_or(hour_bit)), F.lit(0)).alias("hours"),
-        F.count_if(F.col("shared") & minute.isNotNull()).alias("shared"),
-        F.sum("wrong_clock").alias("wrong_clock"),
-    )
-    return days.groupBy("user_id").agg(
-        F.sum("messages").alias("messages"),
-        F.count("day").alias("active_days"),
-        F.max("peak").alias("peak_minute_messages"),
-        F.max("hours").alias("peak_day_hours"),
-        F.sum("shared").alias("shared_minutes"),
-        F.sum("wrong_clock").alias("wrong_clock_messages"),
-    )

@@ -74,7 +74,7 @@ def _order_lines(flat: DataFrame) -> DataFrame:
 def _single_occurrences(lines: DataFrame) -> DataFrame:
     """Occurrences of one-product sets. A set is a ``prefix`` and a last ``item``; orders sort by their size."""
     sized = lines.join(lookup_side(lines.groupBy("order").count()), "order")
-    return sized.select(F.struct("count", "order").alias("order"), F.array().cast("array<string>").alias("prefix"), "item")
+    return sized.selectExpr("struct(count, order) AS order", "CAST(array() AS ARRAY<STRING>) AS prefix", "item")
 
 
 def _frequent(occurrences: DataFrame, min_orders: int) -> DataFrame:

@@ -35,8 +35,9 @@ def price_periods(flat: DataFrame) -> DataFrame:
     """The periods in which each product was seen at one price; each ends where the next begins."""
     price, period = F.col("price"), F.col("period_no")
     sightings = flat.where(all_known("item_id", "event_timestamp") & (price > 0) & is_finite(price))
+    order = ["event_timestamp", "id"]
     periods = (
-        OrderedGroups.of(sightings.select("item_id", "event_timestamp", "id", price), ["item_id"], ["event_timestamp", "id"])
+        OrderedGroups.of(sightings.select("item_id", *order, price), ["item_id"], order)
         .with_previous(previous_price=price)
         .with_running_sum(period_no=(~price.eqNullSafe(F.col("previous_price"))).cast("int"))
         .rows.groupBy("item_id", period, price)

@@ -60,7 +60,10 @@ def click_through(flat: DataFrame) -> DataFrame:
     return (
         flat.where(is_event(VIEW_LIST, SELECT_ITEM) & all_known("item_list_name"))
         .groupBy("item_list_name", position.alias("list_position"))
-        .agg(F.count_if(is_event(VIEW_LIST)).alias("impressions"), F.count_if(is_event(SELECT_ITEM)).alias("selections"))
+        .agg(
+            F.count_if(is_event(VIEW_LIST)).alias("impressions"),
+            F.count_if(is_event(SELECT_ITEM)).alias("selections"),
+        )
         .withColumn("click_rate", F.try_divide("selections", "impressions"))
     )
 

@@ -45,21 +45,15 @@ def training_pairs(flat: DataFrame, hold_out: bool = True) -> DataFrame:
 def recommend(pairs: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """For each user of ``training_pairs``, the best products that they do not know, by ``place`` and ``score``."""
     pairs = checkpoint(pairs)
-    votes = pairs.groupBy("item_id", "shelf").count().groupBy("item_id")
-    own_shelf = most_frequent(F.col("shelf"), F.col("count")).alias("own_shelf")
-    shelf = F.explode(F.array_compact(F.array("own_shelf", F.lit(_WHOLE_SHOP)))).alias("shelf")
-    products = votes.agg(own_shelf, F.sum("count").alias("users"))
-    stock = checkpoint(products.select("item_id", "users", (-F.col("users")).alias("rarity"), shelf))
-    ordered = OrderedGroups.of(stock, ["shelf"], ["rarity", "item_id"])
-    ranked = ordered.with_running_sum(rank=F.lit(1)).with_totals(shelf_users=F.sum("users")).rows
-    shelves = lookup_side(ranked.select("shelf", "rank", "item_id", (F.col("users") / F.col("shelf_users")).alias("share"), "users"))
-
-    # Skipping every product that the user knows on a shelf still leaves ``count`` within this depth.
+    shelves = lookup_side(_ranked_shelves(pairs))
+    # Decimals add up to the same sum in any order, so equal scores stay equal.
+    weight = F.pow("recency", -RECENCY_POWER).cast("decimal(18,12)")
     interests = (
         pairs.drop("shelf")
         .join(shelves, "item_id")
         .groupBy("user_id", "shelf")
-        .agg(F.sum(F.pow("recency", -RECENCY_POWER).cast("decimal(18,12)")).alias("weight"), F.count("*").alias("known"))
+        .agg(F.sum(weight).alias("weight"), F.count("*").alias("known"))
+        # Skipping every product that the user knows on a shelf still leaves ``count`` within this depth.
         .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("known") + count)))
     )
     own_part = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("weight") * F.col("share")).otherwise(0.0)
@@ -68,3 +62,14 @@ def recommend(pairs: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     unknown = candidates.join(pairs, USER_AND_ITEM, "left_anti")
     best = first_per_group(unknown, ["user_id"], [F.desc("score"), F.asc("item_id")], count)
     return best.select("user_id", "place", "item_id", "score")
+
+
+def _ranked_shelves(pairs: DataFrame) -> DataFrame:
+    """Each product on its usual ``shelf`` and in the whole shop, with its ``users`` and its ``rank`` and ``share``."""
+    votes = pairs.groupBy("item_id", "shelf").count().groupBy("item_id")
+    products = votes.agg(most_frequent(F.col("shelf"), F.col("count")).alias("usual"), F.sum("count").alias("users"))
+    shelf = F.explode(F.array_compact(F.array("usual", F.lit(_WHOLE_SHOP)))).alias("shelf")
+    stock = checkpoint(products.select("item_id", "users", (-F.col("users")).alias("rarity"), shelf))
+    ordered = OrderedGroups.of(stock, ["shelf"], ["rarity", "item_id"])
+    ranked = ordered.with_running_sum(rank=F.lit(1)).with_totals(shelf_users=F.sum("users")).rows
+    return ranked.selectExpr("shelf", "rank", "item_id", "users", "users / shelf_users AS share")

@@ -80,12 +80,17 @@ def follows_layout(text: Column, element: StructType = ITEM) -> Column:
     return text.rlike(rf"\A\s*+{_pattern(ArrayType(element), in_order=True)}\s*+\z")
 
 
+def may_have_strays(text: Column) -> Column:
+    """A cheap test that is true for every text with a non-blank piece without ``=``, and for few others."""
+    return F.exists(F.split(text, ","), lambda part: ~part.contains("=") & (F.trim(part) != ""))
+
+
 def stray_piece_count(text: Column) -> Column:
     """How many non-blank pieces of a text that follows the layout have no ``=``."""
     not_blank = F.lit(rf",{_ANY_SPACE}*+[^,={_SPECIAL}]++(?![^,}}])")
     # Such pieces follow a value. Commas within a value's brackets or between the elements of a list start none.
     strays = F.regexp_extract_all(text, F.lit(rf"=\s*+{_SCALAR_PATTERNS[STRING]}({_STRAYS})"))
-    return F.when(F.rlike(text, not_blank), F.regexp_count(F.array_join(strays, ""), not_blank)).otherwise(0)
+    return F.when(may_have_strays(text), F.regexp_count(F.array_join(strays, ""), not_blank)).otherwise(0)
 
 
 def bracket_balance(text: Column) -> Column:

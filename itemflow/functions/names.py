@@ -1,5 +1,7 @@
 """Columns by name. Parameter columns are named by senders, so their names never enter SQL text."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ def text_literal(text: str) -> str:
     return f"string(X'{text.encode().hex()}')"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """Any texts as a constant SQL array."""
+    return f"array({', '.join(map(text_literal, texts))})"
+
+
 def all_known(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this test is pushed down to the scan."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))

@@ -1,4 +1,4 @@
-"""Times as microseconds since 1970. All of it is arithmetic, so the session time zone never matters."""
+"""Times as microseconds since 1970. None of it depends on the session's time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ EARLIEST = -62_135_596_800_000_000
 LATEST = 253_402_300_799_999_999
 
 _HOURS_MINUTES = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_ISO_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\dT{_HOURS_MINUTES}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_HOURS_MINUTES})\z"
+_LOCAL_TIME = rf"(?!0000)\d{{4}}-\d\d-\d\dT{_HOURS_MINUTES}:[0-5]\d(?:\.\d{{1,6}})?"
+_ISO_TIME = rf"\A({_LOCAL_TIME})(?:Z|[+-]{_HOURS_MINUTES})\z"
 
 
 def has_day(micros: Column) -> Column:
@@ -50,34 +51,25 @@ def within(earlier: Column, later: Column, span: int) -> Column:
 
 def is_iso_time(text: Column) -> Column:
     """Whether the text is a real date and time with at most six fraction digits and an offset; null for null."""
-    return F.when(text.isNotNull(), text.rlike(_ISO_TIME) & _date_part(text).isNotNull())
+    return F.when(text.isNotNull(), _local_micros(text).isNotNull())
 
 
 def iso_micros(text: Column) -> Column:
-    """The instant that an ISO time names; null for any other text."""
-
-    def two_digits(start: int) -> Column:
-        return F.substring(text, start, 2).try_cast("bigint")
-
-    midnight = F.unix_date(_date_part(text)).cast("bigint") * DAY
-    clock = two_digits(12) * HOUR + two_digits(15) * MINUTE + two_digits(18) * SECOND
-    fraction = F.rpad(F.regexp_extract(text, r"\.(\d+)", 1), 6, "0").try_cast("bigint")
-    distance = two_digits(-5) * HOUR + two_digits(-2) * MINUTE
-    offset = F.when(text.endswith("Z"), 0).when(F.substring(text, -6, 1) == "-", -distance).otherwise(distance)
-    return F.when(text.rlike(_ISO_TIME), midnight + clock + fraction - offset)
+    """The instant that an ISO time names; null for any other text. A cast would refuse offsets over 18 hours."""
+    signed_hhmm = F.replace(F.substring(text, -6, 6), F.lit(":")).try_cast("bigint")
+    offset = F.call_function("div", signed_hhmm, F.lit(100)) * HOUR + signed_hhmm % 100 * MINUTE
+    return _local_micros(text) - F.when(text.endswith("Z"), 0).otherwise(offset)
 
 
 def utc_text(micros: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS.ffffff+00:00``, which sorts in time order; null outside the years 1 to 9999."""
-
-    def digits(unit: int, next_unit: int, width: int) -> Column:
-        count = F.call_function("div", F.pmod(micros, F.lit(next_unit)), F.lit(unit))
-        return F.lpad(count.cast("string"), width, "0")
-
-    clock = F.concat_ws(":", digits(HOUR, DAY, 2), digits(MINUTE, HOUR, 2), digits(SECOND, MINUTE, 2))
-    day = utc_day(micros).cast("string")
-    return F.concat(day, F.lit("T"), clock, F.lit("."), digits(1, SECOND, 6), F.lit("+00:00"))
+    fraction = F.pmod(micros, F.lit(SECOND))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    whole_seconds = F.timestamp_add("MICROSECOND", F.when(has_day(micros), micros - fraction), epoch).cast("string")
+    digits = F.lpad(fraction.cast("string"), 6, "0")
+    return F.concat(F.overlay(whole_seconds, F.lit("T"), 11), F.lit("."), digits, F.lit("+00:00"))
 
 
-def _date_part(text: Column) -> Column:
-    return F.substring(text, 1, 10).try_cast("date")
+def _local_micros(text: Column) -> Column:
+    """An ISO time as if its offset were zero; null for any other text."""
+    return F.unix_micros(F.concat(F.regexp_extract(text, _ISO_TIME, 1), F.lit("Z")).try_cast("timestamp"))

@@ -54,7 +54,8 @@ def poll_reports(deliveries: DataFrame, raw: DataFrame) -> DataFrame:
         .groupBy("message_id")
         .agg(F.min(F.struct("polled_at", "poll_id"))["poll_id"].alias("poll_id"))
     )
-    added = first_polls.join(raw, "message_id", "left_anti").groupBy("poll_id").agg(F.count("*").alias("messages_added"))
+    new_messages = first_polls.join(raw, "message_id", "left_anti")
+    added = new_messages.groupBy("poll_id").agg(F.count("*").alias("messages_added"))
     reports = checkpoint(polls.join(added, "poll_id", "left").fillna({"messages_added": 0}))
     running = OrderedGroups.of(reports, [], ["polled_at", "poll_id"]).with_running_sum(so_far=F.col("messages_added"))
     return running.rows.select(*reports.columns, (F.col("so_far") + raw.count()).alias("total_after"))

@@ -1,17 +1,26 @@
 """Connected components and PageRank as repeated joins, with the lineage cut in the shared folder."""
 
+import math
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.operators.joins import lookup_side
+from itemflow.operators.joins import broadcast_if_small, total_bytes
 from itemflow.operators.skew import with_group_totals
 from itemflow.sources.scratch import checkpoint
 
 DAMPING = 0.85
-RELATIVE_ERROR = 1e-9
-_STEPS_PER_PASS = 8
-_MAX_PASSES = 200
+# The iteration ends once a step changes no score by more than this share of it.
+LAST_CHANGE = 1e-10
+LINKS_PER_BLOCK = 1_000_000
+_STEPS_PER_CHECKPOINT = 10
+
+_PASS_ON = """
+    SELECT target AS node, sum(share * gain) AS gain, sum(kept * value + share * gain) AS value
+    FROM {{links}} JOIN ({state}) ON source = node GROUP BY target"""
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -41,56 +50,57 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.where((F.col("out") > 0) & (F.col("ends") > 1)).isEmpty()
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, error: float = RELATIVE_ERROR) -> DataFrame:
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, links_per_block: int = LINKS_PER_BLOCK
+) -> DataFrame:
     """``score`` per ``node``, for edges with ``source``, ``target`` and ``weight``. Dead ends pass on evenly.
 
-    The scores are proportional to the solution of x = 1 + Ax, where A passes ``damping`` of a node's value
-    along its edges. Once no entry of the residual 1 + Ax - x exceeds ``error``, no entry of x is off by
-    more than that share. Each pass takes several plain steps and then the mix of them with the least
-    residual (reduced rank extrapolation), which saves most of the steps that plain iteration needs.
+    Every node starts with a value of 1, and in each step passes ``damping`` of its last gain along its edges.
+    Dead ends need no work: what they would pass to all nodes alike only scales the values, and the scores are
+    the values scaled to a sum of 1.
+
+    A step costs a shuffle. So the nodes are first hashed into blocks of bounded size, and each block settles
+    the flow along its inner links in memory. Only what crosses between blocks is left for the steps.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and less than 1")
     outgoing = with_group_totals(edges, ["source"], "target", total=(F.sum, F.col("weight")))
-    shares = outgoing.select("source", "target", (damping * F.col("weight") / F.col("total")).alias("share"))
-    # A link without a share from each node to itself carries the node's own columns through a step.
-    links = lookup_side(shares.union(nodes.select("node", "node", F.lit(None))))
-    state = nodes.select("node", F.lit(0.0).alias("value"), F.lit(1.0).alias("r0"))
-    for _ in range(_MAX_PASSES):
-        state, largest, total = _improved(state, links)
-        if largest <= error:
-            return state.select("node", (F.col("value") / total).alias("score"))
-    raise ArithmeticError(f"PageRank did not reach a relative error of {error}")
-
+    shares = outgoing.selectExpr("source", "target", f"{damping}D * weight / total AS share", "0 AS kept")
+    # A link from each node to itself carries its value through a step, which saves a second join.
+    links = checkpoint(shares.union(nodes.selectExpr("node", "node", "0D", "1")))
+    link_count, size_bytes = links.agg(F.count("*"), total_bytes("source", "target")).first()
+    state = checkpoint(_settled_in_blocks(links, max(math.ceil(link_count / links_per_block), 1)))
 
-def _improved(state: DataFrame, links: DataFrame) -> tuple[DataFrame, float, float]:
-    """One pass: the new ``value`` and residual ``r0`` per node, the largest residual and the sum of the values."""
-    names = [f"r{step}" for step in range(_STEPS_PER_PASS + 1)]
     steps = "SELECT * FROM {state}"
-    for done, name in enumerate(names[1:], start=1):
-        own = ", ".join(f"max(IF(share IS NULL, {kept}, NULL)) AS {kept}" for kept in ("value", *names[:done]))
-        steps = f"""
-            SELECT target AS node, {own}, coalesce(sum(share * {names[done - 1]}), 0D) AS {name}
-            FROM {{links}} JOIN ({steps}) ON source = node GROUP BY target"""
-    state = checkpoint(links.sparkSession.sql(steps, state=state, links=links))
-    products = state.selectExpr(*(f"coalesce(sum({one} * {other}), 0D)" for one in names for other in names))
-    gram = np.reshape(products.first(), (len(names), len(names)))
-
-    # The plain result stands by in case rounding spoils the mix, so every pass makes progress.
-    mixes = [_least_residual_mix(gram), np.eye(len(names))[-1]]
-    values = [f"value + {_weighted(names, 1 - np.cumsum(mix))}" for mix in mixes]
-    residuals = [_weighted(names, mix) for mix in mixes]
-    measures = [f"struct(sum(abs({r})), max(abs({r})), sum({value}))" for value, r in zip(values, residuals)]
-    mixed, plain = outcomes = state.selectExpr(*measures).first()
-    best = 0 if (mixed[0] or 0.0) < (plain[0] or 0.0) else 1
-    _, largest, total = outcomes[best]
-    return state.selectExpr("node", f"{values[best]} AS value", f"{residuals[best]} AS r0"), largest or 0.0, total or 1.0
-
-
-def _least_residual_mix(gram: np.ndarray) -> np.ndarray:
-    """Weights that sum to 1 and minimise the norm of the mixed residuals; a slight ridge keeps them moderate."""
-    ridge = np.diag(np.diag(gram) * 1e-12 + 1e-200)
-    weights = np.linalg.solve(gram + ridge, np.ones(len(gram)))
-    return weights / weights.sum()
-
-
-def _weighted(names: list[str], weights: np.ndarray) -> str:
-    return " + ".join(f"{weight:.17e} * {name}" for name, weight in zip(names, weights))
+    for _ in range(_STEPS_PER_CHECKPOINT):
+        steps = _PASS_ON.format(state=steps)
+    while True:
+        change, total = state.selectExpr("coalesce(max(gain / value), 0D)", "sum(value)").first()
+        if change <= LAST_CHANGE:
+            return state.select("node", (F.col("value") / total).alias("score"))
+        state = checkpoint(links.sparkSession.sql(steps, links=broadcast_if_small(links, size_bytes), state=state))
+
+
+def _settled_in_blocks(links: DataFrame, block_count: int) -> DataFrame:
+    """Per ``node``: its ``value`` once each block has settled, with the ``gain`` that other blocks then send it."""
+    last_change = LAST_CHANGE
+
+    def settle(inner: pa.Table) -> pa.Table:
+        members = inner["source"].unique()
+        source, target = (pc.index_in(inner[end], members).to_numpy() for end in ("source", "target"))
+        share, gain, value = inner["share"].to_numpy(), np.ones(len(members)), np.ones(len(members))
+        while (gain / value).max() > last_change:
+            gain = np.bincount(target, share * gain[source], len(members))
+            value += gain
+        return pa.table({"source": members, "value": value})
+
+    block, other_block = (F.pmod(F.xxhash64(end), F.lit(block_count)) for end in ("source", "target"))
+    schema = f"source {links.schema['source'].dataType.simpleString()}, value double"
+    values = links.where(block == other_block).groupBy(block).applyInArrow(settle, schema)
+    gain = F.sum(F.col("share") * F.col("value"))
+    return (
+        links.where((block != other_block) | (F.col("kept") == 1))
+        .join(values, "source")
+        .groupBy(F.col("target").alias("node"))
+        .agg(gain.alias("gain"), (F.sum(F.col("kept") * F.col("value")) + gain).alias("value"))
+    )

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemflow.sources.files import input_bytes
 from itemflow.sources.scratch import checkpoint
 
 BROADCAST_LIMIT_BYTES = 128 << 20
+SMALL_INPUT_BYTES = 16 << 20
 # What a row costs in a broadcast hash table besides its own values.
 _ROW_OVERHEAD_BYTES = 64
 
@@ -43,12 +45,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files that the rows come from are shuffled sooner than a job could find out how to avoid it."""
+    return input_bytes(rows) <= SMALL_INPUT_BYTES
+
+
 def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those stored rows whose key is in the batch, so that a small batch does not shuffle a large table.
 
     Only the 64-bit hashes of the batch's keys are broadcast. If even they are too many, all rows stay.
     """
-    if batch.count() * _ROW_OVERHEAD_BYTES > BROADCAST_LIMIT_BYTES:
+    if is_small(stored) or batch.count() * _ROW_OVERHEAD_BYTES > BROADCAST_LIMIT_BYTES:
         return stored
-    hashes = batch.select(F.xxhash64(*keys).alias("_itemflow_hash")).distinct()
+    hashes = batch.select(F.xxhash64(*keys).alias("_itemflow_hash"))
     return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_itemflow_hash"), "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from itemflow.operators.joins import broadcast_if_small, join_null_safe, narrowed_to, total_bytes
 from itemflow.operators.merge import MergeRule
 from itemflow.sources.scratch import cached
-from itemflow.sources.tables import Table, Version, file_name
+from itemflow.sources.tables import file_name
 
 # How the best batch row of a key ranks against its best stored row.
 NEW, NEWER, TIED, LATE = "new", "newer", "tied", "late"
@@ -31,6 +31,10 @@ class KeySet:
     size_bytes: int
     files: frozenset[str]
 
+    @property
+    def has_repeats(self) -> bool:
+        return self.batch_rows > self.count
+
     def removed_from(self, rows: DataFrame) -> DataFrame:
         return self._join(rows, "left_anti") if self.count else rows
 
@@ -68,16 +72,14 @@ class KeyComparison:
 
 
 @contextmanager
-def compare_keys(table: Table, base: Version | None, batch: DataFrame, rule: MergeRule) -> Iterator[KeyComparison]:
-    """Compare a batch with the version ``base`` of a table, or with no table. Both may repeat a key."""
+def compare_keys(scan: DataFrame | None, batch: DataFrame, rule: MergeRule) -> Iterator[KeyComparison]:
+    """Compare a batch with a scan of a table's files, or with no table. Both may repeat a key."""
     ranking = rule.ranking(batch)
     sides = batch.selectExpr(*rule.keys, *ranking, "string(NULL) AS file")
-    if base is not None:
-        scan = table.scan(base)
+    if scan is not None:
         file = scan.metadataColumn("_metadata")["file_path"].alias("file")
         stored = scan.select(*rule.keys, *(name for name in ranking if name in scan.columns), file)
-        stored = narrowed_to(stored, batch, rule.keys) if base.is_large else stored
-        sides = sides.unionByName(stored, allowMissingColumns=True)
+        sides = sides.unionByName(narrowed_to(stored, batch, rule.keys), allowMissingColumns=True)
 
     rank = f"struct({', '.join(ranking) or 0})"
     per_key = sides.groupBy(*rule.keys).agg(

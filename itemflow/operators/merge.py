@@ -1,13 +1,12 @@
-"""Latest-wins merging of DataFrames, and descriptions of what a merge changes."""
+"""Latest-wins merging of DataFrames."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from itemflow.functions.names import text_literal, with_plain_names
-from itemflow.operators.joins import join_null_safe
+from itemflow.functions.names import with_plain_names
 from itemflow.operators.skew import latest_per_key
 
 _IN_BATCH = "_itemflow_in_batch"
@@ -51,61 +50,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST({plain.get(name, 'NULL')} AS {kind})" for name, kind in wanted)).toDF(*schema.names)
 
 
-def upsert(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
-    """Merge two DataFrames in one shuffle. For a stored table, ``table_merge`` moves far fewer rows."""
-    schema = rule.merged_schema(stored.schema, batch.schema)
-    sides = [side.withColumn(_IN_BATCH, F.lit(side is batch)) for side in (stored, batch)]
-    both = sides[0].unionByName(sides[1], allowMissingColumns=True)
-    return conform(latest_per_key(both, rule.keys, [*rule.ranking(batch), _IN_BATCH]), schema)
-
-
-def change_feed(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
-    """Per key of the batch, whether the merge would ``insert``, ``update``, or find it ``late`` or ``unchanged``."""
-    schema = rule.merged_schema(stored.schema, batch.schema)
-    compared = [name for name in schema.names if name not in (*rule.keys, rule.order)]
-
-    def packed(rows: DataFrame) -> DataFrame:
-        kept = (*rule.keys, *rule.ranking(rows))
-        rows, plain = with_plain_names(rows)
-        cells = (f"CAST({plain.get(name, 'NULL')} AS {schema[name].dataType.simpleString()})" for name in compared)
-        return rows.selectExpr(*map(plain.get, kept), f"struct({', '.join(cells)})").toDF(*kept, "cells")
-
-    candidate = F.max_by(F.struct(rule.order, "cells"), F.struct(*rule.ranking(batch)))
-    new = packed(batch).groupBy(*rule.keys).agg(F.count("*").alias("batch_rows"), candidate.alias("new"))
-    old = packed(stored).select(*rule.keys, F.struct(rule.order, "cells").alias("old"))
-    old_order, new_order = F.col("old")[rule.order], F.col("new")[rule.order]
-    action = (
-        F.when(F.col("old").isNull(), "insert")
-        .when(F.struct(new_order) < F.struct(old_order), "late")
-        .when(F.col("new.cells") == F.col("old.cells"), "unchanged")
-        .otherwise("update")
-    )
-    return join_null_safe(new, old, rule.keys, "left").select(
-        *rule.keys,
-        action.alias("action"),
-        "batch_rows",
-        old_order.alias(f"old_{rule.order}"),
-        new_order.alias(f"new_{rule.order}"),
-    )
-
-
-def column_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """Per column of ``new``, how many of the keys of ``old`` had their cell filled, cleared, changed or kept."""
-    names = [name for name in new.columns if name != key]
-    (old, was), (new, now) = with_plain_names(conform(old, new.schema), "old"), with_plain_names(new, "new")
-    outcomes = (
-        f"CASE WHEN {was[name]} <=> {now[name]} THEN '3' WHEN {was[name]} IS NULL THEN '0'"
-        f" WHEN {now[name]} IS NULL THEN '1' ELSE '2' END"
-        for name in names
-    )
-    # Rows are counted by their pattern of outcomes first; the empty pattern lists the columns of an empty table.
-    both = old.join(new, F.col(was[key]) == F.col(now[key]), "left")
-    patterns = both.groupBy(F.expr(f"concat({', '.join(outcomes)})").alias("pattern")).count()
-    cells = patterns.union(new.sparkSession.sql("SELECT '', 0L")).select(
-        "*", F.posexplode(F.expr(f"array({', '.join(map(text_literal, names))})")).alias("position", "column_name")
-    )
-    counts = (
-        F.expr(f"sum(IF(substring(pattern, position + 1, 1) = '{code}', count, 0)) AS {label}")
-        for code, label in enumerate(("filled", "cleared", "changed", "same"))
-    )
-    return cells.groupBy("column_name").agg(*counts)
+def upsert(stored: DataFrame | None, batch: DataFrame, rule: MergeRule, counts: Observation | None = None) -> DataFrame:
+    """Merge a batch into the stored rows, if there are any, in one shuffle.
+
+    Once the result is computed, ``counts`` holds its number of ``rows`` and how many are ``from_batch``.
+    """
+    copies = batch.withColumn(_IN_BATCH, F.lit(True))
+    if stored is not None:
+        copies = stored.unionByName(copies, allowMissingColumns=True)
+    winners = latest_per_key(copies, rule.keys, [*rule.ranking(batch), _IN_BATCH])
+    if counts is not None:
+        winners = winners.observe(counts, F.count("*").alias("rows"), F.count(_IN_BATCH).alias("from_batch"))
+    return conform(winners, rule.merged_schema(None if stored is None else stored.schema, batch.schema))

@@ -10,13 +10,13 @@ from itemflow.operators.joins import lookup_side
 BLOCK_SIZE = 512
 
 
-def pairs_within(rows: DataFrame, keys: Sequence[str], member: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+def pairs_within(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """The keys and two different members, ``lesser`` and ``greater``, for each pair that shares the keys.
 
     A large group is hashed into blocks, and each two blocks meet under a join key of their own. So no
     task sees more than about two blocks of one group at a time. ``rows`` is read three times.
     """
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
     large = lookup_side(sizes.where(F.col("blocks") > 1))
     blocks = F.coalesce("blocks", F.lit(1))
     tiles = rows.join(large, list(keys), "left").select(

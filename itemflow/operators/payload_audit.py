@@ -49,8 +49,8 @@ def items_from_text(deliveries: DataFrame) -> DataFrame:
 
 def text_scalars(deliveries: DataFrame) -> DataFrame:
     """Every non-null scalar of each items text, without any layout: its ``path``, ``kind`` and ``value``."""
-    scalars = ArrayType(layout(path=STRING, value=STRING))
-    found = _with_finding(distinct_payloads(deliveries), items_text.scalars(_SENT_ITEMS), irregular.read_scalars, scalars)
+    plain, scalars = items_text.scalars(_SENT_ITEMS), ArrayType(layout(path=STRING, value=STRING))
+    found = _with_finding(distinct_payloads(deliveries), plain, irregular.read_scalars, scalars)
     rows = found.select("receipt_handle", F.inline_outer("finding")).where(F.isnotnull("path"))
     return rows.select("receipt_handle", "path", items_text.scalar_kind(F.col("value")).alias("kind"), "value")
 
@@ -95,8 +95,8 @@ def type_mismatches(deliveries: DataFrame) -> DataFrame:
 
 def _with_finding(payloads: DataFrame, plain: Column, reader: Callable[[str], object], result: DataType) -> DataFrame:
     """Add ``finding``: ``plain`` where a sound body has no items or text that follows the layout, else ``reader``'s."""
-    sent_items = F.col(_SENT_ITEMS)
-    is_plain = json_objects.is_sound("_object", "raw_body") & (sent_items.isNull() | items_text.follows_layout(sent_items))
+    has_plain_items = F.isnull(_SENT_ITEMS) | items_text.follows_layout(F.col(_SENT_ITEMS))
+    is_plain = json_objects.is_sound("_object", "raw_body") & has_plain_items
     exact = irregular.in_python(reader, F.when(~is_plain, F.col("raw_body")), result)
     read = payloads.withColumn("_object", json_objects.read_whole("raw_body", layout(items=STRING)))
     return read.withColumn("finding", F.coalesce(exact, plain))

@@ -59,8 +59,8 @@ def ingest_lag(messages: DataFrame) -> DataFrame:
 
 def reconcile(raw: DataFrame, flat: DataFrame) -> DataFrame:
     """Per message of either table: the item rows it should have and has, and which table has the later copy."""
-    expected = row_keys(raw).select("message_id", "id", F.col("received_at").alias("raw_at"), F.lit(1).alias("expected"))
-    stored = flat.select("message_id", "id", F.col("received_at").alias("flat_at"), F.lit(1).alias("stored"))
+    expected = row_keys(raw).selectExpr("message_id", "id", "received_at AS raw_at", "1 AS expected")
+    stored = flat.selectExpr("message_id", "id", "received_at AS flat_at", "1 AS stored")
     receipts = [F.max("raw_at").alias("raw_at"), F.max("flat_at").alias("flat_at")]
     ids = (
         expected.unionByName(stored, allowMissingColumns=True)

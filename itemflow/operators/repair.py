@@ -32,11 +32,13 @@ def repaired_items(deliveries: DataFrame) -> DataFrame:
     lists = decode_bodies(_suspects(deliveries)).select(
         "receipt_handle",
         "message_id",
+        "follows_layout",
         _damage().alias("damage"),
         F.filter(F.split("source", _ITEM_START), lambda _, index: index > 0).alias("pieces"),
         F.expr(f"filter(body.items, item -> item != from_json('{{}}', '{ITEM.simpleString()}')) AS exact_items"),
     )
     pieces = lists.selectExpr("*", "posexplode_outer(pieces) AS (item_no, piece)")
+    pieces = pieces.where(~F.col("follows_layout") | items_text.may_have_strays(F.col("piece")))
     items = _with_fields(pieces.withColumn("exact", F.get("exact_items", "item_no")))
 
     restored = ", ".join(f"IF({name} IS NULL OR {name} <=> exact.{name}, NULL, '{name}')" for name in ITEM_FIELDS)
@@ -54,7 +56,7 @@ def repaired_items(deliveries: DataFrame) -> DataFrame:
 def _suspects(deliveries: DataFrame) -> DataFrame:
     """The deliveries that may lose something, with their item list, or what is left of it, as ``source``."""
     sent_items = F.col("_object.items")
-    is_lossy = ~items_text.follows_layout(sent_items) | (items_text.stray_piece_count(sent_items) > 0)
+    is_lossy = ~F.col("follows_layout") | items_text.may_have_strays(sent_items)
     lossy_text = F.when(is_lossy & ~json_objects.holds_array("raw_body", "items"), sent_items)
 
     escaped = F.regexp_extract("raw_body", rf'"items"\s*+:\s*+"({_JSON_CHARACTERS})', 1)
@@ -65,6 +67,7 @@ def _suspects(deliveries: DataFrame) -> DataFrame:
         distinct_payloads(deliveries, "message_id")
         .withColumn("_object", json_objects.read(F.col("raw_body"), layout(items=STRING)))
         .withColumn("body_is_cut", ~json_objects.has_no_error("_object"))
+        .withColumn("follows_layout", ~F.col("body_is_cut") & items_text.follows_layout(sent_items))
         .withColumn("source", F.explode(F.array_compact(F.array(source))))
         .drop("_object")
     )
@@ -74,7 +77,9 @@ def _damage() -> Column:
     source = F.col("source")
     ends_early = source.rlike(r"\A\s*+\[") & ~source.rlike(r"\]\s*+\z")
     return (
-        F.when(F.col("body_is_cut") | ends_early, "cut_off")
+        F.when(F.col("body_is_cut"), "cut_off")
+        .when(F.col("follows_layout"), "stray_comma")
+        .when(ends_early, "cut_off")
         .when(source.rlike(r'\A[\s\[]*+\{\s*+"'), "json_in_text")
         .when(items_text.bracket_balance(source) != 0, "unbalanced_brackets")
         .when(F.isnull("body.items"), "not_a_list")

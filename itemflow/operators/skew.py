@@ -1,16 +1,14 @@
 """Keeping tasks evenly loaded, also when one key holds a large share of all rows."""
 
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemflow.operators.joins import join_null_safe
-from itemflow.sources.files import Location
+from itemflow.sources.files import input_bytes
 
-# Input within both limits is too little for Spark to split over several cores.
-_FEW_FILES = 3
+# Spark does not split less input than this over many cores.
 _FEW_BYTES = 32 << 20
 # Compressed payloads of this size keep a core busy for longer than it takes to shuffle them.
 _BYTES_PER_TASK = 512 << 10
@@ -25,12 +23,11 @@ def task_count(rows: DataFrame) -> int:
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Before costly work per row, share the rows of a few small files among the cores. Other input is left alone."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    if len(files) > _FEW_FILES:
+    size = input_bytes(rows)
+    if size > _FEW_BYTES:
         return rows
-    size = sum(Location(spark, unquote(uri)).size() for uri in files)
-    tasks = min(size // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, key) if len(files) < tasks and size <= _FEW_BYTES else rows
+    tasks = min(size // _BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, key) if tasks > 2 * len(rows.inputFiles()) else rows
 
 
 def with_group_totals(

@@ -1,20 +1,22 @@
-"""Merging a batch into a stored table without shuffling or rewriting the table.
+"""Merging a batch into a stored table.
 
-After the keys are compared, only the files that lose rows are written again, beside the batch's winners.
-Stored and new rows never share a shuffle, so old rows stay in old files, which later batches leave alone.
+A table of any real size is neither shuffled nor rewritten. Its keys are compared with the batch's first, and
+then only the files that lose rows are written again, beside the batch's winners. Old rows thus stay in old
+files, which later batches leave alone. Only while table and batch are small is it quicker to merge them whole.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
+from itemflow.operators.joins import is_small
 from itemflow.operators.key_comparison import LATE, NEW, NEWER, STORED, TIED, KeySet, compare_keys
-from itemflow.operators.merge import MergeRule, conform
+from itemflow.operators.merge import MergeRule, conform, upsert
 from itemflow.sources.scratch import cached
 from itemflow.sources.tables import Table, Version
 
-Transformation = Callable[[DataFrame], DataFrame]
+RowMapping = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,6 @@ class StagedMerge:
     rows_read: int = 0
     added: int = 0
     replaced: int = 0
-    late: int = 0
 
     def commit(self, **notes: object) -> None:
         """Show the result to readers. A merge that changes nothing leaves the table untouched."""
@@ -44,7 +45,7 @@ def stage_upsert(
     batch: DataFrame,
     rule: MergeRule,
     batch_keys: DataFrame | None = None,
-    finish: Transformation | None = None,
+    finish: RowMapping | None = None,
 ) -> StagedMerge:
     """Write the merge of ``batch`` into the version ``base``, which has one row per key or is None.
 
@@ -52,15 +53,12 @@ def stage_upsert(
     ``finish`` turns batch rows into table rows, and so spends its work only on those that win. Without it,
     the batch's new columns join the table even if none of its rows does.
     """
-    with compare_keys(table, base, batch if batch_keys is None else batch_keys, rule) as comparison:
-        offered, replaced, late = comparison.keys(NEW, *STORED), comparison.keys(NEWER, TIED), comparison.keys(LATE)
-        adds_columns = base and not finish and rule.merged_schema(base.schema, batch.schema) != base.schema
-        version = base
-        if offered.count > late.count or adds_columns:
-            winners = late.removed_from(batch if offered.batch_rows == offered.count else rule.winners(batch))
-            version = stage_swap(table, base, [replaced], finish(winners) if finish else winners, rule)
-    added = offered.count - replaced.count - late.count
-    return StagedMerge(table, base, version, offered.batch_rows, added, replaced.count, late.count)
+    fits_one_shuffle = is_small(batch) and (base is None or is_small(table.scan(base)))
+    stage = _stage_whole if fits_one_shuffle else _stage_by_keys
+    merge = stage(table, base, batch, rule, batch if batch_keys is None else batch_keys, finish)
+    if base and merge.version is base and not finish and rule.merged_schema(base.schema, batch.schema) != base.schema:
+        return replace(merge, version=stage_swap(table, base, [], batch.limit(0), rule))
+    return merge
 
 
 def stage_swap(
@@ -79,13 +77,38 @@ def stage_swap(
 
 
 def stage_regroup(
-    table: Table, base: Version | None, batch: DataFrame, keys: Sequence[str], fold: Transformation
+    table: Table, base: Version | None, batch: DataFrame, keys: Sequence[str], fold: RowMapping
 ) -> Version:
     """Write a version in which each group that the batch touches is ``fold`` of its stored and new rows."""
     if base is None:
         return table.stage(fold(batch), None)
     rule = MergeRule(tuple(keys))
-    with cached(batch), compare_keys(table, base, batch, rule) as comparison:
+    with cached(batch), compare_keys(table.scan(base), batch, rule) as comparison:
         known = comparison.keys(*STORED)
         rows = batch.unionByName(known.found_in(table.scan(base, known.files))) if known.count else batch
         return stage_swap(table, base, [known], fold(rows), rule)
+
+
+def _stage_whole(
+    table: Table, base: Version | None, batch: DataFrame, rule: MergeRule, keys: DataFrame, finish: RowMapping | None
+) -> StagedMerge:
+    rows_read = keys.count()
+    if not rows_read:
+        return StagedMerge(table, base, base)
+    stored, counts = table.scan(base) if base else None, Observation()
+    merged = upsert(stored, finish(rule.winners(batch)) if finish else batch, rule, counts)
+    version = table.stage(merged, base, base.files if base else ())
+    added = counts.get["rows"] - (stored.count() if base else 0)
+    return StagedMerge(table, base, version, rows_read, added, counts.get["from_batch"] - added)
+
+
+def _stage_by_keys(
+    table: Table, base: Version | None, batch: DataFrame, rule: MergeRule, keys: DataFrame, finish: RowMapping | None
+) -> StagedMerge:
+    with compare_keys(table.scan(base) if base else None, keys, rule) as comparison:
+        offered, added, replaced = comparison.keys(NEW, *STORED), comparison.keys(NEW), comparison.keys(NEWER, TIED)
+        if not added.count and not replaced.count:
+            return StagedMerge(table, base, base, offered.batch_rows)
+        winners = comparison.keys(LATE).removed_from(rule.winners(batch) if offered.has_repeats else batch)
+        version = stage_swap(table, base, [replaced], finish(winners) if finish else winners, rule)
+    return StagedMerge(table, base, version, offered.batch_rows, added.count, replaced.count)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itemflow.analytics import audience, journeys
+from itemflow.analytics import audience, journeys, traffic
 from itemflow.plans.inputs import item_rows
 from itemflow.plans.sql_terms import HAS_DAY_SQL, day_sql, finite_sum_sql
 
@@ -178,4 +178,4 @@ def item_view_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_user_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's traffic measures, with a flag for robots, test devices and shared accounts."""
-    return audience.unusual_users(item_rows(spark, data_dir))
+    return traffic.unusual_users(item_rows(spark, data_dir))

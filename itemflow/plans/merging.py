@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from itemflow.jobs.transform import LATEST_BACKFILL_ROW, backfill
-from itemflow.operators.merge import change_feed, column_changes
+from itemflow.operators.changes import change_feed, column_changes
 from itemflow.plans.inputs import BACKFILL, ITEM_TABLE, as_stored, path_of, working_copy
 
 _MERGED_SQL = """
@@ -31,7 +31,8 @@ UPSERT_FLAT_BACKFILL_SQL = f"WITH {_MERGED_SQL} SELECT * FROM merged"
 
 def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the merge does with each key of the backfill, so that later jobs handle only real changes."""
-    return change_feed(as_stored(spark, data_dir, ITEM_TABLE), as_stored(spark, data_dir, BACKFILL), LATEST_BACKFILL_ROW)
+    stored, batch = as_stored(spark, data_dir, ITEM_TABLE), as_stored(spark, data_dir, BACKFILL)
+    return change_feed(stored, batch, LATEST_BACKFILL_ROW)
 
 
 UPSERT_CHANGE_FEED_SQL = f"""
@@ -53,9 +54,9 @@ FROM candidates n LEFT JOIN packed o ON o.id = n.id AND o.row_seq IS NULL
 def flat_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the backfill as a new table version, and count per column how it differs from the old one."""
     flat = working_copy(spark, data_dir, ITEM_TABLE)
-    old = flat.version()
+    old = flat.version().number
     backfill(spark, path_of(data_dir, BACKFILL), flat.path)
-    return column_changes(flat.read(old.number), flat.read(), "id")
+    return column_changes(flat, flat.version(old), flat.version(), "id")
 
 
 FLAT_SNAPSHOT_DIFF_SQL = f"""

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from itemflow.operators.decode import open_body
 from itemflow.operators.flatten import fold_params
@@ -63,7 +64,8 @@ def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep user sessions current over the raw messages, joining them when late events fill a gap."""
     sessions = new_table(spark, "sessions")
-    _feed(messages(spark, data_dir), "message_id", shoppers.track_sessions, sessions.path)
+    without_items = messages(spark, data_dir).withColumn("body", F.col("body").dropFields("items"))
+    _feed(without_items, "message_id", shoppers.track_sessions, sessions.path)
     return sessions.read()
 
 

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Wide item rows make generated methods that are too long for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One run generates several hundred classes, which later runs and batches can use again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

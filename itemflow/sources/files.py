@@ -1,31 +1,31 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
+import math
 import shutil
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
+from functools import lru_cache
 from itertools import accumulate
+from urllib.parse import unquote, urlsplit
 
-from py4j.java_gateway import is_instance_of
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
 
 # Up to this size, files are copied sooner than a job could be started for it.
 STREAMED_COPY_BYTES = 64 << 20
 _COPY_BUFFER_BYTES = 1 << 20
+_FILES_WORTH_MEASURING = 64
 
 
 class Location:
-    """A file or folder, with the few operations that readers and writers do not offer."""
+    """A file or folder, with the few operations that Spark's readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._conf = spark._jsc.hadoopConfiguration()
-        unqualified = self._hadoop("fs.Path")(str(path))
-        self._fs = unqualified.getFileSystem(self._conf)
-        if is_instance_of(spark.sparkContext._gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
-            # A checksum file beside the data would turn one atomic rename into two.
-            self._fs = self._fs.getRawFileSystem()
-        self._path = self._fs.makeQualified(unqualified)
+        self._spark, self._context = spark, spark.sparkContext
+        self._fs = _file_system(self._context, *urlsplit(str(path))[:2])
+        self._path = self._fs.makeQualified(_hadoop(self._context, "fs.Path")(str(path)))
         self.uri: str = self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
@@ -34,6 +34,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """Names in this folder, sorted, without those that Spark treats as hidden; none if it is missing."""
         entries = self._fs.listStatus(self._path) if self.exists() else []
@@ -45,7 +48,7 @@ class Location:
             return stream.readAllBytes().decode()
 
     def publish_text(self, text: str) -> None:
-        """Create this file all at once. Raises ``FileExistsError`` if someone else did so first."""
+        """Create this file all at once. Raises ``FileExistsError`` if it is there already."""
         draft = self.draft()
         with closing(self._fs.create(draft._path, False)) as stream:
             stream.write(text.encode())
@@ -57,7 +60,8 @@ class Location:
 
     def draft(self) -> "Draft":
         """A new hidden path beside this one, on the same file system."""
-        return Draft(self._spark, self._path.getParent().toString(), f"_{self._path.getName()}")
+        parent, _, name = self.uri.rpartition("/")
+        return Draft(self._spark, parent, f"_{name}")
 
     def move_to(self, target: "Location") -> None:
         """Give this path a name that is not taken."""
@@ -66,13 +70,13 @@ class Location:
             raise FileExistsError(f"cannot move {self.uri} to {target.uri}")
 
     def move_over(self, target: "Location") -> None:
-        """Put this file in the place of ``target``; a reader finds the old file or the new one."""
+        """Put this file in the place of ``target``; where renames are atomic, a reader finds one or the other."""
         if self._fs.isDirectory(target._path):
             raise IsADirectoryError(target.uri)
         if not self._fs.rename(self._path, target._path):
-            rename = self._hadoop("fs.Options$Rename")
-            context = self._hadoop("fs.FileContext").getFileContext(target._path.toUri(), self._conf)
-            context.rename(self._path, target._path, self._java_array(rename, [rename.OVERWRITE]))
+            rename = _hadoop(self._context, "fs.Options$Rename")
+            files = _hadoop(self._context, "fs.FileContext").getFileContext(target._path.toUri(), self._fs.getConf())
+            files.rename(self._path, target._path, self._java_array(rename, [rename.OVERWRITE]))
 
     def join_files(self, parts: Sequence["Location"]) -> None:
         """Create this file from the bytes of ``parts``, which may be used up.
@@ -80,24 +84,22 @@ class Location:
         HDFS relinks their blocks, and on a mounted file system tasks copy them into place side by side.
         An object store offers neither, so there the bytes are streamed in order, as are a few bytes anywhere.
         """
-        scheme, (first, *others) = self._fs.getUri().getScheme(), parts
+        scheme, (first, *others) = urlsplit(self.uri).scheme, parts
         offsets = list(accumulate((part.size() for part in parts), initial=0))
         if scheme == "hdfs" and others:
-            self._fs.concat(first._path, self._java_array(self._hadoop("fs.Path"), [part._path for part in others]))
+            paths = self._java_array(_hadoop(self._context, "fs.Path"), [part._path for part in others])
+            self._fs.concat(first._path, paths)
             first.move_to(self)
         elif scheme == "file" and offsets[-1] > STREAMED_COPY_BYTES:
             self._copy_in_tasks(parts, offsets)
         else:
             self._copy_in_order(parts)
 
-    def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
-
     def _copy_in_order(self, parts: Sequence["Location"]) -> None:
         with closing(self._fs.create(self._path, False)) as target:
             for part in parts:
                 with closing(self._fs.open(part._path)) as source:
-                    self._hadoop("io.IOUtils").copyBytes(source, target, _COPY_BUFFER_BYTES)
+                    _hadoop(self._context, "io.IOUtils").copyBytes(source, target, _COPY_BUFFER_BYTES)
 
     def _copy_in_tasks(self, parts: Sequence["Location"], offsets: Sequence[int]) -> None:
         """A task that is run twice writes the same bytes to the same place."""
@@ -111,13 +113,10 @@ class Location:
                 shutil.copyfileobj(source, target, _COPY_BUFFER_BYTES)
 
         self._fs.create(self._path, False).close()
-        self._spark.sparkContext.parallelize(placements, len(placements)).foreach(copy)
-
-    def _hadoop(self, class_name: str):
-        return getattr(self._spark._jvm, f"org.apache.hadoop.{class_name}")
+        self._context.parallelize(placements, len(placements)).foreach(copy)
 
-    def _java_array(self, element_class, elements: Sequence):
-        array = self._spark.sparkContext._gateway.new_array(element_class, len(elements))
+    def _java_array(self, element_class: JavaClass, elements: Sequence[JavaObject]) -> JavaObject:
+        array = self._context._gateway.new_array(element_class, len(elements))
         for index, element in enumerate(elements):
             array[index] = element
         return array
@@ -135,4 +134,26 @@ class Draft(Location):
     def keep_until_exit(self) -> None:
         """Create the folder, and remove it when the application ends."""
         self._fs.mkdirs(self._path)
-        self._path.getFileSystem(self._conf).deleteOnExit(self._path)
+        self._path.getFileSystem(self._context._jsc.hadoopConfiguration()).deleteOnExit(self._path)
+
+
+def input_bytes(rows: DataFrame) -> float:
+    """The size of the files that the rows come from; infinite if they are too many to ask one by one."""
+    files = rows.inputFiles()
+    if len(files) > _FILES_WORTH_MEASURING:
+        return math.inf
+    return sum(Location(rows.sparkSession, unquote(uri)).size() for uri in files)
+
+
+@lru_cache
+def _hadoop(context: SparkContext, class_name: str) -> JavaClass:
+    return getattr(context._jvm, f"org.apache.hadoop.{class_name}")
+
+
+@lru_cache
+def _file_system(context: SparkContext, scheme: str, authority: str) -> JavaObject:
+    root = _hadoop(context, "fs.Path")(scheme or None, authority or None, "/")
+    system = root.getFileSystem(context._jsc.hadoopConfiguration())
+    # A checksum file beside the data would turn one atomic rename into two.
+    has_checksums = is_instance_of(context._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem")
+    return system.getRawFileSystem() if has_checksums else system

@@ -9,7 +9,8 @@ from itemflow.schemas import STRING, layout
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Land the column ``line_text`` as JSON-lines files in a new folder."""
-    lines.select("line_text").write.text(path, lineSep="\n")
+    # A carriage return means the same to JSON as a line feed, but keeps the text on one line.
+    lines.select(F.replace("line_text", F.lit("\n"), F.lit("\r"))).write.text(path, lineSep="\n")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """The queue as Spark sees it: deliveries that were landed as files."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from itemflow.functions.times import utc_text
 from itemflow.schemas import DELIVERY
 
 # How long the queue hides a delivered message before it offers it again.
@@ -15,6 +15,7 @@ def read_deliveries(spark: SparkSession, path: str, file_format: str = "parquet"
     return spark.read.schema(DELIVERY).format(file_format).load(path)
 
 
-def stamp_receipt(deliveries: DataFrame, now: datetime) -> DataFrame:
-    """Give deliveries that were landed without ``received_at`` the time of this run."""
-    return deliveries.fillna({"received_at": now.astimezone(UTC).isoformat(timespec="microseconds")})
+def stamp_receipt(deliveries: DataFrame) -> DataFrame:
+    """Give deliveries that were landed without ``received_at`` the time of their file, which reruns agree on."""
+    landed_at = utc_text(F.unix_micros("_metadata.file_modification_time"))
+    return deliveries.withColumn("received_at", F.coalesce("received_at", landed_at))

@@ -70,8 +70,8 @@ class SqsQueue:
         )
         receipt = {"received_at": datetime.now(UTC).isoformat(timespec="microseconds"), "poll_id": poll_id}
         return [
-            receipt | {"message_id": sent["MessageId"], "raw_body": sent["Body"], "receipt_handle": sent["ReceiptHandle"]}
-            for sent in answer.get("Messages", [])
+            receipt | {"message_id": one["MessageId"], "raw_body": one["Body"], "receipt_handle": one["ReceiptHandle"]}
+            for one in answer.get("Messages", [])
         ]
 
     def _delete(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,9 +19,6 @@ from pyspark.sql.types import StructType
 
 from itemflow.sources.files import Location
 
-# Beyond this many files, it pays to narrow a scan to the keys of a batch before shuffling it.
-LARGE_TABLE_FILES = 32
-
 
 @dataclass(frozen=True)
 class Version:
@@ -32,10 +29,6 @@ class Version:
     files: frozenset[str]
     notes: Mapping[str, object] = field(default_factory=dict)
 
-    @property
-    def is_large(self) -> bool:
-        return len(self.files) > LARGE_TABLE_FILES
-
     @property
     def fingerprint(self) -> str:
         """Tells this version from one with the same number in another table, or in one that was made anew."""

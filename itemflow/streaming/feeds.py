@@ -14,10 +14,8 @@ from itemflow.analytics.events import ADD_TO_CART, PURCHASE, USER_AND_ITEM, is_e
 from itemflow.functions.numbers import floor_divide
 from itemflow.functions.times import HOUR, has_day, hour_start
 from itemflow.operators.decode import decode_events
-from itemflow.operators.merge import MergeRule
-from itemflow.operators.table_merge import stage_upsert
+from itemflow.operators.merge import MergeRule, upsert
 from itemflow.schemas import BIGINT, DELIVERY, PRODUCT_EVENT, STRING, layout
-from itemflow.sources.scratch import cached
 from itemflow.sources.tables import Table
 from itemflow.streaming.runner import Inbox
 
@@ -51,11 +49,7 @@ def count_events_per_hour(spark: SparkSession, inbox: Inbox, counts_path: str) -
 
     def merge(changed: DataFrame) -> None:
         table = Table(changed.sparkSession, counts_path)
-        if base := table.version():
-            with cached(changed):
-                stage_upsert(table, base, changed, _LATEST_COUNT).commit()
-        else:
-            table.append(changed)
+        table.replace(upsert(table.read_or_empty(changed.schema), changed, _LATEST_COUNT))
 
     inbox.drain_batches(counts, merge, mode="update")
 

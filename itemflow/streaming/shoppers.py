@@ -59,7 +59,7 @@ def track_carts(spark: SparkSession, inbox: Inbox, carts_path: str) -> None:
 def open_carts(spark: SparkSession, carts_path: str) -> DataFrame:
     """What is in the carts after the last batch of ``track_carts``: units per user and product."""
     carts = Table(spark, carts_path).read().where(F.col("kind") == "cart")
-    return carts.select(*USER_AND_ITEM, F.col("units").try_cast("bigint").alias("units"), F.col("at").alias("last_change"))
+    return carts.selectExpr(*USER_AND_ITEM, "try_cast(units AS BIGINT) AS units", "at AS last_change")
 
 
 def _joined_up(stretches: DataFrame, gap: int) -> DataFrame:

@@ -14,6 +14,7 @@ from itemflow.jobs.transform import stage_messages
 from itemflow.operators.merge import MergeRule
 from itemflow.operators.table_merge import stage_upsert
 from itemflow.schemas import DELIVERY, RECORD
+from itemflow.sources.queue import stamp_receipt
 from itemflow.sources.scratch import cached
 from itemflow.sources.tables import Table
 from itemflow.streaming.runner import Inbox
@@ -29,7 +30,7 @@ def queue_to_raw(spark: SparkSession, inbox: Inbox, raw_path: str) -> None:
         table = Table(deliveries.sparkSession, raw_path)
         stage_upsert(table, table.version(), deliveries, rule, finish=as_records).commit()
 
-    inbox.drain_batches(inbox.read(spark, DELIVERY), merge)
+    inbox.drain_batches(stamp_receipt(inbox.read(spark, DELIVERY)), merge)
 
 
 def raw_to_flat(spark: SparkSession, inbox: Inbox, flat_path: str) -> None:
@@ -51,4 +52,4 @@ def queue_to_flat(spark: SparkSession, inbox: Inbox, flat_path: str) -> None:
         with cached(as_records(deliveries).withColumnRenamed("receipt_handle", HANDLE_COLUMN)) as messages:
             stage_messages(table, table.version(), messages, rule).commit()
 
-    inbox.drain_batches(inbox.read(spark, DELIVERY), merge)
+    inbox.drain_batches(stamp_receipt(inbox.read(spark, DELIVERY)), merge)

@@ -22,6 +22,10 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return run_sql(sql, data_dir)[1]
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert actual.columns == columns

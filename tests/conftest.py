@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from itemflow.operators import joins, ordered, pairs
 from itemflow.session import build_session
+from itemflow.sources import files
 from tests import odd_shop
 
 
@@ -16,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
+        # Test jobs are too short to earn back the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that any result which depends on the session's time zone fails its test.
@@ -53,3 +57,14 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Lower every size limit, so that small tables take the plans that large ones would."""
+    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 20_000)
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(ordered, "SAMPLES_PER_SLICE", 4)
+    monkeypatch.setattr(pairs, "BLOCK_SIZE", 2)
+    monkeypatch.setattr(files, "STREAMED_COPY_BYTES", 0)

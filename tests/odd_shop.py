@@ -71,7 +71,8 @@ PARAM_KEYS = [
 ]
 PARAM_CELLS = [None, None, "", "0", "1", "true", "false", "12", "0012", "49.19", "n/a", "E1", "E2"]
 ODD_ITEMS = [
-    *("", " ", "[]", "[ ]", "[,]", "[null]", "[{}]", "[{},]", "[7]", "unavailable", "{item_id=A}", "null", "12", "[[]]"),
+    *("", " ", "[]", "[ ]", "[,]", "[null]", "[{}]", "[{},]", "[7]", "[[]]"),
+    *("unavailable", "{item_id=A}", "null", "12"),
     "[{coupon=x), item_id=P1}]",
     "[{coupon=(x}, {coupon=x)}]",
     "[{item_id=A, item_id=null, price=1, price=2}]",
@@ -233,7 +234,8 @@ def _deliveries(random: Random) -> list[dict]:
 
 
 def _lines(random: Random) -> list[str]:
-    bodies = [_json_body(random) for _ in range(120)] + [{"items": items} for items in ODD_ITEMS] + [None, 7, "text", []]
+    bodies = [_json_body(random) for _ in range(120)]
+    bodies += [*({"items": items} for items in ODD_ITEMS), None, 7, "text", []]
     records = [
         {
             "message_id": random.choice([None, 7, f"m{random.randrange(20)}", f"m{number}", f"m{number}"]),

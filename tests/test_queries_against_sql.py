@@ -7,13 +7,27 @@ import pytest
 from itemflow.plans import ready_made_queries
 from tests.comparing import assert_matches_sql
 
-DEFINED_IN_SQL = [
-    pytest.param(query, sql, id=name)
-    for name, query in ready_made_queries().items()
+QUERIES = ready_made_queries()
+DEFINITIONS = {
+    name: sql
+    for name, query in QUERIES.items()
     if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-]
+}
+# The queries that take another plan once their tables or groups are large.
+SIZE_DEPENDENT = """
+    abandoned_carts export_flat_csv flat_snapshot_diff flat_table_validation flatten_changed_messages
+    flatten_first_load flatten_sync_deletes flatten_upsert frequent_item_sets ingest_lag_by_day item_price_history
+    items_bought_together latest_delivery_per_message poll_run_reports promotion_attribution purchase_funnel
+    refund_matching replayed_event_dedup similar_param_keys stream_flatten_upsert stream_open_carts
+    stream_user_sessions upsert_change_feed upsert_flat_backfill user_purchase_summary user_sessions
+""".split()
 
 
-@pytest.mark.parametrize(("query", "sql"), DEFINED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_query_matches_its_sql(spark, data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_plan_for_large_tables_matches_too(spark, odd_dir, as_if_large, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), DEFINITIONS[name], odd_dir)
