@@ -1,22 +1,22 @@
 """The chance that a cart add ends in a purchase within a day."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.analytics.journeys import CART_LIFETIME, cart_outcomes
 from itemflow.functions.keys import in_test_split
-from itemflow.functions.names import all_known
 from itemflow.functions.numbers import is_finite
 from itemflow.functions.times import within
+from itemflow.operators.joins import join_null_safe, lookup_side
 from itemflow.sources.scratch import checkpoint
 
-HASHED_FEATURES = 2**12
-# The pull of all weights towards zero, in examples: it fades as the training set grows.
+FEATURES = ("platform_odds", "log_price", "has_coupon", "has_installments", "sold_out")
+# How many examples it takes to move a rate or a weight halfway from its default.
 PRIOR_EXAMPLES = 20
 TYPICAL_PRICE_USD = 50.0
+HIGHEST_PRICE_USD = 20_000.0
 
 
 def score_cart_adds(flat: DataFrame) -> DataFrame:
@@ -25,28 +25,39 @@ def score_cart_adds(flat: DataFrame) -> DataFrame:
     Every feature comes from the add's own row, so none can leak what happened later.
     """
     examples = checkpoint(_examples(flat))
-    features = [name for name in examples.columns if name not in ("id", "bought", "is_test")]
-    hashed = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=features, outputCol="features").transform(examples)
-    train, test = hashed.where(~F.col("is_test")), hashed.where("is_test")
-    size, purchases = train.agg(F.count("*"), F.count_if("bought")).first()
+    size, purchases = examples.where("NOT is_test").agg(F.count("*"), F.count_if("bought")).first()
+    overall_rate = (purchases + 1) / (size + 2)
     if purchases in (0, size):
-        return test.select("id", "bought", F.lit((purchases + 1) / (size + 2)).alias("score"))
-    learner = LogisticRegression(regParam=PRIOR_EXAMPLES / size, tol=1e-4)
-    model = learner.fit(train.withColumn("label", F.col("bought").cast("double")))
-    return model.transform(test).select("id", "bought", vector_to_array(F.col("probability"))[1].alias("score"))
+        return examples.where("is_test").select("id", "bought", F.lit(overall_rate).alias("score"))
+
+    examples = _with_platform_odds(examples, overall_rate)
+    features, label = array_to_vector(F.array(*FEATURES)), F.col("bought").cast("double")
+    training = examples.where("NOT is_test").select(features.alias("features"), label.alias("label"))
+    model = LogisticRegression(regParam=PRIOR_EXAMPLES / size, tol=1e-4).fit(training)
+    # A plain expression scores the rows, so that the model and its training summary never travel to the tasks.
+    log_odds = sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)) + model.intercept
+    return examples.where("is_test").select("id", "bought", (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 
 def _examples(flat: DataFrame) -> DataFrame:
     price = F.col("price_in_usd")
-    log_price = F.when(is_finite(price) & (price > 0), F.log((price + 1) / TYPICAL_PRICE_USD)).otherwise(0.0)
+    usable_price = F.when(is_finite(price) & (price > 0), F.least(price + 1, F.lit(HIGHEST_PRICE_USD)))
     adds = cart_outcomes(flat, "platform", "price_in_usd", "coupon", "number_of_installments", "in_stock")
     return adds.select(
         "id",
         within(F.col("event_timestamp"), F.col("bought_at"), CART_LIFETIME).alias("bought"),
         in_test_split(F.col("user_id")).alias("is_test"),
         "platform",
-        F.least(log_price, F.lit(6.0)).alias("log_price"),
-        all_known("coupon").alias("has_coupon"),
-        all_known("number_of_installments").alias("has_installments"),
-        F.coalesce(F.col("in_stock").isin("0", "false"), F.lit(False)).alias("sold_out"),
+        F.zeroifnull(F.log(usable_price / TYPICAL_PRICE_USD)).alias("log_price"),
+        F.expr("int(coupon IS NOT NULL) AS has_coupon"),
+        F.expr("int(number_of_installments IS NOT NULL) AS has_installments"),
+        F.expr("IF(in_stock IN ('0', 'false'), 1, 0) AS sold_out"),
     )
+
+
+def _with_platform_odds(examples: DataFrame, overall_rate: float) -> DataFrame:
+    """Add the log odds of a purchase among the training examples of the same platform."""
+    rate = (F.count_if("bought") + PRIOR_EXAMPLES * overall_rate) / (F.count("*") + PRIOR_EXAMPLES)
+    rates = lookup_side(examples.where("NOT is_test").groupBy("platform").agg(rate.alias("rate")))
+    rated = join_null_safe(examples, rates, ["platform"], "left").fillna({"rate": overall_rate})
+    return rated.withColumn("platform_odds", F.expr("ln(rate / (1 - rate))"))

@@ -116,7 +116,7 @@ def _query(spark: SparkSession, given: Namespace) -> None:
 
 
 def _inbox(given: Namespace) -> Inbox:
-    return Inbox(given.source, given.checkpoint, given.files_per_batch, given.format)
+    return Inbox(given.source, given.checkpoint, given.files_per_batch, given.format, given.state_partitions)
 
 
 def _parser() -> ArgumentParser:
@@ -134,6 +134,7 @@ def _parser() -> ArgumentParser:
             options.add_argument("--format", choices=("parquet", "json", "orc"), default="parquet", help="of source")
         if "checkpoint" in paths:
             options.add_argument("--files-per-batch", type=int, default=Inbox.files_per_batch)
+            options.add_argument("--state-partitions", type=int, help="fixed by the first run on a checkpoint")
         return options
 
     poll = command("poll", _poll, "queue_url", "landing_folder", "raw_table")

@@ -50,8 +50,7 @@ def column_changes(table: Table, old: Version, new: Version, key: str) -> DataFr
     Files that both versions share are not compared. Of the others, only a hash per row is shuffled, and
     then the cells of the rows whose hash differs.
     """
-    before = conform(table.scan(old, old.files - new.files), new.schema)
-    after = table.scan(new, new.files - old.files)
+    before, after = (conform(rows, new.schema) for rows in table.differing_files(old, new))
     differing = join_null_safe(_row_hashes(before, key), _row_hashes(after, key), [key, "_hash"], "left_anti")
     changed_keys = lookup_side(differing.select(key))
     was, now = (as_cells(join_null_safe(rows, changed_keys, [key], "left_semi"), key) for rows in (before, after))

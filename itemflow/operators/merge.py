@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,15 +50,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST({plain.get(name, 'NULL')} AS {kind})" for name, kind in wanted)).toDF(*schema.names)
 
 
-def upsert(stored: DataFrame | None, batch: DataFrame, rule: MergeRule, counts: Observation | None = None) -> DataFrame:
-    """Merge a batch into the stored rows, if there are any, in one shuffle.
-
-    Once the result is computed, ``counts`` holds its number of ``rows`` and how many are ``from_batch``.
-    """
+def upsert(stored: DataFrame | None, batch: DataFrame, rule: MergeRule) -> DataFrame:
+    """Merge a batch into the stored rows, if there are any, in one shuffle."""
     copies = batch.withColumn(_IN_BATCH, F.lit(True))
     if stored is not None:
         copies = stored.unionByName(copies, allowMissingColumns=True)
     winners = latest_per_key(copies, rule.keys, [*rule.ranking(batch), _IN_BATCH])
-    if counts is not None:
-        winners = winners.observe(counts, F.count("*").alias("rows"), F.count(_IN_BATCH).alias("from_batch"))
     return conform(winners, rule.merged_schema(None if stored is None else stored.schema, batch.schema))

@@ -6,9 +6,9 @@ files, which later batches leave alone. Only while table and batch are small is
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from itemflow.operators.joins import is_small
 from itemflow.operators.key_comparison import LATE, NEW, NEWER, STORED, TIED, KeySet, compare_keys
@@ -19,48 +19,82 @@ from itemflow.sources.tables import Table, Version
 RowMapping = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Rows to merge by a rule.
+
+    ``cheap_keys`` may offer the key and ranking columns of the rows at a lower cost than the rows themselves.
+    ``finish`` may turn the rows into table rows, and then spends its work only on those that win.
+    """
+
+    rows: DataFrame
+    rule: MergeRule
+    cheap_keys: DataFrame | None = None
+    finish: RowMapping | None = None
+
+    @property
+    def keys(self) -> DataFrame:
+        return self.rows if self.cheap_keys is None else self.cheap_keys
+
+
 @dataclass(frozen=True)
 class StagedMerge:
-    """A merge that is written but not yet visible. Counts other than ``rows_read`` are of distinct keys."""
+    """A merge that is written but not yet visible. If it changes nothing, ``version`` is ``base``."""
 
     table: Table
     base: Version | None
     version: Version | None
     rows_read: int = 0
-    added: int = 0
-    replaced: int = 0
 
     def commit(self, **notes: object) -> None:
-        """Show the result to readers. A merge that changes nothing leaves the table untouched."""
+        """Show the result to readers."""
         if self.version is not self.base:
             self.table.commit(self.version, notes)
 
+    def rows_added(self) -> int:
+        """How many keys are new. Only the footers of the files that changed are read."""
+        if self.version is self.base:
+            return 0
+        if self.base is None:
+            return self.total_rows()
+        removed, written = self.table.differing_files(self.base, self.version)
+        return written.count() - removed.count()
+
     def total_rows(self) -> int:
         return self.table.scan(self.version).count() if self.version else 0
 
 
-def stage_upsert(
-    table: Table,
-    base: Version | None,
-    batch: DataFrame,
-    rule: MergeRule,
-    batch_keys: DataFrame | None = None,
-    finish: RowMapping | None = None,
-) -> StagedMerge:
-    """Write the merge of ``batch`` into the version ``base``, which has one row per key or is None.
+def stage_upsert(table: Table, base: Version | None, batch: Batch) -> StagedMerge:
+    """Write the merge of a batch into the version ``base``, which has one row per key or is None.
 
-    ``batch_keys`` may offer the key and ranking columns of the batch's rows at a lower cost than the batch.
-    ``finish`` turns batch rows into table rows, and so spends its work only on those that win. Without it,
-    the batch's new columns join the table even if none of its rows does.
+    The new columns of a finished batch join the table even if none of its rows does.
     """
-    fits_one_shuffle = is_small(batch) and (base is None or is_small(table.scan(base)))
-    stage = _stage_whole if fits_one_shuffle else _stage_by_keys
-    merge = stage(table, base, batch, rule, batch if batch_keys is None else batch_keys, finish)
-    if base and merge.version is base and not finish and rule.merged_schema(base.schema, batch.schema) != base.schema:
-        return replace(merge, version=stage_swap(table, base, [], batch.limit(0), rule))
+    fits_one_shuffle = is_small(batch.rows) and (base is None or is_small(table.scan(base)))
+    merge = _stage_whole(table, base, batch) if fits_one_shuffle else _stage_by_keys(table, base, batch)
+    adds_columns = base and not batch.finish and batch.rule.merged_schema(base.schema, batch.rows.schema) != base.schema
+    if adds_columns and merge.version is base:
+        return StagedMerge(table, base, stage_swap(table, base, [], batch.rows.limit(0), batch.rule), merge.rows_read)
     return merge
 
 
+def stage_regroup(
+    table: Table, base: Version | None, batch: DataFrame, keys: Sequence[str], fold: RowMapping
+) -> Version:
+    """Write a version in which each group that the batch touches is ``fold`` of its stored and new rows.
+
+    ``fold`` must leave a whole group that it has already folded as it is.
+    """
+    if base is None:
+        return table.stage(fold(batch), None)
+    stored, rule = table.scan(base), MergeRule(tuple(keys))
+    if is_small(stored):
+        return table.stage(fold(batch.unionByName(stored)), base, base.files)
+    with cached(batch), compare_keys(stored, batch, rule) as comparison:
+        known = comparison.keys(*STORED)
+        rows = batch.unionByName(known.found_in(table.scan(base, known.files))) if known.count else batch
+        return stage_swap(table, base, [known], fold(rows), rule)
+
+
 def stage_swap(
     table: Table, base: Version | None, outgoing: Sequence[KeySet], incoming: DataFrame, rule: MergeRule
 ) -> Version:
@@ -76,39 +110,21 @@ def stage_swap(
     return table.stage(rows, base, files)
 
 
-def stage_regroup(
-    table: Table, base: Version | None, batch: DataFrame, keys: Sequence[str], fold: RowMapping
-) -> Version:
-    """Write a version in which each group that the batch touches is ``fold`` of its stored and new rows."""
-    if base is None:
-        return table.stage(fold(batch), None)
-    rule = MergeRule(tuple(keys))
-    with cached(batch), compare_keys(table.scan(base), batch, rule) as comparison:
-        known = comparison.keys(*STORED)
-        rows = batch.unionByName(known.found_in(table.scan(base, known.files))) if known.count else batch
-        return stage_swap(table, base, [known], fold(rows), rule)
-
-
-def _stage_whole(
-    table: Table, base: Version | None, batch: DataFrame, rule: MergeRule, keys: DataFrame, finish: RowMapping | None
-) -> StagedMerge:
-    rows_read = keys.count()
+def _stage_whole(table: Table, base: Version | None, batch: Batch) -> StagedMerge:
+    rows_read = batch.keys.count()
     if not rows_read:
         return StagedMerge(table, base, base)
-    stored, counts = table.scan(base) if base else None, Observation()
-    merged = upsert(stored, finish(rule.winners(batch)) if finish else batch, rule, counts)
-    version = table.stage(merged, base, base.files if base else ())
-    added = counts.get["rows"] - (stored.count() if base else 0)
-    return StagedMerge(table, base, version, rows_read, added, counts.get["from_batch"] - added)
-
-
-def _stage_by_keys(
-    table: Table, base: Version | None, batch: DataFrame, rule: MergeRule, keys: DataFrame, finish: RowMapping | None
-) -> StagedMerge:
-    with compare_keys(table.scan(base) if base else None, keys, rule) as comparison:
-        offered, added, replaced = comparison.keys(NEW, *STORED), comparison.keys(NEW), comparison.keys(NEWER, TIED)
-        if not added.count and not replaced.count:
+    incoming = batch.finish(batch.rule.winners(batch.rows)) if batch.finish else batch.rows
+    merged = upsert(table.scan(base) if base else None, incoming, batch.rule)
+    return StagedMerge(table, base, table.stage(merged, base, base.files if base else ()), rows_read)
+
+
+def _stage_by_keys(table: Table, base: Version | None, batch: Batch) -> StagedMerge:
+    with compare_keys(table.scan(base) if base else None, batch.keys, batch.rule) as comparison:
+        offered, late = comparison.keys(NEW, *STORED), comparison.keys(LATE)
+        if late.count == offered.count:
             return StagedMerge(table, base, base, offered.batch_rows)
-        winners = comparison.keys(LATE).removed_from(rule.winners(batch) if offered.has_repeats else batch)
-        version = stage_swap(table, base, [replaced], finish(winners) if finish else winners, rule)
-    return StagedMerge(table, base, version, offered.batch_rows, added.count, replaced.count)
+        winners = late.removed_from(batch.rule.winners(batch.rows) if offered.has_repeats else batch.rows)
+        incoming = batch.finish(winners) if batch.finish else winners
+        version = stage_swap(table, base, [comparison.keys(NEWER, TIED)], incoming, batch.rule)
+    return StagedMerge(table, base, version, offered.batch_rows)

@@ -82,6 +82,10 @@ class Table:
         paths = map(without_globbing, sorted(version.files if files is None else files))
         return self.spark.read.schema(version.schema).parquet(*paths)
 
+    def differing_files(self, old: Version, new: Version) -> tuple[DataFrame, DataFrame]:
+        """The rows in the files that only ``old`` has, and those in the files that only ``new`` has."""
+        return self.scan(old, old.files - new.files), self.scan(new, new.files - old.files)
+
     def stage(self, rows: DataFrame, base: Version | None, replaced: Collection[str] = ()) -> Version:
         """Write ``rows`` to stand in for the ``replaced`` files of ``base``. Readers see nothing yet."""
         base = base or Version(0, rows.schema, frozenset())

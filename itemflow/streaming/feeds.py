@@ -30,7 +30,8 @@ def announce_new_messages(spark: SparkSession, inbox: Inbox, raw_path: str, feed
     """Append each message that the raw table lacks to a Parquet folder, once, however often it is delivered."""
     first_seen = _first_arrivals(inbox.read(spark, DELIVERY).select(*ANNOUNCEMENT.names), ["message_id"])
     new = first_seen.join(Table(spark, raw_path).read().select("message_id"), "message_id", "left_anti")
-    inbox.drain(new.writeStream.format("parquet").option("path", feed_path))
+    with inbox.sized_state(spark):
+        inbox.drain(new.writeStream.format("parquet").option("path", feed_path))
 
 
 def count_events_per_hour(spark: SparkSession, inbox: Inbox, counts_path: str) -> None:
@@ -51,7 +52,8 @@ def count_events_per_hour(spark: SparkSession, inbox: Inbox, counts_path: str) -
         table = Table(changed.sparkSession, counts_path)
         table.replace(upsert(table.read_or_empty(changed.schema), changed, _LATEST_COUNT))
 
-    inbox.drain_batches(counts, merge, mode="update")
+    with inbox.sized_state(spark):
+        inbox.drain_batches(counts, merge, mode="update")
 
 
 def match_carts_to_purchases(spark: SparkSession, inbox: Inbox, matches_path: str, span: int = HOUR) -> None:
@@ -77,7 +79,8 @@ def match_carts_to_purchases(spark: SparkSession, inbox: Inbox, matches_path: st
         .withColumn("lag_micros", F.col("bought_at") - F.col("added_at"))
         .where(F.col("lag_micros").between(0, span))
     )
-    inbox.drain(matches.select(*CART_MATCH.names).writeStream.format("parquet").option("path", matches_path))
+    with inbox.sized_state(spark):
+        inbox.drain(matches.select(*CART_MATCH.names).writeStream.format("parquet").option("path", matches_path))
 
 
 def _first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

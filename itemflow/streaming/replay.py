@@ -5,11 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.sources.files import Location
+from itemflow.operators.skew import task_count
+from itemflow.sources.files import Location, input_bytes
 from itemflow.streaming.runner import Inbox
 
 # The job is started once per entry, and gets this many batches each time.
 BATCHES_PER_RUN = (2, 1)
+# Every state partition writes files in every batch, so a small table gets few of them.
+_BYTES_PER_STATE_PARTITION = 16 << 20
 
 
 def replay(rows: DataFrame, scatter_by: str, workspace: str, job: Callable[[Inbox], None]) -> None:
@@ -19,11 +22,18 @@ def replay(rows: DataFrame, scatter_by: str, workspace: str, job: Callable[[Inbo
     batch_no = F.pmod(F.xxhash64(scatter_by), F.lit(sum(BATCHES_PER_RUN)))
     rows.withColumn("batch", batch_no).write.partitionBy("batch").parquet(waiting.uri)
     if not waiting.names():
+        # Even without rows the job gets a batch, from which it creates its output.
         rows.write.parquet((waiting / "batch=0").uri)
+
     batches = waiting.names()
-    files_per_batch = max(len((waiting / name).names()) for name in batches)
+    inbox = Inbox(
+        arrived.uri,
+        (root / "checkpoint").uri,
+        files_per_batch=max(len((waiting / name).names()) for name in batches),
+        state_partitions=int(min(2 + input_bytes(rows) / _BYTES_PER_STATE_PARTITION, task_count(rows))),
+    )
     for count in BATCHES_PER_RUN:
         for name in batches[:count]:
             (waiting / name).move_to(arrived / name.replace("=", "-"))
         batches = batches[count:]
-        job(Inbox(arrived.uri, (root / "checkpoint").uri, files_per_batch))
+        job(inbox)

@@ -1,7 +1,8 @@
 """Reading a folder as a stream, and running a stream until it is drained."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +12,37 @@ from pyspark.sql.types import StructType
 from itemflow.sources.files import Location
 from itemflow.sources.tables import Table, Version
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which files arrive, and the checkpoint folder in which one job records its progress there."""
+    """A folder in which files arrive, and the checkpoint folder in which one job records its progress there.
+
+    A job that keeps Spark's stream state splits it into ``state_partitions``, by default as many as the session
+    shuffles into. Its first run fixes that number for the life of the checkpoint.
+    """
 
     path: str
     checkpoint: str
     files_per_batch: int = 1000
     file_format: str = "parquet"
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         reader = spark.readStream.schema(schema).format(self.file_format)
         return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True).load(self.path)
 
+    @contextmanager
+    def sized_state(self, spark: SparkSession) -> Iterator[None]:
+        """Streams started in this block get ``state_partitions``. The session's setting is restored after it."""
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
     def drain(self, writer: DataStreamWriter) -> None:
         """Process what has arrived since the last run, in bounded batches, and return."""
         writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start().awaitTermination()

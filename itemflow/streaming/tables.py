@@ -12,7 +12,7 @@ from itemflow.functions.params import RESERVED_PREFIX
 from itemflow.jobs.ingest import LATEST_DELIVERY, as_records
 from itemflow.jobs.transform import stage_messages
 from itemflow.operators.merge import MergeRule
-from itemflow.operators.table_merge import stage_upsert
+from itemflow.operators.table_merge import Batch, stage_upsert
 from itemflow.schemas import DELIVERY, RECORD
 from itemflow.sources.queue import stamp_receipt
 from itemflow.sources.scratch import cached
@@ -28,7 +28,7 @@ def queue_to_raw(spark: SparkSession, inbox: Inbox, raw_path: str) -> None:
 
     def merge(deliveries: DataFrame) -> None:
         table = Table(deliveries.sparkSession, raw_path)
-        stage_upsert(table, table.version(), deliveries, rule, finish=as_records).commit()
+        stage_upsert(table, table.version(), Batch(deliveries, rule, finish=as_records)).commit()
 
     inbox.drain_batches(stamp_receipt(inbox.read(spark, DELIVERY)), merge)
 

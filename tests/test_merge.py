@@ -7,7 +7,7 @@ import pytest
 from itemflow.operators import joins
 from itemflow.operators.changes import column_changes
 from itemflow.operators.merge import MergeRule
-from itemflow.operators.table_merge import stage_upsert
+from itemflow.operators.table_merge import Batch, stage_upsert
 from itemflow.sources.tables import Table
 from tests import by_hand
 from tests.comparing import assert_same_rows
@@ -31,7 +31,7 @@ def table(spark, tmp_path) -> Table:
 
 
 def merge(table: Table, rows: list, rule: MergeRule = RULE):
-    staged = stage_upsert(table, table.version(), table.spark.createDataFrame(rows, BATCH), rule)
+    staged = stage_upsert(table, table.version(), Batch(table.spark.createDataFrame(rows, BATCH), rule))
     staged.commit()
     return staged
 
@@ -50,8 +50,7 @@ def test_the_latest_row_wins_whole_and_merging_again_changes_nothing(spark, tabl
         staged = merge(table, random.sample(batch, len(batch)))
         assert table.read().columns == ["id", "received_at", "old", "new"]
         assert_same_rows(table.read(), [map(row.get, table.read().columns) for row in expected])
-        assert (staged.rows_read, staged.added) == (len(batch), added)
-        assert staged.replaced == sum("new" in row for row in expected) - added
+        assert (staged.rows_read, staged.rows_added()) == (len(batch), added)
 
 
 def test_a_stored_tie_break_makes_the_order_of_batches_irrelevant(table, any_plan):

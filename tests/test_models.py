@@ -8,6 +8,8 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from itemflow.functions.times import DAY, HOUR, MINUTE, SECOND
 from itemflow.plans import behaviour, models
@@ -60,6 +62,13 @@ def test_cart_adds_are_scored_about_as_well_as_by_platform_or_better(spark, data
         assert area_under_curve(by_model, test.bought) >= area_under_curve(by_platform, test.bought) - 0.02
 
 
+def test_scoring_works_in_a_session_that_has_observed_metrics(spark, odd_dir):
+    """In Spark 4.1 such a session cannot be serialised, and neither can a model whose summary refers to it."""
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert models.cart_conversion_model(session, odd_dir).collect()
+
+
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, data_dir, is_measurable):
     known = dict(sql_rows(KNOWN_PRODUCTS_SQL, data_dir))
     held_out = {user: products.pop() for user, products in known.items() if len(products) >= 3}
