@@ -38,8 +38,10 @@ _SPECIAL = r"()\[\]{}\x1c-\x1f"
 _ANY_SPACE = r"\p{IsWhite_Space}"
 _BRACKETED = rf"[(\[{{][^{_SPECIAL}]*[)\]}}]"
 _WORDS = rf"(?:\s*+(?:[^\s,{_SPECIAL}]+|{_BRACKETED}))*+"
+# A quicker way to match the commonest texts.
+_PLAIN_WORDS = r"(?>[\w -]+)(?<! )(?=[,}])"
 _SCALAR_PATTERNS = {
-    STRING: rf"(?![\[{{{_ANY_SPACE}]){_WORDS}(?<!{_ANY_SPACE})",
+    STRING: rf"(?:{_PLAIN_WORDS}|(?![\[{{{_ANY_SPACE}]){_WORDS}(?<!{_ANY_SPACE}))",
     DOUBLE: NUMBER,
     BIGINT: r"[+-]?[0-9]{1,18}+",
 }

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.functions.times import SECOND, iso_micros
-from itemflow.operators.joins import lookup_side
+from itemflow.operators.joins import lookup_side, narrowed_to
 from itemflow.operators.ordered import OrderedGroups
 from itemflow.operators.skew import spread
 from itemflow.sources.queue import HIDING_SECONDS
@@ -24,8 +24,8 @@ def distinct_payloads(deliveries: DataFrame, *columns: str) -> DataFrame:
 def load_preview(deliveries: DataFrame, raw: DataFrame) -> DataFrame:
     """One row that tells what loading the deliveries would read, add, replace and ignore."""
     batch = deliveries.groupBy("message_id").agg(F.count("*").alias("rows"), F.max("received_at").alias("offered_at"))
-    is_late = F.col("offered_at") < F.col("received_at")
-    matches = raw.select("message_id", "received_at").join(batch, "message_id")
+    is_late = F.col("offered_at") < F.col("stored_received_at")
+    matches = _stored_receipts(raw, deliveries).join(batch, "message_id")
     tallies = (
         batch.select(F.lit("offered").alias("kind"), "rows")
         .union(matches.select(F.when(is_late, "late").otherwise("replaced"), F.lit(0)))
@@ -54,7 +54,7 @@ def poll_reports(deliveries: DataFrame, raw: DataFrame) -> DataFrame:
         .groupBy("message_id")
         .agg(F.min(F.struct("polled_at", "poll_id"))["poll_id"].alias("poll_id"))
     )
-    new_messages = first_polls.join(raw, "message_id", "left_anti")
+    new_messages = first_polls.join(_stored_receipts(raw, deliveries), "message_id", "left_anti")
     added = new_messages.groupBy("poll_id").agg(F.count("*").alias("messages_added"))
     reports = checkpoint(polls.join(added, "poll_id", "left").fillna({"messages_added": 0}))
     running = OrderedGroups.of(reports, [], ["polled_at", "poll_id"]).with_running_sum(so_far=F.col("messages_added"))
@@ -63,14 +63,14 @@ def poll_reports(deliveries: DataFrame, raw: DataFrame) -> DataFrame:
 
 def ack_status(deliveries: DataFrame, raw: DataFrame) -> DataFrame:
     """Per delivery: ``durable`` if the raw table has this copy or a later one, else ``missing`` or ``newer``."""
-    stored = raw.select("message_id", F.col("received_at").alias("stored_received_at"))
+    stored = _stored_receipts(raw, deliveries)
     status = (
         F.when(F.col("stored_received_at").isNull(), "missing")
         .when(F.col("received_at") > F.col("stored_received_at"), "newer")
         .otherwise("durable")
     )
-    judged = distinct_deliveries(deliveries, "message_id", "received_at").join(stored, "message_id", "left")
-    return judged.select("receipt_handle", "message_id", "received_at", "stored_received_at", status.alias("status"))
+    matched = distinct_deliveries(deliveries, "message_id", "received_at").join(stored, "message_id", "left")
+    return matched.select("receipt_handle", "message_id", "received_at", "stored_received_at", status.alias("status"))
 
 
 def redelivery_summary(deliveries: DataFrame, hiding_time: int = HIDING_SECONDS * SECOND) -> DataFrame:
@@ -91,3 +91,8 @@ def redelivery_summary(deliveries: DataFrame, hiding_time: int = HIDING_SECONDS
             F.count_if(gap < hiding_time).alias("early_returns"),
         )
     )
+
+
+def _stored_receipts(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``stored_received_at`` per ``message_id``, for at least the stored messages that were delivered."""
+    return narrowed_to(raw.selectExpr("message_id", "received_at AS stored_received_at"), deliveries, ["message_id"])

@@ -10,6 +10,8 @@ from itemflow.sources.scratch import checkpoint
 
 BROADCAST_LIMIT_BYTES = 128 << 20
 SMALL_INPUT_BYTES = 16 << 20
+# Narrowing reads the batch twice more, which pays only if the batch is at most this share of the table.
+NARROWING_SHARE = 0.25
 # What a row costs in a broadcast hash table besides its own values.
 _ROW_OVERHEAD_BYTES = 64
 
@@ -55,7 +57,8 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
 
     Only the 64-bit hashes of the batch's keys are broadcast. If even they are too many, all rows stay.
     """
-    if is_small(stored) or batch.count() * _ROW_OVERHEAD_BYTES > BROADCAST_LIMIT_BYTES:
+    is_worth_it = not is_small(stored) and input_bytes(batch) <= NARROWING_SHARE * input_bytes(stored)
+    if not is_worth_it or batch.count() * _ROW_OVERHEAD_BYTES > BROADCAST_LIMIT_BYTES:
         return stored
     hashes = batch.select(F.xxhash64(*keys).alias("_itemflow_hash"))
     return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_itemflow_hash"), "left_semi")

@@ -55,6 +55,26 @@ def text_scalars(deliveries: DataFrame) -> DataFrame:
     return rows.select("receipt_handle", "path", items_text.scalar_kind(F.col("value")).alias("kind"), "value")
 
 
+def respelt_numbers(deliveries: DataFrame) -> DataFrame:
+    """The values of text fields that the typed reading takes for numbers and spells differently: ``007`` as ``7``.
+
+    Only items text suffers this, so one product can end up under two ids, by the form in which it was sent.
+    """
+    text_fields = "|".join(name for name, data_type in ITEM_FIELDS.items() if data_type == STRING)
+    numbers = text_scalars(deliveries).where("kind IN ('whole', 'decimal')")
+    spellings = numbers.select(
+        "receipt_handle",
+        F.regexp_extract("path", rf"\A\$\[\d+\]\.({text_fields})\z", 1).alias("field"),
+        F.col("value").alias("sent_as"),
+        F.expr(items_text.scalar_text_sql("value")).alias("stored_as"),
+    )
+    return (
+        spellings.where("field != '' AND sent_as != stored_as")
+        .groupBy("field", "sent_as", "stored_as")
+        .agg(F.count("*").alias("items"), F.count_distinct("receipt_handle").alias("deliveries"))
+    )
+
+
 def text_losses(deliveries: DataFrame) -> DataFrame:
     """The deliveries whose items text has pieces without ``=``, repeated keys or unbalanced brackets."""
     # A text that follows the layout is balanced and repeats no key.

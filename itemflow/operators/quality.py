@@ -1,4 +1,4 @@
-"""Checks of the raw and item tables: their times, their agreement, their rules and their replays."""
+"""Checks of the raw and item tables: their times, volume, agreement, rules and replays."""
 
 from functools import reduce
 from operator import and_, or_
@@ -11,9 +11,15 @@ from itemflow.functions.times import HOUR, has_day, is_iso_time, iso_micros, utc
 from itemflow.operators.flatten import row_keys
 from itemflow.operators.ordered import OrderedGroups
 from itemflow.schemas import EVENT_FIELDS, ITEM_FIELDS, STRING
+from itemflow.sources.scratch import checkpoint
 
 LATE_AFTER = HOUR
 
+HISTORY_DAYS = 7
+# A day is unusual if it is off by more than this factor, unless its platform is too quiet to tell.
+ALERT_FACTOR = 2
+MIN_USUAL_MESSAGES = 20
+
 
 def normalized_times(messages: DataFrame) -> DataFrame:
     """Event, receipt and replay time of each message as UTC text that sorts in time order."""
@@ -57,6 +63,34 @@ def ingest_lag(messages: DataFrame) -> DataFrame:
     )
 
 
+def volume_by_day(flat: DataFrame) -> DataFrame:
+    """Messages per day of receipt and platform, with an ``alert`` of ``drop`` or ``spike`` where they are unusual.
+
+    ``usual_messages`` is the median of the seven days before. A day on which a platform went silent is listed
+    too, with no messages, as long as its usual number is above zero.
+    """
+    day, ahead, messages, usual = F.col("received_day"), F.col("ahead"), F.col("messages"), F.col("usual_messages")
+    receipts = flat.select("message_id", "received_at", "platform").distinct()
+    days = receipts.groupBy(utc_day(iso_micros(F.col("received_at"))).alias("received_day"), "platform")
+    days = checkpoint(days.agg(F.count_distinct("message_id").alias("messages")))
+    (last_day,) = days.agg(F.max(F.unix_date(day))).first()
+
+    # Each count is sent to its own day and the days after it. Silent days send none, and sort last as zeros would.
+    earlier_counts = F.sort_array(F.collect_list(F.when(ahead > 0, messages)), asc=False)
+    change = F.when(messages * ALERT_FACTOR < usual, "drop").when(messages > usual * ALERT_FACTOR, "spike")
+    return (
+        days.withColumn("ahead", F.explode(F.lit(list(range(HISTORY_DAYS + 1)))))
+        .where(F.unix_date(day) + ahead <= F.lit(last_day))
+        .groupBy(F.date_add(day, ahead).alias("received_day"), "platform")
+        .agg(
+            F.sum(F.when(ahead == 0, messages).otherwise(0)).alias("messages"),
+            F.zeroifnull(F.get(earlier_counts, HISTORY_DAYS // 2)).alias("usual_messages"),
+        )
+        .where((messages > 0) | (usual > 0))
+        .withColumn("alert", F.when(usual >= MIN_USUAL_MESSAGES, change))
+    )
+
+
 def reconcile(raw: DataFrame, flat: DataFrame) -> DataFrame:
     """Per message of either table: the item rows it should have and has, and which table has the later copy."""
     expected = row_keys(raw).selectExpr("message_id", "id", "received_at AS raw_at", "1 AS expected")

@@ -35,6 +35,11 @@ def items_text_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_audit.text_losses(deliveries(spark, data_dir))
 
 
+def items_text_respelt_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and names that lose leading zeros or otherwise change because they look like numbers."""
+    return payload_audit.respelt_numbers(deliveries(spark, data_dir))
+
+
 def repair_items_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names, prices and whole items that can be recovered from damaged payloads."""
     return repaired_items(deliveries(spark, data_dir))

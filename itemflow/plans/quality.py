@@ -6,6 +6,7 @@ from itemflow.operators import profile, quality
 from itemflow.plans.inputs import ITEM_TABLE, as_stored, item_rows, messages
 from itemflow.plans.items import ELEMENTS_SQL
 from itemflow.plans.sql_terms import HAS_DAY_SQL, day_sql, iso_micros_sql
+from itemflow.schemas import FIXED_COLUMNS
 
 
 def event_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,30 @@ GROUP BY 1, 2
 """
 
 
+def param_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each parameter column, stored as text, can be read as, and how many values that would lose."""
+    return profile.param_types(as_stored(spark, data_dir, ITEM_TABLE))
+
+
+PARAM_COLUMN_TYPES_SQL = rf"""
+WITH cells AS (
+    UNPIVOT items_flat ON COLUMNS(* EXCLUDE ({", ".join(FIXED_COLUMNS)})) INTO NAME column_name VALUE cell
+), counted AS (
+    SELECT column_name, count(*) AS filled, [
+        count(*) FILTER (cell IN ('true', 'false', '0', '1')),
+        count(TRY_CAST(cell AS BIGINT)) FILTER (cell SIMILAR TO '[+-]?\d+'),
+        count(*) FILTER (cell SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity'),
+        count(*)
+    ] AS fitting FROM cells GROUP BY 1
+), chosen AS (
+    SELECT *, list_position([100 * n >= 98 * filled FOR n IN fitting], true) AS nth FROM counted
+)
+SELECT column_name, filled, ['boolean', 'bigint', 'double', 'string'][nth] AS suggested_type,
+       filled - fitting[nth] AS misfits
+FROM chosen
+"""
+
+
 def normalize_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event, receipt and replay times in one UTC text form that sorts in time order."""
     return quality.normalized_times(messages(spark, data_dir))
@@ -88,6 +113,31 @@ FROM lags WHERE received IS NOT NULL GROUP BY 1, 2
 """
 
 
+def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per day and platform against the week before, to notice outages and floods that fail no job."""
+    return quality.volume_by_day(item_rows(spark, data_dir))
+
+
+DAILY_VOLUME_ALERTS_SQL = f"""
+WITH days AS (
+    SELECT {day_sql(iso_micros_sql("received_at"))} AS day, platform, count(DISTINCT message_id) AS n
+    FROM items_flat GROUP BY 1, 2
+), calendar AS (
+    SELECT DISTINCT day + unnest(range(8))::INTEGER AS received_day, platform FROM days
+), weeks AS (
+    SELECT received_day, c.platform, back, coalesce(n, 0) AS n
+    FROM (SELECT *, unnest(range(8))::INTEGER AS back FROM calendar) c
+    LEFT JOIN days d ON d.day = received_day - back AND d.platform IS NOT DISTINCT FROM c.platform
+    WHERE received_day <= (SELECT max(day) FROM days)
+)
+SELECT received_day, platform, max(n) FILTER (back = 0) AS messages,
+       (median(n) FILTER (back > 0))::BIGINT AS usual_messages,
+       CASE WHEN usual_messages < 20 THEN NULL WHEN 2 * messages < usual_messages THEN 'drop'
+            WHEN messages > 2 * usual_messages THEN 'spike' END AS alert
+FROM weeks GROUP BY 1, 2 HAVING messages > 0 OR usual_messages > 0
+"""
+
+
 def raw_flat_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item table against the raw table, per message: missing rows, leftover rows and outdated copies."""
     return quality.reconcile(messages(spark, data_dir), item_rows(spark, data_dir))

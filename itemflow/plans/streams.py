@@ -48,10 +48,10 @@ def stream_queue_to_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_message_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each queued message that the raw table lacks exactly once."""
-    folder = f"{new_workspace(spark)}/feed"
+    feed = new_table(spark, "feed")
     envelopes = deliveries(spark, data_dir).select(*feeds.ANNOUNCEMENT.names)
-    _feed(envelopes, "receipt_handle", feeds.announce_new_messages, path_of(data_dir, RAW), folder)
-    return spark.read.schema(feeds.ANNOUNCEMENT).parquet(folder)
+    _feed(envelopes, "receipt_handle", feeds.announce_new_messages, path_of(data_dir, RAW), feed.path)
+    return feed.read()
 
 
 def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

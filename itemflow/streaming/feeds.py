@@ -1,10 +1,10 @@
-"""Feeds and counters on Spark's own stream state.
+"""Feeds and counters that count each message once, however often and however late it comes.
 
-No row is ever too late for them, so they have no watermark and their state only grows. On a cluster,
+No row is ever too late for them, so they have no watermark and their stream state only grows. On a cluster,
 set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which keeps it on disk.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,9 @@ from itemflow.analytics.events import ADD_TO_CART, PURCHASE, USER_AND_ITEM, is_e
 from itemflow.functions.numbers import floor_divide
 from itemflow.functions.times import HOUR, has_day, hour_start
 from itemflow.operators.decode import decode_events
+from itemflow.operators.joins import narrowed_to
 from itemflow.operators.merge import MergeRule, upsert
+from itemflow.operators.skew import latest_per_key
 from itemflow.schemas import BIGINT, DELIVERY, PRODUCT_EVENT, STRING, layout
 from itemflow.sources.tables import Table
 from itemflow.streaming.runner import Inbox
@@ -27,11 +29,15 @@ _LATEST_COUNT = MergeRule(("hour_start", "event_name"), order="deliveries")
 
 
 def announce_new_messages(spark: SparkSession, inbox: Inbox, raw_path: str, feed_path: str) -> None:
-    """Append each message that the raw table lacks to a Parquet folder, once, however often it is delivered."""
-    first_seen = _first_arrivals(inbox.read(spark, DELIVERY).select(*ANNOUNCEMENT.names), ["message_id"])
-    new = first_seen.join(Table(spark, raw_path).read().select("message_id"), "message_id", "left_anti")
-    with inbox.sized_state(spark):
-        inbox.drain(new.writeStream.format("parquet").option("path", feed_path))
+    """Append each message that the raw table lacks to a feed, once. The feed itself tells which are announced."""
+
+    def append(deliveries: DataFrame) -> None:
+        raw, feed = (Table(deliveries.sparkSession, path) for path in (raw_path, feed_path))
+        known = raw.read().select("message_id").union(feed.read_or_empty(ANNOUNCEMENT).select("message_id"))
+        arrivals = latest_per_key(deliveries, ["message_id"], ["received_at", "receipt_handle"])
+        feed.append(arrivals.join(narrowed_to(known, deliveries, ["message_id"]), "message_id", "left_anti"))
+
+    inbox.drain_batches(inbox.read(spark, ANNOUNCEMENT), append)
 
 
 def count_events_per_hour(spark: SparkSession, inbox: Inbox, counts_path: str) -> None:
@@ -43,7 +49,7 @@ def count_events_per_hour(spark: SparkSession, inbox: Inbox, counts_path: str) -
         F.explode(identities).alias("kind", "identity"),
     )
     counts = (
-        _first_arrivals(sightings, sightings.columns)
+        _first_sightings(sightings)
         .groupBy(*_LATEST_COUNT.keys)
         .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("messages", "deliveries")))
     )
@@ -83,17 +89,15 @@ def match_carts_to_purchases(spark: SparkSession, inbox: Inbox, matches_path: st
         inbox.drain(matches.select(*CART_MATCH.names).writeStream.format("parquet").option("path", matches_path))
 
 
-def _first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row ever seen of each key.
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row, when it is first seen.
 
-    Spark's stateful deduplication shuffles every row, which would send all copies of a hot key to one
+    Spark's stateful deduplication shuffles every row, which would send all copies of a hot one to a single
     task. So the copies within each Arrow batch are removed first.
     """
-    keys = list(keys)
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(range(len(batch)), pa.int64()))
-            yield batch.take(numbered.group_by(keys).aggregate([("row", "min")])["row_min"].combine_chunks())
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates()

@@ -63,6 +63,7 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Lower every size limit, so that small tables take the plans that large ones would."""
     monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(joins, "NARROWING_SHARE", 1000)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 20_000)
     monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 1)
     monkeypatch.setattr(ordered, "SAMPLES_PER_SLICE", 4)

@@ -1,11 +1,12 @@
 """The queries that look into payloads, against the same readings done by hand."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from itemflow.plans import inputs, payloads
-from itemflow.schemas import BODY, EVENT_FIELDS, ITEM_FIELDS
+from itemflow.schemas import BODY, EVENT_FIELDS, ITEM_FIELDS, STRING
 from tests import by_hand, odd_shop
 from tests.comparing import assert_same_rows
 
@@ -80,6 +81,17 @@ def test_items_text_gives_typed_rows(spark, data_dir, with_text):
     assert_same_rows(payloads.decode_items_text(spark, data_dir), expected)
 
 
+def test_respelt_numbers_are_listed(spark, data_dir, with_text):
+    handles = defaultdict(list)
+    for row in with_text:
+        for path, _, sent_as in by_hand.scalars(row["sent"].strip()):
+            field, stored_as = re.sub(r"^\$\[\d+\]\.", "", path), by_hand.typed(by_hand.value_of(sent_as), STRING)
+            if ITEM_FIELDS.get(field) == STRING and stored_as != sent_as:
+                handles[field, sent_as, stored_as].append(row["receipt_handle"])
+    expected = [(*spelling, len(found), len(set(found))) for spelling, found in handles.items()]
+    assert_same_rows(payloads.items_text_respelt_numbers(spark, data_dir), expected)
+
+
 def test_losses_are_counted(spark, data_dir, with_text):
     counted = [(row["receipt_handle"], row["message_id"], *by_hand.losses(row["sent"])) for row in with_text]
     assert_same_rows(payloads.items_text_loss_audit(spark, data_dir), [row for row in counted if any(row[2:])])

@@ -100,4 +100,4 @@ def test_replayed_batches_change_neither_counts_nor_feeds(spark, inbox, target,
         forget_commit(inbox, 0)
         forget_commit(other_reader, 0)
     assert_same_rows(target.read(), [(0, "search", 1, 2)])
-    assert spark.read.parquet(str(tmp_path / "feed")).count() == 1
+    assert Table(spark, tmp_path / "feed").read().count() == 1
