@@ -1,60 +1,32 @@
 """Items text, the unquoted ``[{item_id=A7, price=9.5}]`` form in which most senders write item lists.
 
-The format has no quotes or escapes. Text in ``[]`` is a list and text in ``{}`` an object; their
-insides split at the commas that have as many opening as closing brackets before them. An object's
-piece splits at its first ``=``, a piece without one is dropped, and the last of a repeated key counts.
+Regular texts (see :mod:`itemflow.functions.items_grammar`) are read here with built-in functions, in two steps:
 
-Nearly all texts are *regular*: a list of objects whose values suit their fields and hold at most flat,
-closed brackets. Those are read here with built-in functions, in two steps:
-
-1. ``as_records`` matches each object with a pattern made from its layout, and rewrites it as a record of
-   its words in layout order. This one pass checks the text, drops unknown keys and settles repeated ones.
+1. ``as_records`` rewrites each object as a record of its words in layout order. This one pass checks the
+   text, drops unknown keys and settles repeated ones. With ``|`` and ``;`` for the two separators, and a
+   layout of id, name and price, ``[{price=9.5, id=A7}, null]`` becomes ``{|A7||9.5|;||||;``.
 2. ``typed_list`` splits the records and casts their words; ``scalars`` lists the words as they are.
 
-All other texts are left to :mod:`itemflow.functions.irregular`. The patterns never go back over a
-finished piece, so matching takes linear time and constant stack on texts of any length.
+All other texts are left to :mod:`itemflow.functions.irregular`.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
-
-from itemflow.schemas import BIGINT, DOUBLE, ITEM, NOT_SET, STRING
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-# The scalars of the format that are not text.
-NULL_WORDS = ("", "null", NOT_SET)
-BOOLEAN_WORDS = ("true", "false")
-WHOLE_NUMBER = r"[+-]?[0-9]++"
-NUMBER = r"(?:[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity)"
+from itemflow.functions import items_grammar as grammar
+from itemflow.functions.items_grammar import BOOLEAN_WORDS, NUMBER, WHOLE_NUMBER
+from itemflow.schemas import ITEM, STRING
 
-# The ASCII separator characters, which no regular text holds, delimit records and their words.
+# ASCII separator characters, which no regular text holds.
 _RECORD_END, _WORD_END = "\x1e", "\x1f"
-_SPECIAL = r"()\[\]{}\x1c-\x1f"
-
-# In these patterns \s is ASCII white space. Other white space at the edge of a word makes a text irregular.
-_ANY_SPACE = r"\p{IsWhite_Space}"
-_BRACKETED = rf"[(\[{{][^{_SPECIAL}]*[)\]}}]"
-_WORDS = rf"(?:\s*+(?:[^\s,{_SPECIAL}]+|{_BRACKETED}))*+"
-# A quicker way to match the commonest texts.
-_PLAIN_WORDS = r"(?>[\w -]+)(?<! )(?=[,}])"
-_SCALAR_PATTERNS = {
-    STRING: rf"(?:{_PLAIN_WORDS}|(?![\[{{{_ANY_SPACE}]){_WORDS}(?<!{_ANY_SPACE}))",
-    DOUBLE: NUMBER,
-    BIGINT: r"[+-]?[0-9]{1,18}+",
-}
-_NULL = r"(?:null|\(not set\))(?=,|\s*+[,}])"
-_PIECE_END = r"(?>\s*(?:,\s*|(?=\})))"
-# A piece without "=". It never starts with a quote, so no JSON array with a field in it is regular.
-_STRAY = rf'(?!")[^,={_SPECIAL}]*+'
-_STRAYS = rf"(?:\s*+,{_STRAY}(?=[,}}]))*+"
-
-
-def as_records(text: str, element: StructType = ITEM) -> Column:
+
+
+def as_records(text: str) -> Column:
     """Rewrite the column ``text``, a list of objects, as records. Only if ``is_regular`` is the result whole."""
-    return F.expr(_records_sql(text, element))
+    return F.expr(_records_sql(text, ITEM))
 
 
 def is_regular(text: Column, records: Column) -> Column:
@@ -67,19 +39,19 @@ def record_count(records: str) -> Column:
     return F.array_size(F.split(records, _RECORD_END)) - 1
 
 
-def typed_list(records: str, element: StructType = ITEM) -> Column:
+def typed_list(records: str) -> Column:
     """The array of structs that the column ``records`` stands for."""
-    return F.expr(_typed_list_sql(records, element))
+    return F.expr(_typed_list_sql(records, ITEM))
 
 
-def scalars(text: str, element: StructType = ITEM) -> Column:
+def scalars(text: str) -> Column:
     """``path`` and spelling, as ``value``, of each non-null scalar in a text column that ``follows_layout``."""
-    return F.expr(_scalars_sql(text, element, "'$'"))
+    return F.expr(_scalars_sql(text, ITEM, "'$'"))
 
 
-def follows_layout(text: Column, element: StructType = ITEM) -> Column:
+def follows_layout(text: Column) -> Column:
     """Whether the text is regular and names its fields in layout order, so that none is unknown or repeated."""
-    return text.rlike(rf"\A\s*+{_pattern(ArrayType(element), in_order=True)}\s*+\z")
+    return text.rlike(grammar.list_in_layout_order(ITEM))
 
 
 def may_have_strays(text: Column) -> Column:
@@ -89,10 +61,8 @@ def may_have_strays(text: Column) -> Column:
 
 def stray_piece_count(text: Column) -> Column:
     """How many non-blank pieces of a text that follows the layout have no ``=``."""
-    not_blank = F.lit(rf",{_ANY_SPACE}*+[^,={_SPECIAL}]++(?![^,}}])")
-    # Such pieces follow a value. Commas within a value's brackets or between the elements of a list start none.
-    strays = F.regexp_extract_all(text, F.lit(rf"=\s*+{_SCALAR_PATTERNS[STRING]}({_STRAYS})"))
-    return F.when(may_have_strays(text), F.regexp_count(F.array_join(strays, ""), not_blank)).otherwise(0)
+    strays = F.array_join(F.regexp_extract_all(text, F.lit(grammar.VALUE_AND_STRAYS)), "")
+    return F.when(may_have_strays(text), F.regexp_count(strays, F.lit(grammar.FILLED_STRAY))).otherwise(0)
 
 
 def bracket_balance(text: Column) -> Column:
@@ -112,6 +82,7 @@ def scalar_kind(scalar: Column) -> Column:
 
 def scalar_text_sql(word: str) -> str:
     """SQL for a trimmed scalar as a text field takes it: ``007`` as ``7``, ``1.50`` as ``1.5``, nothing as null."""
+    # A word that starts with a letter keeps its spelling, and a comparison finds that out faster than a pattern.
     return rf"""CASE
         WHEN {word} = '' THEN NULL
         WHEN {word} >= 'A' OR {word} NOT RLIKE r'\A{NUMBER}\z' THEN {word}
@@ -121,49 +92,12 @@ def scalar_text_sql(word: str) -> str:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only white space."""
-    return text.rlike(rf"\A[{_ANY_SPACE}\x1c-\x1f]*+\z")
-
-
-def _pattern(data_type: DataType, in_order: bool = False, capture: bool = False) -> str:
-    """The regular values of a type. With ``capture``, an object has one group for each of its ``_slots``."""
-    if isinstance(data_type, ArrayType):
-        return rf"\[\s*+(?:(?:{_pattern(data_type.elementType, in_order)}|null)\s*+(?:,\s*+|(?=\])))*+\]"
-    if not isinstance(data_type, StructType):
-        return _SCALAR_PATTERNS[data_type] + (_STRAYS if in_order else "")
-
-    pieces = "".join(_optional_pair(field, in_order, capture) for field in data_type)
-    if not in_order:
-        # Going through the layout again takes up the keys that are out of order or repeated.
-        unknown_pair = rf"(?!(?:{'|'.join(data_type.names)})\s*+=)\w++\s*+={_WORDS}"
-        pieces = rf"(?:(?!\}}){pieces}(?>(?:{unknown_pair}|{_STRAY}){_PIECE_END}|))*+"
-    opening = r"(\{)" if capture else r"\{"
-    return rf"{opening}\s*+{pieces}\}}"
-
-
-def _optional_pair(field: StructField, in_order: bool, capture: bool) -> str:
-    """``name=value`` with its comma, or nothing. A null word is skipped, which leaves an empty value."""
-    if isinstance(field.dataType, StructType):
-        # An object must end its parent: were it repeated, its groups would keep words of the overwritten one.
-        value = rf"(?:|{_pattern(field.dataType, in_order, capture)}(?=\s*+\}}))"
-    else:
-        value = f"({'' if capture else '?:'}|{_pattern(field.dataType, in_order)})"
-    return rf"(?>{field.name}\s*=(?>\s*(?:{_NULL}|)){value}{_PIECE_END}|)"
-
-
-def _slots(data_type: DataType, path: str = "") -> Iterator[tuple[str, DataType]]:
-    """Path and type of each word of a record. An object's own word is its brace, and a list's is its text."""
-    yield path, data_type
-    if isinstance(data_type, StructType):
-        for field in data_type:
-            yield from _slots(field.dataType, f"{path}.{field.name}")
+    return text.rlike(rf"\A[{grammar.ANY_SPACE}\x1c-\x1f]*+\z")
 
 
 def _records_sql(text: str, element: StructType) -> str:
-    # Each match starts where the last one ended, and only the one that closes the list may reach the end.
-    before, after = r"\G(?:\A\s*+\[|(?!\A))", r"(?:,?+\s*+\]\s*+\z|,(?!\z))"
-    pattern = rf"{before}\s*+(?:null|{_pattern(element, capture=True)})\s*+{after}"
-    record = "".join(f"${number}{_WORD_END}" for number, _ in enumerate(_slots(element), start=1))
-    return f"regexp_replace({text}, r'{pattern}', '{record}{_RECORD_END}')"
+    record = "".join(f"${group}{_WORD_END}" for group, _ in enumerate(grammar.slots(element), start=1))
+    return f"regexp_replace({text}, r'{grammar.next_element(element)}', '{record}{_RECORD_END}')"
 
 
 def _words_sql(records: str, word_sql: str | None = None) -> str:
@@ -175,6 +109,7 @@ def _words_sql(records: str, word_sql: str | None = None) -> str:
 
 
 def _typed_list_sql(records: str, element: StructType) -> str:
+    # ``read`` visits the layout in the order of its slots, so each call takes the next word.
     places = count()
 
     def read(data_type: DataType) -> str:
@@ -192,7 +127,7 @@ def _typed_list_sql(records: str, element: StructType) -> str:
 def _scalars_sql(text: str, element: StructType, path: str, depth: int = 0) -> str:
     index = f"index{depth}"
     path, own, nested = f"{path} || '[' || {index} || ']'", [], []
-    for place, (name, data_type) in enumerate(_slots(element)):
+    for place, (name, data_type) in enumerate(grammar.slots(element)):
         if isinstance(data_type, ArrayType):
             nested.append(_scalars_sql(f"words[{place}]", data_type.elementType, f"{path} || '{name}'", depth + 1))
         elif not isinstance(data_type, StructType):

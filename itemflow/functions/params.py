@@ -10,6 +10,8 @@ from itemflow.schemas import FIXED_COLUMNS, VALUE_VARIANTS
 
 # Columns with this prefix are the library's own bookkeeping, never parameters.
 RESERVED_PREFIX = "_itemflow_"
+# Names that Spark cannot read a stored column under.
+UNUSABLE_NAMES = ("", "_tmp_metadata_row_index")
 _TAG_SEPARATOR = "__"
 _TAG_DIGITS = 12
 
@@ -49,7 +51,7 @@ def assign_columns(keys: Iterable[str], stored_columns: Iterable[str] = FIXED_CO
     """
     stored_columns = list(stored_columns)
     stored, assigned = param_columns(stored_columns), {}
-    taken = {"", *map(_folded, stored_columns)}
+    taken = set(map(_folded, [*UNUSABLE_NAMES, *stored_columns]))
     for key in keys:
         usable = _folded(key) not in taken and not key.lower().startswith(RESERVED_PREFIX)
         plain = usable and param_columns([key]) == {key: key}

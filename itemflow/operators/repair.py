@@ -9,15 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.functions import items_text, json_objects
+from itemflow.functions.items_grammar import NULL_WORDS, NUMBER, WHOLE_NUMBER
 from itemflow.operators.decode import decode_bodies
 from itemflow.operators.deliveries import distinct_payloads
 from itemflow.schemas import BIGINT, ITEM, ITEM_FIELDS, STRING, layout
 
 _FIELD_NAME = f"(?:{'|'.join(ITEM.names)})"
+# A brace before an item field, in items text or in JSON.
 _ITEM_START = rf'\{{\s*+(?={_FIELD_NAME}\s*+=|"{_FIELD_NAME}"\s*+:)'
+# The value of item_params, whole or cut off. Its inner names would be taken for those of the item.
 _PARAM_LIST = r"(?s)(?<=item_params)\s*+=\s*+\[(?:[^\]]*+\]|.*)"
+# A comma before the next name, or the item's last brace.
 _PAIR_END = r",\s*+(?=\w++\s*+=)|\}(?:[\s,\]]|null)*+\z"
 _JSON_CHARACTERS = r'(?:[^"\\]++|\\[^u]|\\u\p{XDigit}{4})*+'
+# The scalar members at the start of a JSON object that are sure to be complete.
 _WHOLE_JSON_PAIRS = rf'\A(?:\s*+,?\s*+"\w++"\s*+:\s*+(?:"{_JSON_CHARACTERS}"|[\w.+-]++(?=\s*+[,}}])))*+'
 _GROUPED_DIGITS = r"[+-]?\d{1,3}(?:,\d{3})++(?:\.\d++)?"
 
@@ -42,6 +47,7 @@ def repaired_items(deliveries: DataFrame) -> DataFrame:
     items = _with_fields(pieces.withColumn("exact", F.get("exact_items", "item_no")))
 
     restored = ", ".join(f"IF({name} IS NULL OR {name} <=> exact.{name}, NULL, '{name}')" for name in ITEM_FIELDS)
+    # Exploding drops the items without a restored field. A filter would be pushed down and read them twice.
     return items.selectExpr(
         "receipt_handle",
         "message_id",
@@ -98,7 +104,7 @@ def _with_fields(items: DataFrame) -> DataFrame:
     pair_of_name = "get(_pairs, int(array_position(_names, name)) - 1)"
     spelling = rf"regexp_replace({pair_of_name}, r'\A[^=]*+=\s*+|(?<![\s,])[\s,]++\z', '')"
     spellings = f"transform(IF(size(_names) > 0, array{tuple(ITEM_FIELDS)}, NULL), name -> {spelling})"
-    word = f"IF(word IN {items_text.NULL_WORDS}, NULL, {items_text.scalar_text_sql('word')})"
+    word = f"IF(word IN {NULL_WORDS}, NULL, {items_text.scalar_text_sql('word')})"
     fields = (
         f"IF(_json IS NULL, {_typed_sql(f'_words[{place}]', name)}, _json.{name}) AS {name}"
         for place, name in enumerate(ITEM_FIELDS)
@@ -116,6 +122,6 @@ def _typed_sql(word: str, field: str) -> str:
     data_type = ITEM_FIELDS[field]
     if data_type == STRING:
         return word
-    number = items_text.WHOLE_NUMBER if data_type == BIGINT else items_text.NUMBER
+    number = WHOLE_NUMBER if data_type == BIGINT else NUMBER
     is_number = rf"{word} RLIKE r'\A(?:{number}|{_GROUPED_DIGITS})\z'"
     return f"IF({is_number}, try_cast(replace({word}, ',') AS {data_type.simpleString()}), NULL)"

@@ -67,10 +67,11 @@ class StagedMerge:
 def stage_upsert(table: Table, base: Version | None, batch: Batch) -> StagedMerge:
     """Write the merge of a batch into the version ``base``, which has one row per key or is None.
 
-    The new columns of a finished batch join the table even if none of its rows does.
+    Unless the batch still needs finishing, its new columns join the table even if none of its rows does.
     """
-    fits_one_shuffle = is_small(batch.rows) and (base is None or is_small(table.scan(base)))
-    merge = _stage_whole(table, base, batch) if fits_one_shuffle else _stage_by_keys(table, base, batch)
+    stored = table.scan(base) if base else None
+    stage = _stage_whole if is_small(batch.rows) and (base is None or is_small(stored)) else _stage_by_keys
+    merge = stage(table, base, stored, batch)
     adds_columns = base and not batch.finish and batch.rule.merged_schema(base.schema, batch.rows.schema) != base.schema
     if adds_columns and merge.version is base:
         return StagedMerge(table, base, stage_swap(table, base, [], batch.rows.limit(0), batch.rule), merge.rows_read)
@@ -110,17 +111,17 @@ def stage_swap(
     return table.stage(rows, base, files)
 
 
-def _stage_whole(table: Table, base: Version | None, batch: Batch) -> StagedMerge:
+def _stage_whole(table: Table, base: Version | None, stored: DataFrame | None, batch: Batch) -> StagedMerge:
     rows_read = batch.keys.count()
     if not rows_read:
         return StagedMerge(table, base, base)
     incoming = batch.finish(batch.rule.winners(batch.rows)) if batch.finish else batch.rows
-    merged = upsert(table.scan(base) if base else None, incoming, batch.rule)
+    merged = upsert(stored, incoming, batch.rule)
     return StagedMerge(table, base, table.stage(merged, base, base.files if base else ()), rows_read)
 
 
-def _stage_by_keys(table: Table, base: Version | None, batch: Batch) -> StagedMerge:
-    with compare_keys(table.scan(base) if base else None, batch.keys, batch.rule) as comparison:
+def _stage_by_keys(table: Table, base: Version | None, stored: DataFrame | None, batch: Batch) -> StagedMerge:
+    with compare_keys(stored, batch.keys, batch.rule) as comparison:
         offered, late = comparison.keys(NEW, *STORED), comparison.keys(LATE)
         if late.count == offered.count:
             return StagedMerge(table, base, base, offered.batch_rows)

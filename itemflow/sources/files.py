@@ -139,7 +139,8 @@ class Draft(Location):
 
 def input_bytes(rows: DataFrame) -> float:
     """The size of the files that the rows come from; infinite if they are too many to ask one by one."""
-    files = rows.inputFiles()
+    # The JVM's own array tells its length without handing over every name.
+    files = rows._jdf.inputFiles()
     if len(files) > _FILES_WORTH_MEASURING:
         return math.inf
     return sum(Location(rows.sparkSession, unquote(uri)).size() for uri in files)

@@ -43,7 +43,7 @@ def announce_new_messages(spark: SparkSession, inbox: Inbox, raw_path: str, feed
 def count_events_per_hour(spark: SparkSession, inbox: Inbox, counts_path: str) -> None:
     """Keep a table of the distinct messages and deliveries per event hour and name."""
     identities = F.create_map(F.lit("messages"), "message_id", F.lit("deliveries"), "receipt_handle")
-    sightings = decode_events(inbox.read(spark, DELIVERY)).select(
+    sightings = decode_events(inbox.read_for_state(spark, DELIVERY)).select(
         hour_start(F.col("event_timestamp")).alias("hour_start"),
         "event_name",
         F.explode(identities).alias("kind", "identity"),
@@ -58,8 +58,7 @@ def count_events_per_hour(spark: SparkSession, inbox: Inbox, counts_path: str) -
         table = Table(changed.sparkSession, counts_path)
         table.replace(upsert(table.read_or_empty(changed.schema), changed, _LATEST_COUNT))
 
-    with inbox.sized_state(spark):
-        inbox.drain_batches(counts, merge, mode="update")
+    inbox.drain_batches(counts, merge, mode="update")
 
 
 def match_carts_to_purchases(spark: SparkSession, inbox: Inbox, matches_path: str, span: int = HOUR) -> None:
@@ -69,7 +68,7 @@ def match_carts_to_purchases(spark: SparkSession, inbox: Inbox, matches_path: st
     and a row meets only rows of its own and a neighbouring period.
     """
     time = F.col("event_timestamp")
-    rows = product_events(inbox.read(spark, PRODUCT_EVENT), ADD_TO_CART, PURCHASE).where(has_day(time))
+    rows = product_events(inbox.read_for_state(spark, PRODUCT_EVENT), ADD_TO_CART, PURCHASE).where(has_day(time))
     period = floor_divide(time, span)
     adds = rows.where(is_event(ADD_TO_CART)).select(
         *USER_AND_ITEM, period.alias("period"), F.col("id").alias("add_id"), time.alias("added_at")
@@ -85,8 +84,7 @@ def match_carts_to_purchases(spark: SparkSession, inbox: Inbox, matches_path: st
         .withColumn("lag_micros", F.col("bought_at") - F.col("added_at"))
         .where(F.col("lag_micros").between(0, span))
     )
-    with inbox.sized_state(spark):
-        inbox.drain(matches.select(*CART_MATCH.names).writeStream.format("parquet").option("path", matches_path))
+    inbox.drain(matches.select(*CART_MATCH.names).writeStream.format("parquet").option("path", matches_path))
 
 
 def _first_sightings(stream: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Reading a folder as a stream, and running a stream until it is drained."""
 
 import json
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +11,6 @@ from pyspark.sql.types import StructType
 from itemflow.sources.files import Location
 from itemflow.sources.tables import Table, Version
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class Inbox:
@@ -33,15 +30,15 @@ class Inbox:
         reader = spark.readStream.schema(schema).format(self.file_format)
         return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True).load(self.path)
 
-    @contextmanager
-    def sized_state(self, spark: SparkSession) -> Iterator[None]:
-        """Streams started in this block get ``state_partitions``. The session's setting is restored after it."""
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    def read_for_state(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """Like ``read``, in a copy of the session that has ``state_partitions``. The caller's stays as it is."""
+        if self.state_partitions is None:
+            return self.read(spark, schema)
+        copy = spark.newSession()
+        for name, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": self.state_partitions}).items():
+            if spark.conf.isModifiable(name) or not name.startswith("spark."):
+                copy.conf.set(name, value)
+        return self.read(copy, schema)
 
     def drain(self, writer: DataStreamWriter) -> None:
         """Process what has arrived since the last run, in bounded batches, and return."""

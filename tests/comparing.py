@@ -1,35 +1,54 @@
-"""Comparing results as multisets of rows."""
+"""Running queries, and comparing their results as multisets of rows."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from itemflow.plans import inputs
 
 TABLES = (inputs.QUEUE, inputs.LINES, inputs.RAW, inputs.ITEM_TABLE, inputs.BACKFILL)
 
+Query = Callable[[SparkSession, str], DataFrame]
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+
+class Result(NamedTuple):
+    columns: list[str]
+    rows: list[tuple]
+
+
+def run_together(spark: SparkSession, data_dir: str, queries: Iterable[Query]) -> Callable[[Query], Result]:
+    """Run the queries on a folder, once, and return a lookup that gives each one's result or raises its error.
+
+    A query on small tables leaves most cores idle, so they run side by side.
+    """
+    outcomes = _outcomes(spark, data_dir, tuple(queries))
+    return lambda query: outcomes[query].result()
+
+
+def run_sql(sql: str, data_dir: str) -> Result:
     """Column names and rows of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as database:
         for name in TABLES:
             path = Path(inputs.path_of(data_dir, name))
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         result = database.sql(sql)
-        return result.columns, result.fetchall()
+        return Result(result.columns, result.fetchall())
 
 
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
-    return run_sql(sql, data_dir)[1]
+    return run_sql(sql, data_dir).rows
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    columns, rows = run_sql(sql, data_dir)
-    assert actual.columns == columns
-    assert_same_rows(actual, rows)
+def assert_matches_sql(actual: Result, sql: str, data_dir: str) -> None:
+    expected = run_sql(sql, data_dir)
+    assert actual.columns == expected.columns
+    assert_same_rows(actual.rows, expected.rows)
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
@@ -40,6 +59,16 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"got {len(actual)} rows instead of {len(expected)}"
 
 
+@cache
+def _outcomes(spark: SparkSession, data_dir: str, queries: tuple[Query, ...]) -> dict[Query, Future]:
+    def run(query: Query) -> Result:
+        rows = query(spark, data_dir)
+        return Result(rows.columns, rows.collect())
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

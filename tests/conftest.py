@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from itemflow.operators import joins, ordered, pairs
 from itemflow.session import build_session
-from itemflow.sources import files
+from itemflow.sources import csv_files, files
 from tests import odd_shop
 
 
@@ -17,7 +17,7 @@ from tests import odd_shop
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "6g",
         # Test jobs are too short to earn back the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -69,3 +69,10 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(ordered, "SAMPLES_PER_SLICE", 4)
     monkeypatch.setattr(pairs, "BLOCK_SIZE", 2)
     monkeypatch.setattr(files, "STREAMED_COPY_BYTES", 0)
+    monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", 100_000)
+
+
+@pytest.fixture
+def odd_as_if_large_dir(odd_dir: str, as_if_large: None) -> str:
+    """The odd tables under another name, so that their results are not taken for those of the usual plans."""
+    return f"{odd_dir}/."

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from itemflow.functions.times import DAY, HOUR, MINUTE, SECOND
 from itemflow.plans import behaviour, models
 from tests import odd_shop
-from tests.comparing import assert_same_rows, sql_rows
+from tests.comparing import assert_same_rows, run_together, sql_rows
 
 CART_ADDS_SQL = f"""
     SELECT id, coalesce(platform, '?'), sha256(user_id) < '4', EXISTS (
@@ -39,6 +39,19 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def rows_of(spark, data_dir):
+    queries = [
+        models.cart_conversion_model,
+        models.item_recommendations,
+        models.user_segments,
+        models.item_category_model,
+        behaviour.item_view_rank,
+        behaviour.unusual_user_detection,
+    ]
+    return lambda query: run_together(spark, data_dir, queries)(query).rows
+
+
 @pytest.fixture
 def is_measurable(data_dir, large_sample_dir) -> bool:
     """Whether there is enough held-out data for accuracy to mean something."""
@@ -49,9 +62,9 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels].mean() - (labels.sum() + 1) / 2) / (~labels).sum()
 
 
-def test_cart_adds_are_scored_about_as_well_as_by_platform_or_better(spark, data_dir, is_measurable):
+def test_cart_adds_are_scored_about_as_well_as_by_platform_or_better(rows_of, data_dir, is_measurable):
     adds = sql_rows(CART_ADDS_SQL, data_dir)
-    scored = models.cart_conversion_model(spark, data_dir).collect()
+    scored = rows_of(models.cart_conversion_model)
     assert_same_rows([row[:2] for row in scored], [(key, bought) for key, _, is_test, bought in adds if is_test])
     assert all(0 <= row.score <= 1 for row in scored)
     if is_measurable:
@@ -69,12 +82,12 @@ def test_scoring_works_in_a_session_that_has_observed_metrics(spark, odd_dir):
     assert models.cart_conversion_model(session, odd_dir).collect()
 
 
-def test_recommendations_are_new_and_beat_the_best_sellers(spark, data_dir, is_measurable):
+def test_recommendations_are_new_and_beat_the_best_sellers(rows_of, data_dir, is_measurable):
     known = dict(sql_rows(KNOWN_PRODUCTS_SQL, data_dir))
     held_out = {user: products.pop() for user, products in known.items() if len(products) >= 3}
     popularity = Counter(product for products in known.values() for product in products)
     offered = defaultdict(dict)
-    for user, place, product, score in sorted(models.item_recommendations(spark, data_dir).collect()):
+    for user, place, product, score in sorted(rows_of(models.item_recommendations)):
         assert place == len(offered[user]) + 1 and product in popularity and product not in known[user]
         assert math.isfinite(score) and score <= min(offered[user].values(), default=score)
         offered[user][product] = score
@@ -86,11 +99,11 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, data_dir, is_m
         assert hits[0] > hits[1]
 
 
-def test_segments_are_complete_and_compact(spark, data_dir, is_measurable):
+def test_segments_are_complete_and_compact(rows_of, data_dir, is_measurable):
     names = ("view_item_list", "view_item", "add_to_cart", "purchase")
     counts = ", ".join(f"count(DISTINCT message_id) FILTER (event_name = '{name}')" for name in names)
     expected = sql_rows(f"SELECT user_id, {counts} FROM items_flat WHERE user_id IS NOT NULL GROUP BY 1", data_dir)
-    users = models.user_segments(spark, data_dir).collect()
+    users = rows_of(models.user_segments)
     assert_same_rows([row[:-1] for row in users], expected)
     point_count = len({row[1:-1] for row in users})
     assert len({row[1:] for row in users}) == point_count
@@ -103,7 +116,7 @@ def test_segments_are_complete_and_compact(spark, data_dir, is_measurable):
         assert ((points - means[segments]) ** 2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
 
 
-def test_categories_are_predicted_with_half_the_errors_of_guessing(spark, data_dir, is_measurable):
+def test_categories_are_predicted_with_half_the_errors_of_guessing(rows_of, data_dir, is_measurable):
     commonest = """
         SELECT item_id,
                first(item_category ORDER BY n DESC, item_category) FILTER (item_category NOT IN ('', '(not set)'))
@@ -114,7 +127,7 @@ def test_categories_are_predicted_with_half_the_errors_of_guessing(spark, data_d
         is_test = hashlib.sha256(item_id.encode()).hexdigest()[0] in "0123"
         return "unlabeled" if category is None else "test" if is_test else "train"
 
-    products = models.item_category_model(spark, data_dir).collect()
+    products = rows_of(models.item_category_model)
     assert_same_rows([row[:-1] for row in products], [(*row, role(*row)) for row in sql_rows(commonest, data_dir)])
     trained_on = Counter(row.known_category for row in products if row.role == "train")
     assert all(row.predicted_category in trained_on for row in products)
@@ -124,7 +137,7 @@ def test_categories_are_predicted_with_half_the_errors_of_guessing(spark, data_d
         assert errors <= sum(row.known_category != guess for row in test) / 2
 
 
-def test_view_rank_solves_the_pagerank_equations(spark, data_dir):
+def test_view_rank_solves_the_pagerank_equations(rows_of, data_dir):
     views = sql_rows(MOVES_SQL, data_dir)
     place = {product: index for index, product in enumerate({product for product, _ in views})}
     moves = np.zeros((len(place), len(place)))
@@ -134,7 +147,7 @@ def test_view_rank_solves_the_pagerank_equations(spark, data_dir):
     passed = np.where(moves.any(axis=0), moves, 1)
     exact = np.linalg.solve(np.eye(len(place)) - 0.85 * passed / passed.sum(axis=0), np.full(len(place), 0.15))
 
-    ranked = behaviour.item_view_rank(spark, data_dir).collect()
+    ranked = rows_of(behaviour.item_view_rank)
     assert sorted(row.item_id for row in ranked) == sorted(place)
     for product, moves_in, score in ranked:
         assert moves_in == moves[place[product]].sum()
@@ -170,9 +183,9 @@ def test_planted_robots_and_shared_accounts_are_flagged(spark, tmp_path):
     }
 
 
-def test_every_user_is_judged_and_few_are_flagged(spark, data_dir, is_measurable):
+def test_every_user_is_judged_and_few_are_flagged(rows_of, data_dir, is_measurable):
     counts = "SELECT user_id, count(DISTINCT message_id) FROM items_flat WHERE user_id IS NOT NULL GROUP BY 1"
-    users = behaviour.unusual_user_detection(spark, data_dir).collect()
+    users = rows_of(behaviour.unusual_user_detection)
     assert_same_rows([row[:2] for row in users], sql_rows(counts, data_dir))
     if is_measurable:
         assert max(users, key=lambda row: row.messages).is_unusual

@@ -8,7 +8,7 @@ import pytest
 from itemflow.plans import inputs, payloads
 from itemflow.schemas import BODY, EVENT_FIELDS, ITEM_FIELDS, STRING
 from tests import by_hand, odd_shop
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_together
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +21,21 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def rows_of(spark, data_dir):
+    queries = [
+        payloads.decode_message_bodies,
+        payloads.quarantine_bad_bodies,
+        payloads.parse_items_text,
+        payloads.decode_items_text,
+        payloads.items_text_respelt_numbers,
+        payloads.items_text_loss_audit,
+        payloads.body_schema_drift,
+        payloads.body_type_mismatches,
+    ]
+    return lambda query: run_together(spark, data_dir, queries)(query).rows
+
+
 @pytest.fixture
 def deliveries(data_dir) -> list[dict]:
     """Each distinct delivery, decoded."""
@@ -37,7 +52,7 @@ def size(elements: list | None) -> int | None:
     return None if elements is None else len(elements)
 
 
-def test_bodies_are_decoded(spark, data_dir, deliveries):
+def test_bodies_are_decoded(rows_of, deliveries):
     forms = {str: "text", list: "array", type(None): "none"}
     expected = [
         (
@@ -49,10 +64,10 @@ def test_bodies_are_decoded(spark, data_dir, deliveries):
         )
         for row in deliveries
     ]
-    assert_same_rows(payloads.decode_message_bodies(spark, data_dir), expected)
+    assert_same_rows(rows_of(payloads.decode_message_bodies), expected)
 
 
-def test_unreadable_bodies_are_quarantined(spark, data_dir, deliveries):
+def test_unreadable_bodies_are_quarantined(rows_of, deliveries):
     def reason(raw_body: str) -> str | None:
         document = by_hand.read_json(raw_body)
         if not isinstance(document, dict):
@@ -64,24 +79,24 @@ def test_unreadable_bodies_are_quarantined(spark, data_dir, deliveries):
         for row in deliveries
         if (found := reason(row["raw_body"]))
     ]
-    assert_same_rows(payloads.quarantine_bad_bodies(spark, data_dir), expected)
+    assert_same_rows(rows_of(payloads.quarantine_bad_bodies), expected)
 
 
-def test_every_scalar_is_listed(spark, data_dir, with_text):
+def test_every_scalar_is_listed(rows_of, with_text):
     expected = [(row["receipt_handle"], *found) for row in with_text for found in by_hand.scalars(row["sent"].strip())]
-    assert_same_rows(payloads.parse_items_text(spark, data_dir), expected)
+    assert_same_rows(rows_of(payloads.parse_items_text), expected)
 
 
-def test_items_text_gives_typed_rows(spark, data_dir, with_text):
+def test_items_text_gives_typed_rows(rows_of, with_text):
     expected = [
         (row["receipt_handle"], position, *map(item.get, ITEM_FIELDS), size(item.get("item_params")))
         for row in with_text
         for position, item in enumerate(element or {} for element in row["body"]["items"] or [])
     ]
-    assert_same_rows(payloads.decode_items_text(spark, data_dir), expected)
+    assert_same_rows(rows_of(payloads.decode_items_text), expected)
 
 
-def test_respelt_numbers_are_listed(spark, data_dir, with_text):
+def test_respelt_numbers_are_listed(rows_of, with_text):
     handles = defaultdict(list)
     for row in with_text:
         for path, _, sent_as in by_hand.scalars(row["sent"].strip()):
@@ -89,24 +104,24 @@ def test_respelt_numbers_are_listed(spark, data_dir, with_text):
             if ITEM_FIELDS.get(field) == STRING and stored_as != sent_as:
                 handles[field, sent_as, stored_as].append(row["receipt_handle"])
     expected = [(*spelling, len(found), len(set(found))) for spelling, found in handles.items()]
-    assert_same_rows(payloads.items_text_respelt_numbers(spark, data_dir), expected)
+    assert_same_rows(rows_of(payloads.items_text_respelt_numbers), expected)
 
 
-def test_losses_are_counted(spark, data_dir, with_text):
+def test_losses_are_counted(rows_of, with_text):
     counted = [(row["receipt_handle"], row["message_id"], *by_hand.losses(row["sent"])) for row in with_text]
-    assert_same_rows(payloads.items_text_loss_audit(spark, data_dir), [row for row in counted if any(row[2:])])
+    assert_same_rows(rows_of(payloads.items_text_loss_audit), [row for row in counted if any(row[2:])])
 
 
-def test_unknown_fields_are_listed(spark, data_dir, deliveries):
+def test_unknown_fields_are_listed(rows_of, deliveries):
     receipts = defaultdict(list)
     for row in deliveries:
         for found in set(by_hand.unknown_fields(by_hand.untyped_body(row["raw_body"]), BODY)):
             receipts[found].append(row["received_at"])
     expected = [(*found, len(times), min(times)) for found, times in receipts.items()]
-    assert_same_rows(payloads.body_schema_drift(spark, data_dir), expected)
+    assert_same_rows(rows_of(payloads.body_schema_drift), expected)
 
 
-def test_type_mismatches_are_counted(spark, data_dir, deliveries):
+def test_type_mismatches_are_counted(rows_of, deliveries):
     found = [Counter(by_hand.mismatches(by_hand.untyped_body(row["raw_body"]), BODY)) for row in deliveries]
     expected = [(field, count, sum(field in one for one in found)) for field, count in sum(found, Counter()).items()]
-    assert_same_rows(payloads.body_type_mismatches(spark, data_dir), expected)
+    assert_same_rows(rows_of(payloads.body_type_mismatches), expected)

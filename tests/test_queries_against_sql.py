@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from itemflow.plans import ready_made_queries
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, run_together
 
 QUERIES = ready_made_queries()
 DEFINITIONS = {
@@ -15,19 +15,22 @@ DEFINITIONS = {
 }
 # The queries that take another plan once their tables or groups are large.
 SIZE_DEPENDENT = """
-    abandoned_carts export_flat_csv flat_snapshot_diff flat_table_validation flatten_changed_messages
-    flatten_first_load flatten_sync_deletes flatten_upsert frequent_item_sets ingest_lag_by_day item_price_history
-    items_bought_together latest_delivery_per_message poll_run_reports promotion_attribution purchase_funnel
-    refund_matching replayed_event_dedup similar_param_keys stream_flatten_upsert stream_open_carts
-    stream_user_sessions upsert_change_feed upsert_flat_backfill user_purchase_summary user_sessions
+    abandoned_carts delivery_ack_status export_flat_csv flat_snapshot_diff flat_table_validation
+    flatten_changed_messages flatten_first_load flatten_sync_deletes flatten_upsert frequent_item_sets
+    ingest_lag_by_day ingest_run_report item_price_history items_bought_together latest_delivery_per_message
+    poll_run_reports promotion_attribution purchase_funnel refund_matching replayed_event_dedup similar_param_keys
+    stream_flatten_upsert stream_open_carts stream_user_sessions upsert_change_feed upsert_flat_backfill
+    user_purchase_summary user_sessions
 """.split()
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
+    result_of = run_together(spark, data_dir, map(QUERIES.get, DEFINITIONS))
+    assert_matches_sql(result_of(QUERIES[name]), DEFINITIONS[name], data_dir)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plan_for_large_tables_matches_too(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), DEFINITIONS[name], odd_dir)
+def test_plan_for_large_tables_matches_too(spark, odd_as_if_large_dir, name):
+    result_of = run_together(spark, odd_as_if_large_dir, map(QUERIES.get, SIZE_DEPENDENT))
+    assert_matches_sql(result_of(QUERIES[name]), DEFINITIONS[name], odd_as_if_large_dir)
