@@ -2,6 +2,7 @@
 
 import logging
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ def compact(spark: SparkSession, table_path: str, target_bytes: int = TARGET_FIL
     rows = table.scan(base, small)
     # The first column, a table's key, shares out the rows of one instant.
     order = [name for name in ("received_at", rows.columns[0]) if name in rows.columns]
-    table.commit(table.stage(rows.repartitionByRange(file_count, *order), base, small))
+    joined = table.stage(rows.repartitionByRange(file_count, *order), base, small)
+    table.commit(replace(joined, same_rows_as=base.last_change))
     log.info("%s: %d files joined into %d", table.path, len(small), file_count)
     return len(small)
 

@@ -11,8 +11,8 @@ HIDING_SECONDS = 120
 
 
 def read_deliveries(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Deliveries from Parquet, JSON-lines or ORC files."""
-    return spark.read.schema(DELIVERY).format(file_format).load(path)
+    """Deliveries from Parquet, JSON-lines or ORC files, at any depth under the path."""
+    return spark.read.schema(DELIVERY).format(file_format).load(path, recursiveFileLookup=True)
 
 
 def stamp_receipt(deliveries: DataFrame) -> DataFrame:

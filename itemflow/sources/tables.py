@@ -22,12 +22,22 @@ from itemflow.sources.files import Location
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``notes`` holds what writers must remember together with the rows."""
+    """One state of a table.
+
+    ``notes`` holds what writers must remember together with the rows. A version that only moved rows between
+    files names in ``same_rows_as`` the one that last changed them.
+    """
 
     number: int
     schema: StructType
     files: frozenset[str]
     notes: Mapping[str, object] = field(default_factory=dict)
+    same_rows_as: int | None = None
+
+    @property
+    def last_change(self) -> int:
+        """The number of the version that last changed the rows."""
+        return self.number if self.same_rows_as is None else self.same_rows_as
 
     @property
     def fingerprint(self) -> str:
@@ -60,7 +70,7 @@ class Table:
             return None
         stored = json.loads(version_file.read_text())
         files = frozenset(name if ":/" in name else f"{self.path}/{name}" for name in stored["files"])
-        return Version(number, StructType.fromJson(stored["schema"]), files, stored["notes"])
+        return Version(number, StructType.fromJson(stored["schema"]), files, stored["notes"], stored["same_rows_as"])
 
     def existing_version(self, number: int | None = None) -> Version:
         """Like ``version``, but raises ``FileNotFoundError`` if there is none."""
@@ -98,8 +108,12 @@ class Table:
 
     def commit(self, version: Version, notes: Mapping[str, object] | None = None) -> None:
         """Make a staged version current. Raises ``FileExistsError`` if the table changed since its base."""
-        files = sorted(name.removeprefix(f"{self.path}/") for name in version.files)
-        stored = {"schema": version.schema.jsonValue(), "files": files, "notes": {**version.notes, **(notes or {})}}
+        stored = {
+            "schema": version.schema.jsonValue(),
+            "files": sorted(name.removeprefix(f"{self.path}/") for name in version.files),
+            "notes": {**version.notes, **(notes or {})},
+            "same_rows_as": version.same_rows_as,
+        }
         self._version_file(version.number).publish_text(json.dumps(stored))
 
     def append(self, rows: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """Streams resume from their checkpoints, and neither late rows nor replayed batches spoil their results."""
 
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -101,3 +102,11 @@ def test_replayed_batches_change_neither_counts_nor_feeds(spark, inbox, target,
         forget_commit(other_reader, 0)
     assert_same_rows(target.read(), [(0, "search", 1, 2)])
     assert Table(spark, tmp_path / "feed").read().count() == 1
+
+
+def test_state_is_split_as_asked_without_changing_the_session(spark, inbox, target):
+    land(Path(inbox.path), [delivery("h", "m", "1")])
+    settings = spark.conf.getAll
+    feeds.count_events_per_hour(spark, replace(inbox, state_partitions=3), target.path)
+    assert len(list(Path(inbox.checkpoint).glob("state/0/[0-9]*"))) == 3
+    assert spark.conf.getAll == settings
