@@ -51,7 +51,8 @@ def column_changes(table: Table, old: Version, new: Version, key: str) -> DataFr
     then the cells of the rows whose hash differs.
     """
     before, after = (conform(rows, new.schema) for rows in table.differing_files(old, new))
-    differing = join_null_safe(_row_hashes(before, key), _row_hashes(after, key), [key, "_hash"], "left_anti")
+    old_hashes, new_hashes = _row_hashes(before, key), _row_hashes(after, key).hint("merge")
+    differing = join_null_safe(old_hashes, new_hashes, [key, "_hash"], "left_anti")
     changed_keys = lookup_side(differing.select(key))
     was, now = (as_cells(join_null_safe(rows, changed_keys, [key], "left_semi"), key) for rows in (before, after))
     pairs = join_null_safe(was.withColumnRenamed("cells", "old_cells"), now, ["key"], "left")

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sizes estimated from compressed files are far too low for key columns, so only measured ones may decide.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     # Wide item rows make generated methods that are too long for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One run generates several hundred classes, which later runs and batches can use again.
