@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from itemflow.analytics.events import ADD_TO_CART, PURCHASE, VIEW_ITEM, VIEW_LIST, is_event
 from itemflow.functions.names import all_known
-from itemflow.sources.scratch import cached, checkpoint
+from itemflow.sources.scratch import checkpoint
 
 SEGMENTS = 5
 COUNTED_EVENTS = {"lists": VIEW_LIST, "views": VIEW_ITEM, "adds": ADD_TO_CART, "purchases": PURCHASE}
@@ -26,12 +26,12 @@ def segment_users(flat: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     users = checkpoint(messages.groupBy("user_id").agg(*counts))
     features = array_to_vector(F.array(*map(F.log1p, COUNTED_EVENTS))).alias("features")
 
-    with cached(users.groupBy(*COUNTED_EVENTS).count().select("*", features)) as points:
-        few = points.select(F.array(*COUNTED_EVENTS)).take(segments + 1)
-        if len(few) <= segments:
-            known = F.lit(sorted(row[0] for row in few)).cast("array<array<bigint>>")
-            return users.withColumn("segment", (F.array_position(known, F.array(*COUNTED_EVENTS)) - 1).cast("int"))
-        return _fit(points, segments).transform(users.select("*", features)).drop("features")
+    points = checkpoint(users.groupBy(*COUNTED_EVENTS).count())
+    few = points.select(F.array(*COUNTED_EVENTS)).take(segments + 1)
+    if len(few) <= segments:
+        known = F.lit(sorted(row[0] for row in few)).cast("array<array<bigint>>")
+        return users.withColumn("segment", (F.array_position(known, F.array(*COUNTED_EVENTS)) - 1).cast("int"))
+    return _fit(points.select("*", features), segments).transform(users.select("*", features)).drop("features")
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:

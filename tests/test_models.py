@@ -75,11 +75,12 @@ def test_cart_adds_are_scored_about_as_well_as_by_platform_or_better(rows_of, da
         assert area_under_curve(by_model, test.bought) >= area_under_curve(by_platform, test.bought) - 0.02
 
 
-def test_scoring_works_in_a_session_that_has_observed_metrics(spark, odd_dir):
+@pytest.mark.parametrize("query", [models.cart_conversion_model, models.user_segments])
+def test_scoring_works_in_a_session_that_has_observed_metrics(spark, odd_dir, query):
     """In Spark 4.1 such a session cannot be serialised, and neither can a model whose summary refers to it."""
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("*")).collect()
-    assert models.cart_conversion_model(session, odd_dir).collect()
+    assert query(session, odd_dir).collect()
 
 
 def test_recommendations_are_new_and_beat_the_best_sellers(rows_of, data_dir, is_measurable):
@@ -116,6 +117,13 @@ def test_segments_are_complete_and_compact(rows_of, data_dir, is_measurable):
         assert ((points - means[segments]) ** 2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
 
 
+def test_fewer_points_than_segments_get_one_each(spark, tmp_path):
+    events = {"idle": "search", "idle too": None, "buyer": "purchase"}
+    rows = [{"id": user, "message_id": user, "user_id": user, "event_name": name} for user, name in events.items()]
+    users = models.user_segments(spark, odd_shop.write_tables(tmp_path, items_flat=rows))
+    assert_same_rows(users.select("user_id", "segment"), [("idle", 0), ("idle too", 0), ("buyer", 1)])
+
+
 def test_categories_are_predicted_with_half_the_errors_of_guessing(rows_of, data_dir, is_measurable):
     commonest = """
         SELECT item_id,
