@@ -48,10 +48,13 @@ class Location:
             return stream.readAllBytes().decode()
 
     def publish_text(self, text: str) -> None:
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create this file all at once. Raises ``FileExistsError`` if it is there already."""
         draft = self.draft()
         with closing(self._fs.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         try:
             draft.move_to(self)
         except FileExistsError:
