@@ -14,10 +14,10 @@ from tokenizers import Tokenizer
 
 from itemflow.llm.tasks import offsets_of
 
-# The known words are hashed anew for every slice of text, so slices are large.
+# The known words are gone through for every slice of text, so slices are large.
 TEXT_BYTES_AT_ONCE = 4 << 20
 KNOWN_WORDS_BYTES = 40 << 20
-_WORDS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 256
 # A tokenizer that gives other ids for this text when it is cut into words gets its texts whole.
 _PROBE = "It's a  test, e.g. of\n\n Wörter.\n\tAnd  l'été 12,5 ...  \n"
 
@@ -66,13 +66,17 @@ class WordEncoder:
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         while self._words.nbytes + self._ids.nbytes > KNOWN_WORDS_BYTES:
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        known = len(self._words)
-        # Words are numbered as they first appear, so the known ones keep their numbers and the new ones follow.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        starts = range(known, len(numbered.dictionary), _WORDS_AT_ONCE)
-        new_ids = [self._tokenize(numbered.dictionary[start : start + _WORDS_AT_ONCE]) for start in starts]
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *new_ids])
-        return self._ids.take(numbered.indices[known:])
+        numbered = words.dictionary_encode()
+        # The many known words probe a table of the slice's few, since building a table costs far more than probing.
+        in_slice = pc.index_in(self._words, numbered.dictionary)
+        places = np.full(len(numbered.dictionary), -1)
+        places[in_slice.drop_null().to_numpy()] = np.flatnonzero(in_slice.is_valid())
+        new_words = numbered.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        runs = (new_words[start : start + _WORDS_AT_ONCE] for start in range(0, len(new_words), _WORDS_AT_ONCE))
+        ids = pa.concat_arrays([self._ids, *map(self._tokenize, runs)])
+        self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+        return ids.take(places).take(numbered.indices)
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
