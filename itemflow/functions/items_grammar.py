@@ -12,6 +12,7 @@ matching takes linear time and constant stack on texts of any length.
 """
 
 from collections.abc import Iterator
+from enum import Enum, auto
 
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
@@ -38,6 +39,8 @@ _TEXT = rf"(?:{_PLAIN_WORDS}|(?![\[{{{ANY_SPACE}]){_WORDS}(?<!{ANY_SPACE}))"
 _SCALARS = {STRING: _TEXT, DOUBLE: NUMBER, BIGINT: r"[+-]?[0-9]{1,18}+"}
 _NULL = r"(?:null|\(not set\))(?=,|\s*+[,}])"
 _PIECE_END = r"(?>\s*(?:,\s*|(?=\})))"
+# Inside an item lie the list of parameters, a parameter and its value.
+_MAX_NESTING = 3
 
 # A piece without "=", such as "blue" in "item_name=Shirt, blue". None starts with a quote, so that no JSON
 # array with a field in it is regular.
@@ -48,18 +51,24 @@ VALUE_AND_STRAYS = rf"=\s*+{_TEXT}({_STRAYS})"
 FILLED_STRAY = rf",{ANY_SPACE}*+[^,]"
 
 
+class Keys(Enum):
+    """Which keys an object may have: the layout's in its order, the layout's each once, or any at all."""
+
+    IN_ORDER, DISTINCT, ANY = auto(), auto(), auto()
+
+
 def next_element(element: StructType) -> str:
     """One element of a regular list, with a group for each of its ``slots``.
 
     Each match must start where the last one ended, and only the one that closes the list may reach the end.
     """
     before, after = r"\G(?:\A\s*+\[|(?!\A))", r"(?:,?+\s*+\]\s*+\z|,(?!\z))"
-    return rf"{before}\s*+(?:null|{_object(element, in_order=False, capture=True)})\s*+{after}"
+    return rf"{before}\s*+(?:null|{_object(element, Keys.ANY, capture=True)})\s*+{after}"
 
 
-def list_in_layout_order(element: StructType) -> str:
-    """A whole regular text whose objects name their fields in layout order, so that none is unknown or repeated."""
-    return rf"\A\s*+{_list(element, in_order=True)}\s*+\z"
+def whole_list(element: StructType, keys: Keys) -> str:
+    """A whole regular text whose objects have such keys."""
+    return rf"\A\s*+{_list(element, keys)}\s*+\z"
 
 
 def slots(data_type: DataType, path: str = "") -> Iterator[tuple[str, DataType]]:
@@ -70,13 +79,15 @@ def slots(data_type: DataType, path: str = "") -> Iterator[tuple[str, DataType]]
             yield from slots(field.dataType, f"{path}.{field.name}")
 
 
-def _list(element: StructType, in_order: bool) -> str:
-    return rf"\[\s*+(?:(?:{_object(element, in_order, capture=False)}|null)\s*+(?:,\s*+|(?=\])))*+\]"
+def _list(element: StructType, keys: Keys) -> str:
+    return rf"\[\s*+(?:(?:{_object(element, keys, capture=False)}|null)\s*+(?:,\s*+|(?=\])))*+\]"
 
 
-def _object(fields: StructType, in_order: bool, capture: bool) -> str:
-    pieces = "".join(_optional_pair(field, in_order, capture) for field in fields)
-    if not in_order:
+def _object(fields: StructType, keys: Keys, capture: bool) -> str:
+    pieces = "".join(_optional_pair(field, keys, capture) for field in fields)
+    if keys is Keys.DISTINCT:
+        pieces = rf"{_no_key_twice(fields)}(?:(?!\}}){pieces})*+"
+    elif keys is Keys.ANY:
         # Going through the layout again and again takes up the keys that are out of order or repeated.
         unknown_pair = rf"(?!(?:{'|'.join(fields.names)})\s*+=)\w++\s*+={_WORDS}"
         pieces = rf"(?:(?!\}}){pieces}(?>(?:{unknown_pair}|{_STRAY}){_PIECE_END}|))*+"
@@ -84,14 +95,25 @@ def _object(fields: StructType, in_order: bool, capture: bool) -> str:
     return rf"{opening}\s*+{pieces}\}}"
 
 
-def _optional_pair(field: StructField, in_order: bool, capture: bool) -> str:
+def _no_key_twice(fields: StructType) -> str:
+    """Looks ahead over the pieces of an object, and over the later pieces for each key."""
+    key = fields.names[0].replace("_", "")
+    nested = _BRACKETED
+    for _ in range(_MAX_NESTING):
+        nested = rf"[(\[{{](?:[^{_SPECIAL}]++|{nested})*+[)\]}}]"
+    piece, same_key = rf"(?!\}})(?:[^,{_SPECIAL}]++|{nested})*+,?+\s*+", rf"\k<{key}>\s*+="
+    repeated = rf"(?<{key}>\w++)\s*+=(?:(?!{same_key}){piece})*+{same_key}"
+    return rf"(?=(?:(?!{repeated}){piece})*+\}})"
+
+
+def _optional_pair(field: StructField, keys: Keys, capture: bool) -> str:
     """``name=value`` with its comma, or nothing. A null word is skipped, which leaves an empty value."""
     group = "(" if capture else "(?:"
     if isinstance(field.dataType, StructType):
         # An object must end its parent: were it repeated, its groups would keep words of the overwritten one.
-        value = rf"(?:|{_object(field.dataType, in_order, capture)}(?=\s*+\}}))"
+        value = rf"(?:|{_object(field.dataType, keys, capture)}(?=\s*+\}}))"
     elif isinstance(field.dataType, ArrayType):
-        value = f"{group}|{_list(field.dataType.elementType, in_order)})"
+        value = f"{group}|{_list(field.dataType.elementType, keys)})"
     else:
-        value = f"{group}|{_SCALARS[field.dataType]}{_STRAYS if in_order else ''})"
+        value = f"{group}|{_SCALARS[field.dataType]}{'' if keys is Keys.ANY else _STRAYS})"
     return rf"(?>{field.name}\s*=(?>\s*(?:{_NULL}|)){value}{_PIECE_END}|)"

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from itemflow.functions import items_grammar as grammar
 from itemflow.functions.items_grammar import BOOLEAN_WORDS, NUMBER, WHOLE_NUMBER
+from itemflow.functions.numbers import double_text_sql
 from itemflow.schemas import ITEM, STRING
 
 # ASCII separator characters, which no regular text holds.
@@ -50,8 +51,9 @@ def scalars(text: str) -> Column:
 
 
 def follows_layout(text: Column) -> Column:
-    """Whether the text is regular and names its fields in layout order, so that none is unknown or repeated."""
-    return text.rlike(grammar.list_in_layout_order(ITEM))
+    """Whether the text is regular and none of its fields is unknown or repeated. Layout order shows that soonest."""
+    in_order, in_any_order = (grammar.whole_list(ITEM, keys) for keys in (grammar.Keys.IN_ORDER, grammar.Keys.DISTINCT))
+    return text.rlike(in_order) | text.rlike(in_any_order)
 
 
 def may_have_strays(text: Column) -> Column:
@@ -87,7 +89,7 @@ def scalar_text_sql(word: str) -> str:
         WHEN {word} = '' THEN NULL
         WHEN {word} >= 'A' OR {word} NOT RLIKE r'\A{NUMBER}\z' THEN {word}
         WHEN {word} RLIKE r'\A{WHOLE_NUMBER}\z' THEN regexp_replace({word}, r'\A(?:\+|-(?=0+\z)|(-))?0*(?=\d)', '$1')
-        ELSE string(double({word})) END"""
+        ELSE {double_text_sql(f"double({word})")} END"""
 
 
 def is_blank(text: Column) -> Column:

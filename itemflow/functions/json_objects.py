@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from itemflow.schemas import BIGINT, STRING, layout
 
@@ -25,8 +25,10 @@ def read_whole(text: str, fields: StructType) -> Column:
     Spark ignores whatever follows an object. So a seal, a field with the text's hash, is put before the
     text's last brace, and it is read only if that brace is the one that closes the object.
     """
-    unclosed = f"string(substring(binary({text}), 1, octet_length({text}) - 1))"
-    sealed = f"""IF(endswith({text}, '}}'), concat({unclosed}, ',"_seal":', xxhash64({text}), '}}'), NULL)"""
+    trimmed = rf"TRIM(TRAILING ' \t\n\r' FROM {text})"
+    ending = f"IF(endswith({text}, '}}'), {text}, {trimmed})"
+    unclosed = f"string(substring(binary({ending}), 1, octet_length({ending}) - 1))"
+    sealed = f"""IF(endswith({ending}, '}}'), concat({unclosed}, ',"_seal":', xxhash64({text}), '}}'), NULL)"""
     return read(F.expr(sealed), StructType([*fields, *layout(_seal=BIGINT)]))
 
 
@@ -35,6 +37,23 @@ def is_sound(reading: str, text: str) -> Column:
     return F.expr(f"{reading}._error IS NULL AND {reading}._seal <=> xxhash64({text})")
 
 
+def may_be_respelt(reading: str, fields: StructType) -> Column:
+    """Whether a text field of the column ``reading`` may hold an object or a long number with an exponent.
+
+    Spark keeps both members of a repeated name in the one, and may give the other more digits than it needs.
+    """
+    return F.expr(f"coalesce({_may_be_respelt_sql(reading, fields)}, false)")
+
+
 def holds_array(text: str, field: str) -> Column:
     """Whether a field of the JSON object in a text column is an array."""
     return F.from_json(text, layout(**{field: ArrayType(STRING)}))[field].isNotNull()
+
+
+def _may_be_respelt_sql(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, ArrayType):
+        return f"exists({value}, element -> {_may_be_respelt_sql('element', data_type.elementType)})"
+    texts = ", ".join(["' '", *(f"{value}.{field.name}" for field in data_type if field.dataType == STRING)])
+    nested = (field for field in data_type if isinstance(field.dataType, ArrayType | StructType))
+    own = rf"""concat_ws({texts}) RLIKE r'\{{"|\.\d{{14,}}+E'"""
+    return " OR ".join([own, *(_may_be_respelt_sql(f"{value}.{field.name}", field.dataType) for field in nested)])

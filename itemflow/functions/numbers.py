@@ -29,6 +29,18 @@ def floor_divide(value: Column, divisor: int) -> Column:
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("bigint")
 
 
+def double_text_sql(value: str) -> str:
+    """SQL for the shortest text that casts back to a double.
+
+    A plain cast gives that for ordinary magnitudes. For others, Java before 19 may print too many digits, such as
+    ``1.9999999999999998E23`` for ``2.0E23``, so there ever longer texts are tried.
+    """
+    tried = f"transform(sequence(1, 16), digits -> format_string('%.' || digits || 'e', {value}))"
+    shortest = f"filter({tried}, attempt -> double(attempt) = {value})[0]"
+    is_extreme = f"abs({value}) BETWEEN 1e15 AND {sys.float_info.max}D OR {value} != 0 AND abs({value}) < 1e-3"
+    return rf"IF({is_extreme}, regexp_replace({shortest}, r'e\+?(-?)0*', 'E$1'), string({value}))"
+
+
 def most_frequent(value: Column, count: Column) -> Column:
     """Over rows that hold a count per value: the commonest value that is not null, on a tie the least."""
     return F.min_by(value, F.when(value.isNotNull(), F.struct(-count, value)))

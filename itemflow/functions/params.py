@@ -1,24 +1,30 @@
 """Item parameters: free-form keys with a value in one of four variants, and the columns they become."""
 
 import hashlib
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from itemflow.schemas import FIXED_COLUMNS, VALUE_VARIANTS
+from itemflow.functions.numbers import double_text_sql
+from itemflow.schemas import FIXED_COLUMNS
 
-# Columns with this prefix are the library's own bookkeeping, never parameters.
 RESERVED_PREFIX = "_itemflow_"
+HANDLE_COLUMN = f"{RESERVED_PREFIX}receipt_handle"
+# The columns that the library puts beside those of an item table. They are never parameters.
+BOOKKEEPING = re.compile(rf"(?i){RESERVED_PREFIX}(action|cells|page|period|rank|receipt_handle|right_.*|was)")
 # Names that Spark cannot read a stored column under.
 UNUSABLE_NAMES = ("", "_tmp_metadata_row_index")
 _TAG_SEPARATOR = "__"
 _TAG_DIGITS = 12
+_DOTTED_I = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
 
 
 def param_text_sql(value: str) -> str:
     """The first variant of a parameter value that is set, as text."""
-    return f"coalesce({', '.join(f'string({value}.{variant})' for variant in VALUE_VARIANTS)})"
+    real = double_text_sql(f"coalesce({value}.float_value, {value}.double_value)")
+    return f"coalesce({value}.string_value, string({value}.int_value), {real})"
 
 
 def tagged_name(key: str) -> str:
@@ -26,9 +32,15 @@ def tagged_name(key: str) -> str:
     return key + _TAG_SEPARATOR + hashlib.sha256(key.encode()).hexdigest()[:_TAG_DIGITS]
 
 
-def tagged_name_column(key: Column) -> Column:
-    """``tagged_name`` as an expression."""
-    return F.concat(key, F.lit(_TAG_SEPARATOR), F.substring(F.sha2(key, 256), 1, _TAG_DIGITS))
+def may_be_reserved(key: Column) -> Column:
+    """True at least for the keys that ``assign_columns`` renames although no column and no other key is like them."""
+    looks_tagged = key.rlike(rf"(?i){_TAG_SEPARATOR}[0-9a-f]{{{_TAG_DIGITS}}}\z")
+    return looks_tagged | loosely_folded(key).startswith(RESERVED_PREFIX.upper())
+
+
+def loosely_folded(name: Column) -> Column:
+    """Equal at least for all names that Spark takes for the same column."""
+    return F.upper(F.lower(F.replace(name, F.lit(_DOTTED_I), F.lit("i"))))
 
 
 def param_columns(columns: Iterable[str]) -> dict[str, str]:
@@ -38,7 +50,7 @@ def param_columns(columns: Iterable[str]) -> dict[str, str]:
         key = name.rpartition(_TAG_SEPARATOR)[0]
         if name == tagged_name(key):
             found[key] = name
-        elif name not in FIXED_COLUMNS and not name.startswith(RESERVED_PREFIX):
+        elif name not in FIXED_COLUMNS and not BOOKKEEPING.fullmatch(name):
             found[name] = name
     return found
 
@@ -48,12 +60,13 @@ def assign_columns(keys: Iterable[str], stored_columns: Iterable[str] = FIXED_CO
 
     A key keeps the column it has. A new one is named after itself unless that name is taken, ignoring
     case; of new keys that differ only in case, the one that comes first in ``keys`` gets the plain name.
+    The tagged names of keys count as taken, so that no key can stand in the way of another.
     """
-    stored_columns = list(stored_columns)
+    keys, stored_columns = list(keys), list(stored_columns)
     stored, assigned = param_columns(stored_columns), {}
-    taken = set(map(_folded, [*UNUSABLE_NAMES, *stored_columns]))
+    taken = set(map(_folded, [*UNUSABLE_NAMES, *stored_columns, *map(tagged_name, keys)]))
     for key in keys:
-        usable = _folded(key) not in taken and not key.lower().startswith(RESERVED_PREFIX)
+        usable = _folded(key) not in taken and not BOOKKEEPING.fullmatch(key)
         plain = usable and param_columns([key]) == {key: key}
         assigned[key] = stored.get(key, key if plain else tagged_name(key))
         taken.add(_folded(assigned[key]))
@@ -61,5 +74,6 @@ def assign_columns(keys: Iterable[str], stored_columns: Iterable[str] = FIXED_CO
 
 
 def _folded(name: str) -> str:
-    """Equal for all names that Spark takes for the same column."""
-    return name.replace("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "i").lower().upper()
+    """Equal for all names that Spark takes for the same column. It compares them letter by letter."""
+    letters = name.replace(_DOTTED_I, "i").lower()
+    return "".join(letter.upper() if len(letter.upper()) == 1 else letter for letter in letters)

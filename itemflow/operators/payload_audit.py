@@ -18,7 +18,7 @@ from itemflow.schemas import BODY, EVENT_FIELDS, ITEM_FIELDS, STRING, layout
 # The levels of a body at which senders can add fields, by the name of the field that holds them.
 _LEVELS = {"": "body", "items": "item", "item_params": "param", "value": "value"}
 _LOSSES = layout(**dict.fromkeys(("dropped_pieces", "overwritten_values", "bracket_balance"), IntegerType()))
-_SENT_ITEMS = "_object.items"
+_SENT_ITEMS = "_sent_items"
 
 
 def decoded_events(deliveries: DataFrame) -> DataFrame:
@@ -92,6 +92,7 @@ def schema_drift(deliveries: DataFrame) -> DataFrame:
         F.transform(beside_items, lambda name: F.struct(F.lit("").alias("parent"), name.alias("field"))),
         partial(irregular.read_unknown_fields, BODY),
         ArrayType(layout(parent=STRING, field=STRING)),
+        skip_arrays=False,
     )
     level = F.create_map(*(F.lit(text) for entry in _LEVELS.items() for text in entry))[F.col("parent")]
     return (
@@ -113,10 +114,18 @@ def type_mismatches(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _with_finding(payloads: DataFrame, plain: Column, reader: Callable[[str], object], result: DataType) -> DataFrame:
-    """Add ``finding``: ``plain`` where a sound body has no items or text that follows the layout, else ``reader``'s."""
+def _with_finding(
+    payloads: DataFrame, plain: Column, reader: Callable[[str], object], result: DataType, skip_arrays: bool = True
+) -> DataFrame:
+    """Add ``finding``: ``plain`` where a sound body has no items or text that follows the layout, else ``reader``'s.
+
+    With ``skip_arrays``, items that came as a JSON array count as none, since they have no text to audit.
+    """
+    read = payloads.withColumn("_object", json_objects.read_whole("raw_body", layout(items=STRING)))
+    sent = F.col("_object.items")
+    # Looking for a quote first spares nearly all items texts the second parse.
+    is_array = F.lit(skip_arrays) & sent.contains('"') & json_objects.holds_array("raw_body", "items")
     has_plain_items = F.isnull(_SENT_ITEMS) | items_text.follows_layout(F.col(_SENT_ITEMS))
     is_plain = json_objects.is_sound("_object", "raw_body") & has_plain_items
     exact = irregular.in_python(reader, F.when(~is_plain, F.col("raw_body")), result)
-    read = payloads.withColumn("_object", json_objects.read_whole("raw_body", layout(items=STRING)))
-    return read.withColumn("finding", F.coalesce(exact, plain))
+    return read.withColumn(_SENT_ITEMS, F.when(~is_array, sent)).withColumn("finding", F.coalesce(exact, plain))

@@ -8,7 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itemflow.functions.params import RESERVED_PREFIX
+from itemflow.functions.params import HANDLE_COLUMN
 from itemflow.jobs.ingest import LATEST_DELIVERY, as_records
 from itemflow.jobs.transform import stage_messages
 from itemflow.operators.merge import MergeRule
@@ -19,8 +19,6 @@ from itemflow.sources.scratch import cached
 from itemflow.sources.tables import Table
 from itemflow.streaming.runner import Inbox
 
-HANDLE_COLUMN = f"{RESERVED_PREFIX}receipt_handle"
-
 
 def queue_to_raw(spark: SparkSession, inbox: Inbox, raw_path: str) -> None:
     """Merge arriving deliveries into the raw table, which keeps their receipt handles to settle later ties."""

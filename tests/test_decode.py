@@ -1,15 +1,18 @@
 """The rules of the typed reading by example, and payloads of extreme size. All are made up for the tests."""
 
 import json
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from itemflow.functions import items_text
-from itemflow.operators.decode import decode_bodies
+from itemflow.functions import irregular, items_text
+from itemflow.functions.numbers import double_text_sql
+from itemflow.operators.decode import decode_bodies, decode_events, inspect_bodies, python_share
 from itemflow.operators.payload_audit import text_losses, text_scalars
 from itemflow.plans import inputs
-from itemflow.schemas import DELIVERY
+from itemflow.schemas import BODY, DELIVERY, STRING, layout
 from tests import by_hand
 
 READINGS = {
@@ -31,9 +34,12 @@ READINGS = {
 }
 
 
+def deliveries_with(spark, *bodies: str):
+    return spark.createDataFrame([("m", "t", body, str(nth), nth) for nth, body in enumerate(bodies)], DELIVERY)
+
+
 def deliveries_of(spark, *texts: str):
-    rows = [("m", "t", json.dumps({"items": text}), str(number), number) for number, text in enumerate(texts)]
-    return spark.createDataFrame(rows, DELIVERY)
+    return deliveries_with(spark, *(json.dumps({"items": text}) for text in texts))
 
 
 def items_of(spark, *texts: str) -> list:
@@ -73,3 +79,61 @@ def test_nearly_all_real_texts_are_read_without_python(spark, sample_dir):
     texts = spark.createDataFrame([(items,) for items in sent if isinstance(items, str)], "text string")
     is_regular = items_text.is_regular(F.col("text"), items_text.as_records("text"))
     assert texts.agg(F.avg(is_regular.cast("int"))).first()[0] == pytest.approx(1, abs=0.07)
+
+
+def test_white_space_around_a_body_keeps_it_out_of_python(spark, sample_dir):
+    plain = inputs.deliveries(spark, sample_dir)
+    padded = plain.withColumn("raw_body", F.concat(F.lit(" "), "raw_body", F.lit("\t \r\n")))
+    assert python_share(padded) == python_share(plain) < 0.08
+    assert decode_bodies(padded).select("body").exceptAll(decode_bodies(plain).select("body")).isEmpty()
+
+
+def test_shuffled_keys_and_json_arrays_are_audited_without_python(spark, monkeypatch):
+    monkeypatch.setattr(irregular, "read_scalars", lambda body: [{"path": "python", "value": "python"}])
+    shuffled = "[{price=1, item_params=[{key=k, value={int_value=2, string_value=s}}], item_id=a}]"
+    sent = [shuffled, [{"item_id": "a"}], "[{price=1, item_id=a, price=2}]"]
+    found = text_scalars(deliveries_of(spark, *sent)).select("receipt_handle", "value").collect()
+    assert sorted(found) == [*(("0", value) for value in "12aks"), ("2", "python")]
+
+
+def test_both_readers_agree_on_texts_with_keys_in_any_order(spark):
+    chance, numbers = random.Random(5), ["2e23", "2.82879384806159e17", "5.684341886080802e-14", "1e-4", "1.50"]
+    params = ["[]", "[{key=k, key=j}]", "[{key=k, value={int_value=1, string_value=(a, b)}}, {key=j}]"]
+    pieces = [f"{key}={value}" for key in ("item_id", "coupon", "price") for value in [*numbers, "null", ""]]
+    pieces += [f"item_params={value}" for value in params] * 2 + ["stray"]
+    texts = ["[{" + ", ".join(chance.choices(pieces, k=chance.randint(1, 4))) + "}, {coupon=x}]" for _ in range(2000)]
+    bodies = [json.dumps({"items": text}) for text in texts]
+    typed = (irregular.read_object(BODY, "items", body)["value"]["items"] for body in bodies)
+    assert items_of(spark, *texts) == list(typed)
+    losses = ((str(nth), "m", *irregular.read_losses(body).values()) for nth, body in enumerate(bodies))
+    assert sorted(text_losses(deliveries_of(spark, *texts)).collect()) == sorted(row for row in losses if any(row[2:]))
+    scalars = ((str(nth), *one.values()) for nth, body in enumerate(bodies) for one in irregular.read_scalars(body))
+    assert sorted(text_scalars(deliveries_of(spark, *texts)).drop("kind").collect()) == sorted(scalars)
+
+
+def test_doubles_of_any_size_have_their_shortest_text(spark):
+    chance = random.Random(6)
+    short = [float(f"{chance.randrange(10**digits)}e{chance.randint(-40, 40)}") for digits in [1, 3, 9, 15] * 2000]
+    values = [2e23, -2.82879384806159e17, 0.0, 1e15, 5e-4, math.inf, math.nan, *short]
+    texts = spark.createDataFrame([(value,) for value in values], "x double").selectExpr(double_text_sql("x")).collect()
+    readings = (irregular.read_object(layout(x=STRING), None, json.dumps({"x": value})) for value in values)
+    assert [row[0] for row in texts] == [reading["value"]["x"] for reading in readings]
+    assert [row[0] for row in texts[:2]] == ["2.0E23", "-2.82879384806159E17"]
+
+
+def test_json_in_a_text_field_is_respelt_whatever_else_the_body_holds(spark):
+    fields = '"user_id":{"a":1,"a":2},"platform":2e23'
+    bodies = deliveries_with(spark, f"{{{fields}}}", f'{{{fields},"event_timestamp":"soon"}}')
+    for events in (decode_events(bodies), decode_bodies(bodies).select("body.*")):
+        assert events.select("user_id", "platform").collect() == [('{"a":2}', "2.0E23")] * 2
+    nested = deliveries_with(spark, '{"items":[{"item_params":[{"key":[{"a":1,"a":2}]}]}]}')
+    assert decode_bodies(nested).first().body.items[0].item_params[0].key == '[{"a":2}]'
+
+
+def test_a_deeply_nested_unknown_field_costs_the_body_nothing(spark):
+    deep = '{"a":[' * 20_000 + '"]\\""' + "]}" * 20_000
+    sound = f'{{"user_id":[],"extra":{deep},"user_id":"u"}}'
+    broken = [sound[:-1], sound + "]", sound + ",1", sound.replace("]}", "}]")]
+    bodies = deliveries_with(spark, sound, *broken, f"[{deep}]")
+    expected = [("u", None), *[(None, "not_json")] * 4, (None, "not_object")]
+    assert inspect_bodies(bodies).select("user_id", "problem").collect() == expected
