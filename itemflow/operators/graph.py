@@ -1,26 +1,26 @@
 """Connected components and PageRank as repeated joins, with the lineage cut in the shared folder."""
 
-import math
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.operators.joins import broadcast_if_small, total_bytes
-from itemflow.operators.skew import with_group_totals
-from itemflow.sources.scratch import checkpoint
+from itemflow.operators.skew import task_count, with_group_totals
+from itemflow.sources.scratch import cached, checkpoint
 
 DAMPING = 0.85
-# The iteration ends once a step changes no score by more than this share of it.
-LAST_CHANGE = 1e-10
-LINKS_PER_BLOCK = 1_000_000
+# The iteration ends once the errors of all scores together cannot be more than this.
+MAX_TOTAL_ERROR = 1e-9
+# A source with more links than this is salted, so that several tasks share them.
+LINKS_PER_SALT = 100_000
 _STEPS_PER_CHECKPOINT = 10
 
+# A node's link to itself is ``kept``: it carries the node's own columns through a step, which saves a second join.
 _PASS_ON = """
-    SELECT target AS node, sum(share * gain) AS gain, sum(kept * value + share * gain) AS value
-    FROM {{links}} JOIN ({state}) ON source = node GROUP BY target"""
+    SELECT /*+ SHUFFLE_HASH(senders) */ target AS node, max(kept * salts) AS salts, {carried},
+        sum(share * gain{last}) AS gain{step}
+    FROM {{links}} JOIN (SELECT *, explode(sequence(0L, salts - 1)) AS sent_to FROM ({state})) AS senders
+        ON source = node AND salt = sent_to
+    GROUP BY target"""
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -50,57 +50,53 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.where((F.col("out") > 0) & (F.col("ends") > 1)).isEmpty()
 
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, links_per_block: int = LINKS_PER_BLOCK
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING) -> DataFrame:
     """``score`` per ``node``, for edges with ``source``, ``target`` and ``weight``. Dead ends pass on evenly.
 
-    Every node starts with a value of 1, and in each step passes ``damping`` of its last gain along its edges.
-    Dead ends need no work: what they would pass to all nodes alike only scales the values, and the scores are
-    the values scaled to a sum of 1.
+    Every node starts with a gain of 1. In each step it adds its gain to its value, and passes ``damping`` of it
+    along its edges. Dead ends need no work: what they would pass to all nodes alike only scales the values, and the
+    scores are the values scaled to a sum of 1. The gains still under way bound the error.
 
-    A step costs a shuffle. So the nodes are first hashed into blocks of bounded size, and each block settles
-    the flow along its inner links in memory. Only what crosses between blocks is left for the steps.
+    The links are partitioned once and stay where they are. Only the nodes' gains are shuffled.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1")
-    outgoing = with_group_totals(edges, ["source"], "target", total=(F.sum, F.col("weight")))
-    shares = outgoing.selectExpr("source", "target", f"{damping}D * weight / total AS share", "0 AS kept")
-    # A link from each node to itself carries its value through a step, which saves a second join.
-    links = checkpoint(shares.union(nodes.selectExpr("node", "node", "0D", "1")))
-    link_count, size_bytes = links.agg(F.count("*"), total_bytes("source", "target")).first()
-    state = checkpoint(_settled_in_blocks(links, max(math.ceil(link_count / links_per_block), 1)))
-
-    steps = "SELECT * FROM {state}"
-    for _ in range(_STEPS_PER_CHECKPOINT):
-        steps = _PASS_ON.format(state=steps)
-    while True:
-        change, total = state.selectExpr("coalesce(max(gain / value), 0D)", "sum(value)").first()
-        if change <= LAST_CHANGE:
-            return state.select("node", (F.col("value") / total).alias("score"))
-        state = checkpoint(links.sparkSession.sql(steps, links=broadcast_if_small(links, size_bytes), state=state))
-
-
-def _settled_in_blocks(links: DataFrame, block_count: int) -> DataFrame:
-    """Per ``node``: its ``value`` once each block has settled, with the ``gain`` that other blocks then send it."""
-    last_change = LAST_CHANGE
-
-    def settle(inner: pa.Table) -> pa.Table:
-        members = inner["source"].unique()
-        source, target = (pc.index_in(inner[end], members).to_numpy() for end in ("source", "target"))
-        share, gain, value = inner["share"].to_numpy(), np.ones(len(members)), np.ones(len(members))
-        while (gain / value).max() > last_change:
-            gain = np.bincount(target, share * gain[source], len(members))
-            value += gain
-        return pa.table({"source": members, "value": value})
-
-    block, other_block = (F.pmod(F.xxhash64(end), F.lit(block_count)) for end in ("source", "target"))
-    schema = f"source {links.schema['source'].dataType.simpleString()}, value double"
-    values = links.where(block == other_block).groupBy(block).applyInArrow(settle, schema)
-    gain = F.sum(F.col("share") * F.col("value"))
-    return (
-        links.where((block != other_block) | (F.col("kept") == 1))
-        .join(values, "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(gain.alias("gain"), (F.sum(F.col("kept") * F.col("value")) + gain).alias("value"))
-    )
+    outgoing = with_group_totals(edges, ["source"], "target", total=(F.sum, F.col("weight")), out=(F.sum, F.lit(1)))
+    salt = f"pmod(xxhash64(target), ceil(out / {LINKS_PER_SALT})) AS salt"
+    shares = outgoing.selectExpr("source", salt, "target", f"{damping}D * weight / total AS share", "0 AS kept")
+    stored = checkpoint(shares.union(nodes.selectExpr("node", "0L", "node", "0D", "1")))
+    salts = stored.groupBy(F.col("source").alias("node")).agg((F.max("salt") + 1).alias("salts"))
+    state = salts.selectExpr("*", "0D AS value", "1D AS gain0")
+
+    steps, carried = "SELECT * FROM {state}", ["value"]
+    for step in range(1, _STEPS_PER_CHECKPOINT + 1):
+        carried.append(f"gain{step - 1}")
+        sums = ", ".join(f"sum(kept * {name}) AS {name}" for name in carried)
+        steps = _PASS_ON.format(state=steps, carried=sums, last=step - 1, step=step)
+    with cached(stored.repartition(task_count(stored), "source", "salt")) as links:
+        while True:
+            state, under_way, total = _extrapolated(checkpoint(links.sparkSession.sql(steps, links=links, state=state)))
+            if 2 * under_way <= (1 - damping) * MAX_TOTAL_ERROR * total:
+                return state.select("node", (F.col("value") / total).alias("score"))
+
+
+def _extrapolated(steps: DataFrame) -> tuple[DataFrame, float, float]:
+    """The state to go on from, the size of its gains, and the sum of its values.
+
+    Any mixture of the states after each step is a valid state too, if its weights add up to 1. The mixture whose
+    gains cancel best (reduced rank extrapolation) is far nearer the end than the last state, which is the fallback.
+    """
+    gains = [f"gain{step}" for step in range(_STEPS_PER_CHECKPOINT + 1)]
+    rows, columns = np.tril_indices(len(gains))
+    sums = (f"coalesce(sum(gain{row} * gain{column}), 0D)" for row, column in zip(rows, columns))
+    products = np.zeros((len(gains), len(gains)))
+    products[rows, columns] = products[columns, rows] = steps.selectExpr(*sums).first()
+    best = np.linalg.solve(products + np.diag(1e-12 * products.diagonal() + 1e-100), np.ones(len(gains)))
+
+    def mixed(weights: np.ndarray) -> str:
+        return " + ".join(f"{weight:.17e}D * {gain}" for weight, gain in zip(weights, gains))
+
+    choices = [(mixed(w), f"value + {mixed(1 - np.cumsum(w))}") for w in (best / best.sum(), np.eye(len(gains))[-1])]
+    sizes = steps.selectExpr(*(f"array(sum(abs({gain})), sum({value}))" for gain, value in choices)).first()
+    (under_way, total), (gain, value) = min(zip(sizes, choices))
+    return steps.selectExpr("node", "salts", f"{value} AS value", f"{gain} AS gain0"), under_way or 0.0, total or 1.0

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from itemflow.analytics.baskets import frequent_sets, linked_groups
+from itemflow.operators import graph
 from itemflow.operators.graph import component_roots, page_rank
 from tests.comparing import assert_same_rows
 
@@ -18,18 +19,20 @@ def test_a_long_chain_and_a_star_are_each_one_component(spark):
     assert_same_rows(component_roots(spark.createDataFrame(edges, "one int, other int")), expected)
 
 
-@pytest.mark.parametrize("links_per_block", [1000, 25], ids=["one block", "several blocks"])
-def test_page_rank_solves_its_equations(spark, links_per_block):
-    random, size, damping = Random(4), 30, 0.5
+def test_page_rank_solves_its_equations_with_a_hot_source_a_closed_cycle_and_dead_ends(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LINKS_PER_SALT", 10)
+    random, size, damping = Random(4), 200, 0.85
     weights = np.zeros((size, size))
-    for _ in range(60):
-        weights[random.choice([0, random.randrange(size)]), random.randrange(20)] += 1
+    for _ in range(300):
+        weights[random.choice([0, random.randrange(size)]), random.randrange(150)] += 1
+    weights[:, 1] += 1
+    weights[[197, 198, 199], [198, 199, 197]] = 1
     passed = np.where(weights.any(axis=0), weights, 1)
     exact = np.linalg.solve(np.eye(size) - damping * passed / passed.sum(axis=0), np.full(size, (1 - damping) / size))
 
     edges = [(int(source), int(target), int(weights[target, source])) for target, source in np.argwhere(weights)]
     edges = spark.createDataFrame(edges, "source bigint, target bigint, weight int")
-    scores = dict(page_rank(spark.range(size).toDF("node"), edges, damping, links_per_block).collect())
+    scores = dict(page_rank(spark.range(size).toDF("node"), edges, damping).collect())
     assert [scores[node] for node in range(size)] == pytest.approx(exact, rel=1e-8)
 
 
