@@ -8,11 +8,12 @@ from dataclasses import asdict, is_dataclass
 
 from pyspark.sql import SparkSession
 
-from itemflow.jobs import export, ingest, maintenance, transform
+from itemflow.jobs import erasure, export, ingest, maintenance, transform
 from itemflow.jobs.etl import EtlPaths, run_etl
 from itemflow.plans import ready_made_queries
 from itemflow.session import build_session
 from itemflow.sources.sqs import SqsQueue
+from itemflow.sources.tables import Table
 from itemflow.streaming import feeds, shoppers, tables
 from itemflow.streaming.runner import Inbox
 
@@ -33,7 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("itemflow").setLevel(logging.DEBUG if arguments.verbose else logging.WARNING)
-    report = arguments.run(SparkSession.getActiveSession() or build_session(arguments.master), arguments)
+    spark = SparkSession.getActiveSession() or build_session(arguments.master)
+    report = arguments.run(spark, arguments)
     if report is not None:
         print(json.dumps(asdict(report) if is_dataclass(report) else report))
 
@@ -63,8 +65,9 @@ def _transform(spark: SparkSession, given: Namespace) -> object:
     """Flatten the raw table into the item table."""
     if given.mode == "changed":
         return {"rows_written": transform.transform_changed(spark, given.raw_table, given.flat_table).count()}
-    job = transform.sync_messages if given.mode == "sync" else transform.transform
-    return job(spark, given.raw_table, given.flat_table)
+    if given.mode == "sync":
+        return transform.sync_messages(spark, given.raw_table, given.flat_table)
+    return transform.transform(spark, given.raw_table, given.flat_table, max_keys=given.max_keys)
 
 
 def _backfill(spark: SparkSession, given: Namespace) -> object:
@@ -80,6 +83,21 @@ def _export(spark: SparkSession, given: Namespace) -> object:
     return {"rows_exported": job(spark, given.flat_table, given.target)}
 
 
+def _publish(spark: SparkSession, given: Namespace) -> object:
+    """Write the current rows of a table as a plain Parquet folder that any reader can open."""
+    return {"rows_published": export.publish_parquet(spark, given.table, given.folder)}
+
+
+def _adopt(spark: SparkSession, given: Namespace) -> None:
+    """Allow merges into a plain Parquet folder. Ordinary readers of it will not see them."""
+    Table(spark, given.folder).adopt()
+
+
+def _erase(spark: SparkSession, given: Namespace) -> object:
+    """Erase the users in a Parquet table of requests, and name the replaced files that are left to remove."""
+    return erasure.erase_users(spark.read.parquet(given.requests), given.raw_table, given.flat_table, given.csv_file)
+
+
 def _etl(spark: SparkSession, given: Namespace) -> object:
     """Ingest, transform and export in order."""
     paths = EtlPaths(given.source, given.raw_table, given.flat_table, given.csv_file, given.ack_log)
@@ -89,6 +107,8 @@ def _etl(spark: SparkSession, given: Namespace) -> object:
 def _stream(spark: SparkSession, given: Namespace) -> None:
     """Run a streaming job over the files that have arrived since its last run."""
     _STREAMS[given.job](spark, _inbox(given), given.target)
+    if given.reclaim:
+        maintenance.reclaim(spark, [given.target])
 
 
 def _announce(spark: SparkSession, given: Namespace) -> None:
@@ -147,7 +167,9 @@ def _parser() -> ArgumentParser:
         loading.add_argument("--ack-log", help="table that records loaded deliveries, so that reruns skip them")
     command("restore", _restore, "lines", "raw_table", "set_aside_table")
     command("quarantine", _quarantine, "source", "quarantine_table")
-    command("transform", _transform, "raw_table", "flat_table").add_argument(
+    flattening = command("transform", _transform, "raw_table", "flat_table")
+    flattening.add_argument("--max-keys", type=int, help="refuse to merge more parameter keys than this")
+    flattening.add_argument(
         "--mode",
         choices=("merge", "changed", "sync"),
         default="merge",
@@ -157,7 +179,12 @@ def _parser() -> ArgumentParser:
     shape = command("export", _export, "flat_table", "target").add_mutually_exclusive_group()
     shape.add_argument("--by-day", action="store_true", help="one folder per event day instead of one file")
     shape.add_argument("--user-share", type=float, help="only this repeatable share of the users")
-    command("stream", _stream, "source", "checkpoint", "target").add_argument("--job", choices=_STREAMS, required=True)
+    command("publish", _publish, "table", "folder")
+    command("adopt", _adopt, "folder")
+    command("erase", _erase, "requests", "raw_table", "flat_table", "csv_file")
+    stream = command("stream", _stream, "source", "checkpoint", "target")
+    stream.add_argument("--job", choices=_STREAMS, required=True)
+    stream.add_argument("--reclaim", action="store_true", help="then remove the files that its batches replaced")
     command("announce", _announce, "source", "checkpoint", "raw_table", "feed")
     command("compact", _compact, "table")
     command("unused-files", _unused_files, "table").add_argument("--versions-kept", type=int, default=2)

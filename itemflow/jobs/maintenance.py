@@ -2,11 +2,13 @@
 
 import logging
 import math
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itemflow.sources.files import Draft, Location
 from itemflow.sources.tables import Table, file_name, without_globbing
 
 log = logging.getLogger(__name__)
@@ -14,6 +16,14 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 << 20
 
 
+@dataclass(frozen=True)
+class ReclaimReport:
+    """The unused paths that were ``removed``, and those ``left`` for their owner because another run made them."""
+
+    removed: list[str]
+    left: list[str]
+
+
 def compact(spark: SparkSession, table_path: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Join the files under half the target size into larger ones, as a new version. Returns how many it joined.
 
@@ -30,7 +40,7 @@ def compact(spark: SparkSession, table_path: str, target_bytes: int = TARGET_FIL
     # The first column, a table's key, shares out the rows of one instant.
     order = [name for name in ("received_at", rows.columns[0]) if name in rows.columns]
     joined = table.stage(rows.repartitionByRange(file_count, *order), base, small)
-    table.commit(replace(joined, same_rows_as=base.last_change))
+    table.commit(replace(joined, same_rows_as=base.last_change, unique_by=base.unique_by))
     log.info("%s: %d files joined into %d", table.path, len(small), file_count)
     return len(small)
 
@@ -38,8 +48,8 @@ def compact(spark: SparkSession, table_path: str, target_bytes: int = TARGET_FIL
 def unused_files(spark: SparkSession, table_path: str, versions_kept: int = 2) -> list[str]:
     """The table's data files that none of its last versions reads: replaced ones, and those of stopped runs.
 
-    The library never deletes them, since a reader or a clone may still use them and a running job may be about
-    to commit them. Whoever knows that none does can.
+    A reader or a clone may still use them, and another job may be about to commit them. Whoever knows that none
+    does can remove them.
     """
     if versions_kept < 1:
         raise ValueError("the current version must be kept")
@@ -48,6 +58,33 @@ def unused_files(spark: SparkSession, table_path: str, versions_kept: int = 2) -
     return sorted(table.written_files().difference(*(version.files for version in kept)))
 
 
+def reclaim(spark: SparkSession, table_paths: Sequence[str], export_paths: Sequence[str] = ()) -> ReclaimReport:
+    """Remove the replaced data and the unfinished output that this run wrote for some tables and exports.
+
+    The current versions and exports stay readable throughout; earlier versions, and clones of them, do not. Only
+    drafts of this run can be removed, so inputs, adopted files and the origin of a clone are never touched. What
+    other runs have left, and folders that were once published, is reported instead.
+    """
+    exports = [Location(spark, path) for path in export_paths]
+
+    def unused() -> set[str]:
+        files = {name for path in table_paths for name in unused_files(spark, path, versions_kept=1)}
+        return files | {draft.uri for export in exports for draft in export.drafts_beside()}
+
+    before = unused()
+    for table in (Table(spark, path) for path in table_paths):
+        current = table.version()
+        for draft in table.own_drafts():
+            draft.discard(but=current.files if current else ())
+    for export in exports:
+        for draft in Draft.made_in(export.uri.rpartition("/")[0]):
+            if draft.uri in before:
+                draft.discard()
+    left = unused()
+    log.info("%d unused paths removed, %d left", len(before - left), len(left))
+    return ReclaimReport(sorted(before - left), sorted(left))
+
+
 def _listing(spark: SparkSession, *files: str) -> DataFrame:
     """URI and ``length`` of the files, whose content is not read."""
     return spark.read.format("binaryFile").load([*map(without_globbing, files)]).select("_metadata.file_path", "length")

@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.sources.files import input_bytes
 from itemflow.sources.scratch import checkpoint
 
 BROADCAST_LIMIT_BYTES = 128 << 20
-SMALL_INPUT_BYTES = 16 << 20
-# Narrowing reads the batch twice more, which pays only if the batch is at most this share of the table.
-NARROWING_SHARE = 0.25
 # What a row costs in a broadcast hash table besides its own values.
 _ROW_OVERHEAD_BYTES = 64
+# A page of the key filter. At 32 bits a key, about one other key in a thousand gets through.
+_CELLS_PER_PAGE = 16
+_KEYS_PER_PAGE = 32
+_PAGE_BYTES = 8 * _CELLS_PER_PAGE + 2 * _ROW_OVERHEAD_BYTES
+_BITS_PER_KEY = 4
 
 
 def total_bytes(*columns: str) -> Column:
@@ -47,18 +48,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files that the rows come from are shuffled sooner than a job could find out how to avoid it."""
-    return input_bytes(rows) <= SMALL_INPUT_BYTES
-
-
 def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least those stored rows whose key is in the batch, so that a small batch does not shuffle a large table.
+    """At least those stored rows whose key is in the batch, so that a batch does not shuffle the whole table.
 
-    Only the 64-bit hashes of the batch's keys are broadcast. If even they are too many, all rows stay.
+    The batch's keys are broadcast as a Bloom filter in pages, each a row. Their number follows the batch's size up
+    to the broadcast limit, which 16 million keys reach. Beyond it the filter only lets more other rows through.
     """
-    is_worth_it = not is_small(stored) and input_bytes(batch) <= NARROWING_SHARE * input_bytes(stored)
-    if not is_worth_it or batch.count() * _ROW_OVERHEAD_BYTES > BROADCAST_LIMIT_BYTES:
-        return stored
-    hashes = batch.select(F.xxhash64(*keys).alias("_itemflow_hash"))
-    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_itemflow_hash"), "left_semi")
+    pages = max(1, min(batch.count() // _KEYS_PER_PAGE, BROADCAST_LIMIT_BYTES // _PAGE_BYTES))
+    digest = f"xxhash64({', '.join(keys)})"
+    page, cell = f"({digest} >>> 32) % {pages}", f"int(({digest} >>> 24) % {_CELLS_PER_PAGE})"
+    bits = " | ".join(f"shiftleft(1L, int({digest} >>> {6 * nth} & 63))" for nth in range(_BITS_PER_KEY))
+    cells = ", ".join(f"bit_or(IF(cell = {nth}, bits, 0L))" for nth in range(_CELLS_PER_PAGE))
+    marks = batch.selectExpr(f"{page} AS _itemflow_page", f"{cell} AS cell", f"{bits} AS bits")
+    bloom = marks.groupBy("_itemflow_page").agg(F.expr(f"array({cells}) AS _itemflow_cells"))
+    may_match = F.expr(f"{page} = _itemflow_page AND ({bits}) & ~_itemflow_cells[{cell}] = 0")
+    return stored.join(F.broadcast(bloom), may_match, "left_semi")

@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.operators.joins import broadcast_if_small, join_null_safe, narrowed_to, total_bytes
@@ -19,6 +19,7 @@ from itemflow.sources.tables import file_name
 # How the best batch row of a key ranks against its best stored row.
 NEW, NEWER, TIED, LATE = "new", "newer", "tied", "late"
 STORED = (NEWER, TIED, LATE)
+_REPEATED = "repeated"
 
 
 @dataclass(frozen=True)
@@ -77,8 +78,7 @@ def compare_keys(scan: DataFrame | None, batch: DataFrame, rule: MergeRule) -> I
     ranking = rule.ranking(batch)
     sides = batch.selectExpr(*rule.keys, *ranking, "string(NULL) AS file")
     if scan is not None:
-        file = scan.metadataColumn("_metadata")["file_path"].alias("file")
-        stored = scan.select(*rule.keys, *(name for name in ranking if name in scan.columns), file)
+        stored = scan.select(*rule.keys, *(name for name in ranking if name in scan.columns), _file_of(scan))
         sides = sides.unionByName(narrowed_to(stored, batch, rule.keys), allowMissingColumns=True)
 
     rank = f"struct({', '.join(ranking) or 0})"
@@ -92,3 +92,16 @@ def compare_keys(scan: DataFrame | None, batch: DataFrame, rule: MergeRule) -> I
                        WHEN offered = stored THEN '{TIED}' ELSE '{LATE}' END AS outcome"""
     with cached(per_key.where("batch_rows > 0").selectExpr(*rule.keys, outcome, "batch_rows", "files")) as outcomes:
         yield KeyComparison(outcomes, rule.keys)
+
+
+@contextmanager
+def repeated_keys(scan: DataFrame, keys: Sequence[str]) -> Iterator[KeySet]:
+    """The keys that a scan of a table's files holds more than once."""
+    per_key = scan.select(*keys, _file_of(scan)).groupBy(*keys)
+    copies = per_key.agg(F.count("*").alias("batch_rows"), F.collect_set("file").alias("files"))
+    with cached(copies.where("batch_rows > 1").withColumn("outcome", F.lit(_REPEATED))) as outcomes:
+        yield KeyComparison(outcomes, keys).keys(_REPEATED)
+
+
+def _file_of(scan: DataFrame) -> Column:
+    return scan.metadataColumn("_metadata")["file_path"].alias("file")

@@ -9,8 +9,6 @@ from pyspark.sql.types import StructType
 from itemflow.functions.names import with_plain_names
 from itemflow.operators.skew import latest_per_key
 
-_IN_BATCH = "_itemflow_in_batch"
-
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -19,12 +17,16 @@ class MergeRule:
     Null keys are equal and a null ``order`` loses to any other. On a tie a batch row beats the stored one,
     and the greatest ``tie_break`` beats other batch rows. The table takes that column in only with
     ``store_tie_break``; it then settles ties between batches too, in whatever order they come.
+
+    Rows with the same ``period``, an SQL expression, are written to the same files. By default it is the hour of
+    receipt: redeliveries are recent, so a later batch finds the rows that it replaces in a few files.
     """
 
     keys: tuple[str, ...]
     order: str = "received_at"
     tie_break: str | None = None
     store_tie_break: bool = False
+    period: str = "left(received_at, 13)"
 
     def ranking(self, rows: DataFrame) -> list[str]:
         """The columns of ``rows`` that decide between copies, most significant first."""
@@ -34,6 +36,11 @@ class MergeRule:
         """One row per key of the batch."""
         return latest_per_key(batch, self.keys, self.ranking(batch))
 
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """The rows by period. Spark joins small periods and splits large ones into tasks of even size."""
+        name = "_itemflow_period"
+        return rows.withColumn(name, F.expr(self.period)).hint("rebalance", name).drop(name)
+
     def merged_schema(self, stored: StructType | None, batch: StructType) -> StructType:
         """The stored columns in their order, then the new ones."""
         stored = stored or StructType()
@@ -48,12 +55,3 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         return rows
     rows, plain = with_plain_names(rows)
     return rows.selectExpr(*(f"CAST({plain.get(name, 'NULL')} AS {kind})" for name, kind in wanted)).toDF(*schema.names)
-
-
-def upsert(stored: DataFrame | None, batch: DataFrame, rule: MergeRule) -> DataFrame:
-    """Merge a batch into the stored rows, if there are any, in one shuffle."""
-    copies = batch.withColumn(_IN_BATCH, F.lit(True))
-    if stored is not None:
-        copies = stored.unionByName(copies, allowMissingColumns=True)
-    winners = latest_per_key(copies, rule.keys, [*rule.ranking(batch), _IN_BATCH])
-    return conform(winners, rule.merged_schema(None if stored is None else stored.schema, batch.schema))

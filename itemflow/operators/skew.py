@@ -5,11 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemflow.operators.joins import SMALL_INPUT_BYTES, join_null_safe
+from itemflow.operators.joins import join_null_safe
 from itemflow.sources.files import input_bytes
 
 # Compressed payloads of this size keep a core busy for longer than it takes to shuffle them.
 _BYTES_PER_TASK = 512 << 10
+_SMALL_INPUT_BYTES = 16 << 20
 _RANK = "_itemflow_rank"
 
 
@@ -22,7 +23,7 @@ def task_count(rows: DataFrame) -> int:
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Before costly work per row, share the rows of a few small files among the cores. Spark splits larger ones."""
     size = input_bytes(rows)
-    if size > SMALL_INPUT_BYTES:
+    if size > _SMALL_INPUT_BYTES:
         return rows
     tasks = min(size // _BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks, key) if tasks > 2 * len(rows.inputFiles()) else rows

@@ -1,18 +1,17 @@
 """Merging a batch into a stored table.
 
-A table of any real size is neither shuffled nor rewritten. Its keys are compared with the batch's first, and
+The table is neither shuffled nor rewritten, whatever its size. Its keys are compared with the batch's first, and
 then only the files that lose rows are written again, beside the batch's winners. Old rows thus stay in old
-files, which later batches leave alone. Only while table and batch are small is it quicker to merge them whole.
+files, which later batches leave alone.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from itemflow.operators.joins import is_small
-from itemflow.operators.key_comparison import LATE, NEW, NEWER, STORED, TIED, KeySet, compare_keys
-from itemflow.operators.merge import MergeRule, conform, upsert
+from itemflow.operators.key_comparison import LATE, NEW, NEWER, STORED, TIED, KeySet, compare_keys, repeated_keys
+from itemflow.operators.merge import MergeRule, conform
 from itemflow.sources.scratch import cached
 from itemflow.sources.tables import Table, Version
 
@@ -39,61 +38,68 @@ class Batch:
 
 @dataclass(frozen=True)
 class StagedMerge:
-    """A merge that is written but not yet visible. If it changes nothing, ``version`` is ``base``."""
+    """A merge that is written but not yet visible. If it changes nothing, ``version`` is ``base``.
+
+    ``rows_added`` counts the distinct keys that the table did not have.
+    """
 
     table: Table
     base: Version | None
     version: Version | None
     rows_read: int = 0
+    rows_added: int = 0
 
     def commit(self, **notes: object) -> None:
         """Show the result to readers."""
         if self.version is not self.base:
             self.table.commit(self.version, notes)
 
-    def rows_added(self) -> int:
-        """How many keys are new. Only the footers of the files that changed are read."""
-        if self.version is self.base:
-            return 0
-        if self.base is None:
-            return self.total_rows()
-        removed, written = self.table.differing_files(self.base, self.version)
-        return written.count() - removed.count()
-
     def total_rows(self) -> int:
         return self.table.scan(self.version).count() if self.version else 0
 
 
 def stage_upsert(table: Table, base: Version | None, batch: Batch) -> StagedMerge:
-    """Write the merge of a batch into the version ``base``, which has one row per key or is None.
+    """Write the merge of a batch into the version ``base``, if there is one. It leaves one row per key.
 
     Unless the batch still needs finishing, its new columns join the table even if none of its rows does.
     """
-    stored = table.scan(base) if base else None
-    stage = _stage_whole if is_small(batch.rows) and (base is None or is_small(stored)) else _stage_by_keys
-    merge = stage(table, base, stored, batch)
-    adds_columns = base and not batch.finish and batch.rule.merged_schema(base.schema, batch.rows.schema) != base.schema
-    if adds_columns and merge.version is base:
-        return StagedMerge(table, base, stage_swap(table, base, [], batch.rows.limit(0), batch.rule), merge.rows_read)
-    return merge
+    rule = batch.rule
+    version = base and _without_repeats(table, base, rule)
+    with compare_keys(version and table.scan(version), batch.keys, rule) as comparison:
+        offered, late = comparison.keys(NEW, *STORED), comparison.keys(LATE)
+        if late.count < offered.count:
+            winners = rule.laid_out(late.removed_from(rule.winners(batch.rows) if offered.has_repeats else batch.rows))
+            incoming = batch.finish(winners) if batch.finish else winners
+            version = stage_swap(table, version, [comparison.keys(NEWER, TIED)], incoming, rule)
+        elif base and not batch.finish and rule.merged_schema(base.schema, batch.rows.schema) != base.schema:
+            version = stage_swap(table, version, [], batch.rows.limit(0), rule)
+    if version is not base:
+        version = replace(version, number=base.number + 1 if base else 1, unique_by=rule.keys)
+    return StagedMerge(table, base, version, offered.batch_rows, comparison.keys(NEW).count)
 
 
 def stage_regroup(
-    table: Table, base: Version | None, batch: DataFrame, keys: Sequence[str], fold: RowMapping
+    table: Table,
+    base: Version | None,
+    batch: DataFrame,
+    keys: Sequence[str],
+    fold: RowMapping,
+    reach: Callable[[DataFrame], Column] | None = None,
 ) -> Version:
     """Write a version in which each group that the batch touches is ``fold`` of its stored and new rows.
 
-    ``fold`` must leave a whole group that it has already folded as it is.
+    ``fold`` must leave rows that it has already folded as they are. ``reach`` may tell from the batch which stored
+    rows it can affect at all; files without such rows are then neither compared nor rewritten.
     """
     if base is None:
         return table.stage(fold(batch), None)
-    stored, rule = table.scan(base), MergeRule(tuple(keys))
-    if is_small(stored):
-        return table.stage(fold(batch.unionByName(stored)), base, base.files)
-    with cached(batch), compare_keys(stored, batch, rule) as comparison:
-        known = comparison.keys(*STORED)
-        rows = batch.unionByName(known.found_in(table.scan(base, known.files))) if known.count else batch
-        return stage_swap(table, base, [known], fold(rows), rule)
+    rule = MergeRule(tuple(keys))
+    with cached(batch):
+        stored = table.scan(base).where(reach(batch)) if reach else table.scan(base)
+        with compare_keys(stored, batch, rule) as comparison:
+            known = comparison.keys(*STORED)
+            rows = batch.unionByName(known.found_in(table.scan(base, known.files))) if known.count else batch
+            return stage_swap(table, base, [known], fold(rows), rule)
 
 
 def stage_swap(
@@ -111,21 +117,11 @@ def stage_swap(
     return table.stage(rows, base, files)
 
 
-def _stage_whole(table: Table, base: Version | None, stored: DataFrame | None, batch: Batch) -> StagedMerge:
-    rows_read = batch.keys.count()
-    if not rows_read:
-        return StagedMerge(table, base, base)
-    incoming = batch.finish(batch.rule.winners(batch.rows)) if batch.finish else batch.rows
-    merged = upsert(stored, incoming, batch.rule)
-    return StagedMerge(table, base, table.stage(merged, base, base.files if base else ()), rows_read)
-
-
-def _stage_by_keys(table: Table, base: Version | None, stored: DataFrame | None, batch: Batch) -> StagedMerge:
-    with compare_keys(stored, batch.keys, batch.rule) as comparison:
-        offered, late = comparison.keys(NEW, *STORED), comparison.keys(LATE)
-        if late.count == offered.count:
-            return StagedMerge(table, base, base, offered.batch_rows)
-        winners = late.removed_from(batch.rule.winners(batch.rows) if offered.has_repeats else batch.rows)
-        incoming = batch.finish(winners) if batch.finish else winners
-        version = stage_swap(table, base, [comparison.keys(NEWER, TIED)], incoming, batch.rule)
-    return StagedMerge(table, base, version, offered.batch_rows)
+def _without_repeats(table: Table, base: Version, rule: MergeRule) -> Version:
+    """Rows that no merge wrote may repeat a key. Finding out takes one pass over all keys, at the first merge."""
+    if base.unique_by == rule.keys:
+        return base
+    with repeated_keys(table.scan(base), rule.keys) as repeated:
+        if not repeated.count:
+            return base
+        return stage_swap(table, base, [repeated], rule.winners(repeated.found_in(table.scan(base))), rule)

@@ -6,7 +6,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from itemflow.jobs import export
 from itemflow.plans.inputs import ITEM_TABLE, as_stored, path_of
 from itemflow.plans.sql_terms import day_sql
-from itemflow.sources.csv_files import current_folder, read_csv
+from itemflow.sources.csv_files import read_csv
 from itemflow.sources.scratch import new_workspace
 
 
@@ -25,7 +25,7 @@ def export_csv_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{new_workspace(spark)}/export"
     export.export_by_day(spark, path_of(data_dir, ITEM_TABLE), folder)
     schema = StructType([*as_stored(spark, data_dir, ITEM_TABLE).schema, StructField("event_day", DateType())])
-    return read_csv(spark, current_folder(spark, folder), schema)
+    return read_csv(spark, folder, schema)
 
 
 EXPORT_CSV_BY_DAY_SQL = f"SELECT *, {day_sql()} AS event_day FROM items_flat"

@@ -14,6 +14,8 @@ LINES = "record_lines"
 RAW = "raw_messages"
 ITEM_TABLE = "items_flat"
 BACKFILL = "items_backfill"
+# The stored tables have one row per key.
+_KEYS = {RAW: ("message_id",), ITEM_TABLE: ("id",)}
 
 
 def path_of(data_dir: str, table: str) -> str:
@@ -41,7 +43,14 @@ def as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def working_copy(spark: SparkSession, data_dir: str, table: str) -> Table:
     """A table that starts as the stored one and can be changed freely."""
-    return Table(spark, path_of(data_dir, table)).clone(f"{new_workspace(spark)}/{table}")
+    return Table(spark, path_of(data_dir, table)).clone(f"{new_workspace(spark)}/{table}", _KEYS[table])
+
+
+def own_copy(spark: SparkSession, data_dir: str, table: str, folder: str) -> Table:
+    """A copy of the stored table in ``folder``, with files of its own."""
+    copy = Table(spark, f"{folder}/{table}")
+    copy.replace(as_stored(spark, data_dir, table))
+    return copy
 
 
 def new_table(spark: SparkSession, name: str) -> Table:

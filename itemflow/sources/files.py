@@ -1,20 +1,23 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
+import logging
 import math
+import re
 import shutil
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from contextlib import closing
 from functools import lru_cache
 from itertools import accumulate
+from typing import ClassVar
 from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-# Up to this size, files are copied sooner than a job could be started for it.
-STREAMED_COPY_BYTES = 64 << 20
+log = logging.getLogger(__name__)
+
 _COPY_BUFFER_BYTES = 1 << 20
 _FILES_WORTH_MEASURING = 64
 
@@ -34,14 +37,23 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 
-    def names(self) -> list[str]:
-        """Names in this folder, sorted, without those that Spark treats as hidden; none if it is missing."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """Names in this folder, sorted, by default without those that Spark treats as hidden; none if it is missing."""
         entries = self._fs.listStatus(self._path) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
+
+    def all_files(self) -> list[str]:
+        """The files at any depth of this folder, hidden ones too. Each is asked for singly, so it suits only a few."""
+        if not self.is_folder():
+            return [self.uri] if self.exists() else []
+        return [file for name in self.names(hidden=True) for file in (self / name).all_files()]
 
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
@@ -66,6 +78,12 @@ class Location:
         parent, _, name = self.uri.rpartition("/")
         return Draft(self._spark, parent, f"_{name}")
 
+    def drafts_beside(self) -> list["Location"]:
+        """The hidden paths that this or any earlier run has left beside this one."""
+        parent, _, name = self.uri.rpartition("/")
+        folder, pattern = Location(self._spark, parent), re.compile(rf"_{re.escape(name)}-[0-9a-f]{{32}}(-replaced)?")
+        return [folder / found for found in folder.names(hidden=True) if pattern.fullmatch(found)]
+
     def move_to(self, target: "Location") -> None:
         """Give this path a name that is not taken."""
         self._fs.mkdirs(target._path.getParent())
@@ -74,7 +92,7 @@ class Location:
 
     def move_over(self, target: "Location") -> None:
         """Put this file in the place of ``target``; where renames are atomic, a reader finds one or the other."""
-        if self._fs.isDirectory(target._path):
+        if target.is_folder():
             raise IsADirectoryError(target.uri)
         if not self._fs.rename(self._path, target._path):
             rename = _hadoop(self._context, "fs.Options$Rename")
@@ -85,17 +103,19 @@ class Location:
         """Create this file from the bytes of ``parts``, which may be used up.
 
         HDFS relinks their blocks, and on a mounted file system tasks copy them into place side by side.
-        An object store offers neither, so there the bytes are streamed in order, as are a few bytes anywhere.
+        An object store offers neither, so there the bytes are streamed in order.
         """
         scheme, (first, *others) = urlsplit(self.uri).scheme, parts
-        offsets = list(accumulate((part.size() for part in parts), initial=0))
-        if scheme == "hdfs" and others:
+        if not others:
+            first.move_to(self)
+        elif scheme == "hdfs":
             paths = self._java_array(_hadoop(self._context, "fs.Path"), [part._path for part in others])
             self._fs.concat(first._path, paths)
             first.move_to(self)
-        elif scheme == "file" and offsets[-1] > STREAMED_COPY_BYTES:
-            self._copy_in_tasks(parts, offsets)
+        elif scheme == "file":
+            self._copy_in_tasks(parts)
         else:
+            log.warning("%s can only be put together as one stream; export a large table by day instead", self.uri)
             self._copy_in_order(parts)
 
     def _copy_in_order(self, parts: Sequence["Location"]) -> None:
@@ -104,9 +124,10 @@ class Location:
                 with closing(self._fs.open(part._path)) as source:
                     _hadoop(self._context, "io.IOUtils").copyBytes(source, target, _COPY_BUFFER_BYTES)
 
-    def _copy_in_tasks(self, parts: Sequence["Location"], offsets: Sequence[int]) -> None:
+    def _copy_in_tasks(self, parts: Sequence["Location"]) -> None:
         """A task that is run twice writes the same bytes to the same place."""
         target_path = self._path.toUri().getPath()
+        offsets = accumulate((part.size() for part in parts), initial=0)
         placements = [(part._path.toUri().getPath(), offset) for part, offset in zip(parts, offsets)]
 
         def copy(placement: tuple[str, int]) -> None:
@@ -128,11 +149,31 @@ class Location:
 class Draft(Location):
     """A path under a fresh random name. It belongs to this run, and so is the only kind that can be removed."""
 
+    _made: ClassVar[dict[str, "Draft"]] = {}
+
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
-
-    def discard(self) -> None:
-        self._fs.delete(self._path, True)
+        self._made[self.uri] = self
+
+    @classmethod
+    def made_in(cls, folder: str) -> list["Draft"]:
+        """The drafts of this run that lie directly in a folder."""
+        return [draft for uri, draft in list(cls._made.items()) if uri.rpartition("/")[0] == folder]
+
+    def move_to(self, target: Location) -> None:
+        super().move_to(target)
+        del self._made[self.uri]
+
+    def discard(self, but: Container[str] = ()) -> None:
+        """Remove the draft, or if it is a folder with some of the files in ``but``, its other files."""
+        names = self.names() if but else []
+        unwanted = [name for name in names if f"{self.uri}/{name}" not in but]
+        if len(unwanted) < len(names):
+            for name in unwanted:
+                self._fs.delete((self / name)._path, False)
+        else:
+            self._fs.delete(self._path, True)
+            self._made.pop(self.uri, None)
 
     def keep_until_exit(self) -> None:
         """Create the folder, and remove it when the application ends."""

@@ -9,7 +9,6 @@ has one writer at a time; one that finds its version number taken fails at its c
 import hashlib
 import json
 import re
-import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote
@@ -17,7 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from itemflow.sources.files import Location
+from itemflow.sources.files import Draft, Location
 
 
 @dataclass(frozen=True)
@@ -25,7 +24,8 @@ class Version:
     """One state of a table.
 
     ``notes`` holds what writers must remember together with the rows. A version that only moved rows between
-    files names in ``same_rows_as`` the one that last changed them.
+    files names in ``same_rows_as`` the one that last changed them. ``unique_by`` names the columns, if any are
+    known, in which no two rows are equal.
     """
 
     number: int
@@ -33,6 +33,7 @@ class Version:
     files: frozenset[str]
     notes: Mapping[str, object] = field(default_factory=dict)
     same_rows_as: int | None = None
+    unique_by: tuple[str, ...] = ()
 
     @property
     def last_change(self) -> int:
@@ -46,7 +47,7 @@ class Version:
 
 
 class Table:
-    """A versioned table. Plain Parquet data found at the path counts as its version 0."""
+    """A versioned table. Plain Parquet data found at the path is read as its version 0; see ``adopt``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -70,7 +71,8 @@ class Table:
             return None
         stored = json.loads(version_file.read_text())
         files = frozenset(name if ":/" in name else f"{self.path}/{name}" for name in stored["files"])
-        return Version(number, StructType.fromJson(stored["schema"]), files, stored["notes"], stored["same_rows_as"])
+        schema, unique_by = StructType.fromJson(stored["schema"]), tuple(stored.get("unique_by", ()))
+        return Version(number, schema, files, stored["notes"], stored["same_rows_as"], unique_by)
 
     def existing_version(self, number: int | None = None) -> Version:
         """Like ``version``, but raises ``FileNotFoundError`` if there is none."""
@@ -99,9 +101,11 @@ class Table:
     def stage(self, rows: DataFrame, base: Version | None, replaced: Collection[str] = ()) -> Version:
         """Write ``rows`` to stand in for the ``replaced`` files of ``base``. Readers see nothing yet."""
         base = base or Version(0, rows.schema, frozenset())
+        if base.number == 0 and base.files:
+            raise ValueError(f"{self.path} is plain Parquet data, whose readers would miss the change; adopt it first")
         if not base.files.issuperset(replaced):
             raise ValueError(f"some replaced files are not in version {base.number} of {self.path}")
-        folder = f"{self._data.uri}/{uuid.uuid4().hex}"
+        folder = Draft(self.spark, self._data.uri, "rows").uri
         rows.write.parquet(folder)
         written = self.spark.read.schema(rows.schema).parquet(without_globbing(folder))
         return Version(base.number + 1, written.schema, base.files.difference(replaced) | _files(written), base.notes)
@@ -113,6 +117,7 @@ class Table:
             "files": sorted(name.removeprefix(f"{self.path}/") for name in version.files),
             "notes": {**version.notes, **(notes or {})},
             "same_rows_as": version.same_rows_as,
+            "unique_by": version.unique_by,
         }
         self._version_file(version.number).publish_text(json.dumps(stored))
 
@@ -123,12 +128,24 @@ class Table:
         base = self.version()
         self.commit(self.stage(rows, base, base.files if base else ()), notes)
 
-    def clone(self, path: str) -> "Table":
-        """A new table that starts with this one's rows. It shares their files, so no data is copied."""
+    def adopt(self) -> None:
+        """Allow changes to plain Parquet data. Its files stay as they are, so ordinary readers will not see them."""
+        if not self.version_numbers():
+            self.clone(self.path)
+
+    def clone(self, path: str, unique_by: tuple[str, ...] = ()) -> "Table":
+        """A new table that starts with this one's rows. It shares their files, so no data is copied.
+
+        A caller who knows the rows to be ``unique_by`` a key spares the first merge from checking that.
+        """
         copy, version = Table(self.spark, path), self.existing_version()
-        copy.commit(Version(1, version.schema, version.files))
+        copy.commit(Version(1, version.schema, version.files, unique_by=unique_by or version.unique_by))
         return copy
 
+    def own_drafts(self) -> list[Draft]:
+        """The folders of data files that this run has staged for the table, committed or not."""
+        return Draft.made_in(self._data.uri)
+
     def written_files(self) -> frozenset[str]:
         """Every data file that was ever staged for this table, committed or not."""
         if not self._data.exists():

@@ -1,7 +1,6 @@
 """Feeds and counters that count each message once, however often and however late it comes.
 
-No row is ever too late for them, so they have no watermark and their stream state only grows. On a cluster,
-set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which keeps it on disk.
+No row is ever too late for them, so they have no watermark and their stream state only grows. It is kept on disk.
 """
 
 from collections.abc import Iterator
@@ -15,9 +14,11 @@ from itemflow.functions.numbers import floor_divide
 from itemflow.functions.times import HOUR, has_day, hour_start
 from itemflow.operators.decode import decode_events
 from itemflow.operators.joins import narrowed_to
-from itemflow.operators.merge import MergeRule, upsert
+from itemflow.operators.merge import MergeRule
 from itemflow.operators.skew import latest_per_key
+from itemflow.operators.table_merge import Batch, stage_upsert
 from itemflow.schemas import BIGINT, DELIVERY, PRODUCT_EVENT, STRING, layout
+from itemflow.sources.scratch import cached
 from itemflow.sources.tables import Table
 from itemflow.streaming.runner import Inbox
 
@@ -25,7 +26,9 @@ ANNOUNCEMENT = layout(message_id=STRING, receipt_handle=STRING, received_at=STRI
 CART_MATCH = layout(add_id=STRING, purchase_id=STRING, user_id=STRING, item_id=STRING, lag_micros=BIGINT)
 
 # Counts only grow, so the row with more deliveries is the later one.
-_LATEST_COUNT = MergeRule(("hour_start", "event_name"), order="deliveries")
+_LATEST_COUNT = MergeRule(("hour_start", "event_name"), order="deliveries", period="left(hour_start, 10)")
+# The first run on a checkpoint fixes this number, since stored rows carry their salt.
+CART_SALTS = 8
 
 
 def announce_new_messages(spark: SparkSession, inbox: Inbox, raw_path: str, feed_path: str) -> None:
@@ -56,22 +59,33 @@ def count_events_per_hour(spark: SparkSession, inbox: Inbox, counts_path: str) -
 
     def merge(changed: DataFrame) -> None:
         table = Table(changed.sparkSession, counts_path)
-        table.replace(upsert(table.read_or_empty(changed.schema), changed, _LATEST_COUNT))
+        if base := table.version():
+            with cached(changed):
+                stage_upsert(table, base, Batch(changed, _LATEST_COUNT)).commit()
+        else:
+            table.replace(_LATEST_COUNT.laid_out(changed))
 
     inbox.drain_batches(counts, merge, mode="update")
 
 
-def match_carts_to_purchases(spark: SparkSession, inbox: Inbox, matches_path: str, span: int = HOUR) -> None:
+def match_carts_to_purchases(
+    spark: SparkSession, inbox: Inbox, matches_path: str, span: int = HOUR, salts: int = CART_SALTS
+) -> None:
     """Append to a Parquet folder each cart add with each purchase of its user and product within ``span``.
 
     The period of time is part of the join key. That spreads a busy account over many state partitions,
-    and a row meets only rows of its own and a neighbouring period.
+    and a row meets only rows of its own and a neighbouring period. Within one, the adds are salted and each
+    purchase visits every salt.
     """
     time = F.col("event_timestamp")
     rows = product_events(inbox.read_for_state(spark, PRODUCT_EVENT), ADD_TO_CART, PURCHASE).where(has_day(time))
     period = floor_divide(time, span)
     adds = rows.where(is_event(ADD_TO_CART)).select(
-        *USER_AND_ITEM, period.alias("period"), F.col("id").alias("add_id"), time.alias("added_at")
+        *USER_AND_ITEM,
+        period.alias("period"),
+        F.pmod(F.hash("id"), F.lit(salts)).alias("salt"),
+        F.col("id").alias("add_id"),
+        time.alias("added_at"),
     )
     purchases = rows.where(is_event(PURCHASE)).select(
         *USER_AND_ITEM,
@@ -79,8 +93,9 @@ def match_carts_to_purchases(spark: SparkSession, inbox: Inbox, matches_path: st
         F.col("id").alias("purchase_id"),
         time.alias("bought_at"),
     )
+    visits = purchases.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     matches = (
-        adds.join(purchases, [*USER_AND_ITEM, "period"])
+        adds.join(visits, [*USER_AND_ITEM, "period", "salt"])
         .withColumn("lag_micros", F.col("bought_at") - F.col("added_at"))
         .where(F.col("lag_micros").between(0, span))
     )

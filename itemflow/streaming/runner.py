@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from itemflow.sources.files import Location
 from itemflow.sources.tables import Table, Version
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -31,13 +34,16 @@ class Inbox:
         return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True).load(self.path)
 
     def read_for_state(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """Like ``read``, in a copy of the session that has ``state_partitions``. The caller's stays as it is."""
-        if self.state_partitions is None:
-            return self.read(spark, schema)
+        """Like ``read``, in a copy of the session that keeps its state in RocksDB, on disk instead of on the heap."""
         copy = spark.newSession()
-        for name, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": self.state_partitions}).items():
+        for name, value in spark.conf.getAll.items():
             if spark.conf.isModifiable(name) or not name.startswith("spark."):
                 copy.conf.set(name, value)
+        copy.conf.set(f"{_STATE_STORE}.providerClass", _ROCKSDB)
+        # A batch then writes only its changes to the checkpoint.
+        copy.conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", True)
+        if self.state_partitions:
+            copy.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
         return self.read(copy, schema)
 
     def drain(self, writer: DataStreamWriter) -> None:

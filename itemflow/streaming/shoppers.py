@@ -4,7 +4,9 @@ A late event can join two sessions or reopen a cart, so results are revised, not
 first reduced, then folded with the stored rows of the users it touches, and committed in one step.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itemflow.analytics.events import ADD_TO_CART, PURCHASE, REMOVE_FROM_CART, USER_AND_ITEM, is_event, product_events
@@ -26,6 +28,10 @@ def track_sessions(spark: SparkSession, inbox: Inbox, sessions_path: str, gap: i
     time = F.col("event_timestamp")
     events = inbox.read(spark, layout(body=layout(**EVENT_FIELDS))).select("body.*")
 
+    def reach(stretches: DataFrame) -> Column:
+        first, last = stretches.agg(F.min("started") - gap, F.max("ended") + gap).first()
+        return (F.col("ended") >= first) & (F.col("started") <= last)
+
     def stage(table: Table, base: Version | None, batch: DataFrame) -> Version:
         # Events within one period of the gap's length always share a session.
         stretches = batch.groupBy("user_id", floor_divide(time, gap).alias("period")).agg(
@@ -34,7 +40,7 @@ def track_sessions(spark: SparkSession, inbox: Inbox, sessions_path: str, gap: i
             F.count("*").alias("messages"),
             F.count_if(is_event(PURCHASE)).alias("purchases"),
         )
-        return stage_regroup(table, base, stretches.drop("period"), ["user_id"], lambda rows: _joined_up(rows, gap))
+        return stage_regroup(table, base, stretches.drop("period"), ["user_id"], partial(_joined_up, gap=gap), reach)
 
     inbox.drain_once_into(events.where(all_known("user_id") & has_day(time)), sessions_path, stage)
 

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 from itemflow.operators import joins, ordered, pairs
 from itemflow.session import build_session
-from itemflow.sources import csv_files, files
 from tests import odd_shop
 
 
@@ -32,15 +31,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample folders sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples: Path) -> str:
     """Realistic tables of a small shop."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir() -> str:
+def large_sample_dir(samples: Path) -> str:
     """Realistic tables with enough users and products to measure a model's accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -62,14 +68,10 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Lower every size limit, so that small tables take the plans that large ones would."""
-    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", -1)
-    monkeypatch.setattr(joins, "NARROWING_SHARE", 1000)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 20_000)
     monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 1)
     monkeypatch.setattr(ordered, "SAMPLES_PER_SLICE", 4)
     monkeypatch.setattr(pairs, "BLOCK_SIZE", 2)
-    monkeypatch.setattr(files, "STREAMED_COPY_BYTES", 0)
-    monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", 100_000)
 
 
 @pytest.fixture

@@ -17,11 +17,9 @@ STORED = "id string, received_at string, old string"
 BATCH = "id string, received_at string, seq int, new string"
 
 
-@pytest.fixture(params=["whole", "keys first", "keys first without broadcasts"])
+@pytest.fixture(params=["with broadcasts", "without broadcasts"])
 def any_plan(request, monkeypatch) -> None:
-    if request.param != "whole":
-        monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", -1)
-    if request.param.endswith("without broadcasts"):
+    if request.param == "without broadcasts":
         monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
 
 
@@ -50,7 +48,7 @@ def test_the_latest_row_wins_whole_and_merging_again_changes_nothing(spark, tabl
         staged = merge(table, random.sample(batch, len(batch)))
         assert table.read().columns == ["id", "received_at", "old", "new"]
         assert_same_rows(table.read(), [map(row.get, table.read().columns) for row in expected])
-        assert (staged.rows_read, staged.rows_added()) == (len(batch), added)
+        assert (staged.rows_read, staged.rows_added) == (len(batch), added)
 
 
 def test_a_stored_tie_break_makes_the_order_of_batches_irrelevant(table, any_plan):
@@ -68,7 +66,7 @@ def test_an_empty_batch_writes_nothing(table, any_plan):
     assert table.version_numbers() == [1]
 
 
-def test_a_large_table_rewrites_only_the_files_that_lose_rows(spark, table, as_if_large):
+def test_only_the_files_that_lose_rows_are_rewritten(spark, table):
     for row in [("untouched", "5", "x"), ("late", "5", "x"), ("replaced", "5", "x")]:
         table.append(spark.createDataFrame([row], STORED).coalesce(1))
     merge(table, [("late", "4", 1, "y"), ("replaced", "6", 2, "y"), ("added", "1", 3, "y")])
@@ -78,6 +76,34 @@ def test_a_large_table_rewrites_only_the_files_that_lose_rows(spark, table, as_i
     assert_same_rows(changes, [("received_at", 0, 0, 1, 2), ("old", 0, 1, 0, 2), ("new", 1, 0, 0, 2)])
 
 
+def test_the_first_merge_leaves_one_row_of_a_repeated_stored_key(spark, table, any_plan):
+    rows = [("a", "1", "old"), ("a", "3", "latest"), ("a", "2", "old"), ("c", "1", "old"), ("c", "1", "old")]
+    spark.createDataFrame(rows, STORED).write.parquet(table.path)
+    table.adopt()
+    staged = merge(table, [("b", "1", 1, "added"), ("c", "2", 2, "replaces both")])
+    assert_same_rows(table.read().drop("new"), [("a", "3", "latest"), ("b", "1", None), ("c", "2", None)])
+    assert (staged.rows_added, table.version().unique_by, table.version_numbers()) == (1, ("id",), [1, 2])
+
+
+def test_recent_rows_are_replaced_in_few_of_the_files_that_a_merge_wrote(spark, table):
+    rows = [(f"key {number}", f"2026-01-{1 + number // 1000:02}T00:00:00", 0, "first") for number in range(30_000)]
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    try:
+        before = merge(table, rows).version.files
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    after = merge(table, [(*row[:3], "again") for row in rows[-200:]]).version.files
+    assert len(before) >= 8 and len(before - after) <= len(before) / 4
+
+
+@pytest.mark.parametrize(("limit", "share"), [(joins.BROADCAST_LIMIT_BYTES, 0.005), (20_000, 0.1)])
+def test_few_untouched_keys_get_past_the_filter_even_beyond_the_broadcast_limit(spark, monkeypatch, limit, share):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    stored, batch = (spark.range(count).selectExpr("nullif(string(id), '7') AS id") for count in (1_000_000, 10_000))
+    narrowed = joins.narrowed_to(stored, batch, ["id"])
+    assert batch.exceptAll(narrowed).isEmpty() and narrowed.count() - 10_000 < share * 1_000_000
+
+
 def test_a_value_that_moves_to_the_next_column_is_a_change(spark, table):
     for row in [("a", "x", None), ("a", None, "x")]:
         table.replace(spark.createDataFrame([row], STORED))

@@ -110,3 +110,17 @@ def test_state_is_split_as_asked_without_changing_the_session(spark, inbox, targ
     feeds.count_events_per_hour(spark, replace(inbox, state_partitions=3), target.path)
     assert len(list(Path(inbox.checkpoint).glob("state/0/[0-9]*"))) == 3
     assert spark.conf.getAll == settings
+
+
+def test_one_hot_user_product_and_hour_is_spread_and_resumes_from_disk(spark, inbox, tmp_path):
+    def matches_after(event: str, count: int):
+        rows = [dict(zip(PRODUCT_EVENT.names, (f"{event} {nth}", "u", "a", event, 5, 1))) for nth in range(count)]
+        land(Path(inbox.path), rows, PRODUCT_EVENT)
+        feeds.match_carts_to_purchases(spark, replace(inbox, state_partitions=4), str(tmp_path / "matches"))
+        return spark.read.schema(feeds.CART_MATCH).parquet(str(tmp_path / "matches"))
+
+    assert matches_after("add_to_cart", 100).isEmpty()
+    matches = matches_after("purchase", 3)
+    assert matches.distinct().count() == matches.count() == 300
+    assert matches.select("_metadata.file_path").distinct().count() > 2
+    assert list(Path(inbox.checkpoint).rglob("*.changelog")) and not list(Path(inbox.checkpoint).rglob("*.delta"))

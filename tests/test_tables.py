@@ -51,8 +51,11 @@ def test_a_writer_with_an_outdated_base_fails(spark, table):
     assert ids(table.read()) == [0, 1]
 
 
-def test_plain_parquet_data_is_version_zero(spark, tmp_path):
+def test_plain_parquet_data_is_version_zero_and_changes_only_once_adopted(spark, tmp_path):
     table = Table(spark, land(tmp_path, [{"id": 7}], layout(id=BIGINT)))
+    with pytest.raises(ValueError, match="adopt"):
+        table.append(spark.range(1))
+    table.adopt()
     table.stage(spark.range(3), table.version())
     table.append(spark.range(1))
     assert ids(table.read()) == [0, 7] and ids(table.read(0)) == [7]
