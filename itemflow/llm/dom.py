@@ -13,9 +13,9 @@ class Kind(IntEnum):
 
 
 class Hint(IntFlag):
-    """What an element's class, id or role says about it."""
+    """What an element's class, id or role says about it, or a short text's own wording."""
 
-    NONE, CONTENT, HEADER, FURNITURE, COMMENTS = 0, 1, 2, 4, 8
+    NONE, CONTENT, HEADER, FURNITURE, COMMENTS, STOCK_PHRASE = 0, 1, 2, 4, 8, 16
 
 
 # The block elements of HTML, by the part they play in a page.
@@ -51,10 +51,17 @@ _HINT_WORDS = {
     Hint.FURNITURE: re.compile(
         "nav(bar|igation)?|menu|breadcrumbs?|pagination|foot(er)?|contentinfo|copyright|side(bar)?|complementary|widget"
         "|related|share|social|tags|ads?|advert.*|banner|promo|sponsor.*|cookies?|consent|notice|alert|dialog|popup"
-        "|modal|newsletter|subscribe|signup|login|search"
+        "|modal|overlay|gdpr|legal|disclaimer|newsletter|subscri(be|ption)|signup|login|search|toolbar|pager|aside|rail"
+        "|trending|popular|recommend.*|teasers?|(top|main|sub|side)(nav|menu)|ad(box|slot|unit|sense)"
     ),
-    Hint.COMMENTS: re.compile("comments?(list)?|repl(y|ies)|respon(d|ses?)|discussion"),
+    Hint.COMMENTS: re.compile("comments?(list)?|repl(y|ies)|respon(d|ses?)|discussion|feedback"),
 }
+# The wording of notices, adverts, footers and comment threads.
+_STOCK_PHRASES = re.compile(
+    r"©|rights reserved|privacy policy|uses? cookies|our newsletter|^(advertisement|sponsored|copyright|share this)"
+    r"|^(\d+ )?(comments?|repl(y|ies))$|(says|wrote):$"
+)
+_MAX_STOCK_CHARS = 300
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -133,7 +140,9 @@ class _TreeBuilder(HTMLParser):
 
     def end_run(self) -> None:
         if text := " ".join("".join(self._run).split()):
-            self._add_node(self._stack[-1].node, Kind.TEXT, Hint.NONE, len(text), min(self._link_chars, len(text)))
+            is_stock = len(text) <= _MAX_STOCK_CHARS and _STOCK_PHRASES.search(text.lower())
+            hint = Hint.STOCK_PHRASE if is_stock else Hint.NONE
+            self._add_node(self._stack[-1].node, Kind.TEXT, hint, len(text), min(self._link_chars, len(text)))
             self.page.texts.append(text)
         self._run, self._link_chars = [], 0
 

@@ -46,7 +46,10 @@ class PageTrees:
         is_headline = (self.kind == Kind.HEADLINE) & is_unmarked & (prose > 0)
         headline = np.maximum.reduceat(np.where(is_headline, place, 0), self._starts)[self.page]
         has_headline = self._subtree_sums(is_headline & (place == headline)) > 0
-        beside_headline = self._within(has_headline & (place == self._parent[headline]))
+        # The lowest element that has more than the headline is usually the article too.
+        has_more = has_headline & (runs > runs[headline])
+        is_story = has_more & (place == np.maximum.reduceat(place * has_more, self._starts)[self.page])
+        is_story &= self.kind != Kind.PAGE
         page_has_article = self._of_page(self._subtree_sums(own_prose * (in_article & is_unmarked))) > 0
         columns = [
             *(self.kind == kind for kind in Kind),
@@ -59,7 +62,11 @@ class PageTrees:
             self._within(is_densest),
             self._subtree_sums(is_densest) > 0,
             has_headline,
-            beside_headline,
+            is_story,
+            self._within(is_story),
+            (self._of_page(self._subtree_sums(is_story)) > 0) & ~self._within(is_story),
+            self._within((self.hint == Hint.CONTENT) & is_unmarked),
+            self._subtree_sums(self.hint == Hint.STOCK_PHRASE) / np.maximum(runs, 1),
             place + self._subtree_sizes <= headline,
             chars == 0,
             np.log1p(chars) / 5,
