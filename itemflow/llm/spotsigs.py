@@ -105,17 +105,21 @@ def pruned_jaccard(one: Column, other: Column, min_similarity: float = MIN_SIMIL
     return F.when(large == 0, 1.0).when(_may_reach(small, large, min_similarity), exact).otherwise(0.0)
 
 
-def compare_texts(rows: DataFrame, text: str, min_similarity: float = 0.0, **others: str) -> DataFrame:
+def compare_texts(rows: DataFrame, text: str, min_similarity: float = MIN_SIMILARITY, **others: str) -> DataFrame:
     """Fingerprint the column ``text`` and compare it with other columns of the same row, such as its revisions.
 
-    Adds ``fingerprint``, and for each ``name=column`` also ``<name>_fingerprint`` and the pruned Jaccard similarity
-    ``near_<name>``. Columns of those names are replaced; all rows and other columns stay.
+    Adds ``fingerprint`` and its length ``partition``. For each ``name=column`` it adds ``<name>_fingerprint``,
+    ``matches_<name>``, whether the pruned comparison reaches ``min_similarity``, and ``near_<name>``, the
+    similarity however low it is. Columns of those names are replaced; all rows and other columns stay.
     """
-    own = F.col("fingerprint")
-    sets = {"fingerprint": text, **{f"{name}_fingerprint": column for name, column in others.items()}}
-    near = {f"near_{name}": pruned_jaccard(own, F.col(f"{name}_fingerprint"), min_similarity) for name in others}
+    own, sets = F.col("fingerprint"), {"fingerprint": text}
+    findings = {"partition": length_partition(F.size(own), min_similarity)}
+    for name, column in others.items():
+        sets[f"{name}_fingerprint"], other = column, F.col(f"{name}_fingerprint")
+        findings[f"matches_{name}"] = pruned_jaccard(own, other, min_similarity) >= min_similarity
+        findings[f"near_{name}"] = pruned_jaccard(own, other, 0.0)
     signed = rows.withColumns({name: spot_signatures(column) for name, column in sets.items()})
-    return signed.withColumns(near).withColumns({name: fingerprint_text(name) for name in sets})
+    return signed.withColumns(findings).withColumns({name: fingerprint_text(name) for name in sets})
 
 
 def spot_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from itemflow.llm import spotsigs
-from itemflow.llm.spotsigs import ANCHORS, FUNCTION_WORDS, compare_texts, spot_classes
+from itemflow.llm.spotsigs import ANCHORS, FUNCTION_WORDS, compare_texts, pruned_jaccard, spot_classes, spot_signatures
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, edited, least_linked_ids, prose
 
@@ -42,12 +42,14 @@ def test_likeness_is_the_jaccard_similarity_of_the_spots(spark):
     for row in compared.collect():
         assert row.near_revision == pytest.approx(jaccard(spots(row.text), spots(row.later)))
         assert (row.fingerprint == row.revision_fingerprint) == (row.near_revision == 1)
+        assert row.matches_revision == (row.near_revision >= 0.8)
     assert "EvalPython" not in compared._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_sets_of_unlike_length_are_pruned(spark):
     pairs = spark.createDataFrame([(prose(1, 1000), prose(1, size)) for size in (500, 950)], "text string, part string")
-    assert [row.near_part > 0 for row in compare_texts(pairs, "text", 0.8, part="part").collect()] == [False, True]
+    pruned = pairs.select(pruned_jaccard(spot_signatures("text"), spot_signatures("part")) > 0)
+    assert pruned.collect() == [(False,), (True,)]
 
 
 @pytest.mark.parametrize("similarity", [0.5, 0.8])
