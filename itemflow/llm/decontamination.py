@@ -43,6 +43,7 @@ _MAX_PASSAGE = 128
 # A shingle in more items than this is a stock phrase, such as the wording that all questions of a test share.
 _STOCK_ITEMS = 16
 _BROADCAST_BYTES_PER_HASH = 96
+_COLUMNS_AT_ONCE = 1024
 
 
 def find_contamination(
@@ -178,18 +179,19 @@ def _known_minima(
     Texts are laid out in columns of the longest passage, each filled up with its last shingle. Only the shortest
     passages are sketched from shingles; the minima of longer ones are the least of their parts' minima.
     """
-    shortest, longest = min(bands), max(bands)
+    shortest, longest, factors = min(bands), max(bands), _permutations(max(bands.values()))
     columns, offsets = -(-counts // longest), offsets_of(counts)
-    text = np.repeat(np.arange(len(counts)), columns)
-    tops = offsets[text] + longest * places_in_runs(columns)
-    grid = shingles[np.minimum(tops + np.arange(longest)[:, None], offsets[text + 1] - 1)]
-    grid = grid.reshape(-1, shortest, len(text))
-    minima = np.stack([(grid * factor).min(axis=1) for factor in _permutations(max(bands.values()))])
+    text_of_column = np.repeat(np.arange(len(counts)), columns)
+    tops = offsets[text_of_column] + longest * places_in_runs(columns)
     texts, hits = [], []
-    for passage in sorted(bands):
-        minima = minima.reshape(len(minima), longest // passage, -1, len(text)).min(axis=2)
-        keys = minima[: bands[passage]].ravel() + np.uint64(passage)
-        found = known.find(keys)
-        texts.append(text[found % len(text)])
-        hits.append(keys[found])
+    for start in range(0, len(tops), _COLUMNS_AT_ONCE):
+        text, top = (values[start : start + _COLUMNS_AT_ONCE] for values in (text_of_column, tops))
+        grid = shingles[np.minimum(top + np.arange(longest)[:, None], offsets[text + 1] - 1)]
+        minima = np.stack([(grid * factor).reshape(-1, shortest, len(text)).min(axis=1) for factor in factors])
+        for passage in sorted(bands):
+            minima = minima.reshape(len(minima), longest // passage, -1, len(text)).min(axis=2)
+            keys = minima[: bands[passage]].ravel() + np.uint64(passage)
+            found = known.find(keys)
+            texts.append(text[found % len(text)])
+            hits.append(keys[found])
     return np.concatenate(texts), np.concatenate(hits)

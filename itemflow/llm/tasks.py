@@ -1,6 +1,7 @@
 """Running this package's NumPy code in Spark tasks, on Arrow batches of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
@@ -19,6 +20,7 @@ from itemflow.sources.scratch import new_workspace
 
 # Work on this much text at once stays in the processor's cache, and bounds a task's memory.
 SLICE_BYTES = 1 << 19
+_SHIPPING = threading.Lock()
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -95,9 +97,15 @@ def distinct_lists(rows: np.ndarray, values: np.ndarray, row_count: int) -> pa.L
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values[is_new])
 
 
-@cache
 def ship_library(context: SparkContext) -> None:
     """Send the library to the executors once, so that they need only its dependencies installed."""
+    with _SHIPPING:
+        _ship_once(context)
+
+
+@cache
+def _ship_once(context: SparkContext) -> None:
+    """A library that was itself imported from an archive has been sent with the job."""
     package = Path(itemflow.__file__).parent
     if not package.is_dir():
         return
