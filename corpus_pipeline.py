@@ -3,14 +3,19 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder, which also holds the
 tables ``labels`` and ``benchmark``. All but the last return whole rows of their input, with every column, and none
 fails on nulls, repeated rows or an empty input.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from itemflow.llm.decontamination import drop_contaminated
 from itemflow.llm.queries import THRESHOLD, packing_plan, quality_model, toxicity_model
 from itemflow.llm.simhash import drop_near_duplicates
 from itemflow.plans.inputs import as_stored
+from itemflow.session import build_session
 from itemflow.sources.scratch import new_workspace
 
 
@@ -57,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
         docs = spark.read.parquet(f"{workspace}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and pack a text corpus.")
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    given = parser.parse_args()
+    run(build_session(), given.data_dir).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
