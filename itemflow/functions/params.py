@@ -13,7 +13,7 @@ from itemflow.schemas import FIXED_COLUMNS
 RESERVED_PREFIX = "_itemflow_"
 HANDLE_COLUMN = f"{RESERVED_PREFIX}receipt_handle"
 # The columns that the library puts beside those of an item table. They are never parameters.
-BOOKKEEPING = re.compile(rf"(?i){RESERVED_PREFIX}(action|cells|page|period|rank|receipt_handle|right_.*|was)")
+BOOKKEEPING = re.compile(rf"(?i){RESERVED_PREFIX}(action|cells|digest|page|period|rank|receipt_handle|right_.*|was)")
 # Names that Spark cannot read a stored column under.
 UNUSABLE_NAMES = ("", "_tmp_metadata_row_index")
 _TAG_SEPARATOR = "__"

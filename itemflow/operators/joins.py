@@ -55,11 +55,12 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     to the broadcast limit, which 16 million keys reach. Beyond it the filter only lets more other rows through.
     """
     pages = max(1, min(batch.count() // _KEYS_PER_PAGE, BROADCAST_LIMIT_BYTES // _PAGE_BYTES))
-    digest = f"xxhash64({', '.join(keys)})"
+    digest = "_itemflow_digest"
+    stored, batch = (rows.withColumn(digest, F.xxhash64(*keys)) for rows in (stored, batch))
     page, cell = f"({digest} >>> 32) % {pages}", f"int(({digest} >>> 24) % {_CELLS_PER_PAGE})"
     bits = " | ".join(f"shiftleft(1L, int({digest} >>> {6 * nth} & 63))" for nth in range(_BITS_PER_KEY))
     cells = ", ".join(f"bit_or(IF(cell = {nth}, bits, 0L))" for nth in range(_CELLS_PER_PAGE))
     marks = batch.selectExpr(f"{page} AS _itemflow_page", f"{cell} AS cell", f"{bits} AS bits")
     bloom = marks.groupBy("_itemflow_page").agg(F.expr(f"array({cells}) AS _itemflow_cells"))
     may_match = F.expr(f"{page} = _itemflow_page AND ({bits}) & ~_itemflow_cells[{cell}] = 0")
-    return stored.join(F.broadcast(bloom), may_match, "left_semi")
+    return stored.join(F.broadcast(bloom), may_match, "left_semi").drop(digest)

@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="itemflow-")
+        folder = _lasting_draft(spark, f"file:{tempfile.gettempdir()}")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -24,9 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession) -> str:
     """An empty shared folder that lasts as long as the application."""
-    workspace = Draft(spark, shared_folder(spark), "itemflow")
-    workspace.keep_until_exit()
-    return workspace.uri
+    return _lasting_draft(spark, shared_folder(spark))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -42,3 +40,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _lasting_draft(spark: SparkSession, parent: str) -> str:
+    folder = Draft(spark, parent, "itemflow")
+    folder.keep_until_exit()
+    return folder.uri
