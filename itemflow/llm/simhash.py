@@ -23,6 +23,7 @@ from xxhash import xxh64_intdigest
 from itemflow.llm.components import with_first_document
 from itemflow.llm.tasks import identity_of, map_batches, map_texts
 from itemflow.operators.joins import lookup_side
+from itemflow.operators.skew import task_count
 from itemflow.sources.scratch import checkpoint
 
 SHINGLE_WORDS = 3
@@ -72,10 +73,12 @@ def hamming_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max
     """
     if not 0 <= max_distance < max_bucket.bit_length():
         raise ValueError(f"max_distance must be between 0 and {max_bucket.bit_length() - 1}")
-    rows = fingerprints.selectExpr("fingerprint", "0L AS mask", "0L AS start")
+    rows = checkpoint(fingerprints.selectExpr("fingerprint", "0L AS mask", "0L AS start").distinct())
     levels = []
     while True:
-        keyed = map_batches(rows.distinct(), partial(_split, max_distance), "fingerprint long, mask long, start long")
+        # A fixed number of tasks, since Spark would size them by the rows before they are multiplied.
+        distinct = rows.repartition(task_count(rows), "fingerprint", "mask").distinct()
+        keyed = map_batches(distinct, partial(_split, max_distance), "fingerprint long, mask long, start long")
         keyed = keyed.withColumn("bucket", F.expr("xxhash64(start, mask, fingerprint & mask)"))
         crowded = lookup_side(keyed.groupBy("bucket").count().where(F.col("count") > max_bucket).select("bucket"))
         levels.append(keyed.join(crowded, "bucket", "left_anti"))
