@@ -18,6 +18,7 @@ from itemflow.llm.tasks import offsets_of
 TEXT_BYTES_AT_ONCE = 4 << 20
 KNOWN_WORDS_BYTES = 40 << 20
 _WORDS_AT_ONCE = 256
+_WORDS_PER_CHUNK = 20_000
 # A tokenizer that gives other ids for this text when it is cut into words gets its texts whole.
 _PROBE = "It's a  test, e.g. of\n\n Wörter.\n\tAnd  l'été 12,5 ...  \n"
 
@@ -37,6 +38,8 @@ class Encoding:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """How many ids each text has, and all ids in order: the tokenizer's without special tokens, then the end id."""
         ends, ids = word_encoder(self.definition.value).encode(texts)
+        # Arrow would keep what a slice has freed, which a worker that lives for many jobs cannot afford.
+        pa.default_memory_pool().release_unused()
         return np.diff(ends, prepend=0) + 1, np.insert(ids, ends, self.end_id)
 
 
@@ -47,7 +50,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._words, self._ids = pa.chunked_array([], pa.string()), pa.chunked_array([], pa.list_(pa.uint32()))
         self._by_word = True
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._by_word = self.encode(pa.array([_PROBE]))[1].tolist() == whole
@@ -69,14 +72,14 @@ class WordEncoder:
         numbered = words.dictionary_encode()
         # The many known words probe a table of the slice's few, since building a table costs far more than probing.
         in_slice = pc.index_in(self._words, numbered.dictionary)
-        places = np.full(len(numbered.dictionary), -1)
-        places[in_slice.drop_null().to_numpy()] = np.flatnonzero(in_slice.is_valid())
-        new_words = numbered.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        runs = (new_words[start : start + _WORDS_AT_ONCE] for start in range(0, len(new_words), _WORDS_AT_ONCE))
-        ids = pa.concat_arrays([self._ids, *map(self._tokenize, runs)])
-        self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places).take(numbered.indices)
+        known = in_slice.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(numbered.dictionary)), known, assume_unique=True)
+        new_words = numbered.dictionary.take(new)
+        runs = (new_words[start : start + _WORDS_AT_ONCE] for start in range(0, len(new) + 1, _WORDS_AT_ONCE))
+        new_ids = pa.concat_arrays(list(map(self._tokenize, runs)))
+        ids = pa.concat_arrays([*self._ids.filter(in_slice.is_valid()).chunks, new_ids])
+        self._words, self._ids = _extended(self._words, new_words), _extended(self._ids, new_ids)
+        return ids.take(np.argsort(np.concatenate([known, new]))[numbered.indices.to_numpy()])
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
@@ -96,6 +99,14 @@ def as_binary(counts: np.ndarray, ids: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, *buffers]).cast(pa.binary())
 
 
+def _extended(known: pa.ChunkedArray, new: pa.Array) -> pa.ChunkedArray:
+    """Append without copying more than the last chunk."""
+    chunks = known.chunks
+    if chunks and len(chunks[-1]) < _WORDS_PER_CHUNK:
+        new = pa.concat_arrays([chunks.pop(), new])
+    return pa.chunked_array([*chunks, new])
+
+
 def _word_starts(data: bytes) -> np.ndarray:
     """Per byte and for the end, whether no token can reach across to it from the byte before.
 

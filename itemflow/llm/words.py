@@ -3,11 +3,11 @@
 import sys
 import unicodedata
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 
-from itemflow.llm.tasks import offsets_of, places_in_runs
+from itemflow.llm.tasks import SLICE_BYTES, offsets_of, places_in_runs
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -33,7 +33,7 @@ class Words:
         letters = _letter_codes()[points]
         is_letter = letters != 0
         edges = np.flatnonzero(is_letter[1:] != is_letter[:-1])
-        powers, inverse_powers = _powers(len(points).bit_length())
+        powers, inverse_powers = _powers(max(len(points), SLICE_BYTES * 9 // 8))
         self._before = edges[::2].copy()
         self._sums = np.cumsum(letters * powers[: len(points)])
         self._scales = inverse_powers[self._before]
@@ -77,7 +77,8 @@ def _letter_codes() -> np.ndarray:
     return mix(np.fromiter(folded, np.uint64))
 
 
-@cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=1)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ordinary slices share one pair of tables. That of a longer text is dropped again at the next slice."""
     inverse = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
-    return np.cumprod(np.full(1 << bits, GOLDEN)), np.cumprod(np.full(1 << bits, inverse))
+    return np.cumprod(np.full(count, GOLDEN)), np.cumprod(np.full(count, inverse))
