@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed payloads keeps a core busy for a second, so cores are filled with less than that.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Sizes estimated from compressed files are far too low for key columns, so only measured ones may decide.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
