@@ -24,6 +24,7 @@ SHOP_WEIGHT = 1.0
 # A user's n-th latest product weighs n to the minus this power.
 RECENCY_POWER = 1.5
 
+_RANKS_PER_RUN = 256
 _WHOLE_SHOP = ""
 
 
@@ -54,7 +55,11 @@ def recommend(pairs: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
         .groupBy("user_id", "shelf")
         .agg(F.sum(weight).alias("weight"), F.count("*").alias("known"))
         # Skipping every product that the user knows on a shelf still leaves ``count`` within this depth.
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("known") + count)))
+        .withColumn("depth", F.col("known") + count)
+        # A shared account may know the whole catalogue, so its ranks are dealt out in runs before they are listed.
+        .withColumn("first", F.expr(f"explode(sequence(1, depth, {_RANKS_PER_RUN}))"))
+        .repartition("user_id", "shelf", "first")
+        .withColumn("rank", F.expr(f"explode(sequence(first, least(first + {_RANKS_PER_RUN - 1}, depth)))"))
     )
     own_part = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("weight") * F.col("share")).otherwise(0.0)
     score = own_part + SHOP_WEIGHT * F.col("users") / max(pairs.count(), 1)

@@ -24,12 +24,14 @@ class Batch:
 
     ``cheap_keys`` may offer the key and ranking columns of the rows at a lower cost than the rows themselves.
     ``finish`` may turn the rows into table rows, and then spends its work only on those that win.
+    ``settle`` may make one row per key in the rule's stead. It is called only if the batch repeats a key.
     """
 
     rows: DataFrame
     rule: MergeRule
     cheap_keys: DataFrame | None = None
     finish: RowMapping | None = None
+    settle: RowMapping | None = None
 
     @property
     def keys(self) -> DataFrame:
@@ -68,7 +70,8 @@ def stage_upsert(table: Table, base: Version | None, batch: Batch) -> StagedMerg
     with compare_keys(version and table.scan(version), batch.keys, rule) as comparison:
         offered, late = comparison.keys(NEW, *STORED), comparison.keys(LATE)
         if late.count < offered.count:
-            winners = rule.laid_out(late.removed_from(rule.winners(batch.rows) if offered.has_repeats else batch.rows))
+            settled = (batch.settle or rule.winners)(batch.rows) if offered.has_repeats else batch.rows
+            winners = rule.laid_out(late.removed_from(settled))
             incoming = batch.finish(winners) if batch.finish else winners
             version = stage_swap(table, version, [comparison.keys(NEWER, TIED)], incoming, rule)
         elif base and not batch.finish and rule.merged_schema(base.schema, batch.rows.schema) != base.schema:

@@ -19,7 +19,7 @@ _BOTH_SIDES_SQL = f"""
     FROM elements LEFT JOIN (
         SELECT id, list_sort(list(param_key || '=' || cell)) AS params FROM cells WHERE cell IS NOT NULL GROUP BY id
     ) USING (id)
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY item_position) = 1
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, item_position) = 1
 ), stored AS (
     SELECT {_FIXED_SQL}, coalesce(params, []) AS params
     FROM items_flat LEFT JOIN (
