@@ -63,6 +63,8 @@ _STOCK_PHRASES = re.compile(
 )
 _MAX_STOCK_CHARS = 300
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# It stands for no character, and Python would refuse to read a number that long.
+_ENDLESS_ENTITY = re.compile(r"&#[0-9]{600,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -76,7 +78,7 @@ class Page(NamedTuple):
 def parse_page(html: str) -> Page:
     """Any text is a page: unclosed elements end with their parent, and stray end tags are passed over."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_ENDLESS_ENTITY.sub("\ufffd", html))
     builder.close()
     builder.end_run()
     return builder.page

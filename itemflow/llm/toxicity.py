@@ -87,8 +87,10 @@ def fit_toxicity_classifier(
     features = _telling_features(examples)
     if not len(features):
         return ToxicityClassifier(features, np.zeros(0))
-    schema = "label int, feature array<long>, strength array<double>"
-    rows = map_batches(examples, partial(_evidence_rows, features), schema).toArrow()
+    # In a fixed order, sums of doubles and with them the weights are the same on every run.
+    keyed = examples.withColumn("key", F.xxhash64("label", "text"))
+    schema = "key long, label int, feature array<long>, strength array<double>"
+    rows = map_batches(keyed, partial(_evidence_rows, features), schema).toArrow().sort_by("key")
     feature, strength = (rows[name].combine_chunks() for name in ("feature", "strength"))
     cells = (feature.value_parent_indices(), feature.flatten(), strength.flatten())
     evidence = Evidence(*(cell.to_numpy() for cell in cells), len(rows))
@@ -160,4 +162,4 @@ def _evidence_rows(features: np.ndarray, batches: Iterator[pa.RecordBatch]) -> I
         found = _evidence(features, batch["text"].to_pylist())
         offsets = offsets_of(np.bincount(found.text, minlength=len(batch))).astype(np.int32)
         lists = [pa.ListArray.from_arrays(offsets, values) for values in (found.feature, found.strength)]
-        yield pa.record_batch([batch["label"], *lists], ["label", "feature", "strength"])
+        yield pa.record_batch([batch["key"], batch["label"], *lists], ["key", "label", "feature", "strength"])

@@ -52,6 +52,7 @@ def model(spark) -> TreeField:
         ("<div>a<p><b>b</div>c</b></span>d<hr>e", ["a", "b", "cd", "e"]),
         ("<ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e<tr><td>f</table>", list("abcdef")),
         ("a < b <![if x]> c", ["a < b c"]),
+        pytest.param(f"a&#{'1' * 5000};b&#xD800;", ["a\ufffdb\ufffd"], id="impossible characters"),
     ],
 )
 def test_visible_text_is_read_in_blocks(html, texts):
