@@ -1,4 +1,7 @@
-"""Ready-made queries over a data folder with ``documents``, ``labels`` and ``benchmark`` as Parquet tables."""
+"""Ready-made queries over a data folder with ``documents``, ``labels`` and ``benchmark`` as Parquet tables.
+
+The folder of the tokenizer files defaults to the environment variable ``TOKENIZER_DIR``.
+"""
 
 import os
 from pathlib import Path
@@ -23,16 +26,14 @@ THRESHOLD = 0.3
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good. A fifth is held out of training, to measure the classifier."""
-    documents = as_stored(spark, data_dir, "documents")
-    model = quality_model(documents, as_stored(spark, data_dir, "labels"))
-    return _predictions(documents, _quality_held_out(), model.score("text"))
+    score = quality_model(spark, data_dir).score("text")
+    return _predictions(as_stored(spark, data_dir, "documents"), _quality_held_out(), score)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score. A quarter is held out of training, to measure the classifier."""
-    documents = as_stored(spark, data_dir, "documents")
-    model = toxicity_model(documents, as_stored(spark, data_dir, "labels"))
-    return _predictions(documents, _toxicity_held_out(), model.score("text"))
+    score = toxicity_model(spark, data_dir).score("text")
+    return _predictions(as_stored(spark, data_dir, "documents"), _toxicity_held_out(), score)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +58,10 @@ BENCHMARK_CONTAMINATION_SQL = r"""
     GROUP BY id, item_id, item_shingles HAVING 5 * count(*) >= 4 * item_shingles"""
 
 
-def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, and give each one's place, length and checksum as read back from them."""
-    folder = f"{new_workspace(spark)}/tokens"
-    write_token_files(as_stored(spark, data_dir, "documents"), _encoding(spark, "word_bpe_49k.json", 1), folder)
+    folder, encoding = f"{new_workspace(spark)}/tokens", _encoding(spark, tokenizer_dir, "word_bpe_49k.json", 1)
+    write_token_files(as_stored(spark, data_dir, "documents"), encoding, folder)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -70,24 +71,25 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies when the corpus is packed into sequences of 2048 tokens."""
-    return packing_plan(as_stored(spark, data_dir, "documents"))
+    return packing_plan(as_stored(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def quality_model(documents: DataFrame, labels: DataFrame) -> CompressionClassifier:
-    return fit_quality_classifier(documents, labels.where(~_quality_held_out()))
+def quality_model(spark: SparkSession, data_dir: str) -> CompressionClassifier:
+    """Learnt from the folder's labelled documents that are not held out."""
+    return fit_quality_classifier(*_training_tables(spark, data_dir, _quality_held_out()))
 
 
-def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityClassifier:
-    """The labels give the confirmed toxic documents and the prior. No document is taken to be clean."""
-    documents, labels = documents.where(~_toxicity_held_out()), labels.where(~_toxicity_held_out())
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityClassifier:
+    """The labels that are not held out give the confirmed toxic documents and the prior. None counts as clean."""
+    documents, labels = _training_tables(spark, data_dir, _toxicity_held_out())
     return fit_toxicity_classifier(documents, labels.where(F.col("toxic") == 1), toxic_share(labels))
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
+def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The placed pieces with a checksum in place of their ids, which therefore are never shuffled."""
-    pieces = cut_into_pieces(documents, _encoding(documents.sparkSession, "byte_bpe_50k.json", 0))
+    pieces = cut_into_pieces(documents, _encoding(documents.sparkSession, tokenizer_dir, "byte_bpe_50k.json", 0))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -99,10 +101,14 @@ def _toxicity_held_out() -> Column:
     return in_fold(2, 4)
 
 
+def _training_tables(spark: SparkSession, data_dir: str, held_out: Column) -> list[DataFrame]:
+    return [as_stored(spark, data_dir, table).where(~held_out) for table in ("documents", "labels")]
+
+
 def _predictions(documents: DataFrame, held_out: Column, score: Column) -> DataFrame:
     scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def _encoding(spark: SparkSession, name: str, end_id: int) -> Encoding:
-    return Encoding.from_file(spark, Path(os.environ["TOKENIZER_DIR"], name), end_id)
+def _encoding(spark: SparkSession, folder: str | None, name: str, end_id: int) -> Encoding:
+    return Encoding.from_file(spark, Path(folder or os.environ["TOKENIZER_DIR"], name), end_id)
