@@ -1,8 +1,9 @@
 """From a raw text corpus to packed training sequences, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder, which also holds the
-tables ``labels`` and ``benchmark``. All but the last return whole rows of their input, with every column, and none
-fails on nulls, repeated rows or an empty input.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. The two classifiers
+learn from that folder's ``documents`` and ``labels``, so that the class shares they assume are those of the labelled
+corpus. All stages but the last return whole rows of their input, with every column, and none fails on nulls,
+repeated rows or an empty input.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -21,14 +22,12 @@ from itemflow.sources.scratch import new_workspace
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the compression classifier rejects, and with it null and empty texts."""
-    model = quality_model(docs, as_stored(spark, sf_dir, "labels"))
-    return docs.where(model.score("text") >= THRESHOLD)
+    return docs.where(quality_model(spark, sf_dir).score("text") >= THRESHOLD)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the positive-unlabelled classifier finds toxic. Null and empty texts stay."""
-    model = toxicity_model(docs, as_stored(spark, sf_dir, "labels"))
-    return docs.where(model.score("text") < THRESHOLD)
+    return docs.where(toxicity_model(spark, sf_dir).score("text") < THRESHOLD)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
