@@ -1,7 +1,7 @@
 """Erasing users on request from the raw table, the item table and the export, which merges alone never do."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -59,4 +59,5 @@ def _remove_messages(table: Table, messages: DataFrame) -> None:
     with compare_keys(rows, messages, LATEST_MESSAGE) as comparison:
         stored = comparison.keys(*STORED)
         if stored.count:
-            table.commit(stage_swap(table, base, [stored], rows.limit(0), LATEST_MESSAGE))
+            version = stage_swap(table, base, [stored], rows.limit(0), LATEST_MESSAGE)
+            table.commit(replace(version, unique_by=base.unique_by))

@@ -55,7 +55,7 @@ def unused_files(spark: SparkSession, table_path: str, versions_kept: int = 2) -
         raise ValueError("the current version must be kept")
     table = Table(spark, table_path)
     kept = [table.existing_version(number) for number in table.version_numbers()[-versions_kept:]]
-    return sorted(table.written_files().difference(*(version.files for version in kept)))
+    return sorted(table.stored_files().difference(*(version.files for version in kept)))
 
 
 def reclaim(spark: SparkSession, table_paths: Sequence[str], export_paths: Sequence[str] = ()) -> ReclaimReport:

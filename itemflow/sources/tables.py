@@ -146,11 +146,14 @@ class Table:
         """The folders of data files that this run has staged for the table, committed or not."""
         return Draft.made_in(self._data.uri)
 
-    def written_files(self) -> frozenset[str]:
-        """Every data file that was ever staged for this table, committed or not."""
-        if not self._data.exists():
-            return frozenset()
-        return _files(self.spark.read.load(without_globbing(self._data.uri), "binaryFile", recursiveFileLookup=True))
+    def stored_files(self) -> frozenset[str]:
+        """Every data file under the table's path: those that were staged, committed or not, and adopted ones."""
+        adopted = self.version_numbers() and self._plain_data()
+        files = adopted.files if adopted else frozenset()
+        if self._data.exists():
+            staged = self.spark.read.load(without_globbing(self._data.uri), "binaryFile", recursiveFileLookup=True)
+            files |= _files(staged)
+        return files
 
     def _plain_data(self) -> Version | None:
         names = set(self._root.names()) - {"data"}

@@ -1,11 +1,13 @@
 """The command line reaches the jobs and prints their reports."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from itemflow.cli import main
-from tests.building import delivery, item, land
+from itemflow.schemas import RECORD, STRING, layout
+from tests.building import delivery, item, land, message
 
 
 @pytest.fixture
@@ -39,6 +41,19 @@ def test_a_stream_feeds_an_export_without_its_bookkeeping(run, source, tmp_path)
     assert (tmp_path / "items.csv").read_text().splitlines()[0].endswith(",creative_slot")
 
 
+def test_an_adopted_folder_is_loaded_published_and_erased_from(spark, run, source, tmp_path):
+    raw, flat = land(tmp_path / "raw", [message("old", "0", user_id="v")], RECORD), tmp_path / "flat"
+    run("adopt", raw)
+    run("etl", source, raw, flat, tmp_path / "items.csv")
+    with pytest.raises(ValueError, match="parameter keys"):
+        run("transform", raw, tmp_path / "other", "--max-keys", -1)
+    requests = land(tmp_path / "requests", [{"user_id": "v"}], layout(user_id=STRING))
+    report = run("erase", requests, raw, flat, tmp_path / "items.csv")
+    assert report == {"messages_erased": 1, "left_to_remove": [f"file:{file}" for file in Path(raw).glob("*.parquet")]}
+    assert run("publish", raw, tmp_path / "plain") == {"rows_published": 1}
+    assert spark.read.parquet(str(tmp_path / "plain")).first().message_id == "m"
+
+
 def test_a_query_is_saved_whole(spark, run, odd_dir, tmp_path):
     run("query", "normalize_event_times", odd_dir, "--output", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 300

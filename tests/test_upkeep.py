@@ -56,7 +56,7 @@ def test_reclaiming_spares_inputs_and_the_origin_of_a_clone(spark, table, tmp_pa
         changed.stage(spark.range(20, 22), changed.version())
         changed.replace(spark.range(30, 32))
     assert reclaim(spark, [adopted.path, clone.path]).removed
-    assert reclaim(spark, [adopted.path, clone.path]) == ReclaimReport([], [])
+    assert reclaim(spark, [adopted.path, clone.path]) == ReclaimReport([], sorted(adopted.version(0).files))
     assert [ids_in(tmp_path / name) for name in ("input", "table", "clone")] == [[9, 30, 31], [0, 1], [30, 31]]
 
 
