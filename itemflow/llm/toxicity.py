@@ -5,6 +5,7 @@ known share of toxic text, the prior. So the risk on clean text is the risk on u
 the same risk on toxic text, and training keeps that estimate from falling below zero.
 
 The model is linear in words and word beginnings. Each can only add to the score, by how densely it occurs.
+A word is not its own beginning, so a stem can count although it is harmless on its own.
 """
 
 from collections.abc import Iterator
@@ -26,16 +27,20 @@ MAX_TOXIC_EXAMPLES = 4_000
 MAX_UNLABELLED_EXAMPLES = 20_000
 MAX_FEATURES = 20_000
 BEGINNING_LENGTHS = range(3, 8)
-# A feature counts fully in a text of this many words, and needs to occur more often in a longer one.
+# One occurrence has the strength 1 in a text of this many words. A longer text needs more of them.
 _PASSAGE_WORDS = 50
 _DILUTION = 0.75
-# The margin of a text without any feature, which scores 0.12.
-_BIAS = -2.0
-# A feature must be twice as common in toxic text, by a likelihood-ratio test at the 1% level.
-_MIN_LIFT = 2
-_MIN_G = 6.63
-# What a unit of weight costs, counted in misjudged toxic examples.
-_WEIGHT_COST = 0.2
+_MAX_STRENGTH = 2
+# The margin of a text without any feature, which scores 0.08.
+_BIAS = -2.5
+# A feature must be three times as common in toxic text, by a likelihood-ratio test (G) at the 5% level.
+_MIN_LIFT = 3
+_MIN_G = 3.84
+# An elastic net, counted in misjudged toxic examples. It is weaker the higher a feature's G, which keeps weight from
+# going to words that a few examples share by chance.
+_LASSO, _RIDGE = 0.05, 0.2
+# This much ridge stays for the surest features, so that words which come together each get a weight of their own.
+_LEAST_RIDGE = 0.04
 
 
 class Evidence(NamedTuple):
@@ -58,7 +63,7 @@ class ToxicityClassifier:
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1 for the whole text, however long. Null and empty texts get the least score, 0.12."""
+        """From 0 to 1 for the whole text, however long. Null and empty texts get the least score, 0.08."""
         return map_texts(lambda texts: pa.array(_evidence(self.features, texts).scores(self.weights)), text, "double")
 
 
@@ -84,7 +89,7 @@ def fit_toxicity_classifier(
         raise ValueError("prior must be between 0 and 1")
     ids = documents.select("doc_id", F.lit(0).alias("label")).union(confirmed.select("doc_id", F.lit(1)))
     examples = sample_texts(documents, ids, (max_unlabelled_examples, max_toxic_examples)).rows
-    features = _telling_features(examples)
+    features, significance = _telling_features(examples)
     if not len(features):
         return ToxicityClassifier(features, np.zeros(0))
     # In a fixed order, sums of doubles and with them the weights are the same on every run.
@@ -94,7 +99,7 @@ def fit_toxicity_classifier(
     feature, strength = (rows[name].combine_chunks() for name in ("feature", "strength"))
     cells = (feature.value_parent_indices(), feature.flatten(), strength.flatten())
     evidence = Evidence(*(cell.to_numpy() for cell in cells), len(rows))
-    weights = _minimise_risk(evidence, rows["label"].to_numpy() == 1, prior, len(features))
+    weights = _minimise_risk(evidence, rows["label"].to_numpy() == 1, prior, significance)
     return ToxicityClassifier(features[weights > 0], weights[weights > 0])
 
 
@@ -109,21 +114,23 @@ def risk_slopes(scores: np.ndarray, is_toxic: np.ndarray, prior: float) -> np.nd
     return weight * scores * (1 - scores)
 
 
-def _minimise_risk(evidence: Evidence, is_toxic: np.ndarray, prior: float, feature_count: int) -> np.ndarray:
-    cost = _WEIGHT_COST * prior / is_toxic.sum()
+def _minimise_risk(evidence: Evidence, is_toxic: np.ndarray, prior: float, significance: np.ndarray) -> np.ndarray:
+    toxic_count, feature_count = is_toxic.sum(), len(significance)
+    doubt = np.sqrt(toxic_count) / significance
 
     def gradient_at(weights: np.ndarray) -> np.ndarray:
         slopes = risk_slopes(evidence.scores(weights), is_toxic, prior)
+        cost = (doubt * _LASSO + (doubt * _RIDGE + _LEAST_RIDGE) * weights) * prior / toxic_count
         return np.bincount(evidence.feature, slopes[evidence.text] * evidence.strength, feature_count) + cost
 
     return descend(gradient_at, feature_count, steps=300, rate=0.3, least=0.0)
 
 
-def _telling_features(examples: DataFrame) -> np.ndarray:
-    """The features that are in clearly more of the toxic examples than of the unlabelled ones, sorted."""
+def _telling_features(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are in clearly more of the toxic examples than of the unlabelled ones, sorted, and their G."""
     share = examples.agg(F.avg("label")).first()[0]
     if not share or share == 1:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0)
     present = map_texts(lambda texts: distinct_lists(*_features(Words(texts)), len(texts)), "text", "array<long>")
     counts = (
         examples.select("label", F.explode_outer(present).alias("feature"))
@@ -134,8 +141,10 @@ def _telling_features(examples: DataFrame) -> np.ndarray:
     terms = ((toxic, share), (other, 1 - share))
     g = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / ((toxic + other) * usual)) for seen, usual in terms)
     telling = counts.where((toxic / share > _MIN_LIFT * other / (1 - share)) & (g > _MIN_G))
-    best = telling.orderBy(g.desc(), "feature").limit(MAX_FEATURES).toArrow()["feature"].drop_null()
-    return np.sort(best.to_numpy().view(np.uint64))
+    best = telling.select("feature", g.alias("g")).orderBy(F.desc("g"), "feature").limit(MAX_FEATURES).toArrow()
+    features, significance = (column.to_numpy() for column in best.drop_null().columns)
+    order = np.argsort(features.view(np.uint64))
+    return features.view(np.uint64)[order], significance[order]
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +162,7 @@ def _evidence(features: np.ndarray, texts: list[str]) -> Evidence:
     cells = (text[likely] * len(features) + feature)[features[feature] == hashes[likely]]
     cells, occurrences = np.unique(cells, return_counts=True)
     text, feature = np.divmod(cells, max(len(features), 1))
-    strength = np.minimum(1, occurrences * (_PASSAGE_WORDS / words.counts[text]) ** _DILUTION)
+    strength = np.minimum(_MAX_STRENGTH, occurrences * (_PASSAGE_WORDS / words.counts[text]) ** _DILUTION)
     return Evidence(text, feature, strength, len(texts))
 
 

@@ -48,8 +48,8 @@ class Words:
         return mix((self._sums[self._before + self.lengths] - self._sums[self._before]) * self._scales)
 
     def beginnings(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which words have at least ``length`` characters, and hashes of that many that equal no word's hash."""
-        words = np.flatnonzero(self.lengths >= length)
+        """Which words go on after ``length`` characters, and hashes of that many that equal no word's hash."""
+        words = np.flatnonzero(self.lengths > length)
         before = self._before[words]
         return words, mix((self._sums[before + length] - self._sums[before]) * self._scales[words] + GOLDEN)
 

@@ -43,6 +43,19 @@ def test_toxicity_is_learnt_although_most_toxic_texts_are_unlabelled(spark):
     assert again.weights.tolist() == model.weights.tolist()
 
 
+def test_a_stem_counts_with_unseen_endings_but_not_as_a_word_of_its_own(spark):
+    # The stem and its insulting endings are made up for the test.
+    def text(seed: int) -> str:
+        words = [f"zork{seed % 97}{nth}" if seed % 5 == 0 else "zork" for nth in range(3)]
+        return " ".join([prose(seed, 120), *words])
+
+    confirmed = spark.createDataFrame([(seed,) for seed in range(0, 400, 15)], "doc_id long")
+    model = fit_toxicity_classifier(documents(spark, [(seed, text(seed)) for seed in range(400)]), confirmed, 0.2)
+    unseen = [(0, f"{prose(900, 120)} zorkish zorkface zorks"), (1, f"{prose(900, 120)} zork zork zork")]
+    toxic, clean = scores_of(spark, model, unseen)
+    assert toxic > 0.5 and clean < 0.3
+
+
 def test_training_turns_back_when_the_clean_risk_is_negative():
     is_toxic = np.array([True, False, False])
     assert risk_slopes(np.array([0.5, 0.5, 0.5]), is_toxic, prior=0.5)[0] < 0
@@ -55,7 +68,7 @@ def test_without_labels_no_text_is_rejected(spark, rows):
     quality = fit_quality_classifier(corpus, labels)
     toxicity = fit_toxicity_classifier(corpus, labels, toxic_share(labels))
     assert scores_of(spark, quality, [(1, "any text")]) == [0.5]
-    assert scores_of(spark, toxicity, rows + [(1, "any text")]) == pytest.approx([0.119] * (len(rows) + 1), abs=0.001)
+    assert scores_of(spark, toxicity, rows + [(1, "any text")]) == pytest.approx([0.076] * (len(rows) + 1), abs=0.001)
     assert scores_of(spark, quality, []) == []
 
 
