@@ -20,15 +20,16 @@ from pyspark.sql import functions as F
 
 from itemflow.llm.bloom import BloomFilter
 from itemflow.llm.learning import descend, sample_texts, sigmoid
-from itemflow.llm.tasks import distinct_lists, map_batches, map_texts, offsets_of, text_slices
+from itemflow.llm.tasks import distinct_lists, map_batches, map_texts, offsets_of, places_in_runs, text_slices
 from itemflow.llm.words import Words
 
 MAX_TOXIC_EXAMPLES = 4_000
 MAX_UNLABELLED_EXAMPLES = 20_000
 MAX_FEATURES = 20_000
 BEGINNING_LENGTHS = range(3, 8)
+PASSAGE_WORDS = 400
 # One occurrence has the strength 1 in a text of this many words. A longer text needs more of them.
-_PASSAGE_WORDS = 50
+_UNIT_WORDS = 50
 _DILUTION = 0.75
 _MAX_STRENGTH = 2
 # The margin of a text without any feature, which scores 0.08.
@@ -63,8 +64,19 @@ class ToxicityClassifier:
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1 for the whole text, however long. Null and empty texts get the least score, 0.08."""
-        return map_texts(lambda texts: pa.array(_evidence(self.features, texts).scores(self.weights)), text, "double")
+        """From 0 to 1: the score of the whole text or of its worst passage, which clean text cannot water down.
+
+        Passages are equal parts of up to ``PASSAGE_WORDS`` words. Null and empty texts get the least score, 0.08.
+        """
+        return map_texts(self._score_texts, text, "double")
+
+    def _score_texts(self, texts: list[str]) -> pa.Array:
+        words = Words(texts)
+        sightings = _sightings(self.features, words)
+        passages = np.maximum(1, -(-words.counts // PASSAGE_WORDS))
+        passage_words = (np.repeat(words.counts, passages) + places_in_runs(passages)) // np.repeat(passages, passages)
+        whole, parts = (_evidence(*sightings, sizes).scores(self.weights) for sizes in (words.counts, passage_words))
+        return pa.array(np.maximum(whole, np.maximum.reduceat(parts, offsets_of(passages)[:-1])))
 
 
 def toxic_share(labels: DataFrame) -> float:
@@ -131,7 +143,7 @@ def _telling_features(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     share = examples.agg(F.avg("label")).first()[0]
     if not share or share == 1:
         return np.zeros(0, np.uint64), np.zeros(0)
-    present = map_texts(lambda texts: distinct_lists(*_features(Words(texts)), len(texts)), "text", "array<long>")
+    present = map_texts(_feature_sets, "text", "array<long>")
     counts = (
         examples.select("label", F.explode_outer(present).alias("feature"))
         .groupBy("feature")
@@ -148,27 +160,40 @@ def _telling_features(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """For each occurrence of a word or word beginning, its text and its hash."""
-    text = words.text_numbers()
+    """For each occurrence of a word or word beginning, the place of its word and its hash."""
     places, hashes = zip(*map(words.beginnings, BEGINNING_LENGTHS))
-    return np.concatenate([text, *(text[place] for place in places)]), np.concatenate([words.hashes(), *hashes])
+    return np.concatenate([np.arange(len(words.lengths)), *places]), np.concatenate([words.hashes(), *hashes])
 
 
-def _evidence(features: np.ndarray, texts: list[str]) -> Evidence:
+def _feature_sets(texts: list[str]) -> pa.Array:
     words = Words(texts)
-    text, hashes = _features(words)
+    place, hashes = _features(words)
+    return distinct_lists(words.text_numbers()[place], hashes, len(texts))
+
+
+def _sightings(features: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each occurrence of one of the features, the place of its word and the feature's number."""
+    place, hashes = _features(words)
     likely = BloomFilter.of(features).find(hashes)
     feature = np.minimum(np.searchsorted(features, hashes[likely]), len(features) - 1)
-    cells = (text[likely] * len(features) + feature)[features[feature] == hashes[likely]]
-    cells, occurrences = np.unique(cells, return_counts=True)
-    text, feature = np.divmod(cells, max(len(features), 1))
-    strength = np.minimum(_MAX_STRENGTH, occurrences * (_PASSAGE_WORDS / words.counts[text]) ** _DILUTION)
-    return Evidence(text, feature, strength, len(texts))
+    is_found = features[feature] == hashes[likely]
+    return place[likely[is_found]], feature[is_found]
+
+
+def _evidence(place: np.ndarray, feature: np.ndarray, word_counts: np.ndarray) -> Evidence:
+    """The evidence in consecutive texts or passages of so many words."""
+    width = feature.max(initial=0) + 1
+    text = np.searchsorted(np.cumsum(word_counts), place, side="right")
+    cells, occurrences = np.unique(text * width + feature, return_counts=True)
+    text, feature = np.divmod(cells, width)
+    strength = np.minimum(_MAX_STRENGTH, occurrences * (_UNIT_WORDS / word_counts[text]) ** _DILUTION)
+    return Evidence(text, feature, strength, len(word_counts))
 
 
 def _evidence_rows(features: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        found = _evidence(features, batch["text"].to_pylist())
+        words = Words(batch["text"].to_pylist())
+        found = _evidence(*_sightings(features, words), words.counts)
         offsets = offsets_of(np.bincount(found.text, minlength=len(batch))).astype(np.int32)
         lists = [pa.ListArray.from_arrays(offsets, values) for values in (found.feature, found.strength)]
         yield pa.record_batch([batch["key"], batch["label"], *lists], ["key", "label", "feature", "strength"])

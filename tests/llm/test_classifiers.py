@@ -39,6 +39,8 @@ def test_toxicity_is_learnt_although_most_toxic_texts_are_unlabelled(spark):
     sizes = list(enumerate([40, 120, 120, 1000, 50_000], start=2000))
     assert min(scores_of(spark, model, [(0, insulting(*size)) for size in sizes])) > 0.5
     assert max(scores_of(spark, model, [(0, prose(*size)) for size in sizes] + ODD_ROWS)) < 0.3
+    buried = [(0, f"{prose(3000, before)} {insulting(3001, 240)} {prose(3002, 20_000)}") for before in (0, 280, 9000)]
+    assert min(scores_of(spark, model, buried)) > 0.3
     again = fit_toxicity_classifier(documents(spark, ODD_ROWS + rows[::-1]).repartition(3), confirmed, prior=0.2)
     assert again.weights.tolist() == model.weights.tolist()
 
