@@ -12,6 +12,8 @@ from itemflow.sources.scratch import checkpoint
 
 # Each feature starts as if seen in this many products, spread over the categories by their sizes.
 PRIOR_PRODUCTS = 1.0
+# A feature seen with more categories than this, such as a price level, is a common one.
+MAX_RARE_CATEGORIES = 16
 
 
 def predict_categories(flat: DataFrame) -> DataFrame:
@@ -43,16 +45,34 @@ def predict_categories(flat: DataFrame) -> DataFrame:
     counts = features.join(training, "item_id").groupBy("feature", "category").count()
     weight = F.log1p(F.col("count") / (PRIOR_PRODUCTS * F.col("prior"))).cast("decimal(18,12)").alias("weight")
     weights = counts.join(lookup_side(priors), "category").select("feature", "category", "prior", weight)
-    scores = (
-        features.join(lookup_side(weights), "feature")
-        .groupBy("item_id", "category")
-        .agg((F.log(F.max("prior")) + F.sum("weight")).alias("score"))
-    )
-    best = scores.groupBy("item_id").agg(most_frequent(F.col("category"), F.col("score")).alias("best"))
+    best = _best_category(_deciding_weights(features, lookup_side(weights)), "item_id")
     predicted = F.coalesce("best", F.lit(commonest)).alias("predicted_category")
     return products.join(best, "item_id", "left").select(*products.columns, predicted)
 
 
+def _deciding_weights(features: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each product's weights for the categories that can win, without pairing it with all categories.
+
+    Products with the same common features share a profile, whose best category is found once. No weight is
+    negative, so only a category that one of a product's rare features speaks for can beat that one.
+    """
+    categories = weights.groupBy("feature").count()
+    common = lookup_side(categories.where(F.col("count") > MAX_RARE_CATEGORIES).select("feature"))
+    with_common = features.join(common, "feature", "left_semi")
+    of_rare = features.join(common, "feature", "left_anti").join(weights, "feature")
+    listed = with_common.groupBy("item_id").agg(F.sort_array(F.collect_list("feature")).alias("features"))
+    profiles = checkpoint(listed.withColumn("profile", F.sha2(F.to_json("features"), 256)))
+    distinct = profiles.select("profile", F.explode("features").alias("feature")).distinct()
+    favourites = profiles.join(lookup_side(_best_category(distinct.join(weights, "feature"), "profile")), "profile")
+    candidates = of_rare.select("item_id", "category").union(favourites.select("item_id", "best")).distinct()
+    return of_rare.unionByName(candidates.join(with_common, "item_id").join(weights, ["feature", "category"]))
+
+
+def _best_category(weights: DataFrame, key: str) -> DataFrame:
+    scores = weights.groupBy(key, "category").agg((F.log(F.max("prior")) + F.sum("weight")).alias("score"))
+    return scores.groupBy(key).agg(most_frequent(F.col("category"), F.col("score")).alias("best"))
+
+
 def _labelled_products(sightings: DataFrame) -> DataFrame:
     votes = sightings.groupBy("item_id", "item_category").agg(F.sum("count").alias("rows"))
     known = most_frequent(F.col("item_category"), F.col("rows")).alias("known_category")

@@ -1,0 +1,35 @@
+"""The category model against naive Bayes worked out for every product and category."""
+
+import hashlib
+import math
+import random
+from collections import Counter
+
+import pytest
+
+from itemflow.analytics import categorize
+
+
+@pytest.mark.parametrize("max_rare_categories", [0, 5])
+def test_leaving_out_hopeless_categories_changes_no_prediction(spark, monkeypatch, max_rare_categories):
+    monkeypatch.setattr(categorize, "MAX_RARE_CATEGORIES", max_rare_categories)
+    chance, products = random.Random(7), {}
+    for number in range(600):
+        category = int(40 * chance.random() ** 2)
+        words = {f"rare{category + chance.randrange(3)}", *chance.sample(["new", "set", "big", "red", "sale"], 2)}
+        products[f"P{number}"] = (f"C{category}", chance.sample(sorted(words), chance.randint(1, 3)))
+    training = [value for key, value in products.items() if hashlib.sha256(key.encode()).hexdigest()[0] not in "0123"]
+    sizes = Counter(category for category, _ in training)
+    seen = Counter((word, category) for category, words in training for word in words)
+
+    def score(words: list[str], category: str) -> float:
+        prior, counts = sizes[category] / len(training), [seen[word, category] for word in words]
+        return math.log(prior) + sum(math.log1p(count / prior) for count in counts) if any(counts) else -math.inf
+
+    rows = [(key, category, " ".join(words), None, None) for key, (category, words) in products.items()]
+    schema = "item_id string, item_category string, item_name string, item_brand string, price double"
+    predictions = categorize.predict_categories(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(row.item_id for row in predictions) == sorted(products)
+    for row in predictions:
+        words = products[row.item_id][1]
+        assert score(words, row.predicted_category) == pytest.approx(max(score(words, other) for other in sizes))
