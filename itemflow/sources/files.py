@@ -43,6 +43,10 @@ class Location:
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 
+    def total_size(self) -> int:
+        """The bytes in all files at any depth of this folder, however many they are."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self, hidden: bool = False) -> list[str]:
         """Names in this folder, sorted, by default without those that Spark treats as hidden; none if it is missing."""
         entries = self._fs.listStatus(self._path) if self.exists() else []

@@ -6,7 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itemflow.sources.files import Draft
+from itemflow.sources.files import Draft, Location
+from itemflow.sources.tables import without_globbing
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +43,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def stored_beside(rows: DataFrame, path: str) -> Iterator[DataFrame]:
+    """Keep rows for the length of a block in hidden files beside a path, cut off from the plan that made them."""
+    folder = Location(rows.sparkSession, path).draft()
+    try:
+        rows.write.parquet(files := f"{folder.uri}/rows")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(without_globbing(files))
+    finally:
+        folder.discard()
+
+
 def _lasting_draft(spark: SparkSession, parent: str) -> str:
     folder = Draft(spark, parent, "itemflow")
     folder.keep_until_exit()

@@ -18,7 +18,7 @@ from itemflow.operators.merge import MergeRule
 from itemflow.operators.skew import latest_per_key
 from itemflow.operators.table_merge import Batch, stage_upsert
 from itemflow.schemas import BIGINT, DELIVERY, PRODUCT_EVENT, STRING, layout
-from itemflow.sources.scratch import cached
+from itemflow.sources.scratch import stored_beside
 from itemflow.sources.tables import Table
 from itemflow.streaming.runner import Inbox
 
@@ -60,8 +60,9 @@ def count_events_per_hour(spark: SparkSession, inbox: Inbox, counts_path: str) -
     def merge(changed: DataFrame) -> None:
         table = Table(changed.sparkSession, counts_path)
         if base := table.version():
-            with cached(changed):
-                stage_upsert(table, base, Batch(changed, _LATEST_COUNT)).commit()
+            # Every task that reads the batch, even from a cache, sends the driver a metric for each state partition.
+            with stored_beside(changed, f"{table.path}/changes") as rows:
+                stage_upsert(table, base, Batch(rows, _LATEST_COUNT)).commit()
         else:
             table.replace(_LATEST_COUNT.laid_out(changed))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.operators.skew import task_count
-from itemflow.sources.files import Location, input_bytes
+from itemflow.sources.files import Location
 from itemflow.streaming.runner import Inbox
 
 # The job is started once per entry, and gets this many batches each time.
@@ -30,7 +30,7 @@ def replay(rows: DataFrame, scatter_by: str, workspace: str, job: Callable[[Inbo
         arrived.uri,
         (root / "checkpoint").uri,
         files_per_batch=max(len((waiting / name).names()) for name in batches),
-        state_partitions=int(min(2 + input_bytes(rows) / _BYTES_PER_STATE_PARTITION, task_count(rows))),
+        state_partitions=min(2 + waiting.total_size() // _BYTES_PER_STATE_PARTITION, task_count(rows)),
     )
     for count in BATCHES_PER_RUN:
         for name in batches[:count]:

@@ -11,6 +11,7 @@ from itemflow.plans import inputs, streams
 from itemflow.schemas import PRODUCT_EVENT, RECORD
 from itemflow.sources.tables import Table
 from itemflow.streaming import feeds, shoppers, tables
+from itemflow.streaming.replay import replay
 from itemflow.streaming.runner import Inbox
 from tests import by_hand
 from tests.building import delivery, item, land, message
@@ -124,3 +125,26 @@ def test_one_hot_user_product_and_hour_is_spread_and_resumes_from_disk(spark, in
     assert matches.distinct().count() == matches.count() == 300
     assert matches.select("_metadata.file_path").distinct().count() > 2
     assert list(Path(inbox.checkpoint).rglob("*.changelog")) and not list(Path(inbox.checkpoint).rglob("*.delta"))
+
+
+def test_a_small_table_in_many_files_gets_few_state_partitions(spark, tmp_path):
+    for nth in range(70):
+        queue = land(tmp_path / "queue", [delivery(f"h{nth}", "m", "1")])
+    inboxes = []
+    replay(spark.read.parquet(queue), "receipt_handle", str(tmp_path / "replay"), inboxes.append)
+    assert [inbox.state_partitions for inbox in inboxes] == [2, 2]
+
+
+def test_changed_counts_are_merged_from_files_that_do_not_stay(spark, inbox, target, tmp_path, monkeypatch):
+    stage_upsert, files_read = feeds.stage_upsert, []
+
+    def watched(table, base, batch):
+        files_read.extend(batch.rows.inputFiles())
+        return stage_upsert(table, base, batch)
+
+    monkeypatch.setattr(feeds, "stage_upsert", watched)
+    for handle in "ab":
+        land(Path(inbox.path), [delivery(handle, "m", "1", event_timestamp=5, event_name="search")])
+    feeds.count_events_per_hour(spark, inbox, target.path)
+    assert_same_rows(target.read(), [(0, "search", 1, 2)])
+    assert files_read and sorted(path.name for path in (tmp_path / "target").iterdir()) == ["_versions", "data"]
