@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from itemflow.operators import joins, ordered, pairs
 from itemflow.session import build_session
+from itemflow.sources.tables import Table
 from tests import odd_shop
 
 
@@ -65,6 +66,20 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def staged_plans(monkeypatch: pytest.MonkeyPatch, capsys: pytest.CaptureFixture) -> list[str]:
+    """The physical plan of each write to a table, as the writes happen."""
+    stage, plans = Table.stage, []
+
+    def watched(table, rows, *others):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return stage(table, rows, *others)
+
+    monkeypatch.setattr(Table, "stage", watched)
+    return plans
+
+
 @pytest.fixture
 def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Lower every size limit, so that small tables take the plans that large ones would."""
