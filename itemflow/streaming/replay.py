@@ -1,5 +1,6 @@
 """Feeding a stored table to a streaming job, to bootstrap the job from history or to try it out."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,7 @@ from itemflow.streaming.runner import Inbox
 
 # The job is started once per entry, and gets this many batches each time.
 BATCHES_PER_RUN = (2, 1)
-# Every state partition writes files in every batch, so a small table gets few of them.
-_BYTES_PER_STATE_PARTITION = 16 << 20
+_STATE_SIZE_UNIT = 4 << 20
 
 
 def replay(rows: DataFrame, scatter_by: str, workspace: str, job: Callable[[Inbox], None]) -> None:
@@ -30,10 +30,19 @@ def replay(rows: DataFrame, scatter_by: str, workspace: str, job: Callable[[Inbo
         arrived.uri,
         (root / "checkpoint").uri,
         files_per_batch=max(len((waiting / name).names()) for name in batches),
-        state_partitions=min(2 + waiting.total_size() // _BYTES_PER_STATE_PARTITION, task_count(rows)),
+        state_partitions=min(_state_partitions(waiting.total_size()), task_count(rows)),
     )
     for count in BATCHES_PER_RUN:
         for name in batches[:count]:
             (waiting / name).move_to(arrived / name.replace("=", "-"))
         batches = batches[count:]
         job(inbox)
+
+
+def _state_partitions(size_bytes: int) -> int:
+    """A number that grows with the square root of the input.
+
+    In every batch each state partition sends the driver a metric for each store of each partition, and a join has
+    four stores. That traffic is quadratic in the partitions, and so stays linear in the input.
+    """
+    return 2 + math.isqrt(size_bytes // _STATE_SIZE_UNIT)

@@ -9,6 +9,7 @@ import pytest
 from itemflow.functions.times import EARLIEST, HOUR, LATEST, MINUTE
 from itemflow.plans import inputs, streams
 from itemflow.schemas import PRODUCT_EVENT, RECORD
+from itemflow.sources.files import Location
 from itemflow.sources.tables import Table
 from itemflow.streaming import feeds, shoppers, tables
 from itemflow.streaming.replay import replay
@@ -148,3 +149,13 @@ def test_changed_counts_are_merged_from_files_that_do_not_stay(spark, inbox, tar
     feeds.count_events_per_hour(spark, inbox, target.path)
     assert_same_rows(target.read(), [(0, "search", 1, 2)])
     assert files_read and sorted(path.name for path in (tmp_path / "target").iterdir()) == ["_versions", "data"]
+
+
+def test_pairs_of_state_partitions_grow_no_faster_than_the_replayed_table(spark, tmp_path, monkeypatch):
+    wide, inboxes = spark.newSession(), []
+    wide.conf.set("spark.sql.shuffle.partitions", 10_000)
+    for size in (10**8, 10**10):
+        monkeypatch.setattr(Location, "total_size", lambda _, size=size: size)
+        replay(wide.range(3), "id", str(tmp_path / str(size)), inboxes.append)
+    few, many = inboxes[0].state_partitions, inboxes[-1].state_partitions
+    assert few < many and many**2 <= 100 * few**2
