@@ -23,12 +23,16 @@ def total_bytes(*columns: str) -> Column:
     return F.expr(f"coalesce(sum(2 * ({sizes}) + {_ROW_OVERHEAD_BYTES}), 0)")
 
 
+def fits_broadcast(measured_bytes: int) -> bool:
+    return measured_bytes <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Broadcast a join side whose measured size allows it.
 
     A larger one is joined by a shuffle, even if Spark's estimate from compressed files would broadcast it.
     """
-    return rows.hint("broadcast" if measured_bytes <= BROADCAST_LIMIT_BYTES else "merge")
+    return rows.hint("broadcast" if fits_broadcast(measured_bytes) else "merge")
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
@@ -54,6 +58,11 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     The batch's keys are broadcast as a Bloom filter in pages, each a row. Their number follows the batch's size up
     to the broadcast limit, which 16 million keys reach. Beyond it the filter only lets more other rows through.
     """
+    return split_by_keys(stored, batch, keys)[0]
+
+
+def split_by_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``narrowed_to``, and all others. Rows with equal keys stay together, and none is shuffled."""
     pages = max(1, min(batch.count() // _KEYS_PER_PAGE, BROADCAST_LIMIT_BYTES // _PAGE_BYTES))
     digest = "_itemflow_digest"
     stored, batch = (rows.withColumn(digest, F.xxhash64(*keys)) for rows in (stored, batch))
@@ -63,4 +72,4 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     marks = batch.selectExpr(f"{page} AS _itemflow_page", f"{cell} AS cell", f"{bits} AS bits")
     bloom = marks.groupBy("_itemflow_page").agg(F.expr(f"array({cells}) AS _itemflow_cells"))
     may_match = F.expr(f"{page} = _itemflow_page AND ({bits}) & ~_itemflow_cells[{cell}] = 0")
-    return stored.join(F.broadcast(bloom), may_match, "left_semi").drop(digest)
+    return tuple(stored.join(F.broadcast(bloom), may_match, how).drop(digest) for how in ("left_semi", "left_anti"))

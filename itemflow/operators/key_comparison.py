@@ -11,7 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.operators.joins import broadcast_if_small, join_null_safe, narrowed_to, total_bytes
+from itemflow.operators.joins import (
+    broadcast_if_small,
+    fits_broadcast,
+    join_null_safe,
+    narrowed_to,
+    split_by_keys,
+    total_bytes,
+)
 from itemflow.operators.merge import MergeRule
 from itemflow.sources.scratch import cached
 from itemflow.sources.tables import file_name
@@ -37,7 +44,13 @@ class KeySet:
         return self.batch_rows > self.count
 
     def removed_from(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_anti") if self.count else rows
+        """The rows with other keys. Beyond the broadcast limit, only rows that may have one of these are shuffled."""
+        if not self.count:
+            return rows
+        if fits_broadcast(self.size_bytes):
+            return self._join(rows, "left_anti")
+        candidates, others = split_by_keys(rows, self.keys, self.keys.columns)
+        return others.union(self._join(candidates, "left_anti"))
 
     def found_in(self, rows: DataFrame) -> DataFrame:
         return self._join(rows, "left_semi")

@@ -6,6 +6,7 @@ import pytest
 
 from itemflow.operators import joins
 from itemflow.operators.changes import column_changes
+from itemflow.operators.key_comparison import NEW, compare_keys
 from itemflow.operators.merge import MergeRule
 from itemflow.operators.table_merge import Batch, stage_upsert
 from itemflow.sources.tables import Table
@@ -109,3 +110,14 @@ def test_a_value_that_moves_to_the_next_column_is_a_change(spark, table):
         table.replace(spark.createDataFrame([row], STORED))
     changes = column_changes(table, table.version(1), table.version(2), "id")
     assert_same_rows(changes, [("received_at", 0, 1, 0, 0), ("old", 1, 0, 0, 0)])
+
+
+def test_removing_many_keys_shuffles_none_of_the_rows_that_surely_stay(spark, as_if_large):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("string(id) AS id", "'1' AS received_at")
+    with compare_keys(None, rows.where("id % 20 = 0"), RULE) as comparison:
+        removed = comparison.keys(NEW)
+        kept = [int(row.id) for row in removed.removed_from(rows).collect()]
+    assert removed.size_bytes > joins.BROADCAST_LIMIT_BYTES
+    assert sorted(kept) == [number for number in range(20_000) if number % 20]
+    # A join by a shuffle would have put the rows in the order of their texts.
+    assert kept[:18_000] == sorted(kept[:18_000])
