@@ -84,6 +84,10 @@ class KeyComparison:
             files=frozenset(file_name(uri) for row in totals for uri in row.files),
         )
 
+    def contested_keys(self) -> DataFrame:
+        """The keys of which some batch row loses, to another one or to a stored row."""
+        return self._outcomes.where((F.col("batch_rows") > 1) | (F.col("outcome") == LATE)).select(*self._keys)
+
 
 @contextmanager
 def compare_keys(scan: DataFrame | None, batch: DataFrame, rule: MergeRule) -> Iterator[KeyComparison]:

@@ -10,7 +10,18 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
-from itemflow.operators.key_comparison import LATE, NEW, NEWER, STORED, TIED, KeySet, compare_keys, repeated_keys
+from itemflow.operators.joins import split_by_keys
+from itemflow.operators.key_comparison import (
+    LATE,
+    NEW,
+    NEWER,
+    STORED,
+    TIED,
+    KeyComparison,
+    KeySet,
+    compare_keys,
+    repeated_keys,
+)
 from itemflow.operators.merge import MergeRule, conform
 from itemflow.sources.scratch import cached
 from itemflow.sources.tables import Table, Version
@@ -24,7 +35,7 @@ class Batch:
 
     ``cheap_keys`` may offer the key and ranking columns of the rows at a lower cost than the rows themselves.
     ``finish`` may turn the rows into table rows, and then spends its work only on those that win.
-    ``settle`` may make one row per key in the rule's stead. It is called only if the batch repeats a key.
+    ``settle`` may make one row per key in the rule's stead. It need not see keys that come only once.
     """
 
     rows: DataFrame
@@ -70,8 +81,7 @@ def stage_upsert(table: Table, base: Version | None, batch: Batch) -> StagedMerg
     with compare_keys(version and table.scan(version), batch.keys, rule) as comparison:
         offered, late = comparison.keys(NEW, *STORED), comparison.keys(LATE)
         if late.count < offered.count:
-            settled = (batch.settle or rule.winners)(batch.rows) if offered.has_repeats else batch.rows
-            winners = rule.laid_out(late.removed_from(settled))
+            winners = rule.laid_out(_winners(batch, comparison))
             incoming = batch.finish(winners) if batch.finish else winners
             version = stage_swap(table, version, [comparison.keys(NEWER, TIED)], incoming, rule)
         elif base and not batch.finish and rule.merged_schema(base.schema, batch.rows.schema) != base.schema:
@@ -120,6 +130,15 @@ def stage_swap(
     return table.stage(rows, base, files)
 
 
+def _winners(batch: Batch, comparison: KeyComparison) -> DataFrame:
+    """One batch row for each key that is not late. Only rows that may lose are shuffled to find out."""
+    late = comparison.keys(LATE)
+    if not comparison.keys(NEW, *STORED).has_repeats:
+        return late.removed_from(batch.rows)
+    contested, unopposed = split_by_keys(batch.rows, comparison.contested_keys(), batch.rule.keys)
+    return unopposed.union(late.removed_from((batch.settle or batch.rule.winners)(contested)))
+
+
 def _without_repeats(table: Table, base: Version, rule: MergeRule) -> Version:
     """Rows that no merge wrote may repeat a key. Finding out takes one pass over all keys, at the first merge."""
     if base.unique_by == rule.keys:

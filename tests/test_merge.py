@@ -121,3 +121,15 @@ def test_removing_many_keys_shuffles_none_of_the_rows_that_surely_stay(spark, as
     assert sorted(kept) == [number for number in range(20_000) if number % 20]
     # A join by a shuffle would have put the rows in the order of their texts.
     assert kept[:18_000] == sorted(kept[:18_000])
+
+
+def test_one_repeated_key_does_not_send_the_whole_batch_through_the_ranking(spark, table):
+    rows, ranked = [(str(number), "1", 1, "once") for number in range(2000)] + [("7", "2", 2, "again")], []
+
+    def settle(contested):
+        ranked.append(contested.count())
+        return RULE.winners(contested)
+
+    stage_upsert(table, None, Batch(spark.createDataFrame(rows, BATCH), RULE, settle=settle)).commit()
+    assert_same_rows(table.read().select("id", "new"), {row[0]: row[3] for row in rows}.items())
+    assert 2 <= sum(ranked) < 20
